@@ -59,8 +59,9 @@ def frequent_titles(events: DataFrame, share: float = 0.002) -> DataFrame:
         .selectExpr("se_song", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(se_song, {tracked}) AS sketch"), F.expr("count(*) AS listens"))
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(listens) AS total_listens")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total_listens")
+        .groupBy(F.lit("all"))  # Without a group, approx_top_k_combine fails on an empty partition.
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(listens) AS total"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total")
         .toDF("se_song", "estimated_listens", "total_listens")
         .where(f"estimated_listens >= {0.75 * share}D * total_listens")
     )
