@@ -48,11 +48,6 @@ def event_week(millis: str) -> Column:
     return F.trunc(event_date(millis), "week")
 
 
-def hour_start(instant: str) -> Column:
-    """The start of an instant's clock hour."""
-    return F.expr(f"timestampadd(HOUR, hour({instant}), CAST(CAST({instant} AS date) AS timestamp_ntz))")
-
-
 def calendar_field(field: str, instant: str) -> Column:
     """One field of the time dimension, named ``t_<field>``.
 

@@ -16,9 +16,11 @@ from playmart.operators.ranking import top_per_group
 from playmart.operators.sequences import Groups
 from playmart.operators.skew import skew_join
 from playmart.plans.star import with_copies
+from playmart.session import shuffle_partitions
 from playmart.sources.scratch import materialize
 
 _CATALOGUE_WEIGHT = 0.01
+_PLACES_PER_BLOCK = 10_000
 # A shelf is one scene's songs, or those of the whole catalogue.
 _SHELF = ["is_scene", "scene"]
 _PLAY_DAY = "unix_date(CAST(p_start_time AS date))"
@@ -42,7 +44,7 @@ def recommend(plays: DataFrame, limit: int = 10) -> DataFrame:
         .agg(F.expr("min(p_artist_id) AS p_artist_id"), F.expr("ceil(log2(1 + sum(p_copies))) AS liking"))
     )
     shelves = _shelves(heard)
-    wanted = _tastes(heard, shelves).selectExpr("*", f"explode(sequence(1, songs_heard + {limit})) AS place")
+    wanted = _first_places(materialize(_tastes(heard, shelves)), f"songs_heard + {limit}")
     scored = (
         skew_join(wanted, shelves, [*_SHELF, "place"])
         .groupBy("p_user_id", "p_song_id")
@@ -53,6 +55,16 @@ def recommend(plays: DataFrame, limit: int = 10) -> DataFrame:
     return best.selectExpr("p_user_id AS user_id", "song_rank", "p_song_id AS song_id", "score")
 
 
+def _first_places(tastes: DataFrame, count: str) -> DataFrame:
+    """One row for each ``place`` from 1 to ``count``. A long history's places are dealt out in blocks."""
+    return (
+        tastes.selectExpr("*", f"explode(sequence(1L, {count}, {_PLACES_PER_BLOCK}L)) AS first_place")
+        .repartition(shuffle_partitions(tastes.sparkSession), "p_user_id", "first_place")
+        .withColumn("last_place", F.expr(f"least({count}, first_place + {_PLACES_PER_BLOCK - 1})"))
+        .selectExpr(*tastes.columns, "explode(sequence(first_place, last_place)) AS place")
+    )
+
+
 def _shelves(heard: DataFrame) -> DataFrame:
     """Each song on its two shelves, with its ``appeal`` and its ``place`` in order of that."""
     songs = heard.groupBy("p_song_id").agg(F.expr("min(p_artist_id) AS artist_id"), F.expr("count(*) AS listeners"))

@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.ranking import top_per_group
-from playmart.operators.skew import skew_join
+from playmart.operators.skew import many_to_many_join, skew_join
+from playmart.session import shuffle_partitions
 from playmart.sources.scratch import materialize
 
 MIN_SHARED = 2
 _MASK_BITS = 63
+# The columns of one end of a pair, and their names at the other end.
+_ENDS = {"item": "neighbour", "groups": "neighbour_groups", "mask": "neighbour_mask"}
 
 
 def cosine_neighbours(memberships: DataFrame, limit: int, giant_size: int = 200) -> DataFrame:
@@ -38,17 +41,19 @@ def cosine_neighbours(memberships: DataFrame, limit: int, giant_size: int = 200)
         .where(f"groups >= {MIN_SHARED}")
     )
 
-    ordinary = skew_join(members.where("bit IS NULL").drop("bit"), items, ["item"]).repartition("group")
-    pairs = ordinary.join(_as_neighbour(ordinary), "group").drop("group").withColumn("met", F.lit(1))
+    ordinary = materialize(skew_join(members.where("bit IS NULL").drop("bit"), items, ["item"]))
+    spread = ordinary.repartition(shuffle_partitions(members.sparkSession), "group", "item")
+    pairs = many_to_many_join(spread, _as_neighbour(ordinary), ["group"]).where("item < neighbour")
+    pairs = pairs.drop("group").withColumn("met", F.lit(1))
     if giant_count >= MIN_SHARED:
-        pairs = pairs.unionByName(_candidates_from_giants(items, limit).withColumn("met", F.lit(0)))
+        candidates = _both_ways(_candidates_from_giants(items, limit)).where("item < neighbour")
+        pairs = pairs.unionByName(candidates.withColumn("met", F.lit(0)))
     scored = (
-        pairs.where("item != neighbour")
-        .groupBy("item", "groups", "neighbour", "neighbour_groups")
-        .agg(F.expr("sum(met) + max(bit_count(mask & neighbour_mask)) AS shared"))
+        pairs.groupBy(*_ENDS, *_ENDS.values())
+        .agg(F.expr("sum(met) + bit_count(mask & neighbour_mask) AS shared"))
         .where(f"shared >= {MIN_SHARED}")
     )
-    return _most_similar(scored, "item", limit).selectExpr(
+    return _most_similar(_both_ways(scored), "item", limit).selectExpr(
         "item", "rank", "neighbour", "shared", "shared / sqrt(double(groups) * neighbour_groups) AS similarity"
     )
 
@@ -72,8 +77,10 @@ def _candidates_from_giants(items: DataFrame, limit: int) -> DataFrame:
         return positions.where("getbit(mask & (mask - 1), giant) = 1")
 
     rarest = materialize(by_giant(rarest))
+    masks = rarest.select("mask", "giant").distinct()
+    spread = _as_neighbour(rarest).repartition(shuffle_partitions(items.sparkSession), "neighbour")
     offers = (
-        skew_join(_as_neighbour(rarest).repartition("neighbour"), rarest.select("mask", "giant").distinct(), ["giant"])
+        many_to_many_join(spread, masks, ["giant"])
         .where("shiftright(mask & neighbour_mask, giant) = 1")
         .withColumn("shared", F.expr("bit_count(mask & neighbour_mask)"))
         .where(f"shared >= {MIN_SHARED}")
@@ -89,4 +96,9 @@ def _most_similar(pairs: DataFrame, key: str, limit: int) -> DataFrame:
 
 
 def _as_neighbour(items: DataFrame) -> DataFrame:
-    return items.withColumnsRenamed({"item": "neighbour", "groups": "neighbour_groups", "mask": "neighbour_mask"})
+    return items.withColumnsRenamed(_ENDS)
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    near, far = ", ".join(_ENDS), ", ".join(_ENDS.values())
+    return pairs.selectExpr(f"* EXCEPT ({near}, {far})", f"stack(2, {near}, {far}, {far}, {near}) AS ({near}, {far})")

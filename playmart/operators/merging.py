@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.schemas import Table
@@ -16,6 +16,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
 
 
+def no_rows(spark: SparkSession, table: Table) -> DataFrame:
+    """An empty frame in the columns of ``table``. Spark plans no task for it."""
+    return spark.range(1).limit(0).selectExpr(*[f"CAST(NULL AS {t}) AS {name}" for name, t in table.columns.items()])
+
+
 def touched_partitions(changes: DataFrame, column: str) -> list:
     """The values of a partition column in ``changes``: dates or slice numbers, and so few enough to fetch."""
     return sorted(row[0] for row in changes.select(column).distinct().collect())

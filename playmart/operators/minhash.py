@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.skew import skew_join
+from playmart.operators.skew import many_to_many_join, skew_join
 from playmart.session import shuffle_partitions
 from playmart.sources.scratch import materialize
 
@@ -32,12 +32,12 @@ def similar_sets(
 
     first, second = (buckets.toDF(f"set_{side}", f"size_{side}", "bucket") for side in "ab")
     candidates = materialize(
-        skew_join(first, second, ["bucket"])
+        many_to_many_join(first, second, ["bucket"])
         .where(f"struct(size_a, set_a) < struct(size_b, set_b) AND size_a / size_b >= {threshold}D")
         .drop("bucket")
         .distinct()
     )
-    of_smaller = skew_join(candidates, members.toDF("set_a", "member"), ["set_a"])
+    of_smaller = many_to_many_join(candidates, members.toDF("set_a", "member"), ["set_a"])
     return (
         of_smaller.join(members.toDF("set_b", "member"), ["set_b", "member"])
         .groupBy("set_a", "size_a", "set_b", "size_b")

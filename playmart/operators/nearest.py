@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.values import constant
 from playmart.operators.sequences import Groups
-from playmart.operators.skew import skew_join
+from playmart.operators.skew import many_to_many_join, skew_join
 from playmart.sources.scratch import materialize
 
 
@@ -62,7 +62,7 @@ def edit_distance_join(
         .selectExpr(*left.columns, signature(left_text, "_shift"))
     )
     return (
-        skew_join(asked, indexed, [*keys, "_signature"])
+        many_to_many_join(asked, indexed, [*keys, "_signature"])
         .drop("_signature")
         .withColumn("edit_distance", F.expr(f"levenshtein({left_text}, {right_text}, {max_edits})"))
         .where("edit_distance >= 0")

@@ -15,10 +15,14 @@ _SAMPLED_ROWS = 200
 _FEWEST_SHARES = 16
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark plans ``rows``: that of their files, and a generous guess after a join."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size statistic for ``rows`` is within the session's broadcast threshold."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= broadcast_limit(rows.sparkSession)
+    """Whether ``rows`` are within the session's broadcast threshold."""
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -51,44 +55,51 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return spark.createDataFrame(sizes.slice(1, hot)).selectExpr(*keys, parts)
 
 
-def skew_join(large: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join (inner, left, left_semi or left_anti) in which no task gets a whole hot key.
+def skew_join(
+    large: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, probe: DataFrame | None = None
+) -> DataFrame:
+    """Join (inner, left, left_semi or left_anti) to a ``lookup`` with few rows per key, splitting hot keys.
 
     ``lookup`` is broadcast if its size allows. Otherwise both sides are shuffled: the rows of each hot
     key are spread over several tasks and their partners copied to those tasks. Other keys pay nothing.
+    Finding the hot keys takes a pass over ``large``, or over ``probe``: cheaper rows with the same keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
-    on = list(on)
     if fits_broadcast(lookup):
-        return large.join(F.broadcast(lookup), on, how)
-
-    hot_in_large = hot_keys(large, on)
-    hot_in_lookup = hot_keys(lookup, on) if how == "inner" else None
-    salts = []
-    if hot_in_large is not None:
-        large, lookup = _salt(large, lookup, on, hot_in_large, "_large_salt")
-        salts.append("_large_salt")
-    if hot_in_lookup is not None:
-        lookup, large = _salt(lookup, large, on, hot_in_lookup, "_lookup_salt")
-        salts.append("_lookup_salt")
-    return large.join(lookup, on + salts, how).drop(*salts)
+        return large.join(F.broadcast(lookup), list(on), how)
+    return _salted_join(large, lookup, list(on), how, hot_keys(large if probe is None else probe, on))
 
 
 def repeated_join(large: DataFrame, like: DataFrame, on: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """An inner :func:`skew_join` for loops, measured once. Each lookup must have the unique keys of ``like``."""
-    on = list(on)
     if fits_broadcast(like):
-        return lambda lookup: large.join(F.broadcast(lookup), on)
+        return lambda lookup: large.join(F.broadcast(lookup), list(on))
     hot = hot_keys(large, on)
-    if hot is None:
-        return lambda lookup: large.join(lookup, on)
+    return lambda lookup: _salted_join(large, lookup, list(on), "inner", hot)
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner :func:`skew_join` in which a key may be hot on either side, or on both."""
+    on = list(on)
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), on)
+    hot_on_left, hot_on_right = hot_keys(left, on), hot_keys(right, on)
+    salts = []
+    if hot_on_left is not None:
+        left, right = _salt(left, right, on, hot_on_left, "_left_salt")
+        salts.append("_left_salt")
+    if hot_on_right is not None:
+        right, left = _salt(right, left, on, hot_on_right, "_right_salt")
+        salts.append("_right_salt")
+    return left.join(right, on + salts).drop(*salts)
 
-    def join(lookup: DataFrame) -> DataFrame:
-        spread, copied = _salt(large, lookup, on, hot, "_salt")
-        return spread.join(copied, [*on, "_salt"]).drop("_salt")
 
-    return join
+def _salted_join(large: DataFrame, lookup: DataFrame, on: list[str], how: str, hot: DataFrame | None) -> DataFrame:
+    if hot is None:
+        return large.join(lookup, on, how)
+    spread, copied = _salt(large, lookup, on, hot, "_salt")
+    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
 def _salt(

@@ -95,7 +95,7 @@ def append_unrepaired(
     """
     stamp = load_timestamp(load_time)
     warehouse.create_missing(*STAR_TABLES)
-    checks = missing_values(events, catalogue, stamp).collect()
+    checks = missing_values(events, catalogue, load_stamped=True).collect()
     counts = {row.table_name: (row.offered_rows, row.violating_rows) for row in checks}
     counts[TIME_TABLE.name] = (1, 0)
     offers = {

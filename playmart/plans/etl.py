@@ -8,6 +8,7 @@ from itertools import dropwhile
 from pyspark.sql import DataFrame
 
 from playmart.operators.merging import union_all
+from playmart.plans.backfill import WAITING_EVENTS, hold_unmatched
 from playmart.plans.build import write_star
 from playmart.plans.staging import OnBadLine, load_feed
 from playmart.reports.titles import top_titles
@@ -29,9 +30,15 @@ def run_etl(
     run: str | None = None,
     *,
     on_bad_line: OnBadLine = OnBadLine.SKIP_LINE,
+    keep_unmatched: bool = False,
 ) -> DataFrame:
-    """Replace all seven tables from the two feeds, and return the most played title of the stored star."""
+    """Replace all seven tables from the two feeds, and return the most played title of the stored star.
+
+    With ``keep_unmatched``, events that find no song wait for later deliveries to bring it.
+    """
     fill_warehouse(warehouse, event_folder, song_folder, mapping_file, run, on_bad_line=on_bad_line)
+    if keep_unmatched and not warehouse.exists(WAITING_EVENTS):
+        hold_unmatched(warehouse, warehouse.read(STAGE_EVENTS), warehouse.read(STAGE_SONGS))
     return top_titles(warehouse.read(SONGPLAY), warehouse.read(SONGS))
 
 
@@ -59,6 +66,8 @@ def fill_warehouse(
     load = f"{run}{_ATTEMPT}{max(committed.values(), default=0) + 1}"
     log.info("%s writes %s", load, [table.name for table in remaining])
 
+    if STAGE_EVENTS in remaining:
+        warehouse.drop(WAITING_EVENTS)
     for feed, folder in feeds.items():
         if feed.table in remaining:
             lines = read_lines(warehouse.spark, folder)

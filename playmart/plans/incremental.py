@@ -7,6 +7,9 @@ that was cut short is finished by running it again.
 from __future__ import annotations
 
 import dataclasses
+import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +18,7 @@ from playmart.functions.values import one_of
 from playmart.operators.merging import union_all, upsert, with_change_type
 from playmart.operators.skew import skew_join
 from playmart.plans import star
+from playmart.plans.backfill import WAITING_EVENTS, backfill_plays, hold_unmatched
 from playmart.plans.build import append_plays
 from playmart.plans.staging import file_table, load_feed, loaded_files
 from playmart.schemas import (
@@ -33,6 +37,8 @@ from playmart.sources.lines import read_new_lines
 from playmart.sources.scratch import materialize
 from playmart.sources.warehouse import Warehouse, new_load_name
 
+log = logging.getLogger(__name__)
+
 # The user dimension with the recency of each row, which lets it take late records without the old log.
 USER_RECORDS = Table(
     "user_records",
@@ -42,46 +48,40 @@ USER_RECORDS = Table(
 )
 # Every song record of every incremental delivery, with its place in the order of arrival.
 DELIVERED_SONGS = Table("delivered_songs", STAGE_SONGS.columns | LINE_ORIGIN)
-# The artist names and titles whose staged events have their plays.
-MATCHED_NAMES = Table("matched_names", dict.fromkeys(star.SONG_NAME, "string"))
 
 _REVISION_FEED = dataclasses.replace(SONG_FEED, table=DELIVERED_SONGS)
 _DELIVERY = "delivery"
 _DONE = ".done"
 
+# Takes the ``file_path`` of known files, and gives the lines of all others.
+_NewLines = Callable[[DataFrame], DataFrame]
+
 
 def take_new_files(
     warehouse: Warehouse, event_folder: str, song_folder: str, event_feed: Feed = EVENT_FEED
 ) -> DataFrame:
-    """Take in the files under the two feed folders that were not loaded before."""
-    event_lines = read_new_lines(warehouse.spark, event_folder, loaded_files(warehouse, event_feed))
-    song_lines = read_new_lines(warehouse.spark, song_folder, loaded_files(warehouse, SONG_FEED))
-    return take_delivery(warehouse, event_lines, song_lines, event_feed)
-
-
-def take_delivery(
-    warehouse: Warehouse, event_lines: DataFrame, song_lines: DataFrame, event_feed: Feed = EVENT_FEED
-) -> DataFrame:
-    """Update all seven tables with the lines of files that were not loaded before.
+    """Update all seven tables with the files under the two feed folders that were not loaded before.
 
     A song's last delivered record replaces its staged rows. Events are appended to staging, and their
     plays to the fact. Neither the old log nor the old plays are matched or rewritten, and no dimension
-    loses a key. Returns each table's size before and after, and how many of its rows changed.
+    loses a key. Where unmatched events are kept waiting, those whose song has come get their plays.
+
+    Returns each table's size before and after, and how many of its rows changed.
     """
-    warehouse.create_missing(*WAREHOUSE_TABLES)
-    before = {table: warehouse.snapshot(table) for table in WAREHOUSE_TABLES}
-    offered = {event_feed: event_lines, _REVISION_FEED: song_lines}
+    feeds = {
+        event_feed: partial(read_new_lines, warehouse.spark, event_folder),
+        _REVISION_FEED: partial(read_new_lines, warehouse.spark, song_folder, numbered=True),
+    }
+    return _take(warehouse, feeds)
 
-    started = warehouse.loads(file_table(event_feed))
-    for load in started:
-        if load.startswith(f"{_DELIVERY}-") and load.removesuffix(_DONE) + _DONE not in started:
-            _apply(warehouse, _lines_to_load(warehouse, offered, load), load)
 
-    load = new_load_name(_DELIVERY)
-    fresh = _lines_to_load(warehouse, offered, load)
-    if not all(lines.isEmpty() for lines in fresh.values()):
-        _apply(warehouse, fresh, load)
-    return union_all(_difference(rows, warehouse.snapshot(table), table) for table, rows in before.items())
+def take_new_lines(warehouse: Warehouse, event_lines: DataFrame, song_lines: DataFrame) -> DataFrame:
+    """Do as :func:`take_new_files`, for files that are archived as tables of their lines."""
+    feeds = {
+        feed: partial(skew_join, lines, on=["file_path"], how="left_anti")
+        for feed, lines in {EVENT_FEED: event_lines, _REVISION_FEED: song_lines}.items()
+    }
+    return _take(warehouse, feeds)
 
 
 def merge_users(
@@ -94,89 +94,93 @@ def merge_users(
 
 
 def merge_songs(warehouse: Warehouse, revisions: DataFrame, load: str | None = None) -> None:
-    """Merge catalogue records into the song dimension. Each replaces its song's row whole, or adds one."""
+    """Merge one catalogue record per song id into the song dimension. Each replaces a row whole, or adds one."""
     warehouse.create_missing(SONGS)
-    warehouse.replace(SONGS, upsert(warehouse.read(SONGS), star.songs(revisions), SONGS), load)
+    warehouse.replace(SONGS, upsert(warehouse.read(SONGS), star.offered_songs(revisions), SONGS), load)
 
 
-def store_revisions(warehouse: Warehouse, song_lines: DataFrame, load: str | None = None) -> DataFrame:
-    """Store a delivery of song records, and return the last of them for each song id."""
-    load = load or new_load_name("songs")
-    load_feed(warehouse, _REVISION_FEED, song_lines, load)
-    return star.last_revisions(warehouse.snapshot(DELIVERED_SONGS, [load]))
+def add_times(warehouse: Warehouse, plays: DataFrame, load: str | None = None) -> None:
+    """Append the start times of ``plays`` that the time dimension lacks, reading only their months of it."""
+    months = plays.selectExpr("year(p_start_time)", "month(p_start_time)").distinct().collect()
+    stored = warehouse.snapshot(TIME_TABLE).where(
+        one_of("t_year", [year for year, _ in months]) & one_of("t_month", [month for _, month in months])
+    )
+    warehouse.append(TIME_TABLE, star.times(plays).join(stored, "t_start_time", "left_anti"), load)
 
 
-def backfill_plays(
-    warehouse: Warehouse, events: DataFrame, catalogue: DataFrame, late_songs: DataFrame, load: str
-) -> DataFrame:
-    """Append the plays that ``events`` missed because ``late_songs`` were not in ``catalogue`` yet.
+def _take(warehouse: Warehouse, feeds: dict[Feed, _NewLines]) -> DataFrame:
+    warehouse.create_missing(*WAREHOUSE_TABLES)
+    before = {table: warehouse.snapshot(table) for table in WAREHOUSE_TABLES}
 
-    Whether a complete event had a play depends on its artist name and title alone. So it is the late
-    songs that are narrowed down, to names never matched before, and the log is joined just once. The
-    names are remembered, which keeps any later backfill from adding the plays again. Returns the new rows.
-    """
+    def lines_of(load: str) -> dict[Feed, DataFrame]:
+        return {feed: _lines_to_load(warehouse, feed, new_lines, load) for feed, new_lines in feeds.items()}
 
-    def names(songs: DataFrame) -> DataFrame:
-        return star.with_song_name(star.identified_songs(songs))
+    for load in _unfinished_deliveries(warehouse):
+        log.info("finishing %s", load)
+        _apply(warehouse, lines_of(load), load)
 
-    warehouse.create_missing(MATCHED_NAMES)
-    matched = warehouse.snapshot(MATCHED_NAMES).union(names(catalogue).select(*star.SONG_NAME))
-    unheard = skew_join(names(late_songs), matched.distinct(), star.SONG_NAME, "left_anti")
-    unheard = materialize(unheard)
-    recovered = append_plays(warehouse, star.plays(events, unheard), load)
-    warehouse.replace(MATCHED_NAMES, matched.union(unheard.select(*star.SONG_NAME)).distinct(), load)
-    return recovered
+    load = new_load_name(_DELIVERY)
+    fresh = lines_of(load)
+    if all(lines.isEmpty() for lines in fresh.values()):
+        log.info("no new files")
+    else:
+        _apply(warehouse, fresh, load)
+    return union_all(_difference(rows, warehouse.snapshot(table), table) for table, rows in before.items())
 
 
-def _lines_to_load(warehouse: Warehouse, offered: dict[Feed, DataFrame], load: str) -> dict[Feed, DataFrame]:
-    """The lines of the files that ``load`` has claimed, or else of those that no load has."""
+def _unfinished_deliveries(warehouse: Warehouse) -> set[str]:
+    started = {load for feed in (EVENT_FEED, SONG_FEED) for load in warehouse.loads(file_table(feed))}
+    deliveries = {load.removesuffix(_DONE) for load in started if load.startswith(f"{_DELIVERY}-")}
+    return {load for load in deliveries if load + _DONE not in started}
 
-    def select(feed: Feed, lines: DataFrame) -> DataFrame:
-        if warehouse.has_load(file_table(feed), load):
-            claimed = warehouse.snapshot(file_table(feed), [load]).select("file_path")
-            return skew_join(lines, claimed, ["file_path"], "left_semi")
-        return skew_join(lines, loaded_files(warehouse, feed), ["file_path"], "left_anti")
 
-    return {feed: select(feed, lines) for feed, lines in offered.items()}
+def _lines_to_load(warehouse: Warehouse, feed: Feed, new_lines: _NewLines, load: str) -> DataFrame:
+    """The lines of the files that no other load has. Once ``load`` has claimed its files, it keeps to them."""
+    lines = new_lines(loaded_files(warehouse, feed, except_load=load))
+    if not warehouse.has_load(file_table(feed), load):
+        return lines
+    claimed = warehouse.snapshot(file_table(feed), [load]).select("file_path")
+    return skew_join(lines, claimed, ["file_path"], "left_semi")
 
 
 def _apply(warehouse: Warehouse, lines: dict[Feed, DataFrame], load: str) -> None:
-    (event_feed, event_lines), (_, song_lines) = lines.items()
-    load_feed(warehouse, event_feed, event_lines, load)
+    side_by_side(warehouse.spark, *[partial(load_feed, warehouse, feed, lines[feed], load) for feed in lines])
     events = warehouse.snapshot(STAGE_EVENTS, [load])
-    revisions = store_revisions(warehouse, song_lines, load)
-
-    kept = warehouse.read(STAGE_SONGS)
-    unnamed = kept.where("ss_song_id IS NULL")
-    kept = skew_join(kept.where("ss_song_id IS NOT NULL"), revisions, ["ss_song_id"], "left_anti")
-    warehouse.replace(STAGE_SONGS, union_all([unnamed, kept, revisions]), load)
-    catalogue = warehouse.read(STAGE_SONGS)
+    revisions = materialize(star.last_revisions(warehouse.snapshot(DELIVERED_SONGS, [load])))
+    catalogue = _revise_catalogue(warehouse, revisions, load)
 
     artists = upsert(warehouse.read(ARTISTS), star.artists(catalogue), ARTISTS)
     side_by_side(
         warehouse.spark,
-        lambda: add_times(warehouse, append_plays(warehouse, star.plays(events, catalogue), load), load),
+        lambda: _add_plays(warehouse, events, catalogue, revisions, load),
         lambda: _update_users(warehouse, events, load),
         lambda: merge_songs(warehouse, revisions, load),
         lambda: warehouse.replace(ARTISTS, artists, load),
     )
-    warehouse.mark(file_table(event_feed), load + _DONE)
+    warehouse.mark(file_table(EVENT_FEED), load + _DONE)
 
 
-def add_times(warehouse: Warehouse, plays: DataFrame, load: str | None = None) -> None:
-    """Append the start times of ``plays`` that the time dimension lacks, reading only their months of it."""
-    offered = star.times(plays)
-    months = plays.selectExpr("year(p_start_time)", "month(p_start_time)").distinct().collect()
-    stored = warehouse.snapshot(TIME_TABLE).where(
-        one_of("t_year", [year for year, _ in months]) & one_of("t_month", [month for _, month in months])
-    )
-    warehouse.append(TIME_TABLE, offered.join(stored, "t_start_time", "left_anti"), load)
+def _revise_catalogue(warehouse: Warehouse, revisions: DataFrame, load: str) -> DataFrame:
+    """Rows without a song id bypass the join, in which they would all meet in one task."""
+    staged = warehouse.read(STAGE_SONGS)
+    kept = skew_join(staged.where("ss_song_id IS NOT NULL"), revisions, ["ss_song_id"], "left_anti")
+    warehouse.replace(STAGE_SONGS, union_all([staged.where("ss_song_id IS NULL"), kept, revisions]), load)
+    return warehouse.read(STAGE_SONGS)
+
+
+def _add_plays(
+    warehouse: Warehouse, events: DataFrame, catalogue: DataFrame, revisions: DataFrame, load: str
+) -> None:
+    plays = append_plays(warehouse, star.plays(events, catalogue), load)
+    if warehouse.exists(WAITING_EVENTS):
+        plays = plays.union(backfill_plays(warehouse, revisions, f"{load}.backfill"))
+        hold_unmatched(warehouse, events, catalogue, load)
+    add_times(warehouse, plays, load)
 
 
 def _update_users(warehouse: Warehouse, events: DataFrame, load: str) -> None:
     """The user records are made from the whole log once; from then on each delivery is merged in."""
-    staged = warehouse.loads(STAGE_EVENTS)
-    if staged[-2:] == [*warehouse.loads(USER_RECORDS), load]:
+    if warehouse.loads(STAGE_EVENTS)[-2:] == [*warehouse.loads(USER_RECORDS), load]:
         merge_users(warehouse, events, load)
     else:
         records = star.latest_records(star.user_records(warehouse.read(STAGE_EVENTS)))

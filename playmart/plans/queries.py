@@ -6,8 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.concurrency import side_by_side
 from playmart.operators.merging import union_all, with_change_type
-from playmart.plans import build, daily, etl, incremental, setup, staging, star
+from playmart.plans import backfill, build, daily, etl, incremental, setup, staging, star
 from playmart.schemas import ARTISTS, SONGPLAY, SONGS, STAGE_EVENTS, STAGE_SONGS, TIME_TABLE, USERS, Table
 from playmart.sources.dataset import (
     read_catalogue,
@@ -19,6 +20,7 @@ from playmart.sources.dataset import (
 from playmart.sources.feeds import EVENT_FEED, SONG_FEED, good_records, read_event_mapping
 from playmart.sources.lines import read_lines
 from playmart.sources.replay import restore_feed, write_mapping_file
+from playmart.sources.scratch import materialize
 from playmart.sources.warehouse import Warehouse
 
 # A fixed load time makes the report of the unrepaired transform repeatable.
@@ -88,9 +90,7 @@ def etl_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     staging.import_staging(warehouse, *read_staging(spark, data_dir))
     build.write_star(warehouse, warehouse.read(STAGE_EVENTS), warehouse.read(STAGE_SONGS))
-    return incremental.take_delivery(
-        warehouse, read_event_lines(spark, data_dir), read_song_lines(spark, data_dir)
-    )
+    return incremental.take_new_lines(warehouse, read_event_lines(spark, data_dir), read_song_lines(spark, data_dir))
 
 
 def fact_songplay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,9 +157,13 @@ def late_song_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plays of staged events that the next delivery of songs recovers."""
     warehouse = Warehouse.scratch(spark)
     events, catalogue = read_staging(spark, data_dir)
-    build.append_plays(warehouse, star.plays(events, catalogue))
-    late_songs = _delivered_songs(spark, data_dir)
-    return incremental.backfill_plays(warehouse, events, catalogue, late_songs, "backfill")
+    *_, late_songs = side_by_side(
+        spark,
+        lambda: build.append_plays(warehouse, star.plays(events, catalogue)),
+        lambda: backfill.hold_unmatched(warehouse, events, catalogue),
+        lambda: _delivered_songs(spark, data_dir),
+    )
+    return backfill.backfill_plays(warehouse, late_songs, "backfill")
 
 
 def daily_plays_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,4 +193,4 @@ def _delivered_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _delivered_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.last_revisions(good_records(read_song_lines(spark, data_dir), SONG_FEED))
+    return materialize(star.last_revisions(good_records(read_song_lines(spark, data_dir), SONG_FEED)))

@@ -98,16 +98,17 @@ def bad_lines(parsed: DataFrame, feed: Feed) -> DataFrame:
     return parsed.where("verdict = 'bad'").select(*quarantine_table(feed).columns)
 
 
-def loaded_files(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    """The ``file_path`` of every file of the feed whose rows are stored."""
-    warehouse.create_missing(file_table(feed))
-    return warehouse.snapshot(file_table(feed)).where("outcome = 'loaded'").select("file_path")
+def loaded_files(warehouse: Warehouse, feed: Feed, except_load: str | None = None) -> DataFrame:
+    """The ``file_path`` of every file of the feed that a load has accepted."""
+    files = file_table(feed)
+    loads = [load for load in warehouse.loads(files) if load != except_load]
+    return warehouse.snapshot(files, loads).where("outcome = 'loaded'").select("file_path")
 
 
 def line_account(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """One row: how many lines the feed delivered, how many were blank or bad, and how many are stored."""
     counts = ("line_count", "blank_lines", "bad_lines", "loaded_rows")
-    delivered = warehouse.read(file_table(feed)).select(*counts[:-1])
+    delivered = warehouse.snapshot(file_table(feed)).select(*counts[:-1])
     stored = warehouse.read(feed.table).selectExpr("count(*) AS loaded_rows")
     return delivered.unionByName(stored, allowMissingColumns=True).selectExpr(
         f"'{feed.table.name}' AS table_name", *[f"coalesce(sum({name}), 0) AS {name}" for name in counts]

@@ -7,6 +7,8 @@ results do not depend on the order or partitioning of the input.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +17,19 @@ from playmart.functions.values import nulls_last, present
 from playmart.operators.constraints import drop_incomplete
 from playmart.operators.ranking import first_per_key
 from playmart.operators.sequences import with_row_number
-from playmart.operators.skew import skew_join
+from playmart.operators.skew import many_to_many_join, skew_join
 from playmart.schemas import ARTISTS, FOREIGN_KEYS, LINE_ORIGIN, SONGPLAY, SONGS, STAGE_SONGS, USERS, Table
 
 SONG_NAME = ("se_artist", "se_song")
+RECORDING = ("ss_artist_name", "ss_title", "ss_song_id", "ss_artist_id")
+
+# The columns of the log that plays and users are made from.
+PLAY_SOURCES = (
+    *SONG_NAME, "se_ts", "se_userid", "se_sessionid", "se_iteminsession", "se_level", "se_location", "se_useragent",
+)
+USER_SOURCES = (
+    "se_userid", "se_firstname", "se_lastname", "se_gender", "se_level", "se_ts", "se_sessionid", "se_iteminsession",
+)
 
 # Plays are numbered in this order. It covers every stored column, so ties are interchangeable.
 PLAY_ORDER = (
@@ -38,7 +49,7 @@ def with_song_name(catalogue: DataFrame) -> DataFrame:
 
 def match_events(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Pair each event with every catalogue row of exactly its artist name and title."""
-    return skew_join(events.where(present(*SONG_NAME)), with_song_name(catalogue), SONG_NAME)
+    return many_to_many_join(events.where(present(*SONG_NAME)), with_song_name(catalogue), SONG_NAME)
 
 
 def playable_events(events: DataFrame) -> DataFrame:
@@ -58,9 +69,7 @@ def offered_plays(
 
     With ``counted``, repeated catalogue rows give one row with their number in ``p_copies``.
     """
-    recordings = catalogue.select("ss_artist_name", "ss_title", "ss_song_id", "ss_artist_id")
-    if counted:
-        recordings = recordings.groupBy(*recordings.columns).agg(F.expr("count(*) AS p_copies"))
+    recordings = _counted_recordings(catalogue) if counted else catalogue.select(*RECORDING)
     return (
         match_events(events, recordings)
         .withColumn("p_start_time", event_time("se_ts") if start_time is None else start_time)
@@ -89,6 +98,32 @@ def counted_plays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     return offered_plays(playable_events(events), identified_songs(catalogue), counted=True)
 
 
+def play_totals(events: DataFrame, catalogue: DataFrame, period_millis: int | None = None) -> DataFrame:
+    """The plays of each song as one row, or one per UTC hour or day, for reports that only count them.
+
+    The row's ``p_start_time`` is the start of its period.
+    """
+    periods = {"p_start_time": f"se_ts - pmod(se_ts, {period_millis})"} if period_millis else {}
+    totals = pair_totals(playable_events(events), identified_songs(catalogue), periods)
+    return totals.withColumns({name: event_time(name) for name in periods})
+
+
+def pair_totals(events: DataFrame, catalogue: DataFrame, facets: Mapping[str, str]) -> DataFrame:
+    """The number of matched pairs, as ``p_copies``, by song, artist and named expressions on the event.
+
+    Both sides are counted before they meet. The ``facets`` should have few values: a hit song then joins
+    as a few rows, and the log itself is never shuffled.
+    """
+    heard = (
+        events.where(present(*SONG_NAME))
+        .groupBy(*SONG_NAME, *[F.expr(f"{value} AS {name}") for name, value in facets.items()])
+        .agg(F.expr("count(*) AS events"))
+    )
+    return skew_join(with_song_name(_counted_recordings(catalogue)), heard, SONG_NAME).selectExpr(
+        *facets, "ss_song_id AS p_song_id", "ss_artist_id AS p_artist_id", "events * p_copies AS p_copies"
+    )
+
+
 def with_copies(rows: DataFrame) -> DataFrame:
     """Plays of any origin with ``p_copies``, the number of plays that each row stands for."""
     return rows if "p_copies" in rows.columns else rows.selectExpr("*", "1L AS p_copies")
@@ -168,10 +203,15 @@ def last_revisions(delivered: DataFrame) -> DataFrame:
 
 def join_dimensions(rows: DataFrame, dimensions: dict[Table, DataFrame]) -> DataFrame:
     """Add the attributes of dimensions to plays. Each is broadcast only if its size allows."""
+    joined = rows
     for table, dimension in dimensions.items():
         foreign_key = FOREIGN_KEYS[table]
-        rows = skew_join(rows, dimension.withColumnRenamed(table.key[0], foreign_key), [foreign_key])
-    return rows
+        joined = skew_join(joined, dimension.withColumnRenamed(table.key[0], foreign_key), [foreign_key], probe=rows)
+    return joined
+
+
+def _counted_recordings(catalogue: DataFrame) -> DataFrame:
+    return catalogue.groupBy(*RECORDING).agg(F.expr("count(*) AS p_copies"))
 
 
 def _one_per_key(offered: DataFrame, table: Table) -> DataFrame:

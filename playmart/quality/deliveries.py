@@ -14,13 +14,12 @@ DISTINCT_EVENTS = Table(
     "distinct_events", STAGE_EVENTS.columns | {"staged_copies": "bigint", "delivered_copies": "bigint"}
 )
 
-_JSON_TYPE = """CASE regexp_extract(coalesce(schema_of_variant(value), 'VOID'), '^[A-Z]+', 0)
-    WHEN 'VOID' THEN 'null'
-    WHEN 'STRING' THEN 'string'
-    WHEN 'BOOLEAN' THEN 'boolean'
-    WHEN 'OBJECT' THEN 'object'
-    WHEN 'ARRAY' THEN 'array'
-    ELSE 'number' END"""
+# JSON's name for a variant's type. Those that are not listed are the kinds of number.
+_JSON_TYPE = """coalesce(
+    try_element_at(
+        map('VOID', 'null', 'STRING', 'string', 'BOOLEAN', 'boolean', 'OBJECT', 'object', 'ARRAY', 'array'),
+        substring_index(coalesce(schema_of_variant(value), 'VOID'), '<', 1)),
+    'number')"""
 
 
 def key_drift(lines: DataFrame, feed: Feed) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.constraints import ConstraintError, repeated_keys
@@ -13,9 +13,16 @@ from playmart.sources.scratch import checkpoint
 from playmart.sources.warehouse import Warehouse
 
 
-def missing_values(events: DataFrame, catalogue: DataFrame, start_time: Column | None = None) -> DataFrame:
-    """For each table fed from staging: rows offered, rows that lack a required value, and nulls by column."""
-    plays = star.offered_plays(events, catalogue, start_time, counted=True)
+def missing_values(events: DataFrame, catalogue: DataFrame, *, load_stamped: bool = False) -> DataFrame:
+    """For each table fed from staging: rows offered, rows that lack a required value, and nulls by column.
+
+    With ``load_stamped``, plays start at the time of the load and need none from their event.
+    """
+    sources = {"p_user_id": "se_userid", "p_session_id": "se_sessionid"}
+    if not load_stamped:
+        sources["p_start_time"] = "se_ts"
+    # Only whether a value is there matters, which leaves a few rows per song to join.
+    plays = star.pair_totals(events, catalogue, {name: f"nvl2({of}, true, NULL)" for name, of in sources.items()})
     offers = {SONGPLAY: plays} | _dimensions(events, catalogue)
 
     def count(condition: str) -> str:

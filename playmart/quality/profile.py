@@ -6,52 +6,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.values import constant, present
+from playmart.operators.merging import union_all
 from playmart.operators.sequences import Groups
-from playmart.schemas import Table
+from playmart.schemas import STAGE_EVENTS, STAGE_SONGS, Table
 
-# Values of all columns are counted in one table, in the slot for their type.
-_SLOT_OF_TYPE = {"string": "text", "int": "whole", "bigint": "whole", "double": "real"}
-_SLOT_TYPES = {"text": "string", "whole": "bigint", "real": "double"}
+# Columns of types that widen to one without loss are counted together.
+_TYPE_FAMILIES = (("string",), ("int", "bigint"), ("double",))
+
+
+def profile_staging(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The profile of every column of both staging tables."""
+    return profile_columns(events, STAGE_EVENTS).union(profile_columns(catalogue, STAGE_SONGS))
 
 
 def profile_columns(rows: DataFrame, table: Table) -> DataFrame:
     """Each column's nulls, exact number of values, largest frequency, empty texts and greatest length.
 
-    The table is read once. Values are counted before the shuffle, so frequent ones cost no more than rare.
+    Every column is read once. Values are counted before the shuffle, so frequent ones cost no more than rare.
     """
 
-    def cell(position: int, name: str, kind: str) -> str:
-        slots = [
-            f"CAST({name if slot == _SLOT_OF_TYPE[kind] else 'NULL'} AS {slot_type}) AS {slot}"
-            for slot, slot_type in _SLOT_TYPES.items()
-        ]
-        return f"struct({position} AS position, {', '.join(slots)})"
+    def frequencies(family: tuple[str, ...]) -> DataFrame:
+        names = [name for name, kind in table.columns.items() if kind in family]
+        is_text = "string" in family
+        counts = rows.unpivot([], names, "column_name", "value").groupBy("column_name", "value").count()
+        even_if_empty = rows.sparkSession.range(1, numPartitions=1).select(
+            F.explode(constant(names, "array<string>")).alias("column_name"), F.expr("0L AS count")
+        )
+        return union_all([counts, even_if_empty]).selectExpr(
+            "column_name",
+            "count",
+            "value IS NOT NULL AS is_filled",
+            f"{is_text} AS is_text",
+            f"length({'value' if is_text else 'NULL'}) AS length",
+        )
 
-    cells = ", ".join(cell(position, *column) for position, column in enumerate(table.columns.items()))
-    frequencies = rows.selectExpr(f"inline(array({cells}))").groupBy("position", *_SLOT_TYPES).count()
-    every_column = rows.sparkSession.range(len(table.columns), numPartitions=1)
+    families = [family for family in _TYPE_FAMILIES if set(family) & set(table.columns.values())]
     return (
-        frequencies.unionByName(every_column.selectExpr("int(id) AS position"), allowMissingColumns=True)
-        .withColumn("filled", F.expr(" OR ".join(f"{slot} IS NOT NULL" for slot in _SLOT_TYPES)))
-        .groupBy("position")
+        union_all(map(frequencies, families))
+        .groupBy(F.lit(table.name).alias("table_name"), "column_name")
         .agg(
-            F.expr("coalesce(sum(count), 0) AS row_count"),
-            F.expr("coalesce(sum(count) FILTER (WHERE NOT filled), 0) AS null_count"),
-            F.expr("count_if(filled) AS distinct_count"),
-            F.expr("coalesce(max(count) FILTER (WHERE filled), 0) AS top_count"),
-            F.expr("coalesce(sum(count) FILTER (WHERE text = ''), 0) AS empty_count"),
-            F.expr("max(length(text)) AS max_length"),
-        )
-        .withColumn("column", F.get(constant(list(table.columns.items()), "array<array<string>>"), "position"))
-        .selectExpr(
-            f"'{table.name}' AS table_name",
-            "column[0] AS column_name",
-            "row_count",
-            "null_count",
-            "distinct_count",
-            "top_count",
-            "if(column[1] = 'string', empty_count, NULL) AS empty_count",
-            "max_length",
+            F.expr("sum(count) AS row_count"),
+            F.expr("sum(if(is_filled, 0, count)) AS null_count"),
+            F.expr("count_if(is_filled) AS distinct_count"),
+            F.expr("max(if(is_filled, count, 0)) AS top_count"),
+            F.expr("sum(if(length = 0, count, 0)) FILTER (WHERE is_text) AS empty_count"),
+            F.expr("max(length) AS max_length"),
         )
     )
 

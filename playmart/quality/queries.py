@@ -8,7 +8,6 @@ from playmart.operators.merging import union_all
 from playmart.plans import staging
 from playmart.plans.queries import stored
 from playmart.quality import deliveries, keys, matching, profile
-from playmart.schemas import STAGING_TABLES
 from playmart.sources.dataset import read_event_lines, read_events, read_song_lines, read_staging
 from playmart.sources.feeds import EVENT_FEED, SONG_FEED, Feed, good_records, parse_lines
 from playmart.sources.warehouse import Warehouse
@@ -64,7 +63,7 @@ def events_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, variety, skew and length of every staging column."""
-    return union_all(map(profile.profile_columns, read_staging(spark, data_dir), STAGING_TABLES))
+    return profile.profile_staging(*read_staging(spark, data_dir))
 
 
 def session_item_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.functions.times import MS_PER_DAY
 from playmart.plans import star
 from playmart.reports import artists, audience, periods, sessions, titles
 from playmart.sources.dataset import read_catalogue, read_events, read_staging
@@ -11,7 +12,7 @@ from playmart.sources.dataset import read_catalogue, read_events, read_staging
 
 def most_played_song(spark: SparkSession, data_dir: str, limit: int = 1) -> DataFrame:
     """The title that was played most."""
-    return titles.top_titles(_plays(spark, data_dir), _songs(spark, data_dir), limit)
+    return titles.top_titles(_totals(spark, data_dir), _songs(spark, data_dir), limit)
 
 
 def top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,12 +22,12 @@ def top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plays_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plays of every title."""
-    return titles.plays_by_title(_plays(spark, data_dir), _songs(spark, data_dir))
+    return titles.plays_by_title(_totals(spark, data_dir), _songs(spark, data_dir))
 
 
 def weekly_song_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly top 40."""
-    return titles.weekly_chart(_plays(spark, data_dir))
+    return titles.weekly_chart(_totals(spark, data_dir, MS_PER_DAY))
 
 
 def trending_songs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def trending_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalogue_long_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole catalogue ranked by plays."""
-    return titles.long_tail(_plays(spark, data_dir), _songs(spark, data_dir))
+    return titles.long_tail(_totals(spark, data_dir), _songs(spark, data_dir))
 
 
 def artist_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +124,10 @@ def _plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.counted_plays(*read_staging(spark, data_dir))
 
 
+def _totals(spark: SparkSession, data_dir: str, period_millis: int | None = None) -> DataFrame:
+    return star.play_totals(*read_staging(spark, data_dir), period_millis)
+
+
 def _users(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.users(read_events(spark, data_dir))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 
@@ -42,6 +43,10 @@ class Table:
         """The columns that are not part of the key."""
         return [name for name in self.columns if name not in self.key]
 
+    def narrowed(self, name: str, columns: Iterable[str], **added: str) -> Table:
+        """A table without constraints, of some of these columns and of ``added`` ones with their types."""
+        return Table(name, {column: self.columns[column] for column in columns} | added)
+
 
 STAGE_EVENTS = Table(
     "stage_events",

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.operators.skew import estimated_bytes
 from playmart.schemas import EVENT_LINES, SONG_LINES, STAGE_EVENTS, STAGE_SONGS, Table
 
+_MEGABYTE = 1 << 20
+
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, STAGE_EVENTS)
@@ -21,12 +24,19 @@ def read_staging(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 
 def read_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read(spark, data_dir, EVENT_LINES)
+    return _for_parsing(_read(spark, data_dir, EVENT_LINES))
 
 
 def read_song_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read(spark, data_dir, SONG_LINES)
+    return _for_parsing(_read(spark, data_dir, SONG_LINES))
 
 
 def _read(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(f"{data_dir}/{table.name}.parquet")
+
+
+def _for_parsing(lines: DataFrame) -> DataFrame:
+    """Parquet packs lines tenfold, so a few megabytes are one split to Spark but seconds of JSON to parse."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    leaves_cores_idle = _MEGABYTE <= estimated_bytes(lines) <= 2 * _MEGABYTE * cores
+    return lines.repartition(cores, "file_path", "line_no") if leaves_cores_idle else lines

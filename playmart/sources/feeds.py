@@ -29,6 +29,8 @@ SONG_KEYS = {column: column.removeprefix("ss_") for column in STAGE_SONGS.column
 
 _TOP_LEVEL_PATH = re.compile(r"""\$(?:\['([^']*)'\]|\["([^"]*)"\]|\.(\w+))""")
 _MALFORMED = "_malformed_line"
+_IS_BLANK = r"raw_line RLIKE r'\A[ \t]*\z'"
+_OPENS_OBJECT = r"startswith(raw_line, '{') OR raw_line RLIKE r'\A\s*\{'"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -120,18 +122,16 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
         .selectExpr(
             *lines.columns,
             *[name if name in numeric else f"{name}_text AS {name}" for name in feed.columns],
-            r"raw_line RLIKE r'\A[ \t]*\z' AS is_blank",
-            rf"{_MALFORMED} IS NULL AND raw_line RLIKE r'\A\s*\{{' AS is_object",
+            f"{_MALFORMED} IS NULL AND ({_OPENS_OBJECT}) AS is_object",
             f"CASE WHEN {_MALFORMED} IS NOT NULL THEN NULL {unfit} END AS column_name",
         )
         .selectExpr(
-            "* EXCEPT (is_blank, is_object)",
-            """CASE WHEN is_blank THEN NULL
-                    WHEN NOT is_object THEN 'not_an_object'
-                    WHEN column_name IS NOT NULL THEN 'bad_number' END AS reason""",
-            """CASE WHEN is_blank THEN 'blank'
-                    WHEN is_object AND column_name IS NULL THEN 'good'
-                    ELSE 'bad' END AS verdict""",
+            "* EXCEPT (is_object)",
+            f"""CASE WHEN is_object THEN nvl2(column_name, 'bad_number', NULL)
+                     WHEN NOT {_IS_BLANK} THEN 'not_an_object' END AS reason""",
+            f"""CASE WHEN is_object AND column_name IS NULL THEN 'good'
+                     WHEN {_IS_BLANK} THEN 'blank'
+                     ELSE 'bad' END AS verdict""",
         )
     )
 

@@ -5,53 +5,55 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
 @dataclass(frozen=True)
 class Folder:
-    """A Hadoop path with the few operations that the jobs need. ``str`` gives its qualified form."""
+    """A qualified Hadoop path with the few operations that the jobs need."""
 
-    _system: JavaObject
-    _path: JavaObject
+    location: str
+    _system: JavaObject = field(repr=False)
+    _path_class: JavaClass = field(repr=False)
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> Folder:
-        path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+        path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        path = path_class(str(location))
         system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        return cls(system, system.makeQualified(path))
+        return cls(system.makeQualified(path).toString().rstrip("/"), system, path_class)
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self._system, self._path.suffix(f"/{name}"))
+        return replace(self, location=f"{self.location}/{name}")
 
     def __str__(self) -> str:
-        return self._path.toString()
+        return self.location
 
     @property
     def uri(self) -> str:
         """The percent-encoded form, in which Spark reports the paths of files."""
-        return self._path.toUri().toString()
+        return self._path().toUri().toString()
 
     def exists(self) -> bool:
-        return self._system.exists(self._path)
+        return self._system.exists(self._path())
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob."""
-        entries = self._system.globStatus((self / pattern)._path) or []
+        entries = self._system.globStatus((self / pattern)._path()) or []
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
     def make(self) -> Folder:
-        if not self._system.mkdirs(self._path):
+        if not self._system.mkdirs(self._path()):
             raise OSError(f"cannot create {self}")
         return self
 
     def write_file(self, name: str, text: str) -> str:
         """Create a small text file in this folder, and return its path."""
         file = self / name
-        stream = self._system.create(file._path, False)
+        stream = self._system.create(file._path(), False)
         try:
             stream.write(text.encode())
         finally:
@@ -60,10 +62,11 @@ class Folder:
 
     def move_to(self, target: Folder) -> None:
         """Rename this folder to a path that must not exist yet."""
-        if target.exists():
+        path = target._path()
+        if self._system.exists(path):
             raise FileExistsError(str(target))
-        self._system.mkdirs(target._path.getParent())
-        if not self._system.rename(self._path, target._path):
+        self._system.mkdirs(path.getParent())
+        if not self._system.rename(self._path(), path):
             raise OSError(f"cannot move {self} to {target}")
 
     @contextmanager
@@ -73,10 +76,13 @@ class Folder:
         try:
             yield child
         finally:
-            self._system.delete(child._path, True)
+            self._system.delete(child._path(), True)
 
     def session_child(self) -> Folder:
         """Make a subfolder with a new, unique name that is removed when the application ends."""
         child = (self / f"playmart-{uuid.uuid4().hex}").make()
-        self._system.deleteOnExit(child._path)
+        self._system.deleteOnExit(child._path())
         return child
+
+    def _path(self) -> JavaObject:
+        return self._path_class(f"{self.location}/")

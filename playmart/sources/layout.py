@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame
 
 from playmart.operators.constraints import conform, refusing_nulls
+from playmart.operators.skew import fits_broadcast
 from playmart.schemas import Table
 from playmart.sources.folders import Folder
 
@@ -23,9 +24,16 @@ def write_files(rows: DataFrame, table: Table, folder: Folder, *, in_key_order:
         if table.buckets:
             _write_bucketed(rows, table, partition, folder)
             return
-        if (partition or table.order) and not in_key_order:
-            rows = rows.orderBy(*partition, *table.order)
-        rows.write.partitionBy(*partition).parquet(str(folder))
+        ordered = rows if in_key_order else _in_key_order(rows, partition, table.order)
+        ordered.write.partitionBy(*partition).parquet(str(folder))
+
+
+def _in_key_order(rows: DataFrame, partition: list[str], order: tuple[str, ...]) -> DataFrame:
+    """A small table of many partitions spends its time opening files, so all cores share in that."""
+    if partition and fits_broadcast(rows):
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartition(cores, *partition).sortWithinPartitions(*partition, *order)
+    return rows.orderBy(*partition, *order) if partition or order else rows
 
 
 def _write_bucketed(rows: DataFrame, table: Table, partition: list[str], folder: Folder) -> None:

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.times import event_time
+from playmart.operators.merging import no_rows
+from playmart.operators.skew import skew_join
 from playmart.schemas import EVENT_LINES
 from playmart.sources.folders import Folder
 from playmart.sources.scratch import materialize
@@ -19,24 +21,21 @@ def read_lines(spark: SparkSession, folder: str, *, numbered: bool = False) -> D
     """Every line of every file under ``folder``, nested folders and compressed files included.
 
     A file's path is relative to the folder, and it arrived at its modification time. Large files are read
-    in splits, so line numbers take an extra counting pass; without ``numbered`` they are null.
+    in splits, so line numbers cost a copy of the lines; without ``numbered`` they are null.
     """
-    lines = _describe(spark.read.options(**_OPTIONS).text(str(folder)), Folder.at(spark, folder))
-    return (_number(lines) if numbered else lines).select(*EVENT_LINES.columns)
+    return _read_files(spark, [str(folder)], Folder.at(spark, folder), numbered)
 
 
-def read_new_lines(spark: SparkSession, folder: str, known: DataFrame) -> DataFrame:
-    """The numbered lines of the files whose ``file_path`` is not in ``known``. No other file is opened.
+def read_new_lines(spark: SparkSession, folder: str, known: DataFrame, *, numbered: bool = False) -> DataFrame:
+    """The lines of the files whose ``file_path`` is not in ``known``. No other file is opened.
 
     The names of the new files are fetched, as Spark itself does to plan any scan of them.
     """
     root = Folder.at(spark, folder)
-    listing = spark.read.option("recursiveFileLookup", "true").load(str(folder), "binaryFile")
+    listing = spark.read.option("recursiveFileLookup", "true").load(_without_globs(str(folder)), "binaryFile")
     new = listing.select("path", _relative_path(root)).join(known, "file_path", "left_anti")
-    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in new.select("path").collect()]
-    if not paths:
-        return spark.createDataFrame([], EVENT_LINES.ddl)
-    return _number(_describe(spark.read.options(**_OPTIONS).text(paths), root)).select(*EVENT_LINES.columns)
+    paths = [row.path for row in new.select("path").collect()]
+    return _read_files(spark, paths, root, numbered) if paths else no_rows(spark, EVENT_LINES)
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -45,6 +44,15 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000)
     return _describe(files, Folder.at(spark, folder)).select(*EVENT_LINES.columns)
 
 
+def _read_files(spark: SparkSession, paths: list[str], root: Folder, numbered: bool) -> DataFrame:
+    lines = _describe(spark.read.options(**_OPTIONS).text([_without_globs(path) for path in paths]), root)
+    return (_number(lines) if numbered else lines).select(*EVENT_LINES.columns)
+
+
+def _without_globs(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _relative_path(folder: Folder) -> Column:
     depth = len([part for part in folder.uri.split("/") if part])
     encoded = f"regexp_replace(_metadata.file_path, '^([^/]+/+){{{depth}}}', '')"
@@ -56,14 +64,17 @@ def _describe(files: DataFrame, folder: Folder) -> DataFrame:
         _relative_path(folder),
         F.expr("CAST(NULL AS bigint) AS line_no"),
         event_time("unix_millis(_metadata.file_modification_time)").alias("arrived_at"),
-        F.expr("value AS raw_line"),
+        F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS raw_line"),
         F.expr("_metadata.file_block_start AS split_start"),
     )
 
 
 def _number(lines: DataFrame) -> DataFrame:
-    """A split's lines are read in order, so a line's number is its place there plus the earlier splits."""
-    placed = lines.withColumn("place", F.monotonically_increasing_id())
+    """A split's lines are read in order, so a line's number is its place there plus the earlier splits.
+
+    The places are stored, since a second scan may be split differently once executors have come or gone.
+    """
+    placed = materialize(lines.withColumn("place", F.monotonically_increasing_id()))
     so_far = Window.partitionBy("file_path").orderBy("split_start")
     offsets = (
         placed.groupBy("file_path", "split_start")
@@ -71,5 +82,5 @@ def _number(lines: DataFrame) -> DataFrame:
         .withColumn("lines", F.sum("lines").over(so_far))
         .selectExpr("file_path", "split_start", "lines - last_place AS offset")
     )
-    joined = placed.join(materialize(offsets), ["file_path", "split_start"])
+    joined = skew_join(placed, materialize(offsets), ["file_path", "split_start"])
     return joined.withColumn("line_no", F.expr("place + offset"))

@@ -22,6 +22,7 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.operators.merging import no_rows
 from playmart.schemas import Table
 from playmart.sources.folders import Folder
 from playmart.sources.layout import write_files
@@ -95,7 +96,7 @@ class Warehouse:
             raise ValueError(f"the loads of {table.name} replace each other's partitions")
         version, folders = self._current(table), self._load_folders(table)
         paths = [str(version / folders[load]) for load in (folders if loads is None else loads)]
-        return self.spark.read.schema(table.ddl).parquet(*paths) if paths else self.read(table).limit(0)
+        return self.spark.read.schema(table.ddl).parquet(*paths) if paths else no_rows(self.spark, table)
 
     def loads(self, table: Table) -> list[str]:
         """The names of the loads that make up the table, oldest first."""
@@ -143,7 +144,7 @@ class Warehouse:
         if self.has_load(table, load):
             return
         version = self._current(table)
-        if version is None and not replace and self._in_catalog(table):
+        if version is None and self._in_catalog(table):
             raise TableExistsError(f"{self.namespace}.{table.name} is not stored under {self.root}")
         if replace or version is None:
             version = self._next_version(table)

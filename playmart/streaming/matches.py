@@ -22,14 +22,11 @@ from playmart.streaming.batches import Schedule
 
 _MICROS_PER_SECOND = 1_000_000
 
-
-def _arrivals(name: str, source: Table, *columns: str) -> Table:
-    """Arrival is kept as epoch microseconds, by which Parquet can skip the files of expired events."""
-    return Table(name, {column: source.columns[column] for column in columns} | {"arrival": "bigint"})
-
-
-ARRIVED_EVENTS = _arrivals("arrived_events", STAGE_EVENTS, *star.SONG_NAME, "se_ts", "se_userid", "se_sessionid")
-ARRIVED_SONGS = _arrivals("arrived_songs", STAGE_SONGS, "ss_artist_name", "ss_title", "ss_song_id", "ss_artist_id")
+# Arrival is kept as epoch microseconds, by which Parquet can skip the files of expired events.
+ARRIVED_EVENTS = STAGE_EVENTS.narrowed(
+    "arrived_events", (*star.SONG_NAME, "se_ts", "se_userid", "se_sessionid"), arrival="bigint"
+)
+ARRIVED_SONGS = STAGE_SONGS.narrowed("arrived_songs", star.RECORDING, arrival="bigint")
 MATCHES = Table(
     "matches",
     {

@@ -14,9 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.times import epoch_micros, event_date, event_time
 from playmart.functions.values import present
-from playmart.plans.star import SONG_NAME
+from playmart.plans import star
 from playmart.schemas import EVENT_LINES, SONGPLAY, STAGE_EVENTS, USERS
-from playmart.sources.dataset import read_catalogue, read_event_lines, read_events, read_song_lines
+from playmart.sources.dataset import read_event_lines, read_events, read_song_lines, read_staging
 from playmart.sources.feeds import EVENT_FEED
 from playmart.sources.lines import stream_lines
 from playmart.sources.replay import Replay
@@ -35,7 +35,7 @@ def stream_load_events(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(event_date("se_ts").alias("event_date"))
         .agg(
             F.expr("count(*) AS row_count"),
-            F.count_if(present(*SONG_NAME)).alias("listen_count"),
+            F.count_if(present(*star.SONG_NAME)).alias("listen_count"),
             F.expr("count(DISTINCT se_userid) AS user_count"),
         )
     )
@@ -43,24 +43,28 @@ def stream_load_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_songplay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact, built from a stream of events."""
-    return _run_on_events(spark, data_dir, tables.stream_plays, read_catalogue(spark, data_dir)).read(SONGPLAY)
+    events, catalogue = read_staging(spark, data_dir)
+    return _run_on_events(events.select(*star.PLAY_SOURCES), tables.stream_plays, catalogue).read(SONGPLAY)
 
 
 def stream_hourly_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most played titles of each hour, from counts kept by a stream of events."""
-    catalogue = read_catalogue(spark, data_dir)
-    return tables.hourly_top_titles(_run_on_events(spark, data_dir, tables.stream_hourly_plays, catalogue))
+    events, catalogue = read_staging(spark, data_dir)
+    listens = events.select(*star.SONG_NAME, "se_ts", "se_userid", "se_sessionid")
+    return tables.hourly_top_titles(_run_on_events(listens, tables.stream_hourly_plays, catalogue))
 
 
 def stream_users_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user dimension, kept by a stream of events, with when and how often each user was seen."""
-    users = _run_on_events(spark, data_dir, tables.stream_users).read(tables.LIVE_USERS)
+    events = read_events(spark, data_dir).select(*star.USER_SOURCES)
+    users = _run_on_events(events, tables.stream_users).read(tables.LIVE_USERS)
     return users.select(*USERS.columns, event_time("se_ts").alias("last_seen"), "event_count")
 
 
 def stream_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visits, cut at 30 minutes of silence from a stream of events."""
-    return _run_on_events(spark, data_dir, visits.stream_visits).read(visits.VISITS).drop("last_day")
+    events = read_events(spark, data_dir).select(*star.SONG_NAME, "se_ts", "se_userid")
+    return _run_on_events(events, visits.stream_visits).read(visits.VISITS).drop("last_day")
 
 
 def stream_match_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,9 +75,10 @@ def stream_match_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.waiting_report(_run(spark, replays, matches.stream_matches, *streams))
 
 
-def _run_on_events(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], *static) -> Warehouse:
+def _run_on_events(events: DataFrame, job: Callable[..., StreamingQuery], *static: DataFrame) -> Warehouse:
     """Staged rows lie in the order in which they arrived, late ones included, and are replayed so."""
-    replay = Replay.of_rows(read_events(spark, data_dir), F.col("_metadata.row_index"))
+    spark = events.sparkSession
+    replay = Replay.of_rows(events, F.col("_metadata.row_index"))
     return _run(spark, [replay], job, stream_table(spark, replay.inbox, STAGE_EVENTS), *static)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.functions.times import hour_start
+from playmart.functions.times import MS_PER_HOUR
 from playmart.functions.values import one_of
 from playmart.operators.merging import touched_partitions
 from playmart.operators.ranking import top_per_group
@@ -16,7 +16,7 @@ from playmart.plans import star
 from playmart.plans.build import append_plays
 from playmart.plans.incremental import USER_RECORDS, merge_users
 from playmart.plans.staging import load_feed
-from playmart.schemas import SONGPLAY, SONGS, Table
+from playmart.schemas import SONGPLAY, Table
 from playmart.sources.feeds import Feed
 from playmart.sources.scratch import checkpoint, materialize
 from playmart.sources.warehouse import Warehouse
@@ -58,12 +58,13 @@ def stream_hourly_plays(
 ) -> StreamingQuery:
     """Keep the plays per hour and title. A batch rewrites only the days that it has plays for."""
     warehouse.create_missing(HOURLY_PLAYS)
-    titles = materialize(star.songs(catalogue).select("s_song_id", "s_title"))
+    titles = materialize(star.songs(catalogue).selectExpr("s_song_id AS p_song_id", "s_title"))
 
     def commit(batch: DataFrame, load: str) -> None:
-        plays = star.join_dimensions(star.counted_plays(batch, catalogue), {SONGS: titles})
         added = checkpoint(
-            plays.groupBy(hour_start("p_start_time").alias("hour_start"), "s_title")
+            star.play_totals(batch, catalogue, MS_PER_HOUR)
+            .join(titles, "p_song_id")
+            .groupBy(F.expr("p_start_time AS hour_start"), "s_title")
             .agg(F.expr("sum(p_copies) AS play_count"))
             .selectExpr("*", "CAST(hour_start AS date) AS play_date")
         )
