@@ -2,55 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.sequences import Groups, with_row_number
+from playmart.functions.values import constant
+from playmart.operators.sequences import Groups
 from playmart.operators.skew import skew_join
-from playmart.session import shuffle_partitions
 from playmart.sources.scratch import materialize
 
 _SESSION = ["p_user_id", "p_session_id"]
 _ORDER = ["p_start_time", "p_song_id"]
-_SONGS_PER_BLOCK = 2000
+_HASH_BITS = 64
 
 
-def song_embeddings(plays: DataFrame, dimensions: int = 32, window: int = 3, passes: int = 6) -> DataFrame:
+def song_embeddings(plays: DataFrame, dimensions: int = 32, window: int = 3, steps: int = 4) -> DataFrame:
     """One ``embedding`` of length 1 per song that was ever played near another, so dot products are cosines.
 
-    Skip-gram models implicitly factorise the pointwise mutual information of words and their contexts
-    (Levy and Goldberg, NeurIPS 2014). Here it weights a factorisation by alternating least squares, which
-    keeps the vectors spread over the cluster, where Word2Vec needs all of them on every machine.
+    Each song starts from random signs and is then replaced, ``steps`` times, by the weighted mean of the
+    songs played around it. That is a random projection of where a walk from the song ends up (Chen et al.,
+    "Fast and Accurate Network Embeddings via Very Sparse Random Projection", CIKM 2019). Each step is a join
+    and a sum, whereas Word2Vec needs all vectors on every machine, and ALS a hit's partners in one task.
     """
     pairs = materialize(_contexts(plays, window))
-    totals = pairs.groupBy("song_id").agg(F.expr("sum(weight) AS total"))
-    songs = materialize(with_row_number(totals, ["song_id"], "song_no"))
-    song_count, grand_total = songs.selectExpr("count(*)", "sum(total)").first()
-    if not song_count:
-        return songs.selectExpr("song_id", "CAST(NULL AS array<float>) AS embedding")
+    axes = [f"axis_{index}" for index in range(dimensions)]
 
-    numbered = skew_join(pairs, songs, ["song_id"])
-    numbered = skew_join(numbered, songs.toDF("context_id", "context_total", "context_no"), ["context_id"])
-    association = f"log1p(weight / total * {grand_total} / context_total) AS association"
-    blocks = min(shuffle_partitions(plays.sparkSession), song_count // _SONGS_PER_BLOCK + 1)
-    model = ALS(
-        userCol="song_no",
-        itemCol="context_no",
-        ratingCol="association",
-        implicitPrefs=True,
-        alpha=10.0,
-        rank=dimensions,
-        maxIter=passes,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        checkpointInterval=3,
-        seed=0,
-    ).fit(numbered.selectExpr("song_no", "context_no", association))
-    return materialize(
-        songs.join(model.userFactors.toDF("song_no", "factors"), "song_no")
-        .selectExpr("*", "sqrt(aggregate(factors, 0D, (sum, x) -> sum + x * x)) AS norm")
-        .selectExpr("song_id", "transform(factors, x -> float(x / greatest(norm, 1e-30))) AS embedding")
+    def sign(song: str, index: int) -> str:
+        return f"(getbit(xxhash64({song}, {index // _HASH_BITS}), {index % _HASH_BITS}) - 0.5D)"
+
+    def means(contexts: DataFrame) -> DataFrame:
+        sums = ", ".join(f"sum(weight * {axis}) / sum(weight) AS {axis}" for axis in axes)
+        return contexts.groupBy("song_id").agg(F.expr(f"struct({sums}) AS mean")).select("song_id", "mean.*")
+
+    # The first step keeps the song's own signs. Two songs that know only each other would else just swap.
+    starts = [f"{sign('song_id', index)} + {sign('context_id', index)} AS {axis}" for index, axis in enumerate(axes)]
+    vectors = materialize(means(pairs.selectExpr("song_id", "weight", *starts)))
+    for _ in range(steps - 1):
+        contexts = skew_join(pairs, vectors.withColumnRenamed("song_id", "context_id"), ["context_id"])
+        vectors = materialize(means(contexts))
+    return _centred_directions(vectors, axes)
+
+
+def _centred_directions(vectors: DataFrame, axes: list[str]) -> DataFrame:
+    """All walks drift towards the hits. Taking away the mean leaves what sets a song apart."""
+    centre = vectors.selectExpr(f"array({', '.join(f'sum({axis}) / (count(*) + 1)' for axis in axes)})").first()[0]
+    return (
+        vectors.withColumn("centre", constant(centre, "array<double>"))
+        .selectExpr("song_id", f"zip_with(array({', '.join(axes)}), centre, (x, mean) -> x - mean) AS offset")
+        .selectExpr("*", "sqrt(aggregate(offset, 0D, (sum, x) -> sum + x * x)) AS norm")
+        .selectExpr("song_id", "transform(offset, x -> float(if(norm > 0, x / norm, 0))) AS embedding")
     )
 
 

@@ -131,7 +131,7 @@ class Groups:
         if self.hot is None:
             return whole(rows)
         hot = F.broadcast(self.hot)
-        ordinary = whole(rows.join(hot, self.keys, "left_anti"))
+        ordinary = whole(rows.join(hot, self.keys, "left_anti").select(*rows.columns))
         ranges = _sorted_ranges(rows.join(hot, self.keys, "left_semi"), [*self.keys, *order])
         return ordinary.union(split(ranges).select(*ordinary.columns))
 
