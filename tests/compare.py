@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -30,6 +32,12 @@ def ask(data_dir: str, statement: str) -> list[tuple]:
         return database.sql(with_definitions(statement)).fetchall()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """Rows as a multiset, in which NaN equals NaN."""
     rows = rows.collect() if isinstance(rows, DataFrame) else rows

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -67,3 +68,9 @@ def rough_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return made_up.write_data_set(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=[("spark", "sample_dir"), ("strained", "rough_dir"), ("spark", "empty_dir")], ids=itemgetter(1))
+def any_data(request) -> tuple[SparkSession, str]:
+    """A session and a data set: an ordinary one, a rough one under strain, and an empty one."""
+    return tuple(map(request.getfixturevalue, request.param))

@@ -45,6 +45,26 @@ def song(song_id="SO1", title="North", artist_id="AR1", artist_name="Ada Band",
     return {f"ss_{name}": value for name, value in values.items()}
 
 
+# A small catalogue and log, worked through by hand in the tests of the star.
+CATALOGUE = [
+    song("SO1", "North", "AR1", "Ada Band", artist_location="Oslo", duration=200.5, year=2001),
+    song("SO2", "South", "AR1", "Ada Band", duration=180.0, year=0),
+    song("SO3", "North", "AR2", "Écho", duration=95.25, year=1999),
+    song("SO4", "Tide", "AR3", "Cove", artist_location="Lima", duration=240.0, year=2010),
+    song("SO5", "Tide", "AR3", "Cove", artist_location="Lima", duration=301.0, year=2012),
+]
+LOG = [
+    event("Ada Band", "North", ts=millis("2021-01-03"), userid=1, level="free", iteminsession=0),
+    event("Écho", "North", ts=millis("2021-01-03T23:59:59.999"), userid=1, level="paid", iteminsession=1),
+    event("Ada Band", "North", ts=millis("2021-01-04"), userid=2, level="free", iteminsession=0),
+    event("Cove", "Tide", ts=millis("2024-02-29T12:00"), userid=2, level="free", iteminsession=0),
+    event("ada band", "South", ts=millis("2024-12-30"), userid=3, level="paid", iteminsession=0),
+    event("Ada Band", "South", ts=millis("2024-12-30"), userid=3, level="free", iteminsession=1),
+    event(None, None, ts=millis("2024-12-30T00:00:01"), userid=None, level="free", iteminsession=0),
+    event("Cove", "Tide", ts=millis("2024-12-30T00:00:02"), userid=None, level="free", iteminsession=1),
+]
+
+
 def as_json(row: dict | str) -> str:
     """A staging row as a line of its feed. Text is taken as a line already."""
     return row if isinstance(row, str) else json.dumps({_JSON_KEYS[name]: value for name, value in row.items()})
@@ -59,6 +79,14 @@ def frame(spark: SparkSession, table: Table, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(arrow(table, rows), Table(table.name, table.columns).ddl)
 
 
+def events(spark: SparkSession, rows: Iterable[dict] = LOG) -> DataFrame:
+    return frame(spark, STAGE_EVENTS, rows)
+
+
+def catalogue(spark: SparkSession, rows: Iterable[dict] = CATALOGUE) -> DataFrame:
+    return frame(spark, STAGE_SONGS, rows)
+
+
 def tuples(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """Rows in a schema such as 'id int, name string'."""
     table = Table("tuples", dict(column.split() for column in schema.split(",")))
