@@ -21,6 +21,7 @@ ANALYSES: dict[str, tuple[Callable[..., DataFrame], list[Table]]] = {
     "trending_songs": (titles.trending_songs, [SONGPLAY]),
     "catalogue_long_tail": (titles.long_tail, [SONGPLAY, SONGS]),
     "artist_monthly_report": (artists.monthly_report, [SONGPLAY, ARTISTS]),
+    "artist_royalty_shares": (artists.royalty_shares, [SONGPLAY]),
     "top_artists_by_location": (artists.top_by_location, [SONGPLAY]),
     "artist_origin_map": (artists.origin_map, [SONGPLAY, ARTISTS]),
     "plays_calendar_rollup": (periods.calendar_rollup, [SONGPLAY]),
@@ -29,6 +30,7 @@ ANALYSES: dict[str, tuple[Callable[..., DataFrame], list[Table]]] = {
     "user_listening_summary": (audience.listening_summary, [SONGPLAY, USERS]),
     "audience_cube": (audience.audience_cube, [SONGPLAY, USERS, SONGS]),
     "user_level_history": (audience.level_history, [STAGE_EVENTS]),
+    "subscriber_movements": (audience.subscriber_movements, [STAGE_EVENTS]),
     "active_users_rolling": (audience.rolling_active_users, [STAGE_EVENTS]),
     "retention_cohorts": (audience.retention_cohorts, [STAGE_EVENTS]),
     "session_summary": (sessions.session_summary, [STAGE_EVENTS]),
@@ -41,6 +43,7 @@ ANALYSES: dict[str, tuple[Callable[..., DataFrame], list[Table]]] = {
     "staging_profile": (profile.profile_staging, [STAGE_EVENTS, STAGE_SONGS]),
     "session_item_gaps": (profile.item_gaps, [STAGE_EVENTS]),
     "event_fact_reconciliation": (matching.reconcile, [STAGE_EVENTS, STAGE_SONGS]),
+    "fact_drift": (matching.fact_drift, [SONGPLAY, STAGE_EVENTS, STAGE_SONGS]),
     "unmatched_songs": (matching.unmatched_songs, [STAGE_EVENTS, STAGE_SONGS]),
     "match_near_titles": (matching.near_titles, [STAGE_EVENTS, STAGE_SONGS]),
     "match_by_duration": (matching.nearest_recordings, [STAGE_EVENTS, STAGE_SONGS]),

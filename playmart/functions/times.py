@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 MS_PER_MINUTE = 60_000
 MS_PER_HOUR = 60 * MS_PER_MINUTE
 MS_PER_DAY = 24 * MS_PER_HOUR
+MS_PER_WEEK = 7 * MS_PER_DAY
+FIRST_MONDAY_MS = 4 * MS_PER_DAY
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 

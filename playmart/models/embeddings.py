@@ -55,15 +55,15 @@ def _centred_directions(vectors: DataFrame, axes: list[str]) -> DataFrame:
 
 def _contexts(plays: DataFrame, window: int) -> DataFrame:
     """How often two different songs were within ``window`` plays of each other, nearer ones weighing more."""
-    rows = plays.select(*_SESSION, *_ORDER)
-    sessions = Groups.of(rows, _SESSION)
-    rows, ahead, pairs = rows.distinct(), "p_song_id", []
+    sessions = Groups.of(materialize(plays.select(*_SESSION, *_ORDER).distinct()), _SESSION)
+    ahead, pairs = "p_song_id", []
     for step in range(window):
-        rows = sessions.with_next(rows, _ORDER, ahead, f"ahead_{step}")
+        sessions = sessions.with_next(_ORDER, ahead, f"ahead_{step}")
         ahead = f"ahead_{step}"
         pairs += [f"p_song_id, {ahead}, {window - step}", f"{ahead}, p_song_id, {window - step}"]
     return (
-        rows.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (song_id, context_id, weight)")
+        sessions.rows()
+        .selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (song_id, context_id, weight)")
         .where("song_id != context_id")
         .groupBy("song_id", "context_id")
         .agg(F.expr("sum(weight) AS weight"))

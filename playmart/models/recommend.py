@@ -73,7 +73,7 @@ def _shelves(heard: DataFrame) -> DataFrame:
             "p_song_id", "listeners", "stack(2, true, scene, false, 0L) AS (is_scene, scene)"
         )
     )
-    placed = Groups.of(shelved, _SHELF).with_row_number(shelved, [F.desc("listeners"), "p_song_id"], "place")
+    placed = Groups.of(shelved, _SHELF).with_row_number([F.desc("listeners"), "p_song_id"], "place").rows()
     totals = shelved.groupBy(*_SHELF).agg(F.expr("sum(listeners) AS total"))
     return materialize(
         skew_join(placed, totals, _SHELF).selectExpr(*_SHELF, "place", "p_song_id", "listeners / total AS appeal")

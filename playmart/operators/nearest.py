@@ -22,10 +22,15 @@ def with_adjacent(rows: DataFrame, points: DataFrame, keys: Sequence[str], on: s
     point = F.struct(on, *[column for column in points.columns if column not in (*keys, on)])
     asked = rows.select(*keys, on).distinct()
     line = materialize(points.select(*keys, on, point.alias("_point")).unionByName(asked, True))
-    groups, points_first = Groups.of(line, keys), F.isnull("_point")
-    line = groups.with_running(line, [F.asc(on), points_first], "max", "_point", "_below")
-    line = groups.with_running(line, [F.desc(on), points_first], "min", "_point", "_above")
-    found = line.where(points_first).selectExpr(*keys, on, f"array_compact(array(_below, _above)) AS {name}")
+    is_asked = F.isnull("_point")
+    found = (
+        Groups.of(line, keys)
+        .with_running([F.asc(on), is_asked], "max", "_point", "_below")
+        .with_running([F.desc(on), is_asked], "min", "_point", "_above")
+        .rows()
+        .where(is_asked)
+        .selectExpr(*keys, on, f"array_compact(array(_below, _above)) AS {name}")
+    )
     return skew_join(rows, materialize(found), [*keys, on])
 
 

@@ -19,6 +19,7 @@ from playmart.operators.skew import hot_keys
 from playmart.sources.scratch import checkpoint
 
 Order = Sequence[Column | str]
+Step = Callable[[DataFrame], DataFrame]
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _ROWS_PER_PARTITION = 1 << 33
@@ -59,45 +60,46 @@ def with_running_sums(rows: DataFrame, order: Order, sums: dict[str, str]) -> Da
 
 @dataclass(frozen=True)
 class Groups:
-    """Ordered operations within the groups of ``keys``, of which those in ``hot`` are split."""
+    """Rows grouped by ``keys``, for ordered operations within each group.
+
+    The rows of ordinary and of hot groups stay apart through a chain of operations, until :meth:`rows`
+    unites them. So the ordinary ones are shuffled once, however long the chain is.
+    """
 
     keys: list[str]
+    ordinary: DataFrame
     hot: DataFrame | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
-        """Measure the groups of ``rows`` once, for use on those rows or on any derived from them."""
-        return cls(list(keys), hot_keys(rows, keys))
+        keys, hot = list(keys), hot_keys(rows, keys)
+        if hot is None:
+            return cls(keys, rows, None)
+        parts = [rows.join(F.broadcast(hot), keys, how) for how in ("left_anti", "left_semi")]
+        return cls(keys, *[part.select(*rows.columns) for part in parts])
 
-    def with_next(self, rows: DataFrame, order: Order, value: Column | str, name: str) -> DataFrame:
-        """Add ``value`` of the group's next row in ``order``; null on its last row."""
+    def rows(self) -> DataFrame:
+        return self.ordinary if self.hot is None else self.ordinary.union(self.hot)
 
-        def whole(part: DataFrame) -> DataFrame:
-            return part.withColumn(name, F.lead(value).over(self._window(*order)))
+    def transform(self, step: Step) -> Groups:
+        """Apply a step that treats each group on its own, such as a filter."""
+        return Groups(self.keys, step(self.ordinary), None if self.hot is None else step(self.hot))
 
-        def split(ranges: DataFrame) -> DataFrame:
-            following = (
-                ranges.groupBy(*self.keys, "_range")
-                .agg(F.min_by(value, "_position").alias("_first"), F.max("_position").alias("_last"))
-                .withColumn("_first", F.lead("_first").over(self._window("_range")))
-            )
-            return (
-                ranges.withColumn(name, F.lead(value).over(self._range_window()))
-                .join(F.broadcast(following), [*self.keys, "_range"])
-                .withColumn(name, F.expr(f"if(_position = _last, _first, {name})"))
-            )
+    def where(self, condition: str) -> Groups:
+        return self.transform(lambda rows: rows.where(condition))
+
+    def with_next(self, order: Order, value: Column | str, name: str) -> Groups:
+        """Add ``value`` of the group's next row in ``order``; null on its last row."""
+        return self._with_neighbour(order, value, name, 1)
 
-        return self._apply(rows, order, whole, split)
+    def with_previous(self, order: Order, value: Column | str, name: str) -> Groups:
+        """Add ``value`` of the group's previous row in ``order``; null on its first row."""
+        return self._with_neighbour(order, value, name, -1)
 
-    def with_running(
-        self, rows: DataFrame, order: Order, aggregate: str, value: Column | str, name: str
-    ) -> DataFrame:
+    def with_running(self, order: Order, aggregate: str, value: Column | str, name: str) -> Groups:
         """Add the 'sum', 'min' or 'max' of ``value`` over the group's rows up to and including this one."""
         over, merge = _RUNNING[aggregate]
 
-        def whole(part: DataFrame) -> DataFrame:
-            return part.withColumn(name, over(value).over(_up_to(self._window(*order), 0)))
-
         def split(ranges: DataFrame) -> DataFrame:
             earlier = (
                 ranges.groupBy(*self.keys, "_range")
@@ -110,30 +112,39 @@ class Groups:
                 .withColumn(name, F.expr(merge))
             )
 
-        return self._apply(rows, order, whole, split)
+        return self._add(order, name, over(value).over(_up_to(self._window(*order), 0)), split)
 
-    def with_row_number(self, rows: DataFrame, order: Order, name: str) -> DataFrame:
+    def with_row_number(self, order: Order, name: str) -> Groups:
         """Number each group's rows from 1."""
-        return self.with_running(rows, order, "sum", F.lit(1), name)
+        return self.with_running(order, "sum", F.lit(1), name)
+
+    def _with_neighbour(self, order: Order, value: Column | str, name: str, direction: int) -> Groups:
+        def split(ranges: DataFrame) -> DataFrame:
+            onwards = F.col("_position") * direction
+            borders = (
+                ranges.groupBy(*self.keys, "_range")
+                .agg(F.min_by(value, onwards).alias("_entry"), F.max_by("_position", onwards).alias("_exit"))
+                .withColumn("_across", F.lead("_entry", direction).over(self._window("_range")))
+            )
+            return (
+                ranges.withColumn(name, F.lead(value, direction).over(self._range_window()))
+                .join(F.broadcast(borders), [*self.keys, "_range"])
+                .withColumn(name, F.expr(f"if(_position = _exit, _across, {name})"))
+            )
+
+        return self._add(order, name, F.lead(value, direction).over(self._window(*order)), split)
 
-    def _apply(
-        self,
-        rows: DataFrame,
-        order: Order,
-        whole: Callable[[DataFrame], DataFrame],
-        split: Callable[[DataFrame], DataFrame],
-    ) -> DataFrame:
-        """Send ordinary groups through ``whole``, and the sorted ranges of hot ones through ``split``.
+    def _add(self, order: Order, name: str, windowed: Column, split: Step) -> Groups:
+        """Give ordinary groups the ``windowed`` column, and send the sorted ranges of hot ones through ``split``.
 
         Ranges are sorted by key first, so there are no more (key, range) pairs than hot keys plus
         shuffle partitions. That bounds the summaries which ``split`` broadcasts.
         """
+        ordinary = self.ordinary.withColumn(name, windowed)
         if self.hot is None:
-            return whole(rows)
-        hot = F.broadcast(self.hot)
-        ordinary = whole(rows.join(hot, self.keys, "left_anti").select(*rows.columns))
-        ranges = _sorted_ranges(rows.join(hot, self.keys, "left_semi"), [*self.keys, *order])
-        return ordinary.union(split(ranges).select(*ordinary.columns))
+            return Groups(self.keys, ordinary, None)
+        hot = split(_sorted_ranges(self.hot, [*self.keys, *order]))
+        return Groups(self.keys, ordinary, hot.select(*ordinary.columns))
 
     def _window(self, *order: Column | str) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*order)

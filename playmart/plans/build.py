@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from playmart.concurrency import job_pool
-from playmart.functions.times import calendar_fields, load_timestamp
+from playmart.functions.times import load_timestamp
 from playmart.operators.merging import union_all
 from playmart.plans import star
 from playmart.quality.keys import missing_values, verify_star
@@ -128,14 +128,9 @@ def append_unrepaired(
     return union_all(report)
 
 
-def write_wide_plays(warehouse: Warehouse, plays: DataFrame, songs: DataFrame, artists: DataFrame) -> None:
-    """Replace the flat table of plays with their song, artist and calendar attributes.
-
-    The time dimension grows with the fact and depends on its key alone, so it is computed, not joined.
-    """
-    wide = star.join_dimensions(plays, {SONGS: songs, ARTISTS: artists})
-    wide = wide.select("*", *calendar_fields("p_start_time"))
-    warehouse.replace(SONGPLAY_WIDE, wide.select(*SONGPLAY_WIDE.columns))
+def write_wide_plays(warehouse: Warehouse, events: DataFrame, catalogue: DataFrame) -> None:
+    """Replace the analysts' flat table of plays with their song, artist and calendar attributes."""
+    warehouse.replace(SONGPLAY_WIDE, star.described_plays(events, catalogue).select(*SONGPLAY_WIDE.columns))
 
 
 def _greatest_play_id(warehouse: Warehouse) -> int:

@@ -147,7 +147,8 @@ def _apply(warehouse: Warehouse, lines: dict[Feed, DataFrame], load: str) -> Non
     side_by_side(warehouse.spark, *[partial(load_feed, warehouse, feed, lines[feed], load) for feed in lines])
     events = warehouse.snapshot(STAGE_EVENTS, [load])
     revisions = materialize(star.last_revisions(warehouse.snapshot(DELIVERED_SONGS, [load])))
-    catalogue = _revise_catalogue(warehouse, revisions, load)
+    warehouse.replace(STAGE_SONGS, star.revised_catalogue(warehouse.read(STAGE_SONGS), revisions), load)
+    catalogue = warehouse.read(STAGE_SONGS)
 
     artists = upsert(warehouse.read(ARTISTS), star.artists(catalogue), ARTISTS)
     side_by_side(
@@ -160,14 +161,6 @@ def _apply(warehouse: Warehouse, lines: dict[Feed, DataFrame], load: str) -> Non
     warehouse.mark(file_table(EVENT_FEED), load + _DONE)
 
 
-def _revise_catalogue(warehouse: Warehouse, revisions: DataFrame, load: str) -> DataFrame:
-    """Rows without a song id bypass the join, in which they would all meet in one task."""
-    staged = warehouse.read(STAGE_SONGS)
-    kept = skew_join(staged.where("ss_song_id IS NOT NULL"), revisions, ["ss_song_id"], "left_anti")
-    warehouse.replace(STAGE_SONGS, union_all([staged.where("ss_song_id IS NULL"), kept, revisions]), load)
-    return warehouse.read(STAGE_SONGS)
-
-
 def _add_plays(
     warehouse: Warehouse, events: DataFrame, catalogue: DataFrame, revisions: DataFrame, load: str
 ) -> None:

@@ -9,19 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.concurrency import side_by_side
 from playmart.operators.merging import union_all, with_change_type
 from playmart.plans import backfill, build, daily, etl, incremental, setup, staging, star
-from playmart.schemas import ARTISTS, SONGPLAY, SONGS, STAGE_EVENTS, STAGE_SONGS, TIME_TABLE, USERS, Table
+from playmart.schemas import ARTISTS, SONGPLAY, SONGS, STAGE_EVENTS, STAGE_SONGS, TIME_TABLE, USERS
 from playmart.sources.dataset import (
+    delivered_events,
+    delivered_songs,
     read_catalogue,
     read_event_lines,
     read_events,
     read_song_lines,
     read_staging,
 )
-from playmart.sources.feeds import EVENT_FEED, SONG_FEED, good_records, read_event_mapping
+from playmart.sources.feeds import SONG_FEED, read_event_mapping
 from playmart.sources.lines import read_lines
 from playmart.sources.replay import restore_feed, write_mapping_file
 from playmart.sources.scratch import materialize
-from playmart.sources.warehouse import Warehouse
+from playmart.sources.warehouse import Warehouse, stored
 
 # A fixed load time makes the report of the unrepaired transform repeatable.
 PLAIN_LOAD_TIME = datetime(2021, 2, 28, 23, 59, 58, 750_000)
@@ -121,9 +123,7 @@ def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def songplay_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored flat table of plays with their song, artist and calendar attributes."""
     warehouse = Warehouse.scratch(spark)
-    events, catalogue = read_staging(spark, data_dir)
-    plays = star.plays(events, catalogue)
-    build.write_wide_plays(warehouse, plays, star.songs(catalogue), star.artists(catalogue))
+    build.write_wide_plays(warehouse, *read_staging(spark, data_dir))
     return warehouse.read(build.SONGPLAY_WIDE)
 
 
@@ -132,7 +132,7 @@ def songplay_append(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     events, catalogue = read_staging(spark, data_dir)
     build.append_plays(warehouse, star.plays(events, catalogue))
-    return build.append_plays(warehouse, star.plays(_delivered_events(spark, data_dir), catalogue))
+    return build.append_plays(warehouse, star.plays(delivered_events(spark, data_dir), catalogue))
 
 
 def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +140,7 @@ def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     incremental.merge_users(warehouse, read_events(spark, data_dir), "staged")
     before = warehouse.snapshot(incremental.USER_RECORDS)
-    incremental.merge_users(warehouse, _delivered_events(spark, data_dir), "delivered")
+    incremental.merge_users(warehouse, delivered_events(spark, data_dir), "delivered")
     return with_change_type(before, warehouse.read(incremental.USER_RECORDS), USERS)
 
 
@@ -149,7 +149,7 @@ def catalogue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     warehouse.replace(SONGS, star.songs(read_catalogue(spark, data_dir)))
     before = warehouse.snapshot(SONGS)
-    incremental.merge_songs(warehouse, _delivered_songs(spark, data_dir))
+    incremental.merge_songs(warehouse, _revisions(spark, data_dir))
     return with_change_type(before, warehouse.read(SONGS), SONGS)
 
 
@@ -161,7 +161,7 @@ def late_song_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         lambda: build.append_plays(warehouse, star.plays(events, catalogue)),
         lambda: backfill.hold_unmatched(warehouse, events, catalogue),
-        lambda: _delivered_songs(spark, data_dir),
+        lambda: _revisions(spark, data_dir),
     )
     return backfill.backfill_plays(warehouse, late_songs, "backfill")
 
@@ -170,27 +170,16 @@ def daily_plays_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily summary after the next delivery of events, and what it did to each day."""
     warehouse = Warehouse.scratch(spark)
     events, catalogue = read_staging(spark, data_dir)
-    for load, source in {"staged": events, "delivered": _delivered_events(spark, data_dir)}.items():
+    for load, source in {"staged": events, "delivered": delivered_events(spark, data_dir)}.items():
         daily.refresh_daily_plays(warehouse, star.counted_plays(source, catalogue), load)
     return daily.last_refresh(warehouse)
 
 
-def stored(rows: DataFrame, table: Table) -> DataFrame:
-    """Store rows as a table of a scratch namespace, and read them back."""
-    warehouse = Warehouse.scratch(rows.sparkSession)
-    warehouse.replace(table, rows)
-    return warehouse.read(table)
-
-
 def _restore_delivery(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
     """The next delivery as a full run takes it: event folder, song folder and mapping file."""
     event_lines, song_lines = read_event_lines(spark, data_dir), read_song_lines(spark, data_dir)
     return restore_feed(event_lines), restore_feed(song_lines), write_mapping_file(spark)
 
 
-def _delivered_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return good_records(read_event_lines(spark, data_dir), EVENT_FEED)
-
-
-def _delivered_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(star.last_revisions(good_records(read_song_lines(spark, data_dir), SONG_FEED)))
+def _revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(star.last_revisions(delivered_songs(spark, data_dir)))

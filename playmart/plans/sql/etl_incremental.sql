@@ -1,13 +1,11 @@
-WITH catalogue AS (
-    SELECT * FROM stage_songs ANTI JOIN revisions USING (ss_song_id) UNION ALL SELECT * FROM revisions
-), added AS (
+WITH added AS (
     SELECT se_ts
-    FROM delivered_listens JOIN catalogue ON se_artist = ss_artist_name AND se_song = ss_title
+    FROM delivered_listens JOIN revised_catalogue ON se_artist = ss_artist_name AND se_song = ss_title
     WHERE ss_song_id IS NOT NULL AND ss_artist_id IS NOT NULL
 ), new_artists AS (
     SELECT ss_artist_id AS a_artist_id, ss_artist_name AS a_name, ss_artist_location AS a_location,
            ss_artist_latitude AS a_latitude, ss_artist_longitude AS a_longitude
-    FROM catalogue
+    FROM revised_catalogue
     WHERE ss_artist_id IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY a_artist_id
@@ -18,7 +16,7 @@ SELECT 'stage_events' AS table_name, count(*) AS rows_before,
        count(*) + (SELECT count(*) FROM delivered_events) AS rows_after, 0::BIGINT AS rows_changed
 FROM stage_events
 UNION ALL
-SELECT 'stage_songs', count(*), (SELECT count(*) FROM catalogue), 0 FROM stage_songs
+SELECT 'stage_songs', count(*), (SELECT count(*) FROM revised_catalogue), 0 FROM stage_songs
 UNION ALL
 SELECT 'songplay', count(*), count(*) + (SELECT count(*) FROM added), 0 FROM plays
 UNION ALL

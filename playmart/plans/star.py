@@ -12,13 +12,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.times import calendar_fields, event_time
+from playmart.functions.times import FIRST_MONDAY_MS, calendar_fields, event_time
 from playmart.functions.values import nulls_last, present
 from playmart.operators.constraints import drop_incomplete
 from playmart.operators.ranking import first_per_key
 from playmart.operators.sequences import with_row_number
 from playmart.operators.skew import many_to_many_join, skew_join
-from playmart.schemas import ARTISTS, FOREIGN_KEYS, LINE_ORIGIN, SONGPLAY, SONGS, STAGE_SONGS, USERS, Table
+from playmart.schemas import ARTISTS, FOREIGN_KEYS, SONGPLAY, SONGS, STAGE_SONGS, USERS, Table
+from playmart.sources.scratch import materialize
 
 SONG_NAME = ("se_artist", "se_song")
 RECORDING = ("ss_artist_name", "ss_title", "ss_song_id", "ss_artist_id")
@@ -37,6 +38,9 @@ PLAY_ORDER = (
     "p_song_id", "p_level", "p_artist_id", "p_location", "p_user_agent",
 )
 
+# Delivered records take effect in this order.
+ARRIVAL_ORDER = ("arrived_at", "file_path", "line_no")
+
 # A user's latest record is the greatest by these, with null below every value.
 USER_RECENCY = ("se_ts", "se_sessionid", "se_iteminsession", *USERS.values)
 
@@ -63,15 +67,14 @@ def identified_songs(catalogue: DataFrame) -> DataFrame:
 
 
 def offered_plays(
-    events: DataFrame, catalogue: DataFrame, start_time: Column | None = None, *, counted: bool = False
+    events: DataFrame, catalogue: DataFrame, start_time: Column | None = None, carried: Sequence[str] = ()
 ) -> DataFrame:
     """Every matched pair in the columns of the fact, without an id. It starts at the event's time by default.
 
-    With ``counted``, repeated catalogue rows give one row with their number in ``p_copies``.
+    The catalogue's ``carried`` columns come along.
     """
-    recordings = _counted_recordings(catalogue) if counted else catalogue.select(*RECORDING)
     return (
-        match_events(events, recordings)
+        match_events(events, catalogue.select(*RECORDING, *carried))
         .withColumn("p_start_time", event_time("se_ts") if start_time is None else start_time)
         .selectExpr(
             "p_start_time",
@@ -83,27 +86,43 @@ def offered_plays(
             "se_location AS p_location",
             "se_useragent AS p_user_agent",
             "se_iteminsession AS p_item_no",
-            *(["p_copies"] if counted else []),
+            *carried,
         )
     )
 
 
-def plays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+def plays(events: DataFrame, catalogue: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """One row per play: a matched pair that has a time, a user, a session and both catalogue ids."""
-    return offered_plays(playable_events(events), identified_songs(catalogue))
+    return offered_plays(playable_events(events), identified_songs(catalogue), carried=carried)
 
 
 def counted_plays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The same plays for aggregation. A song that is staged a million times multiplies no event."""
-    return offered_plays(playable_events(events), identified_songs(catalogue), counted=True)
+    """The same plays for aggregation: those of a repeated catalogue row are one row, with their ``p_copies``.
+
+    So a song that is staged a million times multiplies no event.
+    """
+    return plays(events, _counted_recordings(catalogue), ["p_copies"])
+
+
+def described_plays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The plays with all attributes of their song, artist and time dimensions.
+
+    Songs and artists are joined to the catalogue rather than to the plays, so the log goes through one
+    join instead of three. The time dimension depends on its key alone, so it is computed.
+    """
+    recordings = identified_songs(catalogue).selectExpr(
+        *RECORDING, "ss_song_id AS p_song_id", "ss_artist_id AS p_artist_id"
+    )
+    described = materialize(join_dimensions(recordings, {SONGS: songs(catalogue), ARTISTS: artists(catalogue)}))
+    return plays(events, described, SONGS.values + ARTISTS.values).select("*", *calendar_fields("p_start_time"))
 
 
 def play_totals(events: DataFrame, catalogue: DataFrame, period_millis: int | None = None) -> DataFrame:
-    """The plays of each song as one row, or one per UTC hour or day, for reports that only count them.
+    """The plays of each song as one row, or one per UTC hour, day or week, for reports that only count them.
 
     The row's ``p_start_time`` is the start of its period.
     """
-    periods = {"p_start_time": f"se_ts - pmod(se_ts, {period_millis})"} if period_millis else {}
+    periods = {"p_start_time": f"se_ts - pmod(se_ts - {FIRST_MONDAY_MS}, {period_millis})"} if period_millis else {}
     totals = pair_totals(playable_events(events), identified_songs(catalogue), periods)
     return totals.withColumns({name: event_time(name) for name in periods})
 
@@ -196,9 +215,17 @@ def times(rows: DataFrame) -> DataFrame:
 
 def last_revisions(delivered: DataFrame) -> DataFrame:
     """Of the delivered song records that have both ids, the last to arrive for each song id."""
-    newest_first = [F.desc(name) for name in ("arrived_at", "file_path", "line_no")]
-    records = identified_songs(delivered).select(*STAGE_SONGS.columns, *LINE_ORIGIN)
-    return first_per_key(records, ["ss_song_id"], newest_first).drop(*LINE_ORIGIN)
+    records = identified_songs(delivered).select(*STAGE_SONGS.columns, *ARRIVAL_ORDER)
+    return first_per_key(records, ["ss_song_id"], [F.desc(name) for name in ARRIVAL_ORDER]).drop(*ARRIVAL_ORDER)
+
+
+def revised_catalogue(catalogue: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The catalogue with each of the ``revisions`` in place of all rows of its song id.
+
+    Rows without a song id bypass the join, in which they would all meet in one task.
+    """
+    kept = skew_join(catalogue.where(present("ss_song_id")), revisions, ["ss_song_id"], "left_anti")
+    return catalogue.where("ss_song_id IS NULL").unionByName(kept).unionByName(revisions)
 
 
 def join_dimensions(rows: DataFrame, dimensions: dict[Table, DataFrame]) -> DataFrame:

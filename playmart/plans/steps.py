@@ -11,7 +11,7 @@ from playmart.functions import times
 from playmart.operators.constraints import drop_incomplete
 from playmart.operators.skew import skew_join
 from playmart.plans import setup, staging, star
-from playmart.plans.queries import PLAIN_LOAD_TIME, stored
+from playmart.plans.queries import PLAIN_LOAD_TIME
 from playmart.schemas import (
     ARTISTS,
     SONGPLAY,
@@ -24,17 +24,19 @@ from playmart.schemas import (
 )
 from playmart.session import shuffle_partitions
 from playmart.sources.dataset import (
+    delivered_events,
+    delivered_songs,
     read_catalogue,
     read_event_lines,
     read_events,
     read_song_lines,
     read_staging,
 )
-from playmart.sources.feeds import EVENT_FEED, SONG_FEED, good_records, read_event_mapping
+from playmart.sources.feeds import SONG_FEED, good_records, read_event_mapping
 from playmart.sources.lines import read_lines
 from playmart.sources.replay import restore_feed, write_mapping_file
 from playmart.sources.scratch import checkpoint
-from playmart.sources.warehouse import Warehouse
+from playmart.sources.warehouse import Warehouse, stored
 
 
 def json_load_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +55,7 @@ def json_load_auto(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_coerce(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of each good line of the log, whether bare or quoted, in their declared types."""
     numeric = [name for name, kind in STAGE_EVENTS.columns.items() if kind != "string"]
-    records = good_records(read_event_lines(spark, data_dir), EVENT_FEED)
-    return records.select("file_path", "line_no", *numeric)
+    return delivered_events(spark, data_dir).select("file_path", "line_no", *numeric)
 
 
 def namespace_use(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +84,7 @@ def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalogue after the records of the next delivery were appended to it."""
     warehouse = Warehouse.scratch(spark)
     warehouse.append(STAGE_SONGS, read_catalogue(spark, data_dir))
-    delivered = good_records(read_song_lines(spark, data_dir), SONG_FEED)
-    warehouse.append(STAGE_SONGS, delivered.select(*STAGE_SONGS.columns))
+    warehouse.append(STAGE_SONGS, delivered_songs(spark, data_dir).select(*STAGE_SONGS.columns))
     return warehouse.read(STAGE_SONGS)
 
 

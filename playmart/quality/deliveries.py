@@ -1,4 +1,4 @@
-"""What the feeds really deliver: which keys, how late, and how often again."""
+"""What the feeds really deliver: which keys, how late, how often again, and with what changes."""
 
 from __future__ import annotations
 
@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from playmart.functions.times import event_date
 from playmart.functions.values import constant, present
+from playmart.operators.sequences import Groups
+from playmart.plans.star import ARRIVAL_ORDER, identified_songs
 from playmart.schemas import STAGE_EVENTS, Table
 from playmart.sources.feeds import Feed
+from playmart.sources.scratch import materialize
 
 DISTINCT_EVENTS = Table(
     "distinct_events", STAGE_EVENTS.columns | {"staged_copies": "bigint", "delivered_copies": "bigint"}
 )
 
+_VERSIONED = ("ss_title", "ss_artist_id", "ss_artist_name", "ss_year", "ss_duration")
+
 # JSON's name for a variant's type. Those that are not listed are the kinds of number.
 _JSON_TYPE = """coalesce(
     try_element_at(
@@ -56,6 +61,25 @@ def lateness(delivered: DataFrame) -> DataFrame:
     )
 
 
+def song_versions(delivered: DataFrame) -> DataFrame:
+    """Each song's delivered versions with their periods of validity. A record sent again unchanged is none.
+
+    The song dimension keeps only the last, so this tells what a song was called when a play was matched.
+    """
+    values = f"struct({', '.join(_VERSIONED)})"
+    records = identified_songs(delivered).selectExpr("ss_song_id", *ARRIVAL_ORDER, f"{values} AS version")
+    versions = (
+        Groups.of(materialize(records), ["ss_song_id"])
+        .with_previous(ARRIVAL_ORDER, "version", "replaced")
+        .where("version IS DISTINCT FROM replaced")
+        .with_row_number(ARRIVAL_ORDER, "version_no")
+        .with_next(ARRIVAL_ORDER, "arrived_at", "valid_to")
+    )
+    return versions.rows().selectExpr(
+        "ss_song_id", "int(version_no) AS version_no", "version.*", "arrived_at AS valid_from", "valid_to"
+    )
+
+
 def distinct_events(staged: DataFrame, delivered: DataFrame) -> DataFrame:
     """Each different log record once, with the number of its copies in either source."""
     columns = list(STAGE_EVENTS.columns)

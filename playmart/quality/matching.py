@@ -11,7 +11,7 @@ from playmart.functions.values import present
 from playmart.operators.nearest import edit_distance_join, with_adjacent
 from playmart.operators.ranking import first_per_key, top_per_group
 from playmart.operators.skew import skew_join
-from playmart.plans.star import SONG_NAME, with_song_name
+from playmart.plans.star import SONG_NAME, play_totals, with_copies, with_song_name
 from playmart.sources.scratch import materialize
 
 _NAME = list(SONG_NAME)
@@ -52,6 +52,21 @@ def reconcile(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
+def fact_drift(plays: DataFrame, events: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The songs for which a rebuild from today's staging would give other counts than the stored ``plays``.
+
+    Deliveries never match old events again, so new and renamed songs make the fact drift from its sources.
+    The report shows when a full run is worth its cost.
+    """
+    stored = with_copies(plays).selectExpr("p_song_id AS song_id", "p_copies AS stored", "0L AS rebuilt")
+    return (
+        stored.union(play_totals(events, catalogue).selectExpr("p_song_id", "0L", "p_copies"))
+        .groupBy("song_id")
+        .agg(F.expr("sum(stored) AS stored_plays"), F.expr("sum(rebuilt) AS rebuilt_plays"))
+        .where("stored_plays != rebuilt_plays")
+    )
+
+
 def unmatched_songs(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The played songs that the catalogue lacks, with their demand and the likely cause.
 
@@ -59,10 +74,10 @@ def unmatched_songs(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """
     misses = _misses(events, catalogue, "count(DISTINCT se_userid) AS listeners")
     folded = catalogue.select(fold("ss_artist_name").alias("artist"), fold("ss_title").alias("title"))
-    spellings = folded.distinct().selectExpr("*", "true AS has_title")
+    spellings = folded.where(present("artist", "title")).distinct().selectExpr("*", "true AS has_title")
     artists = folded.select("artist").distinct().selectExpr("*", "true AS has_artist")
-    explained = skew_join(misses, artists, ["artist"], "left")
-    return skew_join(explained, spellings, ["artist", "title"], "left").selectExpr(
+    explained = skew_join(misses, artists, ["artist"], "left", probe=events.select(fold("se_artist").alias("artist")))
+    return explained.join(spellings, ["artist", "title"], "left").selectExpr(
         *_NAME,
         "event_count",
         "listeners",

@@ -62,7 +62,8 @@ def item_gaps(events: DataFrame) -> DataFrame:
     )
     return (
         Groups.of(items, ["user_id", "session_id"])
-        .with_next(items, ["item"], "item", "next_item")
+        .with_next(["item"], "item", "next_item")
+        .rows()
         .where("next_item > item + 1")
         .selectExpr(
             "user_id",

@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.operators.merging import union_all
-from playmart.plans import staging
-from playmart.plans.queries import stored
+from playmart.plans import staging, star
 from playmart.quality import deliveries, keys, matching, profile
-from playmart.sources.dataset import read_event_lines, read_events, read_song_lines, read_staging
-from playmart.sources.feeds import EVENT_FEED, SONG_FEED, Feed, good_records, parse_lines
-from playmart.sources.warehouse import Warehouse
+from playmart.sources.dataset import (
+    delivered_events,
+    delivered_songs,
+    read_event_lines,
+    read_events,
+    read_song_lines,
+    read_staging,
+)
+from playmart.sources.feeds import EVENT_FEED, SONG_FEED, Feed, parse_lines
+from playmart.sources.scratch import materialize
+from playmart.sources.warehouse import Warehouse, stored
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,13 +58,17 @@ def feed_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each day's events arrive."""
-    return deliveries.lateness(good_records(read_event_lines(spark, data_dir), EVENT_FEED))
+    return deliveries.lateness(delivered_events(spark, data_dir))
+
+
+def song_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions through which each song goes in the next delivery."""
+    return deliveries.song_versions(delivered_songs(spark, data_dir))
 
 
 def events_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored log without repeats, over staging and the next delivery."""
-    delivered = good_records(read_event_lines(spark, data_dir), EVENT_FEED)
-    distinct = deliveries.distinct_events(read_events(spark, data_dir), delivered)
+    distinct = deliveries.distinct_events(read_events(spark, data_dir), delivered_events(spark, data_dir))
     return stored(distinct, deliveries.DISTINCT_EVENTS)
 
 
@@ -76,6 +87,13 @@ def event_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.reconcile(*read_staging(spark, data_dir))
 
 
+def fact_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The songs whose staged plays a rebuild would count differently after the next delivery of songs."""
+    events, catalogue = read_staging(spark, data_dir)
+    revised = star.revised_catalogue(catalogue, materialize(star.last_revisions(delivered_songs(spark, data_dir))))
+    return matching.fact_drift(star.play_totals(events, catalogue), events, revised)
+
+
 def unmatched_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The played songs that the catalogue match misses."""
     return matching.unmatched_songs(*read_staging(spark, data_dir))

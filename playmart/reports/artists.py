@@ -12,6 +12,9 @@ from playmart.operators.skew import skew_join
 from playmart.plans.star import with_copies
 from playmart.sources.scratch import materialize
 
+_MONTH = "trunc(CAST(p_start_time AS date), 'month') AS month_start"
+_PARTS_PER_FEE = 10**8
+
 
 def monthly_report(plays: DataFrame, artists: DataFrame) -> DataFrame:
     """Per month and artist: plays, paid plays, songs, listeners, new listeners and share of all plays."""
@@ -19,7 +22,7 @@ def monthly_report(plays: DataFrame, artists: DataFrame) -> DataFrame:
     first_month = "min(month_start) OVER (PARTITION BY artist_id, p_user_id, p_song_id)"
     report = materialize(
         with_copies(plays)
-        .selectExpr("*", "trunc(CAST(p_start_time AS date), 'month') AS month_start", "p_artist_id AS artist_id")
+        .selectExpr("*", _MONTH, "p_artist_id AS artist_id")
         .groupingSets([[*month, "p_user_id"], [*month, "p_song_id"]], *month, "p_user_id", "p_song_id")
         .agg(F.expr("sum(p_copies) AS plays"), F.expr("sum(if(p_level = 'paid', p_copies, 0)) AS paid"))
         .selectExpr("*", "p_user_id IS NOT NULL AS is_listener", f"month_start = {first_month} AS is_first")
@@ -40,6 +43,41 @@ def monthly_report(plays: DataFrame, artists: DataFrame) -> DataFrame:
     )
 
 
+def royalty_shares(plays: DataFrame) -> DataFrame:
+    """Per month and artist, their share of the fees of that month's paying listeners under two schemes.
+
+    ``pooled_share`` divides all fees by paid plays, which lets a venue that plays all day outweigh hundreds
+    of listeners. ``listener_share`` divides each fee among the artists that its payer heard. Fees are split
+    into whole parts, so that sums do not depend on their order.
+    """
+    heard = materialize(
+        with_copies(plays)
+        .where("p_level = 'paid'")
+        .groupBy(F.expr(_MONTH), F.expr("p_artist_id AS artist_id"), "p_user_id")
+        .agg(F.expr("sum(p_copies) AS plays"))
+    )
+    payers = heard.groupBy("month_start", "p_user_id").agg(F.expr("sum(plays) AS payer_plays"))
+    months = payers.groupBy("month_start").agg(F.expr("sum(payer_plays) AS month_plays"), F.expr("count(*) AS fees"))
+    return (
+        skew_join(heard, payers, ["month_start", "p_user_id"])
+        .groupBy("month_start", "artist_id")
+        .agg(
+            F.expr("sum(plays) AS paid_plays"),
+            F.expr("count(*) AS paying_listeners"),
+            F.expr(f"sum(floor(plays / payer_plays * {_PARTS_PER_FEE})) / {_PARTS_PER_FEE} AS own_fees"),
+        )
+        .join(F.broadcast(months), "month_start")  # One row per month of the calendar at most.
+        .selectExpr(
+            "month_start",
+            "artist_id",
+            "paid_plays",
+            "paying_listeners",
+            "paid_plays / month_plays AS pooled_share",
+            "own_fees / fees AS listener_share",
+        )
+    )
+
+
 def top_by_location(plays: DataFrame, limit: int = 5) -> DataFrame:
     """Each place's artists with most listeners. ``lift`` is their share of plays there over that everywhere."""
     local = materialize(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmart.functions.times import event_date, event_time, event_week
 from playmart.functions.values import present
 from playmart.operators.merging import union_all
-from playmart.operators.sequences import Groups
+from playmart.operators.sequences import Groups, with_running_sums
 from playmart.operators.skew import skew_join
 from playmart.plans.star import with_copies
 from playmart.sources.scratch import checkpoint
@@ -79,23 +79,51 @@ def audience_cube(plays: DataFrame, users: DataFrame, songs: DataFrame) -> DataF
 
 
 def level_history(events: DataFrame) -> DataFrame:
-    """Each user's subscription levels as numbered periods of validity, without gaps or overlaps."""
-    known = events.where(present("se_userid", "se_ts", "se_level")).withColumnRenamed("se_userid", "user_id")
-    users = Groups.of(known, ["user_id"])
-    levels = known.groupBy("user_id", "se_ts").agg(
-        F.expr("max(struct(se_sessionid, se_iteminsession, se_level)).se_level AS user_level")
+    """Each user's subscription levels as numbered periods of validity, without gaps or overlaps.
+
+    Of the events at one instant, the last by session, position and level decides.
+    """
+    order = ["se_ts", "se_sessionid", "se_iteminsession", "user_level"]
+    known = events.where(present("se_userid", "se_ts", "se_level")).selectExpr(
+        "se_userid AS user_id", *order[:-1], "se_level AS user_level"
     )
-    levels = users.with_next(levels, [F.desc("se_ts")], "user_level", "level_before")
-    periods = levels.where("level_before IS DISTINCT FROM user_level")
-    periods = users.with_row_number(periods, ["se_ts"], "period_no")
-    return users.with_next(periods, ["se_ts"], "se_ts", "next_ts").select(
+    periods = (
+        Groups.of(known, ["user_id"])
+        .with_next(order, "se_ts", "next_ts")
+        .where("next_ts IS DISTINCT FROM se_ts")
+        .with_previous(["se_ts"], "user_level", "level_before")
+        .where("level_before IS DISTINCT FROM user_level")
+        .with_row_number(["se_ts"], "period_no")
+        .with_next(["se_ts"], "se_ts", "end_ts")
+    )
+    return periods.rows().select(
         "user_id",
         F.expr("int(period_no) AS period_no"),
         "user_level",
         event_time("se_ts").alias("valid_from"),
-        event_time("next_ts").alias("valid_to"),
-        F.expr("next_ts IS NULL AS is_current"),
+        event_time("end_ts").alias("valid_to"),
+        F.expr("end_ts IS NULL AS is_current"),
+    )
+
+
+def subscriber_movements(events: DataFrame) -> DataFrame:
+    """For each day on which the paying base moved: who came, who went, and its size at the day's end.
+
+    ``first_seen_paying`` counts the users whose first known level is 'paid'. A user counts as paying until
+    an event shows another level.
+    """
+    movements = """stack(2, CAST(valid_from AS date), if(period_no = 1, 'first_seen_paying', 'upgrades'),
+                            CAST(valid_to AS date), 'downgrades') AS (movement_date, kind)"""
+    kinds = ("first_seen_paying", "upgrades", "downgrades")
+    days = (
+        level_history(events)
+        .where("user_level = 'paid'")
+        .selectExpr(movements)
+        .where(present("movement_date"))
+        .groupBy("movement_date")
+        .agg(*[F.expr(f"count_if(kind = '{kind}') AS {kind}") for kind in kinds])
     )
+    return with_running_sums(days, ["movement_date"], {"paying_users": "first_seen_paying + upgrades - downgrades"})
 
 
 def rolling_active_users(events: DataFrame, week: int = 7, month: int = 28) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.functions.times import MS_PER_DAY
+from playmart.functions.times import MS_PER_WEEK
 from playmart.plans import star
 from playmart.reports import artists, audience, periods, sessions, titles
 from playmart.sources.dataset import read_catalogue, read_events, read_staging
@@ -27,7 +27,7 @@ def plays_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_song_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly top 40."""
-    return titles.weekly_chart(_totals(spark, data_dir, MS_PER_DAY))
+    return titles.weekly_chart(_totals(spark, data_dir, MS_PER_WEEK))
 
 
 def trending_songs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +45,11 @@ def artist_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return artists.monthly_report(_plays(spark, data_dir), _artists(spark, data_dir))
 
 
+def artist_royalty_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each artist's monthly share of subscription fees, when pooled and when each fee follows its payer."""
+    return artists.royalty_shares(_plays(spark, data_dir))
+
+
 def top_artists_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five artists with most listeners in each place."""
     return artists.top_by_location(_plays(spark, data_dir))
@@ -85,6 +90,11 @@ def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.level_history(read_events(spark, data_dir))
 
 
+def subscriber_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's upgrades and downgrades, and the paying users after them."""
+    return audience.subscriber_movements(read_events(spark, data_dir))
+
+
 def active_users_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, weekly and monthly active users for every day."""
     return audience.rolling_active_users(read_events(spark, data_dir))

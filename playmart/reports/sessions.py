@@ -30,7 +30,7 @@ def successive_listens(events: DataFrame, *tie_breakers: str) -> DataFrame:
     """Each listen with the struct ``next``: the following listen of its session, or null."""
     order = ("se_ts", "se_iteminsession", *SONG_NAME, *tie_breakers)
     listens = playable_events(events).select(*SESSION, *order)
-    return Groups.of(listens, SESSION).with_next(listens, nulls_last(*order), F.struct(*order), "next")
+    return Groups.of(listens, SESSION).with_next(nulls_last(*order), F.struct(*order), "next").rows()
 
 
 def session_summary(events: DataFrame) -> DataFrame:

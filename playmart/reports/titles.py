@@ -29,10 +29,11 @@ def top_titles(plays: DataFrame, songs: DataFrame, limit: int = 1) -> DataFrame:
 def weekly_chart(plays: DataFrame, size: int = 40) -> DataFrame:
     """Each week's top songs, with their position the week before, however low, and weeks on the chart."""
     counts = materialize(_plays_per_song(plays, "trunc(CAST(p_start_time AS date), 'week') AS week_start"))
-    weeks = Groups.of(counts, ["week_start"])
     history = "OVER (PARTITION BY song_id ORDER BY week_start)"
     return (
-        weeks.with_row_number(counts, [F.desc("play_count"), "song_id"], "position")
+        Groups.of(counts, ["week_start"])
+        .with_row_number([F.desc("play_count"), "song_id"], "position")
+        .rows()
         .selectExpr(
             "*",
             f"if(lag(week_start) {history} = week_start - 7, lag(position) {history}, NULL) AS previous_rank",

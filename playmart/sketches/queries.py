@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.plans.queries import stored
 from playmart.sketches import estimates
 from playmart.sources.dataset import read_events
+from playmart.sources.warehouse import stored
 
 
 def approx_artist_listeners(spark: SparkSession, data_dir: str) -> DataFrame:

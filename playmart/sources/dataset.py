@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.operators.skew import estimated_bytes
 from playmart.schemas import EVENT_LINES, SONG_LINES, STAGE_EVENTS, STAGE_SONGS, Table
+from playmart.sources.feeds import EVENT_FEED, SONG_FEED, good_records
 
 _MEGABYTE = 1 << 20
 
@@ -31,6 +32,16 @@ def read_song_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_parsing(_read(spark, data_dir, SONG_LINES))
 
 
+def delivered_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed records of the next delivery's good log lines."""
+    return good_records(read_event_lines(spark, data_dir), EVENT_FEED)
+
+
+def delivered_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed records of the next delivery's good catalogue lines."""
+    return good_records(read_song_lines(spark, data_dir), SONG_FEED)
+
+
 def _read(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(f"{data_dir}/{table.name}.parquet")
 

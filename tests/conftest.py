@@ -25,7 +25,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         CHECKPOINT_DIR: str(folder / "checkpoints"),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        # The tests run many plans over few rows, which never repays the JVM's slower compiler.
+        # Most tests run many plans over a few rows, which repays neither thorough compilation nor checksum files.
+        "spark.sql.codegen.wholeStage": "false",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("local[*]", settings)
@@ -34,10 +36,19 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def compiled(spark) -> SparkSession:
+    """A session that generates code for whole stages, as Spark does by default."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.codegen.wholeStage", "true")
+    return session
+
+
 @pytest.fixture(scope="session")
 def strained(spark) -> SparkSession:
     """A session in which small data takes the paths of large data, in a zone with daylight saving time."""
     session = spark.newSession()
+    session.conf.set("spark.sql.codegen.wholeStage", "true")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.files.maxPartitionBytes", "12k")
     session.conf.set(HOT_KEY_ROWS, "20")
@@ -70,7 +81,9 @@ def empty_dir(tmp_path_factory) -> str:
     return made_up.write_data_set(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=[("spark", "sample_dir"), ("strained", "rough_dir"), ("spark", "empty_dir")], ids=itemgetter(1))
+@pytest.fixture(
+    params=[("compiled", "sample_dir"), ("strained", "rough_dir"), ("spark", "empty_dir")], ids=itemgetter(1)
+)
 def any_data(request) -> tuple[SparkSession, str]:
     """A session and a data set: an ordinary one, a rough one under strain, and an empty one."""
     return tuple(map(request.getfixturevalue, request.param))

@@ -191,7 +191,8 @@ def write_rough_data_set(folder: Path, seed: int = 0) -> str:
     rng.shuffle(events)
     junk = ['{"artist":', "[]", "null", "17", "timeout", '{"ts": "3:41", "status": 4294967296, "year": 1.5}']
     event_lines = delivery([any_event() for _ in range(500)] + events[:60], junk)
-    song_lines = delivery([any_song() for _ in range(120)] + [song("NEW", "Tide", "AR99", "Nobody")], junk)
+    resent = [song("NEW", "Tide", "AR99", "Nobody", year=pick(2020)) for _ in range(80)]
+    song_lines = delivery([any_song() for _ in range(120)] + resent, junk)
     for row in event_lines + song_lines:
         row["raw_line"] = row["raw_line"].replace("NaN", '" 1.5 "').replace("Infinity", '""')
     return write_data_set(folder, events, songs, event_lines, song_lines)

@@ -100,18 +100,19 @@ def test_running_sums_equal_those_of_one_window(skewed):
     assert_same_rows(summed, [(number, number + 1, number * (number + 1) // 2) for number in range(ROWS)])
 
 
-def test_the_next_value_in_a_split_group_equals_that_of_a_window(skewed):
+def test_neighbouring_values_in_a_split_group_equal_those_of_a_window(skewed):
     order = [F.desc_nulls_first("value"), "id"]
-    found = Groups.of(skewed, ["key"]).with_next(skewed, order, "value", "next")
-    assert_same_rows(found, skewed.withColumn("next", F.lead("value").over(Window.partitionBy("key").orderBy(*order))))
-    assert largest_share(found.where("next >= 0")) < 0.2
+    found = Groups.of(skewed, ["key"]).with_next(order, "value", "next").with_previous(order, "id", "previous").rows()
+    window = Window.partitionBy("key").orderBy(*order)
+    assert_same_rows(found, skewed.select("*", F.lead("value").over(window), F.lag("id").over(window)))
+    assert largest_share(found.where("next >= 0 AND previous >= 0")) < 0.2
 
 
 @pytest.mark.parametrize("aggregate", ["sum", "min", "max"])
 def test_a_running_value_in_a_split_group_equals_that_of_a_window(skewed, aggregate):
     rows = skewed.withColumn("value", F.expr("if(id BETWEEN 1000 AND 3000, NULL, value * (id - 2000))"))
     expected = rows.withColumn("running", F.expr(f"{aggregate}(value) OVER (PARTITION BY key ORDER BY id)"))
-    assert_same_rows(Groups.of(rows, ["key"]).with_running(rows, ["id"], aggregate, "value", "running"), expected)
+    assert_same_rows(Groups.of(rows, ["key"]).with_running(["id"], aggregate, "value", "running").rows(), expected)
 
 
 @pytest.mark.parametrize("max_edits", [0, 1, 2, 3])
