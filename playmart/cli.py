@@ -6,6 +6,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from playmart.analyses import ANALYSES, analyse
@@ -18,7 +19,7 @@ from playmart.sources.feeds import read_event_mapping
 from playmart.sources.lines import stream_lines
 from playmart.sources.warehouse import TableExistsError, Warehouse
 from playmart.streaming.batches import Schedule
-from playmart.streaming.tables import stream_staging
+from playmart.streaming.tables import stream_star
 
 log = logging.getLogger(__name__)
 
@@ -60,6 +61,10 @@ def _etl(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     )
 
 
+def _build(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    return etl.rebuild_star(warehouse)
+
+
 def _status(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     return etl.run_status(warehouse, options.run)
 
@@ -72,7 +77,7 @@ def _update(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     feed = read_event_mapping(warehouse.spark, options.mapping)
     lines = stream_lines(warehouse.spark, options.events)
-    stream_staging(warehouse, feed, lines, Schedule(options.checkpoint, options.interval)).awaitTermination()
+    stream_star(warehouse, feed, lines, Schedule(options.checkpoint, options.interval)).awaitTermination()
     return line_account(warehouse, feed)
 
 
@@ -80,6 +85,10 @@ def _verify(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     return verify_star(warehouse)
 
 
+def _superseded(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    return warehouse.spark.createDataFrame(pa.table({"folder": pa.array(warehouse.superseded_folders(), pa.string())}))
+
+
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     return analyse(warehouse, options.name)
 
@@ -115,11 +124,13 @@ def _parser() -> argparse.ArgumentParser:
         help="what a bad line takes down with it (default: %(default)s)",
     )
     full.add_argument("--keep-unmatched", action="store_true", help="let events wait for songs that come later")
+    add("build", _build, "rebuild the star from staging, and audit it")
     add("status", _status, "list the tables that a run has committed", "run")
     add("update", _update, "take in the files that were not loaded before", "events", "songs", "mapping")
-    stream = add("stream", _stream, "load log files into staging as they arrive", "events", "mapping", "checkpoint")
+    stream = add("stream", _stream, "take in log files as they arrive", "events", "mapping", "checkpoint")
     stream.add_argument("--interval", help="such as '5 minutes' (default: take what is there and stop)")
     add("verify", _verify, "check that keys are unique and that every play finds its dimensions")
+    add("superseded", _superseded, "list the folders that no table uses any more")
     report = add("report", _report, "run a report, check or model on the stored tables")
     report.add_argument("name", choices=ANALYSES, metavar="NAME", help="one of: %(choices)s")
     return parser

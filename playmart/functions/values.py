@@ -32,6 +32,6 @@ def nulls_last_struct(*columns: str) -> Column:
     return F.expr(f"struct({fields})")
 
 
-def constant(value: list, kind: str) -> Column:
-    """An array literal. It is a single expression however long it is, where ``lit`` makes one per item."""
+def constant(value: list | dict, kind: str) -> Column:
+    """An array or map literal. It is a single expression however long it is, where ``lit`` makes one per item."""
     return F.from_json(F.lit(json.dumps(value)), kind)

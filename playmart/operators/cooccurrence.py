@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.ranking import top_per_group
-from playmart.operators.skew import many_to_many_join, skew_join
+from playmart.operators.skew import fits_broadcast, many_to_many_join, skew_join
 from playmart.session import shuffle_partitions
 from playmart.sources.scratch import materialize
 
@@ -42,8 +42,7 @@ def cosine_neighbours(memberships: DataFrame, limit: int, giant_size: int = 200)
     )
 
     ordinary = materialize(skew_join(members.where("bit IS NULL").drop("bit"), items, ["item"]))
-    spread = ordinary.repartition(shuffle_partitions(members.sparkSession), "group", "item")
-    pairs = many_to_many_join(spread, _as_neighbour(ordinary), ["group"]).where("item < neighbour")
+    pairs = many_to_many_join(_spread(ordinary), _as_neighbour(ordinary), ["group"]).where("item < neighbour")
     pairs = pairs.drop("group").withColumn("met", F.lit(1))
     if giant_count >= MIN_SHARED:
         candidates = _both_ways(_candidates_from_giants(items, limit)).where("item < neighbour")
@@ -78,9 +77,8 @@ def _candidates_from_giants(items: DataFrame, limit: int) -> DataFrame:
 
     rarest = materialize(by_giant(rarest))
     masks = rarest.select("mask", "giant").distinct()
-    spread = _as_neighbour(rarest).repartition(shuffle_partitions(items.sparkSession), "neighbour")
     offers = (
-        many_to_many_join(spread, masks, ["giant"])
+        many_to_many_join(_as_neighbour(_spread(rarest)), masks, ["giant"])
         .where("shiftright(mask & neighbour_mask, giant) = 1")
         .withColumn("shared", F.expr("bit_count(mask & neighbour_mask)"))
         .where(f"shared >= {MIN_SHARED}")
@@ -95,6 +93,11 @@ def _most_similar(pairs: DataFrame, key: str, limit: int) -> DataFrame:
     return top_per_group(pairs, [key], [closeness.desc(), "neighbour"], limit, "rank")
 
 
+def _spread(items: DataFrame) -> DataFrame:
+    """A small table is read by one task, though pairing it up is work for many."""
+    return items.repartition(shuffle_partitions(items.sparkSession), "item") if fits_broadcast(items) else items
+
+
 def _as_neighbour(items: DataFrame) -> DataFrame:
     return items.withColumnsRenamed(_ENDS)
 

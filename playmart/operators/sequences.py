@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from playmart.functions.values import constant
 from playmart.operators.skew import hot_keys
+from playmart.session import shuffle_partitions
 from playmart.sources.scratch import checkpoint
 
 Order = Sequence[Column | str]
-Step = Callable[[DataFrame], DataFrame]
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _ROWS_PER_PARTITION = 1 << 33
@@ -32,13 +32,23 @@ _RUNNING = {
 }
 
 
+def sorted_ranges(rows: DataFrame, order: Order, count: int | None = None) -> DataFrame:
+    """Sort rows into ``count`` partitions of similar size, by default into as many as their bytes call for.
+
+    Unlike in ``orderBy``, the input partition breaks ties, so a flood of equal rows is cut up like any other.
+    """
+    borders = [count, *order] if count else order
+    marked = rows.withColumn("_source", F.spark_partition_id())
+    return marked.repartitionByRange(*borders, "_source").drop("_source").sortWithinPartitions(*order)
+
+
 def with_row_number(rows: DataFrame, order: Order, name: str, seed: int = 1, step: int = 1) -> DataFrame:
     """Number all rows in ``order`` as seed, seed + step, ..., without gaps.
 
     The result is range-partitioned and sorted by the number, so it can be written without another
     shuffle. Rows that tie in ``order`` are numbered in any order.
     """
-    ranges = _sorted_ranges(rows, order)
+    ranges = _fixed_ranges(rows, order)
     (earlier,) = _sums_before_range(ranges, ["1"])
     return (
         ranges.withColumn(name, earlier)
@@ -49,7 +59,7 @@ def with_row_number(rows: DataFrame, order: Order, name: str, seed: int = 1, ste
 
 def with_running_sums(rows: DataFrame, order: Order, sums: dict[str, str]) -> DataFrame:
     """Add running sums over all rows in ``order``. ``sums`` gives a non-null integer expression by name."""
-    ranges = _sorted_ranges(rows, order)
+    ranges = _fixed_ranges(rows, order)
     so_far = _up_to(Window.partitionBy("_range").orderBy("_position"), 0)
     running = {
         name: earlier + F.sum(F.expr(value)).over(so_far)
@@ -71,22 +81,21 @@ class Groups:
     hot: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
-        keys, hot = list(keys), hot_keys(rows, keys)
-        if hot is None:
+    def of(cls, rows: DataFrame, keys: Sequence[str], *, copies_matter: bool = True) -> Groups:
+        """Find the hot groups. Unless ``copies_matter``, their repeated rows are merged before any shuffle."""
+        keys, found = list(keys), hot_keys(rows, keys)
+        if found is None:
             return cls(keys, rows, None)
-        parts = [rows.join(F.broadcast(hot), keys, how) for how in ("left_anti", "left_semi")]
-        return cls(keys, *[part.select(*rows.columns) for part in parts])
+        ordinary = rows.join(F.broadcast(found), keys, "left_anti").select(*rows.columns)
+        hot = rows.join(F.broadcast(found), keys, "left_semi").select(*rows.columns)
+        return cls(keys, ordinary, hot if copies_matter else hot.distinct())
 
     def rows(self) -> DataFrame:
         return self.ordinary if self.hot is None else self.ordinary.union(self.hot)
 
-    def transform(self, step: Step) -> Groups:
-        """Apply a step that treats each group on its own, such as a filter."""
-        return Groups(self.keys, step(self.ordinary), None if self.hot is None else step(self.hot))
-
     def where(self, condition: str) -> Groups:
-        return self.transform(lambda rows: rows.where(condition))
+        hot = None if self.hot is None else self.hot.where(condition)
+        return Groups(self.keys, self.ordinary.where(condition), hot)
 
     def with_next(self, order: Order, value: Column | str, name: str) -> Groups:
         """Add ``value`` of the group's next row in ``order``; null on its last row."""
@@ -134,7 +143,7 @@ class Groups:
 
         return self._add(order, name, F.lead(value, direction).over(self._window(*order)), split)
 
-    def _add(self, order: Order, name: str, windowed: Column, split: Step) -> Groups:
+    def _add(self, order: Order, name: str, windowed: Column, split: Callable[[DataFrame], DataFrame]) -> Groups:
         """Give ordinary groups the ``windowed`` column, and send the sorted ranges of hot ones through ``split``.
 
         Ranges are sorted by key first, so there are no more (key, range) pairs than hot keys plus
@@ -143,7 +152,7 @@ class Groups:
         ordinary = self.ordinary.withColumn(name, windowed)
         if self.hot is None:
             return Groups(self.keys, ordinary, None)
-        hot = split(_sorted_ranges(self.hot, [*self.keys, *order]))
+        hot = split(_fixed_ranges(self.hot, [*self.keys, *order], shuffle_partitions(self.hot.sparkSession)))
         return Groups(self.keys, ordinary, hot.select(*ordinary.columns))
 
     def _window(self, *order: Column | str) -> WindowSpec:
@@ -165,16 +174,13 @@ def _sums_before_range(ranges: DataFrame, values: list[str]) -> list[Column]:
     return [F.get(constant(list(accumulate(column)), "array<bigint>"), "_range") for column in zip(*shifted)]
 
 
-def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
-    """Sort rows into ranges of similar size, marked by ``_range`` and an ascending ``_position``.
+def _fixed_ranges(rows: DataFrame, order: Order, count: int | None = None) -> DataFrame:
+    """Sorted ranges, marked by ``_range`` and an ascending ``_position``.
 
-    The input partition breaks ties, so a flood of equal rows is cut up like any other. Spark draws range
-    borders from a sample; the checkpoint fixes them for every later reader and every retried task.
+    Spark draws range borders from a sample; the checkpoint fixes them for every later reader and every
+    retried task.
     """
+    ranges = sorted_ranges(rows, order, count)
     return checkpoint(
-        rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*order, "_source")
-        .sortWithinPartitions(*order)
-        .drop("_source")
-        .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _position")
+        ranges.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _position")
     )

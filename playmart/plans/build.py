@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playmart.concurrency import job_pool
+from playmart.concurrency import job_pool, side_by_side
 from playmart.functions.times import load_timestamp
+from playmart.functions.values import constant
 from playmart.operators.merging import union_all
 from playmart.plans import star
 from playmart.quality.keys import missing_values, verify_star
@@ -32,9 +34,19 @@ SONGPLAY_WIDE = Table(
 
 
 def build_star(warehouse: Warehouse, events: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Replace the five tables of the star, verify their keys, and return that audit."""
-    write_star(warehouse, events, catalogue)
-    return verify_star(warehouse)
+    """Replace the five tables of the star, verify their keys, and return that audit.
+
+    Its ``dropped_rows`` are those that staging offered a table but that lacked a required value.
+    """
+    _, missing = side_by_side(
+        warehouse.spark,
+        lambda: write_star(warehouse, events, catalogue),
+        lambda: missing_values(events, catalogue).collect(),
+    )
+    dropped = {row.table_name: row.violating_rows for row in missing} | {TIME_TABLE.name: 0}
+    log.info("rows dropped for lack of a required value: %s", dropped)
+    dropped_rows = constant(dropped, "map<string, bigint>")[F.col("table_name")]
+    return verify_star(warehouse).withColumn("dropped_rows", dropped_rows)
 
 
 def write_star(
@@ -43,8 +55,8 @@ def write_star(
     catalogue: DataFrame,
     load: str | None = None,
     tables: Sequence[Table] = STAR_TABLES,
-) -> dict[str, int]:
-    """Replace tables of the star, and return how many rows each lost for lack of a required value.
+) -> None:
+    """Replace tables of the star, leaving out the rows that lack a required value.
 
     The tables are written side by side but committed one by one, in the order given. The time dimension
     is made from the committed fact.
@@ -64,13 +76,9 @@ def write_star(
 
     with warehouse.draft() as draft, job_pool(warehouse.spark) as submit:
         started = {table: submit(write, table, draft) for table in tables if table is not TIME_TABLE}
-        counting = submit(lambda: missing_values(events, catalogue).collect())
         for table in tables:
             files = started[table].result() if table in started else write(table, draft)
             warehouse.publish(table, files, load, replace=True)
-    dropped = {row.table_name: row.violating_rows for row in counting.result()}
-    log.info("rows dropped for lack of a required value: %s", dropped)
-    return dropped
 
 
 def append_plays(warehouse: Warehouse, plays: DataFrame, load: str | None = None) -> DataFrame:

@@ -7,9 +7,9 @@ from itertools import dropwhile
 
 from pyspark.sql import DataFrame
 
-from playmart.operators.merging import union_all
+from playmart.operators.merging import no_rows, union_all
 from playmart.plans.backfill import WAITING_EVENTS, hold_unmatched
-from playmart.plans.build import write_star
+from playmart.plans.build import build_star, write_star
 from playmart.plans.staging import OnBadLine, load_feed
 from playmart.reports.titles import top_titles
 from playmart.schemas import SONGPLAY, SONGS, STAGE_EVENTS, STAGE_SONGS, STAR_TABLES, WAREHOUSE_TABLES, Table
@@ -76,6 +76,18 @@ def fill_warehouse(
         write_star(warehouse, warehouse.read(STAGE_EVENTS), warehouse.read(STAGE_SONGS), load, star_tables)
 
 
+def rebuild_star(warehouse: Warehouse) -> DataFrame:
+    """Replace the star from the stored staging tables, without reading a feed, and return its audit."""
+    events, catalogue = warehouse.read(STAGE_EVENTS), warehouse.read(STAGE_SONGS)
+    if not warehouse.exists(WAITING_EVENTS):
+        return build_star(warehouse, events, catalogue)
+    # Emptied first, so that a stop halfway cannot leave an event both waiting and played.
+    warehouse.replace(WAITING_EVENTS, no_rows(warehouse.spark, WAITING_EVENTS))
+    audit = build_star(warehouse, events, catalogue)
+    hold_unmatched(warehouse, events, catalogue)
+    return audit
+
+
 def run_status(warehouse: Warehouse, run: str) -> DataFrame:
     """The seven steps of a run: which attempt committed each table and its size, or null for both."""
     committed = _committing_attempts(warehouse, run)

@@ -51,6 +51,7 @@ DELIVERED_SONGS = Table("delivered_songs", STAGE_SONGS.columns | LINE_ORIGIN)
 
 _REVISION_FEED = dataclasses.replace(SONG_FEED, table=DELIVERED_SONGS)
 _DELIVERY = "delivery"
+_BACKFILL = ".backfill"
 _DONE = ".done"
 
 # Takes the ``file_path`` of known files, and gives the lines of all others.
@@ -84,6 +85,18 @@ def take_new_lines(warehouse: Warehouse, event_lines: DataFrame, song_lines: Dat
     return _take(warehouse, feeds)
 
 
+def extend_star(warehouse: Warehouse, load: str) -> None:
+    """Bring the plays, times and users up to date with one load of staged events."""
+    events, catalogue = warehouse.snapshot(STAGE_EVENTS, [load]), warehouse.read(STAGE_SONGS)
+    steps = [
+        lambda: add_times(warehouse, append_plays(warehouse, star.plays(events, catalogue), load), load),
+        lambda: _update_users(warehouse, events, load),
+    ]
+    if warehouse.exists(WAITING_EVENTS):
+        steps.append(lambda: hold_unmatched(warehouse, events, catalogue, load))
+    side_by_side(warehouse.spark, *steps)
+
+
 def merge_users(
     warehouse: Warehouse, events: DataFrame, load: str | None = None, table: Table = USER_RECORDS
 ) -> None:
@@ -145,32 +158,21 @@ def _lines_to_load(warehouse: Warehouse, feed: Feed, new_lines: _NewLines, load:
 
 def _apply(warehouse: Warehouse, lines: dict[Feed, DataFrame], load: str) -> None:
     side_by_side(warehouse.spark, *[partial(load_feed, warehouse, feed, lines[feed], load) for feed in lines])
-    events = warehouse.snapshot(STAGE_EVENTS, [load])
     revisions = materialize(star.last_revisions(warehouse.snapshot(DELIVERED_SONGS, [load])))
     warehouse.replace(STAGE_SONGS, star.revised_catalogue(warehouse.read(STAGE_SONGS), revisions), load)
-    catalogue = warehouse.read(STAGE_SONGS)
+    if warehouse.exists(WAITING_EVENTS):
+        add_times(warehouse, backfill_plays(warehouse, revisions, load + _BACKFILL), load + _BACKFILL)
 
-    artists = upsert(warehouse.read(ARTISTS), star.artists(catalogue), ARTISTS)
+    artists = upsert(warehouse.read(ARTISTS), star.artists(warehouse.read(STAGE_SONGS)), ARTISTS)
     side_by_side(
         warehouse.spark,
-        lambda: _add_plays(warehouse, events, catalogue, revisions, load),
-        lambda: _update_users(warehouse, events, load),
+        lambda: extend_star(warehouse, load),
         lambda: merge_songs(warehouse, revisions, load),
         lambda: warehouse.replace(ARTISTS, artists, load),
     )
     warehouse.mark(file_table(EVENT_FEED), load + _DONE)
 
 
-def _add_plays(
-    warehouse: Warehouse, events: DataFrame, catalogue: DataFrame, revisions: DataFrame, load: str
-) -> None:
-    plays = append_plays(warehouse, star.plays(events, catalogue), load)
-    if warehouse.exists(WAITING_EVENTS):
-        plays = plays.union(backfill_plays(warehouse, revisions, f"{load}.backfill"))
-        hold_unmatched(warehouse, events, catalogue, load)
-    add_times(warehouse, plays, load)
-
-
 def _update_users(warehouse: Warehouse, events: DataFrame, load: str) -> None:
     """The user records are made from the whole log once; from then on each delivery is merged in."""
     if warehouse.loads(STAGE_EVENTS)[-2:] == [*warehouse.loads(USER_RECORDS), load]:

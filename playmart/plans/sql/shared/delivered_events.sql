@@ -7,5 +7,5 @@ SELECT doc ->> 'artist' AS se_artist, doc ->> 'auth' AS se_auth, doc ->> 'firstN
        try_cast(doc ->> 'status' AS INTEGER) AS se_status, try_cast(doc ->> 'ts' AS BIGINT) AS se_ts,
        doc ->> 'userAgent' AS se_useragent, try_cast(doc ->> 'userId' AS BIGINT) AS se_userid,
        file_path, line_no, arrived_at
-FROM judged_lines
+FROM line_verdicts
 WHERE feed = 'events' AND verdict = 'good'

@@ -8,5 +8,5 @@ SELECT try_cast(doc ->> 'num_of_songs' AS INTEGER) AS ss_num_of_songs, doc ->> '
        doc ->> 'song_id' AS ss_song_id, doc ->> 'title' AS ss_title,
        try_cast(doc ->> 'duration' AS DOUBLE) AS ss_duration, try_cast(doc ->> 'year' AS INTEGER) AS ss_year,
        file_path, line_no, arrived_at
-FROM judged_lines
+FROM line_verdicts
 WHERE feed = 'songs' AND verdict = 'good'

@@ -63,7 +63,7 @@ def duplicate_report(events: DataFrame, catalogue: DataFrame) -> DataFrame:
 def audit_star(warehouse: Warehouse) -> DataFrame:
     """For each stored table: its rows, distinct keys, keys that plays use, and keys that plays miss.
 
-    Keys and references to them are counted in one aggregation, so a hit song is never joined or shuffled.
+    Keys and their uses are counted in one aggregation, so a hit song is never joined or shuffled.
     """
     fact = warehouse.read(SONGPLAY)
 

@@ -61,7 +61,7 @@ def item_gaps(events: DataFrame) -> DataFrame:
         "se_userid AS user_id", "se_sessionid AS session_id", "bigint(se_iteminsession) AS item"
     )
     return (
-        Groups.of(items, ["user_id", "session_id"])
+        Groups.of(items, ["user_id", "session_id"], copies_matter=False)
         .with_next(["item"], "item", "next_item")
         .rows()
         .where("next_item > item + 1")

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH classified AS (
     SELECT epoch_ms(se_ts)::DATE AS event_date, se_artist IS NOT NULL AND se_song IS NOT NULL AS is_named,
            (SELECT count(*) FROM stage_songs WHERE ss_artist_name = se_artist AND ss_title = se_song) AS matches,
            (SELECT count(ss_song_id || ss_artist_id) FROM stage_songs
@@ -10,5 +10,5 @@ SELECT event_date, count(*) AS event_count, count(*) FILTER (NOT is_named) AS no
        count(*) FILTER (is_named AND matches = 0) AS unmatched,
        count(*) FILTER (matches > 0 AND yielded = 0) AS incomplete, count(*) FILTER (yielded = 1) AS one_play,
        count(*) FILTER (yielded > 1) AS several_plays, sum(yielded)::BIGINT AS play_count
-FROM judged
+FROM classified
 GROUP BY event_date

@@ -88,7 +88,7 @@ def level_history(events: DataFrame) -> DataFrame:
         "se_userid AS user_id", *order[:-1], "se_level AS user_level"
     )
     periods = (
-        Groups.of(known, ["user_id"])
+        Groups.of(known, ["user_id"], copies_matter=False)
         .with_next(order, "se_ts", "next_ts")
         .where("next_ts IS DISTINCT FROM se_ts")
         .with_previous(["se_ts"], "user_level", "level_before")

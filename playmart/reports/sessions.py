@@ -27,10 +27,14 @@ def session_events(events: DataFrame) -> DataFrame:
 
 
 def successive_listens(events: DataFrame, *tie_breakers: str) -> DataFrame:
-    """Each listen with the struct ``next``: the following listen of its session, or null."""
+    """Each listen with the struct ``next``: the following listen of its session, or null.
+
+    A repeated log record may be followed by its own copy, which callers must disregard.
+    """
     order = ("se_ts", "se_iteminsession", *SONG_NAME, *tie_breakers)
     listens = playable_events(events).select(*SESSION, *order)
-    return Groups.of(listens, SESSION).with_next(nulls_last(*order), F.struct(*order), "next").rows()
+    sessions = Groups.of(listens, SESSION, copies_matter=False)
+    return sessions.with_next(nulls_last(*order), F.struct(*order), "next").rows()
 
 
 def session_summary(events: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame
 
 from playmart.operators.constraints import conform, refusing_nulls
+from playmart.operators.sequences import sorted_ranges
 from playmart.operators.skew import fits_broadcast
 from playmart.schemas import Table
 from playmart.sources.folders import Folder
@@ -33,7 +34,7 @@ def _in_key_order(rows: DataFrame, partition: list[str], order: tuple[str, ...])
     if partition and fits_broadcast(rows):
         cores = rows.sparkSession.sparkContext.defaultParallelism
         return rows.repartition(cores, *partition).sortWithinPartitions(*partition, *order)
-    return rows.orderBy(*partition, *order) if partition or order else rows
+    return sorted_ranges(rows, [*partition, *order]) if partition or order else rows
 
 
 def _write_bucketed(rows: DataFrame, table: Table, partition: list[str], folder: Folder) -> None:

@@ -103,8 +103,8 @@ class Warehouse:
         return list(self._load_folders(table))
 
     def has_load(self, table: Table, load: str) -> bool:
-        version = self._current(table)
-        return version is not None and bool(version.names(f"{'?' * 6}_{_checked(load)}"))
+        pattern, version = f"??????_{_checked(load)}", self._current(table)
+        return version is not None and bool(version.names(pattern))
 
     def append(
         self, table: Table, rows: DataFrame, load: str | None = None, *, in_key_order: bool = False
@@ -119,7 +119,10 @@ class Warehouse:
         self._write(table, rows, load, replace=True, in_key_order=in_key_order)
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Sequence, load: str) -> None:
-        """Make ``rows`` the whole content of ``partitions``, unless the table has ``load``."""
+        """Make ``rows`` the whole content of ``partitions``, unless the table has ``load``.
+
+        Storage takes them all in one step. The catalog lacks them for a moment while it is pointed there.
+        """
         if self.has_load(table, load):
             return
         with self.draft() as draft:
@@ -141,7 +144,7 @@ class Warehouse:
 
     def publish(self, table: Table, files: Folder, load: str, *, replace: bool = False) -> None:
         """Commit drafted files as a load of the table, creating the table if need be."""
-        if self.has_load(table, load):
+        if not replace and self.has_load(table, load):
             return
         version = self._current(table)
         if version is None and self._in_catalog(table):
@@ -160,11 +163,20 @@ class Warehouse:
             self._register_partitions(table, [published])
         self.spark.catalog.refreshTable(self.name_of(table))
 
-    def superseded_folders(self, table: Table) -> list[str]:
-        """The folders of the table's earlier versions, which no new query reads."""
-        return [str(self.root / table.name / name) for name in self._versions(table)[:-1]]
-
-    def _write(self, table: Table, rows: DataFrame, load: str | None, replace: bool, in_key_order: bool):
+    def superseded_folders(self) -> list[str]:
+        """The folders of all replaced versions and partitions, which no new query reads."""
+        folders = []
+        for name in self.root.names("[^_]*"):
+            table = Table(name, {})
+            folders += [f"{self.root}/{name}/{version}" for version in self._versions(table)[:-1]]
+            version, live = self._current(table), {}
+            for load in self._load_folders(table).values():
+                written = _partition_folders(version / load)
+                folders += [live[partition] for partition in written if partition in live]
+                live |= written
+        return folders
+
+    def _write(self, table: Table, rows: DataFrame, load: str | None, replace: bool, in_key_order: bool) -> None:
         if load and self.has_load(table, load):
             return
         with self.draft() as draft:
@@ -211,9 +223,9 @@ class Warehouse:
     def _register_partitions(self, table: Table, loads: list[Folder]) -> None:
         """Point each partition that occurs in ``loads`` at the last of them that holds it."""
         locations = {
-            f"PARTITION ({table.partition_by} = {_quoted(name.split('=')[1])})": f"{load}/{name}"
+            f"PARTITION ({table.partition_by} = {_quoted(value)})": folder
             for load in loads
-            for name in load.names(f"{table.partition_by}=*")
+            for value, folder in _partition_folders(load).items()
         }
         if locations:
             added = " ".join(f"{spec} LOCATION {_quoted(path)}" for spec, path in locations.items())
@@ -228,6 +240,11 @@ def stored(rows: DataFrame, table: Table) -> DataFrame:
     return warehouse.read(table)
 
 
+def _partition_folders(load: Folder) -> dict[str, str]:
+    """The folder of each partition value in a load."""
+    return {name.partition("=")[2]: str(load / name) for name in load.names("*=*")}
+
+
 def _definition(table: Table) -> str:
     key, order, required = (", ".join(names) for names in (table.key, table.order, table.required))
     clauses = [f"({table.ddl}) USING parquet"]

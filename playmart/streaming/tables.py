@@ -12,11 +12,12 @@ from playmart.functions.times import MS_PER_HOUR
 from playmart.functions.values import one_of
 from playmart.operators.merging import touched_partitions
 from playmart.operators.ranking import top_per_group
+from playmart.operators.skew import skew_join
 from playmart.plans import star
 from playmart.plans.build import append_plays
-from playmart.plans.incremental import USER_RECORDS, merge_users
-from playmart.plans.staging import load_feed
-from playmart.schemas import SONGPLAY, Table
+from playmart.plans.incremental import USER_RECORDS, extend_star, merge_users
+from playmart.plans.staging import load_feed, loaded_files
+from playmart.schemas import SONGPLAY, WAREHOUSE_TABLES, Table
 from playmart.sources.feeds import Feed
 from playmart.sources.scratch import checkpoint, materialize
 from playmart.sources.warehouse import Warehouse
@@ -39,6 +40,21 @@ def stream_staging(warehouse: Warehouse, feed: Feed, lines: DataFrame, schedule:
     return schedule.start(lines, lambda batch, load: load_feed(warehouse, feed, batch, load))
 
 
+def stream_star(warehouse: Warehouse, feed: Feed, lines: DataFrame, schedule: Schedule) -> StreamingQuery:
+    """Stage a stream of log lines, and carry each batch on into the plays, times and users of the star.
+
+    Files that a batch job has loaded are passed over, so the stream can take over from a full run.
+    """
+    warehouse.create_missing(*WAREHOUSE_TABLES)
+
+    def commit(batch: DataFrame, load: str) -> None:
+        unseen = skew_join(batch, loaded_files(warehouse, feed, except_load=load), ["file_path"], "left_anti")
+        load_feed(warehouse, feed, unseen, load)
+        extend_star(warehouse, load)
+
+    return schedule.start(lines, commit)
+
+
 def stream_plays(
     warehouse: Warehouse, events: DataFrame, catalogue: DataFrame, schedule: Schedule
 ) -> StreamingQuery:

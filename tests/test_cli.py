@@ -8,10 +8,11 @@ import pytest
 
 from playmart.analyses import ANALYSES
 from playmart.cli import main
-from playmart.schemas import ARTISTS, SONGPLAY, SONGS, STAGE_EVENTS, STAGE_SONGS, USERS
+from playmart.plans.backfill import WAITING_EVENTS
+from playmart.schemas import ARTISTS, SONGPLAY, SONGS, STAGE_EVENTS, STAGE_SONGS, STAR_TABLES, USERS
 from playmart.sources.replay import write_mapping_file
-from tests.compare import assert_same_rows
-from tests.made_up import CATALOGUE, LOG, event, write_feed_file
+from tests.compare import assert_same_rows, bag
+from tests.made_up import CATALOGUE, LOG, event, millis, write_feed_file
 
 
 @pytest.fixture
@@ -40,10 +41,18 @@ def test_a_warehouse_is_set_up_filled_updated_and_asked(spark, run, tmp_path, ca
     assert_same_rows(spark.read.parquet(str(tmp_path / "output")), [("Tide", 4)])
 
 
-def test_a_stream_takes_what_has_arrived_once(run, warehouse):
+def test_a_stream_takes_over_from_a_full_run_and_leaves_what_a_rebuild_gives(run, warehouse, tmp_path):
+    assert run("etl --keep-unmatched", "events", "songs", "mapping") == 0
+    later = [event(song=title, ts=millis("2025-01-01"), userid=9) for title in ("North", "Unlisted")]
+    write_feed_file(tmp_path / "events" / "second.json", later)
     for _ in range(2):
         assert run("stream", "events", "mapping", "checkpoint") == 0
-    assert warehouse.read(STAGE_EVENTS).count() == len(LOG)
+    assert warehouse.read(STAGE_EVENTS).count() == len(LOG + later)
+
+    streamed = [bag(warehouse.read(table)) for table in (*STAR_TABLES, WAITING_EVENTS)]
+    assert run("build") == 0
+    assert [bag(warehouse.read(table)) for table in (*STAR_TABLES, WAITING_EVENTS)] == streamed
+    assert run("superseded") == 0
 
 
 def test_refused_data_ends_the_command_with_a_message(run, tmp_path, caplog):

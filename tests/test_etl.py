@@ -109,7 +109,7 @@ def test_a_failed_song_load_leaves_the_event_load_in_place(warehouse, inputs, tm
 
 def test_a_delivery_adds_its_plays_and_those_that_waited_for_its_songs(updated):
     added = updated.read(SONGPLAY).where("p_songplay_id > 6").select("p_songplay_id", "p_user_id", "p_song_id")
-    assert_same_rows(added, [(7, 1, "SO1"), (8, 4, "SO6"), (9, 3, "SO7")])
+    assert_same_rows(added, [(7, 3, "SO7"), (8, 1, "SO1"), (9, 4, "SO6")])
     assert updated.read(WAITING_EVENTS).isEmpty()
     assert updated.read(quarantine_table(EVENT_FEED)).count() == 1
     verify_star(updated)

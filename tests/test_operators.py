@@ -108,6 +108,13 @@ def test_neighbouring_values_in_a_split_group_equal_those_of_a_window(skewed):
     assert largest_share(found.where("next >= 0 AND previous >= 0")) < 0.2
 
 
+def test_a_hot_group_of_copies_is_kept_whole_unless_copies_do_not_matter(strained):
+    copies = strained.range(ROWS, numPartitions=8).selectExpr("id div 1000000 AS key", "id div 1000000 AS value")
+    numbered = Groups.of(copies, ["key"]).with_row_number(["value"], "number").rows()
+    assert_same_rows(numbered.select("number"), zip(range(1, ROWS + 1)))
+    assert Groups.of(copies, ["key"], copies_matter=False).rows().count() == 1
+
+
 @pytest.mark.parametrize("aggregate", ["sum", "min", "max"])
 def test_a_running_value_in_a_split_group_equals_that_of_a_window(skewed, aggregate):
     rows = skewed.withColumn("value", F.expr("if(id BETWEEN 1000 AND 3000, NULL, value * (id - 2000))"))

@@ -61,8 +61,8 @@ def test_a_tie_goes_to_the_least_title(spark):
 
 
 def test_dropped_rows_are_counted_and_a_broken_star_is_reported(spark, warehouse):
-    dropped = build.write_star(warehouse, events(spark), catalogue(spark))
-    assert dropped == {"songplay": 2, "users": 2, "songs": 0, "artists": 0}
+    dropped = build.build_star(warehouse, events(spark), catalogue(spark)).select("table_name", "dropped_rows")
+    assert dict(dropped.collect()) == {"songplay": 2, "users": 2, "songs": 0, "artists": 0, "time_table": 0}
 
     warehouse.replace(ARTISTS, warehouse.read(ARTISTS).where("a_artist_id != 'AR2'"))
     warehouse.append(USERS, warehouse.snapshot(USERS))

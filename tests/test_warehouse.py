@@ -63,13 +63,15 @@ def test_replacement_may_read_its_table_and_leaves_running_queries_their_input(w
     warehouse.replace(NAMES, warehouse.read(NAMES).selectExpr("id + 1 AS id", "name"))
     assert_same_rows(warehouse.read(NAMES), [(2, "a")])
     assert_same_rows(before, [(1, "a")])
-    assert len(warehouse.superseded_folders(NAMES)) == 1
+    assert warehouse.superseded_folders() == [f"{warehouse.root}/names/v000001"]
 
 
 def test_partitions_are_replaced_and_emptied_one_by_one(warehouse, names):
     warehouse.replace_partitions(SLICES, names((1, "a"), (2, "b"), (3, "c")), [1, 2, 3], "first")
     warehouse.replace_partitions(SLICES, names((2, "new"), (4, "d")), [2, 3, 4], "second")
     assert_same_rows(warehouse.read(SLICES), [("a", 1), ("new", 2), ("d", 4)])
+    first_load = warehouse.root / "slices/v000001/000001_first"
+    assert warehouse.superseded_folders() == [f"{first_load}/id=2", f"{first_load}/id=3"]
 
 
 def test_a_new_catalog_finds_the_tables_in_storage(spark, warehouse, names):
