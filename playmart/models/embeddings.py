@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.values import constant
 from playmart.operators.sequences import Groups
-from playmart.operators.skew import skew_join
+from playmart.operators.skew import repeated_join
 from playmart.sources.scratch import materialize
 
 _SESSION = ["p_user_id", "p_session_id"]
@@ -15,7 +15,7 @@ _ORDER = ["p_start_time", "p_song_id"]
 _HASH_BITS = 64
 
 
-def song_embeddings(plays: DataFrame, dimensions: int = 32, window: int = 3, steps: int = 4) -> DataFrame:
+def song_embeddings(plays: DataFrame, dimensions: int = 32, window: int = 2, steps: int = 4) -> DataFrame:
     """One ``embedding`` of length 1 per song that was ever played near another, so dot products are cosines.
 
     Each song starts from random signs and is then replaced, ``steps`` times, by the weighted mean of the
@@ -30,15 +30,15 @@ def song_embeddings(plays: DataFrame, dimensions: int = 32, window: int = 3, ste
         return f"(getbit(xxhash64({song}, {index // _HASH_BITS}), {index % _HASH_BITS}) - 0.5D)"
 
     def means(contexts: DataFrame) -> DataFrame:
-        sums = ", ".join(f"sum(weight * {axis}) / sum(weight) AS {axis}" for axis in axes)
+        sums = ", ".join(f"float(sum(weight * {axis}) / sum(weight)) AS {axis}" for axis in axes)
         return contexts.groupBy("song_id").agg(F.expr(f"struct({sums}) AS mean")).select("song_id", "mean.*")
 
     # The first step keeps the song's own signs. Two songs that know only each other would else just swap.
     starts = [f"{sign('song_id', index)} + {sign('context_id', index)} AS {axis}" for index, axis in enumerate(axes)]
     vectors = materialize(means(pairs.selectExpr("song_id", "weight", *starts)))
+    with_vectors = repeated_join(pairs, vectors, ["context_id"])
     for _ in range(steps - 1):
-        contexts = skew_join(pairs, vectors.withColumnRenamed("song_id", "context_id"), ["context_id"])
-        vectors = materialize(means(contexts))
+        vectors = materialize(means(with_vectors(vectors.withColumnRenamed("song_id", "context_id"))))
     return _centred_directions(vectors, axes)
 
 

@@ -12,6 +12,8 @@ from playmart.session import shuffle_partitions
 from playmart.sources.scratch import materialize
 
 _HASHES_PER_BAND = 4
+# Bands are aggregated in blocks, which saves most lookups in the hash table.
+_BANDS_PER_BLOCK = 6
 _MEMBERS_PER_TASK = 5000
 
 
@@ -63,17 +65,21 @@ def _buckets(members: DataFrame, threshold: float, min_size: int, miss_rate: flo
     collision = threshold**_HASHES_PER_BAND
     if fewest_shared > 1:
         collision *= 1 - fewest_shared ** (1 - _HASHES_PER_BAND)
-    bands = math.ceil(math.log(miss_rate) / math.log1p(-collision))
+    blocks = math.ceil(math.log(miss_rate) / math.log1p(-collision) / _BANDS_PER_BLOCK)
+
+    def winners(band: int) -> str:
+        hashes = range(band * _HASHES_PER_BAND, (band + 1) * _HASHES_PER_BAND)
+        return f"array({', '.join(f'min_by(member, xxhash64(draw ^ {number}))' for number in hashes)})"
 
-    winners = [f"winner_{index}" for index in range(_HASHES_PER_BAND)]
-    listed = ", ".join(winners)
     piece = F.expr(f"pmod(member, size div {_MEMBERS_PER_TASK} + 1)")
     return (
         members.withColumn("member", F.xxhash64("member"))
         .repartition(shuffle_partitions(members.sparkSession), "set", piece)
-        .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
-        .groupBy("set", "size", "band")
-        .agg(*[F.expr(f"min_by(member, xxhash64(member, band, {i})) AS {w}") for i, w in enumerate(winners)])
-        .where(f"least({listed}) < greatest({listed})" if fewest_shared > 1 else "true")
-        .selectExpr("set", "size", f"xxhash64(band, {listed}) AS bucket")
+        .selectExpr("*", f"explode(sequence(1, {blocks})) AS block")
+        .withColumn("draw", F.xxhash64("member", "block"))
+        .groupBy("set", "size", "block")
+        .agg(F.expr(f"array({', '.join(map(winners, range(_BANDS_PER_BLOCK)))}) AS bands"))
+        .selectExpr("*", "posexplode(bands) AS (band, winners)")
+        .where("array_min(winners) < array_max(winners)" if fewest_shared > 1 else "true")
+        .selectExpr("set", "size", "xxhash64(block, band, winners) AS bucket")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate, combinations, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from playmart.operators.sequences import Groups
 from playmart.operators.skew import many_to_many_join, skew_join
 from playmart.sources.scratch import materialize
 
+_SEGMENTS_IN_A_CROWD = 6
+
 
 def with_adjacent(rows: DataFrame, points: DataFrame, keys: Sequence[str], on: str, name: str) -> DataFrame:
     """Add an array of the key's nearest point at or below each row's ``on``, and its nearest at or above.
@@ -35,41 +38,64 @@ def with_adjacent(rows: DataFrame, points: DataFrame, keys: Sequence[str], on: s
 
 
 def edit_distance_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], left_text: str, right_text: str, max_edits: int
+    left: DataFrame, right: DataFrame, keys: Sequence[str], texts: tuple[str, str], max_edits: int, crowd: int = 1000
 ) -> DataFrame:
-    """Every distinct pair with equal ``keys`` and texts at most ``max_edits`` apart, with ``edit_distance``.
+    """Every distinct pair with equal ``keys`` and ``texts`` at most ``max_edits`` apart, with ``edit_distance``.
 
-    A text cut into one more segment than there are edits keeps at least one of them intact. So right-hand
-    texts are indexed by their segments, and left-hand texts ask for the few substrings where one could
-    stand (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011). Only pairs that meet so are compared, in full.
+    Cut a text into segments: k edits spoil k of them at most. So two near texts share a signature of the
+    other segments, and only pairs that do are compared, in full (after Li, Deng, Wang and Feng, "Pass-Join",
+    VLDB 2011). One intact segment usually tells texts apart. Where more than ``crowd`` share it, as in
+    'Track 1234', they are matched by many short segments instead. That steers the cost, never the result.
     """
-    segments = max_edits + 1
-    probes = [
-        {"_growth": growth, "_segment": segment, "_shift": shift}
-        for growth in range(-max_edits, max_edits + 1)
-        for segment in range(segments)
-        for shift in range(-segment, segment + 1)
-        if abs(growth - shift) <= max_edits - segment
-    ]
-    start, end = f"_length * _segment div {segments}", f"_length * (_segment + 1) div {segments}"
-
-    def signature(text: str, shift: str) -> str:
-        piece = f"substr({text}, int({start} + {shift} + 1), int({end} - {start}))"
-        return f"xxhash64(_length, _segment, {piece}) AS _signature"
-
-    indexed = right.selectExpr(
-        "*", f"length({right_text}) AS _length", f"explode(sequence(0, {max_edits})) AS _segment"
-    ).selectExpr(*right.columns, signature(right_text, "0"))
-    asked = (
-        left.select("*", F.inline(constant(probes, "array<struct<_growth: int, _segment: int, _shift: int>>")))
-        .withColumn("_length", F.expr(f"length({left_text}) - _growth"))
-        .where(f"_length >= 0 AND {start} + _shift >= 0")
-        .selectExpr(*left.columns, signature(left_text, "_shift"))
-    )
+    on = [*keys, "_signature"]
+
+    def signed(asked: DataFrame, listed: DataFrame, intact: int) -> list[DataFrame]:
+        return [
+            _with_signatures(asked, texts[0], max_edits, intact, slack=max_edits),
+            materialize(_with_signatures(listed, texts[1], max_edits, intact, slack=0)),
+        ]
+
+    asked, listed = signed(left, right, intact=1)
+    crowded = materialize(listed.groupBy(*on).count().where(f"count > {crowd}").select(*on))
+    if crowded.isEmpty():
+        pairs = many_to_many_join(asked, listed, on)
+    else:
+        in_crowds = [
+            materialize(skew_join(side, crowded, on, "left_semi").drop("_signature").distinct())
+            for side in (asked, listed)
+        ]
+        pairs = many_to_many_join(asked, skew_join(listed, crowded, on, "left_anti"), on)
+        pairs = pairs.unionByName(many_to_many_join(*signed(*in_crowds, intact=_SEGMENTS_IN_A_CROWD), on))
     return (
-        many_to_many_join(asked, indexed, [*keys, "_signature"])
-        .drop("_signature")
-        .withColumn("edit_distance", F.expr(f"levenshtein({left_text}, {right_text}, {max_edits})"))
+        pairs.drop("_signature")
+        .withColumn("edit_distance", F.levenshtein(*texts, max_edits))
         .where("edit_distance >= 0")
         .distinct()
     )
+
+
+def _with_signatures(rows: DataFrame, text: str, spoiled: int, intact: int, slack: int) -> DataFrame:
+    """One row for each choice of ``spoiled`` segments, with a hash of the pieces of text between them.
+
+    With ``slack``, the spoiled segments may have grown or shrunk by that many characters in all, and the
+    signatures are those of every text that this one could have been made from.
+    """
+    segments = spoiled + intact
+    choices = [
+        {"_gaps": gaps, "_shifts": list(accumulate(growths, initial=0))}
+        for gaps in combinations(range(segments), spoiled)
+        for growths in product(range(-slack, slack + 1), repeat=spoiled)
+        if sum(map(abs, growths)) <= slack
+    ]
+    starts = ["0"] + [f"_length * (_gaps[{gap}] + 1) div {segments}" for gap in range(spoiled)]
+    ends = [f"_length * _gaps[{gap}] div {segments}" for gap in range(spoiled)] + ["_length"]
+    pieces = ", ".join(
+        f"substr({text}, int({start} + _shifts[{piece}] + 1), int({end} - {start}))"
+        for piece, (start, end) in enumerate(zip(starts, ends))
+    )
+    return (
+        rows.select("*", F.inline(constant(choices, "array<struct<_gaps: array<int>, _shifts: array<int>>>")))
+        .withColumn("_length", F.expr(f"bigint(length({text})) - _shifts[{spoiled}]"))
+        .where("_length >= 0")
+        .selectExpr(*rows.columns, f"xxhash64(_length, _gaps, concat({pieces})) AS _signature")
+    )

@@ -98,7 +98,7 @@ def near_titles(events: DataFrame, catalogue: DataFrame, max_edits: int = 2) ->
     )
     listed = first_per_key(listed, ["artist", "listed_title"], ["song_id", "catalogue_title"])
     wanted = misses.select("artist", "title").distinct()
-    near = edit_distance_join(wanted, listed, ["artist"], "title", "listed_title", max_edits)
+    near = edit_distance_join(wanted, listed, ["artist"], ("title", "listed_title"), max_edits)
     nearest = first_per_key(near, ["artist", "title"], ["edit_distance", "song_id", "catalogue_title"])
     return misses.join(nearest, ["artist", "title"]).select(
         *_NAME, "song_id", "catalogue_title", "edit_distance", "event_count"

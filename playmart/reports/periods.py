@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.times import MS_PER_HOUR, calendar_field, event_time
+from playmart.functions.times import MS_PER_HOUR, MS_PER_MINUTE, calendar_field, event_time
 from playmart.functions.values import present
 from playmart.operators.merging import union_all
 from playmart.plans.star import SONG_NAME, with_copies
@@ -67,13 +67,15 @@ def weekday_hours(plays: DataFrame) -> DataFrame:
 def peak_concurrency(events: DataFrame) -> DataFrame:
     """For each hour, the greatest number of songs streaming at once, and the first instant of that peak.
 
-    Listens are cut at the full hours, so each hour is swept on its own and needs nothing from earlier
-    ones. Starts and ends are netted per millisecond first: an hour has 3.6 million rows at most.
+    Listens are cut at the full hours, so no hour needs anything from earlier ones. Starts and ends are netted
+    per millisecond and swept minute by minute, which is 60,000 rows at most however busy the hour is. Each
+    minute's peak is then raised by what the hour's earlier minutes left running.
     """
     hours = f"sequence(start - pmod(start, {MS_PER_HOUR}), stop - 1, {MS_PER_HOUR}L)"
     changes = """array(
         struct(greatest(start, hour) AS instant, 1 AS change, start >= hour AS is_start),
         struct(stop AS instant, -1 AS change, false AS is_start))"""
+    first_peak = F.expr("max(struct(running, -instant, instant)) AS peak")
     return (
         events.where(present(*SONG_NAME, "se_ts"))
         .where(f"se_length > 0 AND se_length <= {_LONGEST_LISTEN_SECONDS}")
@@ -83,9 +85,18 @@ def peak_concurrency(events: DataFrame) -> DataFrame:
         .where(f"instant < hour + {MS_PER_HOUR}")
         .groupBy("hour", "instant")
         .agg(F.expr("sum(change) AS change"), F.expr("count_if(is_start) AS started"))
-        .withColumn("running", F.expr("sum(change) OVER (PARTITION BY hour ORDER BY instant)"))
+        .withColumn("minute", F.expr(f"(instant - hour) div {MS_PER_MINUTE}"))
+        .withColumn("running", F.expr("sum(change) OVER (PARTITION BY hour, minute ORDER BY instant)"))
+        .groupBy("hour", "minute")
+        .agg(F.expr("sum(change) AS change"), F.expr("sum(started) AS started"), first_peak)
+        .selectExpr(
+            "hour",
+            "started",
+            "peak.instant",
+            "peak.running + sum(change) OVER (PARTITION BY hour ORDER BY minute) - change AS running",
+        )
         .groupBy("hour")
-        .agg(F.expr("sum(started) AS started_listens"), F.expr("max(struct(running, -instant, instant)) AS peak"))
+        .agg(F.expr("sum(started) AS started_listens"), first_peak)
         .select(
             event_time("hour").alias("hour_start"),
             "started_listens",

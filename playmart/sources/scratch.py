@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +44,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, it can be read column by column and has a measured size, from which later joins
     are planned. That makes it the choice for wide rows and for loops.
     """
-    path = str(scratch_folder(rows.sparkSession))
-    rows.write.mode("append").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but only for the block. A stream would else keep files of every batch."""
+    spark = rows.sparkSession
+    with Folder.at(spark, shared_folder(spark)).temporary_child() as folder:
+        yield _written(rows, folder)
+
+
+def _written(rows: DataFrame, folder: Folder) -> DataFrame:
+    rows.write.mode("append").parquet(str(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))

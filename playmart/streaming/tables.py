@@ -19,7 +19,7 @@ from playmart.plans.incremental import USER_RECORDS, extend_star, merge_users
 from playmart.plans.staging import load_feed, loaded_files
 from playmart.schemas import SONGPLAY, WAREHOUSE_TABLES, Table
 from playmart.sources.feeds import Feed
-from playmart.sources.scratch import checkpoint, materialize
+from playmart.sources.scratch import materialize, materialized
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.batches import Schedule
 
@@ -77,20 +77,20 @@ def stream_hourly_plays(
     titles = materialize(star.songs(catalogue).selectExpr("s_song_id AS p_song_id", "s_title"))
 
     def commit(batch: DataFrame, load: str) -> None:
-        added = checkpoint(
+        batch_counts = (
             star.play_totals(batch, catalogue, MS_PER_HOUR)
             .join(titles, "p_song_id")
-            .groupBy(F.expr("p_start_time AS hour_start"), "s_title")
-            .agg(F.expr("sum(p_copies) AS play_count"))
-            .selectExpr("*", "CAST(hour_start AS date) AS play_date")
+            .selectExpr("p_start_time AS hour_start", "s_title", "p_copies AS play_count")
+            .withColumn("play_date", F.expr("CAST(hour_start AS date)"))
         )
-        days = touched_partitions(added, "play_date")
-        counts = (
-            added.unionByName(warehouse.read(HOURLY_PLAYS).where(one_of("play_date", days)))
-            .groupBy("play_date", *HOURLY_PLAYS.key)
-            .agg(F.expr("sum(play_count) AS play_count"))
-        )
-        warehouse.replace_partitions(HOURLY_PLAYS, counts, days, load)
+        with materialized(batch_counts) as added:
+            days = touched_partitions(added, "play_date")
+            counts = (
+                added.unionByName(warehouse.read(HOURLY_PLAYS).where(one_of("play_date", days)))
+                .groupBy("play_date", *HOURLY_PLAYS.key)
+                .agg(F.expr("sum(play_count) AS play_count"))
+            )
+            warehouse.replace_partitions(HOURLY_PLAYS, counts, days, load)
 
     return schedule.start(events, commit)
 

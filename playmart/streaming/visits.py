@@ -11,7 +11,7 @@ from playmart.functions.values import one_of, present
 from playmart.operators.merging import touched_partitions, union_all
 from playmart.plans.star import SONG_NAME
 from playmart.schemas import Table
-from playmart.sources.scratch import checkpoint
+from playmart.sources.scratch import materialized
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.batches import Schedule
 
@@ -47,15 +47,16 @@ def merge_visits(warehouse: Warehouse, events: DataFrame, load: str, gap_minutes
     if warehouse.has_load(VISITS, load):
         return
     gap = f"INTERVAL {gap_minutes} MINUTES"
-    bursts = checkpoint(_bursts(events, gap_minutes * MS_PER_MINUTE))
-    since = bursts.selectExpr(f"CAST(min(first_event) - {gap} AS date)").first()[0]
-    if since is None:
-        return
-    stored = warehouse.read(VISITS).where(f"last_day >= DATE '{since}'")
-    visits = checkpoint(_join_spans(union_all([bursts, stored]), gap))
-    changes = visits.where("is_changed").selectExpr("explode(array_append(former_days, last_day)) AS day")
-    days = touched_partitions(changes, "day")
-    warehouse.replace_partitions(VISITS, visits.where(one_of("last_day", days)).select(*VISITS.columns), days, load)
+    with materialized(_bursts(events, gap_minutes * MS_PER_MINUTE)) as bursts:
+        since = bursts.selectExpr(f"CAST(min(first_event) - {gap} AS date)").first()[0]
+        if since is None:
+            return
+        stored = warehouse.read(VISITS).where(f"last_day >= DATE '{since}'")
+        with materialized(_join_spans(union_all([bursts, stored]), gap)) as visits:
+            changes = visits.where("is_changed").selectExpr("explode(array_append(former_days, last_day)) AS day")
+            days = touched_partitions(changes, "day")
+            rewritten = visits.where(one_of("last_day", days)).select(*VISITS.columns)
+            warehouse.replace_partitions(VISITS, rewritten, days, load)
 
 
 def _bursts(events: DataFrame, gap_millis: int) -> DataFrame:

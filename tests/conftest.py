@@ -21,6 +21,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "3",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         CHECKPOINT_DIR: str(folder / "checkpoints"),
         "spark.ui.showConsoleProgress": "false",

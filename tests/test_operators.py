@@ -122,15 +122,18 @@ def test_a_running_value_in_a_split_group_equals_that_of_a_window(skewed, aggreg
     assert_same_rows(Groups.of(rows, ["key"]).with_running(["id"], aggregate, "value", "running").rows(), expected)
 
 
+@pytest.mark.parametrize("crowd", [0, 3, 1000], ids=["all crowded", "some crowded", "none crowded"])
 @pytest.mark.parametrize("max_edits", [0, 1, 2, 3])
-def test_edit_distance_join_finds_every_near_pair(spark, max_edits):
+def test_edit_distance_join_finds_every_near_pair(spark, max_edits, crowd):
     rng = random.Random(max_edits)
     left, right = (
         {(rng.randrange(2), "".join(rng.choices("abé🌙", k=rng.randrange(9)))) for _ in range(250)} for _ in range(2)
     )
+    for texts in (left, right):
+        texts.update((0, f"Untitled track {rng.randrange(1500)}") for _ in range(40))
     frames = [made_up.tuples(spark, f"key int, {name} string", rows) for name, rows in {"a": left, "b": right}.items()]
     distances = [(key, a, b, brute_force.edit_distance(a, b)) for key, a in left for other, b in right if key == other]
-    found = edit_distance_join(*frames, ["key"], "a", "b", max_edits)
+    found = edit_distance_join(*frames, ["key"], ("a", "b"), max_edits, crowd)
     assert_same_rows(found, [pair for pair in distances if pair[-1] <= max_edits])
 
 

@@ -6,6 +6,7 @@ import dataclasses
 from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +14,7 @@ import pytest
 from playmart.operators.constraints import ConstraintError
 from playmart.plans import setup
 from playmart.schemas import SONGPLAY, SONGS, WAREHOUSE_TABLES, Table
-from playmart.sources.scratch import CHECKPOINT_DIR, materialize, shared_folder
+from playmart.sources.scratch import CHECKPOINT_DIR, materialize, materialized, shared_folder
 from playmart.sources.warehouse import TableExistsError, Warehouse
 from tests import made_up
 from tests.compare import assert_same_rows, physical_plan
@@ -147,6 +148,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark, names):
     assert all(spark.conf.get(CHECKPOINT_DIR) in file for file in materialize(names((1, "a"))).inputFiles())
 
 
+def test_a_batch_leaves_no_intermediate_files_behind(names):
+    with materialized(names((1, "a"))) as rows:
+        assert_same_rows(rows, [(1, "a")])
+        files = [Path(urlparse(file).path) for file in rows.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.parent.exists() for file in files)
+
+
 def test_only_a_single_machine_may_go_without_a_shared_folder():
     def session(master: str) -> SimpleNamespace:
         folders = [None]
