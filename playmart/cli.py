@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from playmart.analyses import ANALYSES, analyse
@@ -27,14 +28,14 @@ Command = Callable[[Warehouse, argparse.Namespace], DataFrame]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command, and show or write its result. Returns 1 if the warehouse refused the data."""
+    """Run one command, and show or write its result. Returns 1 if its input is missing or refused."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("playmart").setLevel(logging.INFO)
-    warehouse = Warehouse(build_session(), options.namespace, options.location)
+    warehouse = Warehouse(build_session(settings=dict(options.conf)), options.namespace, options.location)
     try:
         result = options.command(warehouse, options)
-    except (BadLineError, ConstraintError, TableExistsError) as refusal:
+    except (AnalysisException, BadLineError, ConstraintError, TableExistsError) as refusal:
         log.error("%s", refusal)
         return 1
     if options.output:
@@ -93,6 +94,11 @@ def _report(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     return analyse(warehouse, options.name)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="playmart", description="A warehouse for a music service's listening data.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -110,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--namespace", required=True, help="catalog database of the tables")
         options.add_argument("--location", help="folder of the tables (default: the namespace's own)")
         options.add_argument("--output", help="new folder for the result as Parquet (default: show its first rows)")
+        options.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, as KEY=VALUE")
         for option in required:
             options.add_argument(f"--{option}", required=True, help=inputs[option])
         return options

@@ -63,6 +63,7 @@ def skew_join(
     ``lookup`` is broadcast if its size allows. Otherwise both sides are shuffled: the rows of each hot
     key are spread over several tasks and their partners copied to those tasks. Other keys pay nothing.
     Finding the hot keys takes a pass over ``large``, or over ``probe``: cheaper rows with the same keys.
+    Null keys are not spread, so keep many of them out of a left or anti join.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")

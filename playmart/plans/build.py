@@ -16,9 +16,10 @@ from playmart.operators.merging import union_all
 from playmart.plans import star
 from playmart.quality.keys import missing_values, verify_star
 from playmart.schemas import ARTISTS, SONGPLAY, SONGS, STAR_TABLES, TIME_TABLE, USERS, Table
+from playmart.sources.commits import new_load_name
 from playmart.sources.folders import Folder
 from playmart.sources.layout import write_files
-from playmart.sources.warehouse import Warehouse, new_load_name
+from playmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -90,7 +91,7 @@ def append_plays(warehouse: Warehouse, plays: DataFrame, load: str | None = None
     if not warehouse.has_load(SONGPLAY, load):
         numbered = star.number_plays(plays, first_id=_greatest_play_id(warehouse) + 1)
         warehouse.append(SONGPLAY, numbered, load, in_key_order=True)
-    return warehouse.snapshot(SONGPLAY, [load])
+    return warehouse.snapshot(SONGPLAY, load)
 
 
 def append_unrepaired(
@@ -144,7 +145,7 @@ def write_wide_plays(warehouse: Warehouse, events: DataFrame, catalogue: DataFra
 def _greatest_play_id(warehouse: Warehouse) -> int:
     """Ids rise from load to load, so only the newest load with rows is read, however long the history."""
     for load in reversed(warehouse.loads(SONGPLAY)):
-        greatest = warehouse.snapshot(SONGPLAY, [load]).selectExpr("max(p_songplay_id)").first()[0]
+        greatest = warehouse.snapshot(SONGPLAY, load).selectExpr("max(p_songplay_id)").first()[0]
         if greatest is not None:
             return greatest
     return 0

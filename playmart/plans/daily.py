@@ -34,7 +34,7 @@ def refresh_daily_plays(warehouse: Warehouse, new_plays: DataFrame, load: str) -
         .agg(F.expr("sum(p_copies) AS play_count"))
     )
     warehouse.append(DAILY_LISTENERS, listeners, load)
-    days = touched_partitions(warehouse.snapshot(DAILY_LISTENERS, [load]), "play_date")
+    days = touched_partitions(warehouse.snapshot(DAILY_LISTENERS, load), "play_date")
     summary = (
         warehouse.read(DAILY_LISTENERS)
         .where(one_of("play_date", days))
@@ -44,10 +44,10 @@ def refresh_daily_plays(warehouse: Warehouse, new_plays: DataFrame, load: str) -
     warehouse.replace_partitions(DAILY_PLAYS, summary, days, load)
 
 
-def last_refresh(warehouse: Warehouse) -> DataFrame:
-    """The summary, with the plays that the last refresh added and whether it created or rewrote each day."""
+def refresh_report(warehouse: Warehouse, load: str) -> DataFrame:
+    """The summary, with the plays that the latest ``load`` added and whether it created or rewrote each day."""
     added = (
-        warehouse.snapshot(DAILY_LISTENERS, warehouse.loads(DAILY_PLAYS)[-1:])
+        warehouse.snapshot(DAILY_LISTENERS, load)
         .groupBy("play_date")
         .agg(F.expr("sum(play_count) AS added"))
     )

@@ -13,9 +13,10 @@ from playmart.plans.build import build_star, write_star
 from playmart.plans.staging import OnBadLine, load_feed
 from playmart.reports.titles import top_titles
 from playmart.schemas import SONGPLAY, SONGS, STAGE_EVENTS, STAGE_SONGS, STAR_TABLES, WAREHOUSE_TABLES, Table
+from playmart.sources.commits import new_load_name
 from playmart.sources.feeds import SONG_FEED, read_event_mapping
 from playmart.sources.lines import read_lines
-from playmart.sources.warehouse import Warehouse, new_load_name
+from playmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -66,12 +67,12 @@ def fill_warehouse(
     load = f"{run}{_ATTEMPT}{max(committed.values(), default=0) + 1}"
     log.info("%s writes %s", load, [table.name for table in remaining])
 
-    if STAGE_EVENTS in remaining:
-        warehouse.drop(WAITING_EVENTS)
     for feed, folder in feeds.items():
         if feed.table in remaining:
             lines = read_lines(warehouse.spark, folder)
             load_feed(warehouse, feed, lines, load, on_bad_line=on_bad_line, replace=True)
+    if SONGPLAY in remaining:
+        warehouse.drop(WAITING_EVENTS)
     if star_tables := [table for table in STAR_TABLES if table in remaining]:
         write_star(warehouse, warehouse.read(STAGE_EVENTS), warehouse.read(STAGE_SONGS), load, star_tables)
 

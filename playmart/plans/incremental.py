@@ -32,10 +32,11 @@ from playmart.schemas import (
     WAREHOUSE_TABLES,
     Table,
 )
+from playmart.sources.commits import new_load_name
 from playmart.sources.feeds import EVENT_FEED, SONG_FEED, Feed
 from playmart.sources.lines import read_new_lines
 from playmart.sources.scratch import materialize
-from playmart.sources.warehouse import Warehouse, new_load_name
+from playmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -87,7 +88,7 @@ def take_new_lines(warehouse: Warehouse, event_lines: DataFrame, song_lines: Dat
 
 def extend_star(warehouse: Warehouse, load: str) -> None:
     """Bring the plays, times and users up to date with one load of staged events."""
-    events, catalogue = warehouse.snapshot(STAGE_EVENTS, [load]), warehouse.read(STAGE_SONGS)
+    events, catalogue = warehouse.snapshot(STAGE_EVENTS, load), warehouse.read(STAGE_SONGS)
     steps = [
         lambda: add_times(warehouse, append_plays(warehouse, star.plays(events, catalogue), load), load),
         lambda: _update_users(warehouse, events, load),
@@ -152,13 +153,13 @@ def _lines_to_load(warehouse: Warehouse, feed: Feed, new_lines: _NewLines, load:
     lines = new_lines(loaded_files(warehouse, feed, except_load=load))
     if not warehouse.has_load(file_table(feed), load):
         return lines
-    claimed = warehouse.snapshot(file_table(feed), [load]).select("file_path")
+    claimed = warehouse.snapshot(file_table(feed), load).select("file_path")
     return skew_join(lines, claimed, ["file_path"], "left_semi")
 
 
 def _apply(warehouse: Warehouse, lines: dict[Feed, DataFrame], load: str) -> None:
     side_by_side(warehouse.spark, *[partial(load_feed, warehouse, feed, lines[feed], load) for feed in lines])
-    revisions = materialize(star.last_revisions(warehouse.snapshot(DELIVERED_SONGS, [load])))
+    revisions = materialize(star.last_revisions(warehouse.snapshot(DELIVERED_SONGS, load)))
     warehouse.replace(STAGE_SONGS, star.revised_catalogue(warehouse.read(STAGE_SONGS), revisions), load)
     if warehouse.exists(WAITING_EVENTS):
         add_times(warehouse, backfill_plays(warehouse, revisions, load + _BACKFILL), load + _BACKFILL)

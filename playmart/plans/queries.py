@@ -172,7 +172,7 @@ def daily_plays_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     events, catalogue = read_staging(spark, data_dir)
     for load, source in {"staged": events, "delivered": delivered_events(spark, data_dir)}.items():
         daily.refresh_daily_plays(warehouse, star.counted_plays(source, catalogue), load)
-    return daily.last_refresh(warehouse)
+    return daily.refresh_report(warehouse, "delivered")
 
 
 def _restore_delivery(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from playmart.concurrency import side_by_side
 from playmart.operators.skew import skew_join
 from playmart.schemas import STAGE_EVENTS, STAGE_SONGS, Table
+from playmart.sources.commits import new_load_name
 from playmart.sources.feeds import Feed, parse_lines
 from playmart.sources.layout import write_files
-from playmart.sources.warehouse import Warehouse, new_load_name
+from playmart.sources.warehouse import Warehouse
 
 
 class OnBadLine(Enum):
@@ -64,33 +66,38 @@ def load_feed(
 ) -> None:
     """Store the good lines in the feed's table, the bad ones in quarantine, and the outcome of each file.
 
-    Every line is parsed and written once, without a shuffle, into one folder per verdict. Those folders
-    are then published as they are. The staging table is committed last, so a load that was cut short is
-    finished by repeating it under the same name, and a finished one is not repeated.
+    Every line is parsed and written once, without a shuffle, and the folder of the good ones is published as
+    it is. The staging table is committed last, so a load that was cut short is finished by repeating it
+    under the same name, and a finished one is not repeated.
     """
     load = load or new_load_name()
     if warehouse.has_load(feed.table, load):
         return
-    parsed = parse_lines(lines, feed).withColumn("raw_line", F.expr("if(verdict = 'bad', raw_line, NULL)"))
+    parsed = parse_lines(lines, feed).selectExpr(
+        "* EXCEPT (raw_line)", "if(verdict = 'bad', raw_line, NULL) AS raw_line", "verdict = 'good' AS is_good"
+    )
     with warehouse.draft() as draft:
-        parsed.write.partitionBy("verdict").parquet(str(draft / "lines"))
+        parsed.write.partitionBy("is_good").parquet(str(draft / "lines"))
         written = warehouse.spark.read.schema(parsed.schema).parquet(str(draft / "lines"))
-        good, bad = draft / "lines/verdict=good", draft / "lines/verdict=bad"
-        if on_bad_line is OnBadLine.FAIL_LOAD and bad.exists():
-            example = bad_lines(written, feed).drop("raw_line").first()
-            raise BadLineError(f"the {feed.name} feed has a bad line: {example.asDict()}")
+        bad, good_files = bad_lines(written.where("NOT is_good"), feed), draft / "lines/is_good=true"
 
-        outcomes = _file_outcomes(written, on_bad_line)
-        write_files(outcomes, file_table(feed), draft / "files")
-        if on_bad_line is OnBadLine.REFUSE_FILE and bad.exists():
-            refused = bad_lines(written, feed).select("file_path").distinct()
-            accepted = skew_join(written.where("verdict = 'good'"), refused, ["file_path"], "left_anti")
-            good = draft / "accepted"
-            write_files(accepted.select(*feed.table.columns), feed.table, good)
-
-        warehouse.publish(file_table(feed), draft / "files", load, replace=replace)
-        warehouse.publish(quarantine_table(feed), bad.make(), load, replace=replace)
-        warehouse.publish(feed.table, good.make(), load, replace=replace)
+        if on_bad_line is OnBadLine.FAIL_LOAD and (example := bad.drop("raw_line").first()):
+            raise BadLineError(f"the {feed.name} feed has a bad line: {example.asDict()}")
+        if on_bad_line is OnBadLine.REFUSE_FILE and not bad.isEmpty():
+            refused = bad.select("file_path").distinct()
+            accepted = skew_join(written.where("is_good"), refused, ["file_path"], "left_anti")
+            good_files = draft / "accepted"
+            write_files(accepted.select(*feed.table.columns), feed.table, good_files)
+
+        records = {
+            file_table(feed): _file_outcomes(written, on_bad_line),
+            quarantine_table(feed): bad.hint("rebalance"),
+        }
+        writes = [partial(write_files, rows, table, draft / table.name) for table, rows in records.items()]
+        side_by_side(warehouse.spark, *writes)
+        for table in records:
+            warehouse.publish(table, draft / table.name, load, replace=replace)
+        warehouse.publish(feed.table, good_files.make(), load, replace=replace)
 
 
 def bad_lines(parsed: DataFrame, feed: Feed) -> DataFrame:
@@ -100,9 +107,7 @@ def bad_lines(parsed: DataFrame, feed: Feed) -> DataFrame:
 
 def loaded_files(warehouse: Warehouse, feed: Feed, except_load: str | None = None) -> DataFrame:
     """The ``file_path`` of every file of the feed that a load has accepted."""
-    files = file_table(feed)
-    loads = [load for load in warehouse.loads(files) if load != except_load]
-    return warehouse.snapshot(files, loads).where("outcome = 'loaded'").select("file_path")
+    return warehouse.snapshot(file_table(feed), without=except_load).where("outcome = 'loaded'").select("file_path")
 
 
 def line_account(warehouse: Warehouse, feed: Feed) -> DataFrame:

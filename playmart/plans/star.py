@@ -138,7 +138,8 @@ def pair_totals(events: DataFrame, catalogue: DataFrame, facets: Mapping[str, st
         .groupBy(*SONG_NAME, *[F.expr(f"{value} AS {name}") for name, value in facets.items()])
         .agg(F.expr("count(*) AS events"))
     )
-    return skew_join(with_song_name(_counted_recordings(catalogue)), heard, SONG_NAME).selectExpr(
+    recordings = with_song_name(_counted_recordings(catalogue))
+    return skew_join(recordings, heard, SONG_NAME, probe=with_song_name(catalogue)).selectExpr(
         *facets, "ss_song_id AS p_song_id", "ss_artist_id AS p_artist_id", "events * p_copies AS p_copies"
     )
 

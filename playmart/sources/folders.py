@@ -1,9 +1,12 @@
-"""Folders on any file system that Spark can reach."""
+"""Folders on any file system that Spark can reach.
+
+PySpark has no API for files, so this goes through Hadoop's, which shares Spark's settings and credentials.
+"""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 
@@ -16,8 +19,8 @@ class Folder:
     """A qualified Hadoop path with the few operations that the jobs need."""
 
     location: str
-    _system: JavaObject = field(repr=False)
-    _path_class: JavaClass = field(repr=False)
+    _system: JavaObject = field(repr=False, compare=False)
+    _path_class: JavaClass = field(repr=False, compare=False)
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> Folder:
@@ -42,9 +45,13 @@ class Folder:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob."""
-        entries = self._system.globStatus((self / pattern)._path()) or []
+        entries = self._glob(pattern)
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
+    def count(self, pattern: str) -> int:
+        """The number of entries that match a glob. It is far quicker than fetching their names."""
+        return len(self._glob(pattern))
+
     def make(self) -> Folder:
         if not self._system.mkdirs(self._path()):
             raise OSError(f"cannot create {self}")
@@ -84,5 +91,8 @@ class Folder:
         self._system.deleteOnExit(child._path())
         return child
 
+    def _glob(self, pattern: str) -> Sequence[JavaObject]:
+        return self._system.globStatus((self / pattern)._path()) or []
+
     def _path(self) -> JavaObject:
         return self._path_class(f"{self.location}/")

@@ -1,59 +1,43 @@
-"""Parquet tables in one catalog namespace, changed by writing aside and then publishing.
-
-Spark's own overwrite is not atomic, and its append cannot tell a retry from new data. So rows are first
-written to a draft folder, and one rename then makes them a named *load* of an external table::
-
-    <location>/songplay/v000002/000001_nightly/part-*.parquet
-    <location>/songplay/v000002/000002_delivery-7/part-*.parquet
-
-An append adds a load to the current version, and a replacement starts the next version. A load's folder
-is thus also the durable record of its commit. Published files are never changed or removed, so running
-queries keep their input; :meth:`Warehouse.superseded_folders` lists what a retention job may clear.
-
-This expects one writer per table and a file system with atomic renames.
-"""
+"""Parquet tables in one catalog namespace, each changed in one step by a named, repeatable commit."""
 
 from __future__ import annotations
 
-import re
+import logging
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.operators.merging import no_rows
 from playmart.schemas import Table
+from playmart.sources.catalog import Namespace
+from playmart.sources.commits import TableFiles, new_load_name, partition_folders
 from playmart.sources.folders import Folder
 from playmart.sources.layout import write_files
 from playmart.sources.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 
 class TableExistsError(ValueError):
     """A table was to be created but is there already."""
 
 
-def new_load_name(kind: str = "load") -> str:
-    """A load name that was never used before."""
-    return f"{kind}-{uuid.uuid4().hex}"
-
-
 class Warehouse:
     """The tables of one namespace, which is created if it is missing.
 
     ``location`` is the folder for their files, by default the one that the catalog has for the namespace.
-    Names are always qualified, so the session's current database is left alone.
+    The files decide what a table holds, and the catalog is brought in line with them on every use. So a
+    session needs no lasting catalog, and a crash between the two does no harm.
+
+    Every commit has a name, its *load*, and a table takes each name once.
     """
 
     def __init__(self, spark: SparkSession, namespace: str, location: str | None = None) -> None:
-        if not re.fullmatch(r"\w+", namespace, re.ASCII):
-            raise ValueError(f"not a valid namespace: {namespace!r}")
-        self.spark = spark
-        self.namespace = namespace
-        clause = f"LOCATION {_quoted(Folder.at(spark, location))}" if location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` {clause}")
-        self.root = Folder.at(spark, location or spark.catalog.getDatabase(namespace).locationUri)
-        self._registered: set[str] = set()
+        self._catalog = Namespace(spark, namespace, location)
+        self._last_seen: dict[str, tuple[Folder, int]] = {}
+        self.spark, self.namespace, self.root = spark, namespace, self._catalog.folder
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -62,16 +46,18 @@ class Warehouse:
 
     def name_of(self, table: Table) -> str:
         """The name under which SQL finds the table."""
-        return f"`{self.namespace}`.`{table.name}`"
+        self._sync(table)
+        return self._catalog.name_of(table)
 
     def exists(self, table: Table) -> bool:
-        return self._in_catalog(table) or self._current(table) is not None
+        return self._files(table).current() is not None or self._catalog.has(table)
 
     def create(self, table: Table) -> None:
         """Create an empty table."""
         if self.exists(table):
             raise TableExistsError(f"{self.namespace}.{table.name} exists already")
-        self._register(table, self._next_version(table).make())
+        self._files(table).start_empty_version()
+        self._sync(table)
 
     def create_missing(self, *tables: Table) -> None:
         for table in tables:
@@ -79,44 +65,38 @@ class Warehouse:
                 self.create(table)
 
     def drop(self, table: Table) -> None:
-        """Drop a table if it exists. A marker keeps later sessions from finding its files again."""
-        if self._current(table) is not None:
-            self._next_version(table, ".dropped").make()
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name_of(table)}")
-        self._registered.discard(table.name)
+        """Drop a table if it exists. Its files become superseded."""
+        self._catalog.drop(table)
+        self._files(table).mark_dropped()
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows."""
-        self._attach(table)
         return self.spark.table(self.name_of(table))
 
-    def snapshot(self, table: Table, loads: Iterable[str] | None = None) -> DataFrame:
-        """The rows of the named loads, by default of all so far. Later commits do not change them."""
+    def snapshot(self, table: Table, load: str | None = None, *, without: str | None = None) -> DataFrame:
+        """The rows of one ``load``, or of all so far ``without`` one. Later commits do not change them."""
         if table.partition_by:
             raise ValueError(f"the loads of {table.name} replace each other's partitions")
-        version, folders = self._current(table), self._load_folders(table)
-        paths = [str(version / folders[load]) for load in (folders if loads is None else loads)]
+        folders = self._files(table).loads(only=load)
+        if load and not folders:
+            raise LookupError(f"{table.name} has no load {load}")
+        paths = [str(folder) for name, folder in folders.items() if name != without]
         return self.spark.read.schema(table.ddl).parquet(*paths) if paths else no_rows(self.spark, table)
 
     def loads(self, table: Table) -> list[str]:
         """The names of the loads that make up the table, oldest first."""
-        return list(self._load_folders(table))
+        return list(self._files(table).loads())
 
     def has_load(self, table: Table, load: str) -> bool:
-        pattern, version = f"??????_{_checked(load)}", self._current(table)
-        return version is not None and bool(version.names(pattern))
+        return load in self._files(table).loads(only=load)
 
-    def append(
-        self, table: Table, rows: DataFrame, load: str | None = None, *, in_key_order: bool = False
-    ) -> None:
-        """Add rows by column name, all or none. A ``load`` that the table has already adds nothing."""
+    def append(self, table: Table, rows: DataFrame, load: str | None = None, *, in_key_order: bool = False) -> None:
+        """Add rows by column name, all or none, unless the table has ``load``."""
         self._write(table, rows, load, replace=False, in_key_order=in_key_order)
 
-    def replace(
-        self, table: Table, rows: DataFrame, load: str | None = None, *, in_key_order: bool = False
-    ) -> None:
+    def replace(self, table: Table, rows: DataFrame, load: str | None = None) -> None:
         """Replace all rows in one step, unless the table has ``load``. ``rows`` may read the table."""
-        self._write(table, rows, load, replace=True, in_key_order=in_key_order)
+        self._write(table, rows, load, replace=True, in_key_order=False)
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Sequence, load: str) -> None:
         """Make ``rows`` the whole content of ``partitions``, unless the table has ``load``.
@@ -128,9 +108,8 @@ class Warehouse:
         with self.draft() as draft:
             files = draft / table.name
             write_files(rows, table, files)
-            emptied = {f"{table.partition_by}={value}" for value in partitions} - set(files.names())
-            for name in emptied:
-                (files / name).make()
+            for emptied in set(map(str, partitions)) - partition_folders(files).keys():
+                (files / f"{table.partition_by}={emptied}").make()
             self.publish(table, files, load)
 
     def mark(self, table: Table, load: str) -> None:
@@ -144,37 +123,27 @@ class Warehouse:
 
     def publish(self, table: Table, files: Folder, load: str, *, replace: bool = False) -> None:
         """Commit drafted files as a load of the table, creating the table if need be."""
-        if not replace and self.has_load(table, load):
-            return
-        version = self._current(table)
-        if version is None and self._in_catalog(table):
+        stored_files = self._files(table)
+        is_new = stored_files.current() is None
+        if is_new and self._catalog.has(table):
             raise TableExistsError(f"{self.namespace}.{table.name} is not stored under {self.root}")
-        if replace or version is None:
-            version = self._next_version(table)
+        if is_new or replace:
             with self.draft() as draft:
-                files.move_to(draft / f"{1:06d}_{_checked(load)}")
-                draft.move_to(version)
-            self._register(table, version)
-            return
-        self._attach(table)
-        published = version / f"{len(self.loads(table)) + 1:06d}_{load}"
-        files.move_to(published)
-        if table.partition_by:
-            self._register_partitions(table, [published])
-        self.spark.catalog.refreshTable(self.name_of(table))
+                stored_files.start_version(files, load, draft)
+            self._sync(table)
+        elif not self.has_load(table, load):
+            name = self.name_of(table)
+            added = stored_files.add_load(files, load)
+            if table.partition_by:
+                self._catalog.point_partitions(table, partition_folders(added))
+            self.spark.catalog.refreshTable(name)
+            self._last_seen[table.name] = stored_files.state()
+        log.info("%s.%s has %s", self.namespace, table.name, load)
 
     def superseded_folders(self) -> list[str]:
-        """The folders of all replaced versions and partitions, which no new query reads."""
-        folders = []
-        for name in self.root.names("[^_]*"):
-            table = Table(name, {})
-            folders += [f"{self.root}/{name}/{version}" for version in self._versions(table)[:-1]]
-            version, live = self._current(table), {}
-            for load in self._load_folders(table).values():
-                written = _partition_folders(version / load)
-                folders += [live[partition] for partition in written if partition in live]
-                live |= written
-        return folders
+        """The folders of all replaced versions and partitions, for a retention job to clear."""
+        tables = [TableFiles(self.root / name) for name in self.root.names("[^_]*")]
+        return [str(folder) for files in tables for folder in files.superseded()]
 
     def _write(self, table: Table, rows: DataFrame, load: str | None, replace: bool, in_key_order: bool) -> None:
         if load and self.has_load(table, load):
@@ -183,54 +152,19 @@ class Warehouse:
             write_files(rows, table, draft / table.name, in_key_order=in_key_order)
             self.publish(table, draft / table.name, load or new_load_name(), replace=replace)
 
-    def _versions(self, table: Table) -> list[str]:
-        return (self.root / table.name).names("v[0-9]*")
-
-    def _current(self, table: Table) -> Folder | None:
-        versions = self._versions(table)
-        if not versions or versions[-1].endswith(".dropped"):
-            return None
-        return self.root / f"{table.name}/{versions[-1]}"
-
-    def _next_version(self, table: Table, suffix: str = "") -> Folder:
-        latest = max((int(name[1:7]) for name in self._versions(table)), default=0)
-        return self.root / f"{table.name}/v{latest + 1:06d}{suffix}"
+    def _files(self, table: Table) -> TableFiles:
+        return TableFiles(self.root / table.name)
 
-    def _load_folders(self, table: Table) -> dict[str, str]:
-        version = self._current(table)
-        return {name[7:]: name for name in version.names("[0-9]*_*")} if version else {}
-
-    def _in_catalog(self, table: Table) -> bool:
-        return self.spark.catalog.tableExists(self.name_of(table))
-
-    def _attach(self, table: Table) -> None:
-        """On first use, bring the catalog in line with storage. It may be new, or have missed a commit."""
-        if table.name not in self._registered and (version := self._current(table)):
-            self._register(table, version)
-
-    def _register(self, table: Table, version: Folder) -> None:
-        name = self.name_of(table)
-        if table.partition_by:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        if self._in_catalog(table):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(version)}")
-        else:
-            self.spark.sql(f"CREATE TABLE {name} {_definition(table)} LOCATION {_quoted(version)}")
+    def _sync(self, table: Table) -> None:
+        """Point the catalog at the table's files, unless they are as this warehouse last saw them."""
+        files = self._files(table)
+        version, _ = state = files.state()
+        if version is None or state == self._last_seen.get(table.name):
+            return
+        self._catalog.point_table(table, version)
         if table.partition_by:
-            self._register_partitions(table, [version / load for load in self._load_folders(table).values()])
-        self._registered.add(table.name)
-
-    def _register_partitions(self, table: Table, loads: list[Folder]) -> None:
-        """Point each partition that occurs in ``loads`` at the last of them that holds it."""
-        locations = {
-            f"PARTITION ({table.partition_by} = {_quoted(value)})": folder
-            for load in loads
-            for value, folder in _partition_folders(load).items()
-        }
-        if locations:
-            added = " ".join(f"{spec} LOCATION {_quoted(path)}" for spec, path in locations.items())
-            self.spark.sql(f"ALTER TABLE {self.name_of(table)} DROP IF EXISTS {', '.join(locations)}")
-            self.spark.sql(f"ALTER TABLE {self.name_of(table)} ADD {added}")
+            self._catalog.point_partitions(table, partition_folders(*files.loads().values()))
+        self._last_seen[table.name] = state
 
 
 def stored(rows: DataFrame, table: Table) -> DataFrame:
@@ -238,33 +172,3 @@ def stored(rows: DataFrame, table: Table) -> DataFrame:
     warehouse = Warehouse.scratch(rows.sparkSession)
     warehouse.replace(table, rows)
     return warehouse.read(table)
-
-
-def _partition_folders(load: Folder) -> dict[str, str]:
-    """The folder of each partition value in a load."""
-    return {name.partition("=")[2]: str(load / name) for name in load.names("*=*")}
-
-
-def _definition(table: Table) -> str:
-    key, order, required = (", ".join(names) for names in (table.key, table.order, table.required))
-    clauses = [f"({table.ddl}) USING parquet"]
-    if table.partition_by:
-        clauses.append(f"PARTITIONED BY ({table.partition_by})")
-    else:
-        clauses.append("OPTIONS (recursiveFileLookup 'true')")
-    if table.buckets:
-        clauses.append(f"CLUSTERED BY ({key}) SORTED BY ({order}) INTO {table.buckets} BUCKETS")
-    clauses.append(
-        f"TBLPROPERTIES ('primary_key' = '{key}', 'sorted_by' = '{order}', 'required_columns' = '{required}')"
-    )
-    return " ".join(clauses)
-
-
-def _checked(load: str) -> str:
-    if not re.fullmatch(r"[\w.-]+", load, re.ASCII):
-        raise ValueError(f"a load name takes letters, digits, '_', '.' and '-' only: {load!r}")
-    return load
-
-
-def _quoted(value: object) -> str:
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -86,11 +86,10 @@ def _new_matches(warehouse: Warehouse, load: str, patience: int) -> DataFrame:
         waited = pairs.withColumn("wait_micros", F.expr("greatest(song_arrival - arrival, 0)"))
         return waited.where(f"wait_micros <= {patience}").select(*MATCHES.columns)
 
-    matches = [match(warehouse.snapshot(ARRIVED_EVENTS, [load]), warehouse.read(ARRIVED_SONGS))]
-    new_songs = warehouse.snapshot(ARRIVED_SONGS, [load])
+    matches = [match(warehouse.snapshot(ARRIVED_EVENTS, load), warehouse.read(ARRIVED_SONGS))]
+    new_songs = warehouse.snapshot(ARRIVED_SONGS, load)
     first_arrival = new_songs.selectExpr("min(arrival)").first()[0]
-    earlier_loads = [name for name in warehouse.loads(ARRIVED_EVENTS) if name != load]
-    if earlier_loads and first_arrival is not None:
-        earlier = warehouse.snapshot(ARRIVED_EVENTS, earlier_loads)
+    if first_arrival is not None:
+        earlier = warehouse.snapshot(ARRIVED_EVENTS, without=load)
         matches.append(match(earlier.where(f"arrival >= {first_arrival - patience}"), new_songs))
     return union_all(matches)

@@ -55,10 +55,12 @@ def test_a_stream_takes_over_from_a_full_run_and_leaves_what_a_rebuild_gives(run
     assert run("superseded") == 0
 
 
-def test_refused_data_ends_the_command_with_a_message(run, tmp_path, caplog):
+def test_refused_or_missing_data_ends_the_command_with_a_message(run, tmp_path, caplog):
     write_feed_file(tmp_path / "events" / "second.json", ["not a record"])
     assert run("etl --on-bad-line=fail-load", "events", "songs", "mapping") == 1
     assert "second.json" in caplog.text
+    assert run("report most_played_song") == 1
+    assert "TABLE_OR_VIEW_NOT_FOUND" in caplog.text
 
 
 @pytest.mark.parametrize("name", ANALYSES)

@@ -55,7 +55,7 @@ def test_a_load_is_taken_once(warehouse, names):
     for load, row in [("monday", (1, "a")), ("tuesday", (2, "b")), ("monday", (3, "c"))]:
         warehouse.append(NAMES, names(row), load)
     assert_same_rows(warehouse.read(NAMES), [(1, "a"), (2, "b")])
-    assert_same_rows(warehouse.snapshot(NAMES, ["tuesday"]), [(2, "b")])
+    assert_same_rows(warehouse.snapshot(NAMES, "tuesday"), [(2, "b")])
 
 
 def test_replacement_may_read_its_table_and_leaves_running_queries_their_input(warehouse, names):
@@ -64,14 +64,14 @@ def test_replacement_may_read_its_table_and_leaves_running_queries_their_input(w
     warehouse.replace(NAMES, warehouse.read(NAMES).selectExpr("id + 1 AS id", "name"))
     assert_same_rows(warehouse.read(NAMES), [(2, "a")])
     assert_same_rows(before, [(1, "a")])
-    assert warehouse.superseded_folders() == [f"{warehouse.root}/names/v000001"]
+    assert warehouse.superseded_folders() == [f"{warehouse.root}/names/v00000001"]
 
 
 def test_partitions_are_replaced_and_emptied_one_by_one(warehouse, names):
     warehouse.replace_partitions(SLICES, names((1, "a"), (2, "b"), (3, "c")), [1, 2, 3], "first")
     warehouse.replace_partitions(SLICES, names((2, "new"), (4, "d")), [2, 3, 4], "second")
     assert_same_rows(warehouse.read(SLICES), [("a", 1), ("new", 2), ("d", 4)])
-    first_load = warehouse.root / "slices/v000001/000001_first"
+    first_load = warehouse.root / "slices/v00000001/00000001_first"
     assert warehouse.superseded_folders() == [f"{first_load}/id=2", f"{first_load}/id=3"]
 
 
@@ -89,6 +89,21 @@ def test_a_new_catalog_finds_the_tables_in_storage(spark, warehouse, names):
     assert not reopened.exists(SONGS)
 
 
+def test_a_reader_with_its_own_catalog_sees_later_commits(spark, tmp_path, names):
+    location = str(tmp_path / ".hidden" / "Kim's 100% warehouse")
+    writer, reader = (Warehouse(spark, namespace, location) for namespace in ("writing", "reading"))
+    writer.append(NAMES, names((1, "a")))
+    assert reader.read(NAMES).count() == 1
+    writer.append(NAMES, names((2, "b")))
+    assert reader.read(NAMES).count() == 2
+    writer.replace(NAMES, names((3, "c")))
+    writer.replace_partitions(SLICES, names((4, "d")), [4], "first")
+    for warehouse in (reader, Warehouse(spark, "reading")):
+        assert_same_rows(warehouse.read(NAMES), [(3, "c")])
+        assert_same_rows(warehouse.snapshot(NAMES), [(3, "c")])
+        assert_same_rows(warehouse.read(SLICES), [("d", 4)])
+
+
 def test_files_are_sorted_and_hold_disjoint_key_ranges(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
