@@ -65,3 +65,9 @@ def analyse(warehouse: Warehouse, name: str) -> DataFrame:
     """Run one of the ``ANALYSES`` on the warehouse's current tables."""
     analysis, tables = ANALYSES[name]
     return analysis(*map(warehouse.read, tables))
+
+
+def purpose_of(name: str) -> str:
+    """One line on what the analysis returns."""
+    analysis, _ = ANALYSES[name]
+    return analysis.__doc__.splitlines()[0]

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from playmart.analyses import ANALYSES, analyse
+from playmart.analyses import ANALYSES, analyse, purpose_of
 from playmart.operators.constraints import ConstraintError
 from playmart.plans import etl, incremental, setup
 from playmart.plans.staging import BadLineError, OnBadLine, line_account
@@ -139,5 +139,7 @@ def _parser() -> argparse.ArgumentParser:
     add("verify", _verify, "check that keys are unique and that every play finds its dimensions")
     add("superseded", _superseded, "list the folders that no table uses any more")
     report = add("report", _report, "run a report, check or model on the stored tables")
-    report.add_argument("name", choices=ANALYSES, metavar="NAME", help="one of: %(choices)s")
+    report.add_argument("name", choices=ANALYSES, metavar="NAME", help="one of those below")
+    report.formatter_class = argparse.RawDescriptionHelpFormatter
+    report.epilog = "\n".join(f"{name}\n    {purpose_of(name)}" for name in ANALYSES)
     return parser

@@ -10,12 +10,12 @@ from playmart.sources.dataset import read_catalogue, read_events, read_staging
 
 
 def artist_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The artist ids that shared names suggest merging."""
+    """Every artist id with its cluster of ids that are linked by shared names, as candidates for merging."""
     return artists.identity_clusters(read_catalogue(spark, data_dir))
 
 
 def artist_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Artists scored by how listening flows towards them within sessions."""
+    """Artists scored by how listening flows towards them within sessions. The scores sum to 1."""
     return artists.listening_rank(read_events(spark, data_dir))
 
 

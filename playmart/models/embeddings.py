@@ -30,15 +30,16 @@ def song_embeddings(plays: DataFrame, dimensions: int = 32, window: int = 2, ste
         return f"(getbit(xxhash64({song}, {index // _HASH_BITS}), {index % _HASH_BITS}) - 0.5D)"
 
     def means(contexts: DataFrame) -> DataFrame:
-        sums = ", ".join(f"float(sum(weight * {axis}) / sum(weight)) AS {axis}" for axis in axes)
-        return contexts.groupBy("song_id").agg(F.expr(f"struct({sums}) AS mean")).select("song_id", "mean.*")
+        sums = [F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes]
+        summed = materialize(contexts.groupBy("song_id").agg(F.expr("sum(weight) AS total"), *sums))
+        return summed.selectExpr("song_id", *[f"float({axis} / total) AS {axis}" for axis in axes])
 
     # The first step keeps the song's own signs. Two songs that know only each other would else just swap.
     starts = [f"{sign('song_id', index)} + {sign('context_id', index)} AS {axis}" for index, axis in enumerate(axes)]
-    vectors = materialize(means(pairs.selectExpr("song_id", "weight", *starts)))
+    vectors = means(pairs.selectExpr("song_id", "weight", *starts))
     with_vectors = repeated_join(pairs, vectors, ["context_id"])
     for _ in range(steps - 1):
-        vectors = materialize(means(with_vectors(vectors.withColumnRenamed("song_id", "context_id"))))
+        vectors = means(with_vectors(vectors.withColumnRenamed("song_id", "context_id")))
     return _centred_directions(vectors, axes)
 
 

@@ -10,22 +10,22 @@ from playmart.sources.dataset import read_events, read_staging
 
 
 def recommend_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten unheard songs for each user, learned without the last two weeks."""
+    """Ten unheard songs for each user, learned without the last two weeks so that those can test them."""
     return recommend.recommend(recommend.training_plays(star.counted_plays(*read_staging(spark, data_dir))))
 
 
 def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's chance of staying away in the last two weeks, learned without them."""
+    """Each user's chance of staying away in the last two weeks, learned without them, and whether they did."""
     return churn.churn_scores(read_events(spark, data_dir))
 
 
 def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four segments of users by the time of day at which they listen."""
+    """Every user in one of four segments by the time of day at which they listen."""
     return segments.listener_segments(read_events(spark, data_dir))
 
 
 def hourly_listens_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly listens of the last week, forecast from the weeks before it."""
+    """The hourly listens of the last week, forecast from the weeks before it and set beside the true ones."""
     return forecast.hourly_forecast(read_events(spark, data_dir))
 
 

@@ -168,10 +168,14 @@ def _up_to(window: WindowSpec, offset: int) -> WindowSpec:
 
 def _sums_before_range(ranges: DataFrame, values: list[str]) -> list[Column]:
     """The sum of each value over the ranges before a row's own. One row per range is fetched."""
-    fetched = ranges.groupBy("_range").agg(F.array(*[F.expr(f"sum({value})") for value in values])).collect()
-    sums, zeros = dict(fetched), [0] * len(values)
-    shifted = [zeros] + [sums.get(index, zeros) for index in range(max(sums, default=0))]
-    return [F.get(constant(list(accumulate(column)), "array<bigint>"), "_range") for column in zip(*shifted)]
+    totals = F.array(*[F.expr(f"sum({value})") for value in values])
+    by_range = dict(ranges.groupBy("_range").agg(totals).collect())
+
+    def before(position: int) -> Column:
+        sums = [by_range[number][position] if number in by_range else 0 for number in range(max(by_range, default=0))]
+        return F.get(constant(list(accumulate(sums, initial=0)), "array<bigint>"), "_range")
+
+    return [before(position) for position in range(len(values))]
 
 
 def _fixed_ranges(rows: DataFrame, order: Order, count: int | None = None) -> DataFrame:

@@ -30,12 +30,18 @@ PLAIN_LOAD_TIME = datetime(2021, 2, 28, 23, 59, 58, 750_000)
 
 
 def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From the JSON files of both feeds, through all seven tables, to the most played title."""
+    """From the JSON files of both feeds, through all seven tables, to the most played title.
+
+    This is the nightly job as a whole. The files are restored from the data set's archived lines.
+    """
     return etl.run_etl(Warehouse.scratch(spark), *_restore_delivery(spark, data_dir))
 
 
 def etl_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a run after the fact, restart it from storage alone, and tell which attempt wrote each table."""
+    """Stop a run after the fact and restart it from storage alone, as after a crash.
+
+    One row per table tells which attempt committed it, and so that no finished work was done twice.
+    """
     first, delivery = Warehouse.scratch(spark), _restore_delivery(spark, data_dir)
     etl.fill_warehouse(first, *delivery, run="nightly", stop_after=SONGPLAY)
     second = Warehouse(spark, first.namespace, str(first.root))
@@ -44,7 +50,7 @@ def etl_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_reset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reset a namespace that holds the staged data, and describe the tables that are left."""
+    """Reset a namespace that holds the staged data, and describe the seven empty tables that are left."""
     warehouse = Warehouse.scratch(spark)
     staging.import_staging(warehouse, *read_staging(spark, data_dir))
     setup.reset(warehouse)
@@ -52,7 +58,11 @@ def warehouse_reset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the events, then the songs, and account for every line of both."""
+    """Load the events, then the songs, and account for every line of both.
+
+    One row per staging table. Its blank, bad and loaded lines add up to those delivered, so none vanishes
+    unseen.
+    """
     warehouse = Warehouse.scratch(spark)
     event_folder, song_folder, mapping_file = _restore_delivery(spark, data_dir)
     feeds = {read_event_mapping(spark, mapping_file): event_folder, SONG_FEED: song_folder}
@@ -77,18 +87,27 @@ def load_stage_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the star, and count the rows, keys and keys in use of each of its tables."""
+    """Store the star, and count the rows, keys and keys in use of each of its tables.
+
+    The job fails if a key repeats or a play misses one of its dimensions.
+    """
     audit = build.build_star(Warehouse.scratch(spark), *read_staging(spark, data_dir))
     return audit.select("table_name", "row_count", "distinct_keys", "used_keys")
 
 
 def build_star_plain(spark: SparkSession, data_dir: str, load_time: datetime = PLAIN_LOAD_TIME) -> DataFrame:
-    """Offer unrepaired staging to the star, and tell which tables take it."""
+    """Offer unrepaired staging to the star, and tell which tables take it.
+
+    It shows what the repairs of :func:`build_star` are for: a single anonymous event refuses a whole table.
+    """
     return build.append_unrepaired(Warehouse.scratch(spark), *read_staging(spark, data_dir), load_time)
 
 
 def etl_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill a warehouse from the staged data, take in the next delivery, and tell how each table changed."""
+    """Fill a warehouse from the staged data, take in the next delivery, and tell how each table changed.
+
+    This is the daily alternative to a full run, since the old log is not matched again.
+    """
     warehouse = Warehouse.scratch(spark)
     staging.import_staging(warehouse, *read_staging(spark, data_dir))
     build.write_star(warehouse, warehouse.read(STAGE_EVENTS), warehouse.read(STAGE_SONGS))
@@ -121,14 +140,17 @@ def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def songplay_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored flat table of plays with their song, artist and calendar attributes."""
+    """The stored flat table of plays with song, artist and calendar attributes, which spares analysts the joins."""
     warehouse = Warehouse.scratch(spark)
     build.write_wide_plays(warehouse, *read_staging(spark, data_dir))
     return warehouse.read(build.SONGPLAY_WIDE)
 
 
 def songplay_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that the next delivery of events appends to the stored fact."""
+    """The rows that the next delivery of events appends to the stored fact.
+
+    Their ids continue from the greatest stored one, so ids that were handed out before stay valid.
+    """
     warehouse = Warehouse.scratch(spark)
     events, catalogue = read_staging(spark, data_dir)
     build.append_plays(warehouse, star.plays(events, catalogue))
@@ -136,7 +158,10 @@ def songplay_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored users after the next delivery of events, and what it did to each."""
+    """The stored users after the next delivery of events, each marked inserted, updated or unchanged.
+
+    Records are compared by their own time, so one that arrives late never overwrites a newer one.
+    """
     warehouse = Warehouse.scratch(spark)
     incremental.merge_users(warehouse, read_events(spark, data_dir), "staged")
     before = warehouse.snapshot(incremental.USER_RECORDS)
@@ -145,7 +170,10 @@ def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalogue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored songs after the next delivery of songs, and what it did to each."""
+    """The stored songs after the next delivery of songs, each marked inserted, updated or unchanged.
+
+    The last record to arrive for a song replaces its row whole.
+    """
     warehouse = Warehouse.scratch(spark)
     warehouse.replace(SONGS, star.songs(read_catalogue(spark, data_dir)))
     before = warehouse.snapshot(SONGS)
@@ -154,7 +182,10 @@ def catalogue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_song_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The plays of staged events that the next delivery of songs recovers."""
+    """The plays of staged events that the next delivery of songs recovers.
+
+    Without this, a song that is played before the catalogue lists it would lose those plays for good.
+    """
     warehouse = Warehouse.scratch(spark)
     events, catalogue = read_staging(spark, data_dir)
     *_, late_songs = side_by_side(
@@ -167,7 +198,10 @@ def late_song_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_plays_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored daily summary after the next delivery of events, and what it did to each day."""
+    """The stored plays and listeners per day after the next delivery of events.
+
+    Each day is marked created, rewritten or kept: only the days that the delivery touches are computed again.
+    """
     warehouse = Warehouse.scratch(spark)
     events, catalogue = read_staging(spark, data_dir)
     for load, source in {"staged": events, "delivered": delivered_events(spark, data_dir)}.items():

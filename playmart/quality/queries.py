@@ -21,17 +21,26 @@ from playmart.sources.warehouse import Warehouse, stored
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nulls that staging would put into each required column of the star."""
+    """The nulls that staging would put into each required column of the star.
+
+    Run before a build, it tells how many rows will be left out, and for want of what.
+    """
     return keys.null_report(*read_staging(spark, data_dir))
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dimension keys that staging offers more than once."""
+    """The dimension keys that staging offers more than once.
+
+    One variant means harmless repeats. More mean that the build has to choose between conflicting rows.
+    """
     return keys.duplicate_report(*read_staging(spark, data_dir))
 
 
 def load_files_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each delivered file whole or not at all, and return the stored outcomes."""
+    """Load each delivered file whole or not at all, and return the stored outcome of each.
+
+    A refused file leaves no row behind, so it can be mended and sent again without doubling any.
+    """
     warehouse = Warehouse.scratch(spark)
     outcomes = []
     for feed, lines in _delivery(spark, data_dir).items():
@@ -41,7 +50,7 @@ def load_files_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the bad lines of both feeds, and return them with their place and cause."""
+    """Quarantine the bad lines of both feeds, and return them with the place and cause needed to mend them."""
     warehouse = Warehouse.scratch(spark)
     rejected = []
     for feed, lines in _delivery(spark, data_dir).items():
@@ -52,12 +61,15 @@ def load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and value types that both feeds carry."""
+    """The keys and value types that both feeds carry.
+
+    The loaders ignore unknown keys, so this is where a new or renamed one shows before its data is missed.
+    """
     return union_all(deliveries.key_drift(lines, feed) for feed, lines in _delivery(spark, data_dir).items())
 
 
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each day's events arrive."""
+    """How many of each day's events arrive how many days late, to tell when a day can be taken as complete."""
     return deliveries.lateness(delivered_events(spark, data_dir))
 
 
@@ -67,13 +79,13 @@ def song_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored log without repeats, over staging and the next delivery."""
+    """The stored log without the repeats that resent files leave, over staging and the next delivery."""
     distinct = deliveries.distinct_events(read_events(spark, data_dir), delivered_events(spark, data_dir))
     return stored(distinct, deliveries.DISTINCT_EVENTS)
 
 
 def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, variety, skew and length of every staging column."""
+    """Nulls, variety, skew and length of every staging column, to spot a load that went wrong."""
     return profile.profile_staging(*read_staging(spark, data_dir))
 
 
@@ -83,7 +95,10 @@ def session_item_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why each day's plays differ in number from its events."""
+    """Why each day's plays differ in number from its events.
+
+    Every event falls into one of five classes, by whether and how often the catalogue match keeps it.
+    """
     return matching.reconcile(*read_staging(spark, data_dir))
 
 
@@ -95,17 +110,20 @@ def fact_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The played songs that the catalogue match misses."""
+    """The played songs that the catalogue match misses, with their demand, so that the worst gaps close first."""
     return matching.unmatched_songs(*read_staging(spark, data_dir))
 
 
 def match_near_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A catalogue song for each misspelt artist and title."""
+    """A catalogue song of the same artist, at most two edits away, for each title that the exact match misses."""
     return matching.near_titles(*read_staging(spark, data_dir))
 
 
 def match_by_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one recording that each event most likely played."""
+    """The one recording that each event most likely played, by its reported length.
+
+    The fact credits every recording of an artist and title, which counts such an event several times.
+    """
     return matching.nearest_recordings(*read_staging(spark, data_dir))
 
 

@@ -17,7 +17,11 @@ _PARTS_PER_FEE = 10**8
 
 
 def monthly_report(plays: DataFrame, artists: DataFrame) -> DataFrame:
-    """Per month and artist: plays, paid plays, songs, listeners, new listeners and share of all plays."""
+    """Per month and artist: plays, paid plays, songs, listeners, new listeners and share of all plays.
+
+    One pass reduces the plays to a row per listener and a row per song, each with the other's id null. Counting
+    those rows gives both distinct counts, and a listener is new in the first month that has a row of theirs.
+    """
     month = ["month_start", "artist_id"]
     first_month = "min(month_start) OVER (PARTITION BY artist_id, p_user_id, p_song_id)"
     report = materialize(

@@ -18,7 +18,9 @@ _LONGEST_LISTEN_SECONDS = 86_400
 def calendar_rollup(plays: DataFrame) -> DataFrame:
     """Plays, exact listeners and exact songs for every hour, day, month and year, and in total.
 
-    Plays are reduced to one row per hour and user or song before they are copied to the five grains.
+    The first grouping leaves one row per hour and user, and one per hour and song. Only those are copied to the
+    five grains by the second, which nulls the finer fields. Counting a period's rows then gives its distinct
+    counts.
     """
     fields, members = [f"t_{grain}" for grain in _GRAINS], ["p_user_id", "p_song_id"]
     per_member = (

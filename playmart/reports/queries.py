@@ -11,7 +11,7 @@ from playmart.sources.dataset import read_catalogue, read_events, read_staging
 
 
 def most_played_song(spark: SparkSession, data_dir: str, limit: int = 1) -> DataFrame:
-    """The title that was played most."""
+    """The title that was played most. Songs that share a title count together, and a tie goes to the least title."""
     return titles.top_titles(_totals(spark, data_dir), _songs(spark, data_dir), limit)
 
 
@@ -21,27 +21,27 @@ def top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plays_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The plays of every title."""
+    """Every played title with its plays and the number of songs that they are spread over."""
     return titles.plays_by_title(_totals(spark, data_dir), _songs(spark, data_dir))
 
 
 def weekly_song_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly top 40."""
+    """Each week's 40 most played songs, with their position the week before and their weeks on the chart."""
     return titles.weekly_chart(_totals(spark, data_dir, MS_PER_WEEK))
 
 
 def trending_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a song's plays jump."""
+    """The days on which a song had three times its usual plays, to catch a breakout as it happens."""
     return titles.trending_songs(_plays(spark, data_dir))
 
 
 def catalogue_long_tail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole catalogue ranked by plays."""
+    """The whole catalogue ranked by plays, showing how few songs carry the listening and which go unplayed."""
     return titles.long_tail(_totals(spark, data_dir), _songs(spark, data_dir))
 
 
 def artist_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each artist's monthly statement."""
+    """Each artist's monthly statement: plays, paid plays, listeners, new listeners and share of all plays."""
     return artists.monthly_report(_plays(spark, data_dir), _artists(spark, data_dir))
 
 
@@ -51,42 +51,45 @@ def artist_royalty_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_artists_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five artists with most listeners in each place."""
+    """The five artists with most listeners in each place, and how much more they are played there than overall."""
     return artists.top_by_location(_plays(spark, data_dir))
 
 
 def artist_origin_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the played music comes from, on a grid of five degrees."""
+    """Artists, plays and listeners by the artists' homes, on a grid of five degrees that can be drawn as a map."""
     return artists.origin_map(_plays(spark, data_dir), _artists(spark, data_dir))
 
 
 def plays_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plays, listeners and songs from the hour to the grand total."""
+    """Plays, listeners and songs for every hour, day, month and year, and in total.
+
+    Distinct counts cannot be added up from a finer grain, so each grain has its own rows.
+    """
     return periods.calendar_rollup(_plays(spark, data_dir))
 
 
 def plays_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When in the week free and paying users listen."""
+    """Free and paid plays in each of the week's 168 hours, quiet ones included."""
     return periods.weekday_hours(_plays(spark, data_dir))
 
 
 def peak_concurrent_listens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most songs streaming at once in each hour."""
+    """The most songs streaming at once in each hour, which is the load that capacity must be planned for."""
     return periods.peak_concurrency(read_events(spark, data_dir))
 
 
 def user_listening_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A listening recap for every user."""
+    """A recap for every user: how much and how widely they listened, their longest streak and favourite artist."""
     return audience.listening_summary(_plays(spark, data_dir), _users(spark, data_dir))
 
 
 def audience_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plays by gender, level and song decade, with all subtotals."""
+    """Plays and listeners by gender, level and song decade, with all subtotals for a dashboard to slice."""
     return audience.audience_cube(_plays(spark, data_dir), _users(spark, data_dir), _songs(spark, data_dir))
 
 
 def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's subscription level over time."""
+    """Each user's periods on one subscription level. The user dimension keeps only the current one."""
     return audience.level_history(read_events(spark, data_dir))
 
 
@@ -96,37 +99,37 @@ def subscriber_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def active_users_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily, weekly and monthly active users for every day."""
+    """For every day, the users active on it, in its last 7 days and in its last 28, counted exactly."""
     return audience.rolling_active_users(read_events(spark, data_dir))
 
 
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each week's new users return in later weeks."""
+    """How many of the users first seen in each week return in every later week."""
     return audience.retention_cohorts(read_events(spark, data_dir))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log condensed to one row per session."""
+    """The log condensed to one row per session, with its span, activity, errors, and first and last page."""
     return sessions.session_summary(read_events(spark, data_dir))
 
 
 def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many sessions pass the pages that lead from free to paid, week by week."""
+    """How many sessions pass in order through the pages that lead from free to paid, week by week."""
     return sessions.funnel(read_events(spark, data_dir))
 
 
 def song_skip_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often listeners cut each song short."""
+    """How often listeners cut each song short, told from the time until their next song starts."""
     return sessions.skip_rates(read_events(spark, data_dir))
 
 
 def song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five songs most often played right after each song."""
+    """The five songs most often played right after each song, as candidates for autoplay."""
     return sessions.song_transitions(read_events(spark, data_dir))
 
 
 def similar_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten songs most typically heard in the same sessions as each song."""
+    """For each song, the ten most typically heard in the same sessions. Hits gain nothing from their size."""
     return sessions.similar_songs(_plays(spark, data_dir))
 
 

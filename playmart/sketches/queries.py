@@ -10,13 +10,16 @@ from playmart.sources.warehouse import stored
 
 
 def approx_artist_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each artist's listeners per month and in total, estimated from stored daily sketches alone."""
+    """Each artist's listeners per month and in total, estimated from stored daily sketches alone.
+
+    Sketches merge, so any other period can be answered without going back to the log.
+    """
     sketches = estimates.daily_listener_sketches(read_events(spark, data_dir))
     return estimates.listeners_by_period(stored(sketches, estimates.ARTIST_SKETCHES))
 
 
 def approx_frequent_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The titles with at least one in 500 of all listens."""
+    """The titles with at least one in 500 of all listens, found in one pass and without the catalogue."""
     return estimates.frequent_titles(read_events(spark, data_dir))
 
 
@@ -26,5 +29,5 @@ def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of users who listen to largely the same artists."""
+    """Pairs of users who listen to largely the same artists. A few may be missed, but every figure is exact."""
     return estimates.similar_listeners(read_events(spark, data_dir))

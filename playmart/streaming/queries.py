@@ -27,7 +27,7 @@ from playmart.streaming.batches import Schedule, stream_table
 
 
 def stream_load_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log's JSON files into staging, and count the stored rows, listens and users per day."""
+    """Stream the log's JSON files into staging, each line once, and count the stored rows and users per day."""
     replay = Replay.of_lines(read_event_lines(spark, data_dir))
     warehouse = _run(spark, [replay], tables.stream_staging, EVENT_FEED, stream_lines(spark, replay.inbox))
     return (
@@ -42,13 +42,13 @@ def stream_load_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_songplay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact, built from a stream of events."""
+    """The fact, built from a stream of events. It equals that of a batch run but for the order of its ids."""
     events, catalogue = read_staging(spark, data_dir)
     return _run_on_events(events.select(*star.PLAY_SOURCES), tables.stream_plays, catalogue).read(SONGPLAY)
 
 
 def stream_hourly_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three most played titles of each hour, from counts kept by a stream of events."""
+    """The three most played titles of each hour, from stored counts that late events still correct."""
     events, catalogue = read_staging(spark, data_dir)
     listens = events.select(*star.SONG_NAME, "se_ts", "se_userid", "se_sessionid")
     return tables.hourly_top_titles(_run_on_events(listens, tables.stream_hourly_plays, catalogue))
@@ -62,13 +62,16 @@ def stream_users_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's visits, cut at 30 minutes of silence from a stream of events."""
+    """Each user's visits, cut from a stream of events at 30 minutes of silence.
+
+    Logged session ids span far longer pauses, so they overstate how long people stay.
+    """
     events = read_events(spark, data_dir).select(*star.SONG_NAME, "se_ts", "se_userid")
     return _run_on_events(events, visits.stream_visits).read(visits.VISITS).drop("last_day")
 
 
 def stream_match_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plays and waiting times per song, when an event may wait a week for its song to arrive."""
+    """Plays and waiting times per song, when both feeds stream in and an event may wait a week for its song."""
     feeds = (read_event_lines(spark, data_dir), read_song_lines(spark, data_dir))
     replays = [Replay.of_rows(lines, epoch_micros("arrived_at")) for lines in feeds]
     streams = [stream_table(spark, replay.inbox, EVENT_LINES) for replay in replays]
