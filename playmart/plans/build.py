@@ -15,7 +15,7 @@ from playmart.functions.values import constant
 from playmart.operators.merging import union_all
 from playmart.plans import star
 from playmart.quality.keys import missing_values, verify_star
-from playmart.schemas import ARTISTS, SONGPLAY, SONGS, STAR_TABLES, TIME_TABLE, USERS, Table
+from playmart.schemas import ARTISTS, SONGPLAY, SONGS, STAR_TABLES, TIME_TABLE, USER_RECORDS, USERS, Table
 from playmart.sources.commits import new_load_name
 from playmart.sources.folders import Folder
 from playmart.sources.layout import write_files
@@ -65,14 +65,15 @@ def write_star(
     load = load or new_load_name("star")
     sources = {
         SONGPLAY: lambda: star.number_plays(star.plays(events, catalogue)),
-        USERS: lambda: star.users(events),
+        USERS: lambda: star.latest_records(star.user_records(events)).select(*USER_RECORDS.columns),
         SONGS: lambda: star.songs(catalogue),
         ARTISTS: lambda: star.artists(catalogue),
         TIME_TABLE: lambda: star.times(warehouse.read(SONGPLAY)),
     }
 
     def write(table: Table, draft: Folder) -> Folder:
-        write_files(sources[table](), table, draft / table.name, in_key_order=table is SONGPLAY)
+        layout = USER_RECORDS if table is USERS else table
+        write_files(sources[table](), layout, draft / table.name, in_key_order=table is SONGPLAY)
         return draft / table.name
 
     with warehouse.draft() as draft, job_pool(warehouse.spark) as submit:

@@ -28,6 +28,7 @@ from playmart.schemas import (
     STAGE_EVENTS,
     STAGE_SONGS,
     TIME_TABLE,
+    USER_RECORDS,
     USERS,
     WAREHOUSE_TABLES,
     Table,
@@ -40,13 +41,6 @@ from playmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# The user dimension with the recency of each row, which lets it take late records without the old log.
-USER_RECORDS = Table(
-    "user_records",
-    USERS.columns | {"se_ts": "bigint", "se_sessionid": "bigint", "se_iteminsession": "int"},
-    key=USERS.key,
-    required=USERS.required,
-)
 # Every song record of every incremental delivery, with its place in the order of arrival.
 DELIVERED_SONGS = Table("delivered_songs", STAGE_SONGS.columns | LINE_ORIGIN)
 
@@ -91,7 +85,7 @@ def extend_star(warehouse: Warehouse, load: str) -> None:
     events, catalogue = warehouse.snapshot(STAGE_EVENTS, load), warehouse.read(STAGE_SONGS)
     steps = [
         lambda: add_times(warehouse, append_plays(warehouse, star.plays(events, catalogue), load), load),
-        lambda: _update_users(warehouse, events, load),
+        lambda: merge_users(warehouse, events, load),
     ]
     if warehouse.exists(WAITING_EVENTS):
         steps.append(lambda: hold_unmatched(warehouse, events, catalogue, load))
@@ -101,9 +95,8 @@ def extend_star(warehouse: Warehouse, load: str) -> None:
 def merge_users(
     warehouse: Warehouse, events: DataFrame, load: str | None = None, table: Table = USER_RECORDS
 ) -> None:
-    """Merge events into stored user records. An event older than the stored row overwrites nothing."""
-    stored = [warehouse.read(table)] if warehouse.exists(table) else []
-    latest = star.latest_records(union_all([star.user_records(events), *stored]))
+    """Merge events into the user dimension. An event older than the stored row overwrites nothing."""
+    latest = star.latest_records(union_all([star.user_records(events), warehouse.snapshot(table)]))
     warehouse.replace(table, latest.select(*table.columns), load)
 
 
@@ -174,16 +167,6 @@ def _apply(warehouse: Warehouse, lines: dict[Feed, DataFrame], load: str) -> Non
     warehouse.mark(file_table(EVENT_FEED), load + _DONE)
 
 
-def _update_users(warehouse: Warehouse, events: DataFrame, load: str) -> None:
-    """The user records are made from the whole log once; from then on each delivery is merged in."""
-    if warehouse.loads(STAGE_EVENTS)[-2:] == [*warehouse.loads(USER_RECORDS), load]:
-        merge_users(warehouse, events, load)
-    else:
-        records = star.latest_records(star.user_records(warehouse.read(STAGE_EVENTS)))
-        warehouse.replace(USER_RECORDS, records.select(*USER_RECORDS.columns), load)
-    warehouse.replace(USERS, warehouse.read(USER_RECORDS).select(*USERS.columns), load)
-
-
 def _difference(before: DataFrame, after: DataFrame, table: Table) -> DataFrame:
     counts = [before.selectExpr("1 AS rows_before"), after.selectExpr("1 AS rows_after", "0 AS rows_changed")]
     if table in (USERS, SONGS, ARTISTS):

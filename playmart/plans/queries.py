@@ -164,9 +164,9 @@ def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.scratch(spark)
     incremental.merge_users(warehouse, read_events(spark, data_dir), "staged")
-    before = warehouse.snapshot(incremental.USER_RECORDS)
+    before = warehouse.snapshot(USERS)
     incremental.merge_users(warehouse, delivered_events(spark, data_dir), "delivered")
-    return with_change_type(before, warehouse.read(incremental.USER_RECORDS), USERS)
+    return with_change_type(before, warehouse.read(USERS), USERS)
 
 
 def catalogue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,10 +209,14 @@ def daily_plays_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.refresh_report(warehouse, "delivered")
 
 
-def _restore_delivery(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
+def _restore_delivery(spark: SparkSession, data_dir: str) -> list[str]:
     """The next delivery as a full run takes it: event folder, song folder and mapping file."""
-    event_lines, song_lines = read_event_lines(spark, data_dir), read_song_lines(spark, data_dir)
-    return restore_feed(event_lines), restore_feed(song_lines), write_mapping_file(spark)
+    return side_by_side(
+        spark,
+        lambda: restore_feed(read_event_lines(spark, data_dir)),
+        lambda: restore_feed(read_song_lines(spark, data_dir)),
+        lambda: write_mapping_file(spark),
+    )
 
 
 def _revisions(spark: SparkSession, data_dir: str) -> DataFrame:

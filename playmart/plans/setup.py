@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from playmart.operators.merging import union_all
 from playmart.plans.backfill import WAITING_EVENTS
-from playmart.plans.incremental import DELIVERED_SONGS, USER_RECORDS
+from playmart.plans.incremental import DELIVERED_SONGS
 from playmart.plans.staging import file_table, quarantine_table
 from playmart.schemas import WAREHOUSE_TABLES, Table
 from playmart.sources.feeds import EVENT_FEED, SONG_FEED
@@ -16,7 +16,6 @@ from playmart.sources.warehouse import Warehouse
 _LOAD_RECORDS = (
     *[table(feed) for feed in (EVENT_FEED, SONG_FEED) for table in (file_table, quarantine_table)],
     DELIVERED_SONGS,
-    USER_RECORDS,
     WAITING_EVENTS,
 )
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True, eq=False)
@@ -17,6 +17,7 @@ class Table:
         sort_by: Columns by which files are sorted, if not by the key.
         partition_by: A date or integer column whose values can be replaced one by one.
         buckets: If positive, rows are hashed by key into this many buckets instead of key ranges.
+        unlisted: Columns that the files hold for the jobs' own use, but that SQL does not see.
     """
 
     name: str
@@ -26,6 +27,7 @@ class Table:
     sort_by: tuple[str, ...] = ()
     partition_by: str | None = None
     buckets: int = 0
+    unlisted: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -43,6 +45,12 @@ class Table:
         """The columns that are not part of the key."""
         return [name for name in self.columns if name not in self.key]
 
+    @property
+    def listed(self) -> Table:
+        """The table as the catalog shows it."""
+        columns = {name: kind for name, kind in self.columns.items() if name not in self.unlisted}
+        return replace(self, columns=columns, unlisted=())
+
     def narrowed(self, name: str, columns: Iterable[str], **added: str) -> Table:
         """A table without constraints, of some of these columns and of ``added`` ones with their types."""
         return Table(name, {column: self.columns[column] for column in columns} | added)
@@ -117,6 +125,9 @@ USERS = Table(
     key=("u_user_id",),
     required=("u_user_id",),
 )
+# The same table as its files hold it. Knowing how recent a row is, it takes late records without the old log.
+_RECENCY = {"se_ts": "bigint", "se_sessionid": "bigint", "se_iteminsession": "int"}
+USER_RECORDS = replace(USERS, columns=USERS.columns | _RECENCY, unlisted=tuple(_RECENCY))
 
 SONGS = Table(
     "songs",

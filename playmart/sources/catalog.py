@@ -52,7 +52,7 @@ class Namespace:
 
 def _definition(table: Table) -> str:
     key, order, required = (", ".join(names) for names in (table.key, table.order, table.required))
-    clauses = [f"({table.ddl}) USING parquet"]
+    clauses = [f"({table.listed.ddl}) USING parquet"]
     if table.partition_by:
         clauses.append(f"PARTITIONED BY ({table.partition_by})")
     else:

@@ -70,7 +70,7 @@ class Warehouse:
         self._files(table).mark_dropped()
 
     def read(self, table: Table) -> DataFrame:
-        """The table's current rows."""
+        """The table's current rows, as SQL sees them."""
         return self.spark.table(self.name_of(table))
 
     def snapshot(self, table: Table, load: str | None = None, *, without: str | None = None) -> DataFrame:

@@ -15,16 +15,16 @@ from playmart.operators.ranking import top_per_group
 from playmart.operators.skew import skew_join
 from playmart.plans import star
 from playmart.plans.build import append_plays
-from playmart.plans.incremental import USER_RECORDS, extend_star, merge_users
+from playmart.plans.incremental import extend_star, merge_users
 from playmart.plans.staging import load_feed, loaded_files
-from playmart.schemas import SONGPLAY, WAREHOUSE_TABLES, Table
+from playmart.schemas import SONGPLAY, USER_RECORDS, WAREHOUSE_TABLES, Table
 from playmart.sources.feeds import Feed
 from playmart.sources.scratch import materialize, materialized
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.batches import Schedule
 
 LIVE_USERS = dataclasses.replace(
-    USER_RECORDS, name="live_users", columns=USER_RECORDS.columns | {"event_count": "bigint"}
+    USER_RECORDS, name="live_users", columns=USER_RECORDS.columns | {"event_count": "bigint"}, unlisted=()
 )
 HOURLY_PLAYS = Table(
     "hourly_plays",

@@ -116,6 +116,7 @@ def test_a_delivery_adds_its_plays_and_those_that_waited_for_its_songs(updated):
 
 
 def test_a_delivery_updates_dimensions_but_deletes_no_key(updated):
+    assert updated.read(USERS).columns == list(USERS.columns)
     levels = updated.read(USERS).select("u_user_id", "u_level")
     assert_same_rows(levels, [(1, "paid"), (2, "free"), (3, "free"), (4, "paid")])
     assert_same_rows(updated.read(SONGS).where("s_song_id = 'SO3'"), [("SO3", "West", "AR1", None, None)])
@@ -148,10 +149,10 @@ def test_deliveries_fill_an_empty_warehouse_like_a_full_run(warehouse, tmp_path,
 def test_merging_the_same_records_again_changes_no_dimension(spark, warehouse):
     incremental.merge_users(warehouse, events(spark))
     incremental.merge_songs(warehouse, catalogue(spark))
-    before = [bag(warehouse.read(table)) for table in (incremental.USER_RECORDS, SONGS)]
+    before = [bag(warehouse.read(table)) for table in (USERS, SONGS)]
     incremental.merge_users(warehouse, events(spark, LOG[:1] + LOG[3:]))
     incremental.merge_songs(warehouse, catalogue(spark, CATALOGUE[:2]))
-    assert [bag(warehouse.read(table)) for table in (incremental.USER_RECORDS, SONGS)] == before
+    assert [bag(warehouse.read(table)) for table in (USERS, SONGS)] == before
 
 
 def test_a_second_backfill_with_the_same_songs_adds_nothing(spark, warehouse):
