@@ -44,7 +44,7 @@ def recommend(plays: DataFrame, limit: int = 10) -> DataFrame:
         .agg(F.expr("min(p_artist_id) AS p_artist_id"), F.expr("ceil(log2(1 + sum(p_copies))) AS liking"))
     )
     shelves = _shelves(heard)
-    wanted = _first_places(materialize(_tastes(heard, shelves)), f"songs_heard + {limit}")
+    wanted = materialize(_first_places(_tastes(heard, shelves), f"songs_heard + {limit}"))
     scored = (
         skew_join(wanted, shelves, [*_SHELF, "place"])
         .groupBy("p_user_id", "p_song_id")

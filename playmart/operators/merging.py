@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,16 @@ def touched_partitions(changes: DataFrame, column: str) -> list:
     return sorted(row[0] for row in changes.select(column).distinct().collect())
 
 
+def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The aggregated ``rows`` whose keys are not among the unique keys of ``known``.
+
+    Spark may move an anti join ahead of the aggregation, where it shuffles every row of a hot key to one
+    task. An outer join stays where it is.
+    """
+    marked = known.selectExpr(*keys, "true AS _is_known")
+    return rows.join(marked, list(keys), "left").where("_is_known IS NULL").drop("_is_known")
+
+
 def upsert(stored: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
     """``stored`` with each row of ``changes`` added, in place of any row that has its key."""
     return stored.join(changes, list(table.key), "left_anti").unionByName(changes)

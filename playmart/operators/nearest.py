@@ -8,6 +8,7 @@ from itertools import accumulate, combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.concurrency import side_by_side
 from playmart.functions.values import constant
 from playmart.operators.sequences import Groups
 from playmart.operators.skew import many_to_many_join, skew_join
@@ -50,10 +51,11 @@ def edit_distance_join(
     on = [*keys, "_signature"]
 
     def signed(asked: DataFrame, listed: DataFrame, intact: int) -> list[DataFrame]:
-        return [
-            _with_signatures(asked, texts[0], max_edits, intact, slack=max_edits),
-            materialize(_with_signatures(listed, texts[1], max_edits, intact, slack=0)),
-        ]
+        return side_by_side(
+            left.sparkSession,
+            lambda: materialize(_with_signatures(asked, texts[0], max_edits, intact, slack=max_edits)),
+            lambda: materialize(_with_signatures(listed, texts[1], max_edits, intact, slack=0)),
+        )
 
     asked, listed = signed(left, right, intact=1)
     crowded = materialize(listed.groupBy(*on).count().where(f"count > {crowd}").select(*on))
@@ -85,7 +87,8 @@ def _with_signatures(rows: DataFrame, text: str, spoiled: int, intact: int, slac
         {"_gaps": gaps, "_shifts": list(accumulate(growths, initial=0))}
         for gaps in combinations(range(segments), spoiled)
         for growths in product(range(-slack, slack + 1), repeat=spoiled)
-        if sum(map(abs, growths)) <= slack
+        # Adjacent gaps act as one, so only the last of them needs to vary.
+        if sum(map(abs, growths)) <= slack and not any(growth for gap, growth in zip(gaps, growths) if gap + 1 in gaps)
     ]
     starts = ["0"] + [f"_length * (_gaps[{gap}] + 1) div {segments}" for gap in range(spoiled)]
     ends = [f"_length * _gaps[{gap}] div {segments}" for gap in range(spoiled)] + ["_length"]

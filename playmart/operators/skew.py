@@ -16,7 +16,10 @@ _FEWEST_SHARES = 16
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The size by which Spark plans ``rows``: that of their files, and a generous guess after a join."""
+    """The size by which Spark plans ``rows``: that of their files, and a generous guess after a join.
+
+    It does not grow with an ``explode``. Materialize rows that one has multiplied before joining them.
+    """
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
@@ -85,6 +88,8 @@ def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> D
     on = list(on)
     if fits_broadcast(right):
         return left.join(F.broadcast(right), on)
+    if fits_broadcast(left):
+        return F.broadcast(left).join(right, on)
     hot_on_left, hot_on_right = hot_keys(left, on), hot_keys(right, on)
     salts = []
     if hot_on_left is not None:

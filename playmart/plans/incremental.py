@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from playmart.concurrency import side_by_side
 from playmart.functions.values import one_of
-from playmart.operators.merging import union_all, upsert, with_change_type
+from playmart.operators.merging import union_all, upsert, with_change_type, without_keys
 from playmart.operators.skew import skew_join
 from playmart.plans import star
 from playmart.plans.backfill import WAITING_EVENTS, backfill_plays, hold_unmatched
@@ -112,7 +112,7 @@ def add_times(warehouse: Warehouse, plays: DataFrame, load: str | None = None) -
     stored = warehouse.snapshot(TIME_TABLE).where(
         one_of("t_year", [year for year, _ in months]) & one_of("t_month", [month for _, month in months])
     )
-    warehouse.append(TIME_TABLE, star.times(plays).join(stored, "t_start_time", "left_anti"), load)
+    warehouse.append(TIME_TABLE, without_keys(star.times(plays), stored, TIME_TABLE.key), load)
 
 
 def _take(warehouse: Warehouse, feeds: dict[Feed, _NewLines]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playmart.functions.text import fold
 from playmart.functions.times import event_date
 from playmart.functions.values import present
+from playmart.operators.merging import without_keys
 from playmart.operators.nearest import edit_distance_join, with_adjacent
 from playmart.operators.ranking import first_per_key, top_per_group
 from playmart.operators.skew import skew_join
@@ -149,10 +150,6 @@ def nearest_recordings(events: DataFrame, catalogue: DataFrame, few: int = 16) -
 
 def _misses(events: DataFrame, catalogue: DataFrame, *measures: str) -> DataFrame:
     """One row per played name that is not in the catalogue, with its folded ``artist`` and ``title``."""
-    return (
-        events.where(present(*_NAME))
-        .groupBy(*_NAME)
-        .agg(F.expr("count(*) AS event_count"), *map(F.expr, measures))
-        .join(with_song_name(catalogue).select(*_NAME).distinct(), _NAME, "left_anti")
-        .withColumns({"artist": fold("se_artist"), "title": fold("se_song")})
-    )
+    played = events.where(present(*_NAME)).groupBy(*_NAME).agg(*map(F.expr, ["count(*) AS event_count", *measures]))
+    misses = without_keys(played, with_song_name(catalogue).select(*_NAME).distinct(), _NAME)
+    return misses.withColumns({"artist": fold("se_artist"), "title": fold("se_song")})

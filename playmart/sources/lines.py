@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -54,9 +55,13 @@ def _without_globs(path: str) -> str:
 
 
 def _relative_path(folder: Folder) -> Column:
-    depth = len([part for part in folder.uri.split("/") if part])
-    encoded = f"regexp_replace(_metadata.file_path, '^([^/]+/+){{{depth}}}', '')"
-    return F.expr(f"url_decode(replace({encoded}, '+', '%2B')) AS file_path")
+    """A file's path below the folder. Spark reports a percent-encoded URI, with a varying number of slashes."""
+    uri, path = urlsplit(folder.uri), F.col("_metadata.file_path")
+    prefix = uri.path.rstrip("/") + "/"
+    found = F.locate(prefix, path, len(folder.uri) - len(uri.path) + 1)
+    encoded = F.substr(path, F.when(found > 0, found + len(prefix)).otherwise(1))
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.when(path.contains("%"), decoded).otherwise(encoded).alias("file_path")
 
 
 def _describe(files: DataFrame, folder: Folder) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from playmart.analyses import ANALYSES
+from playmart.operators.merging import without_keys
 from playmart.plans import star, steps
 from playmart.reports import queries as reports
 from playmart.schemas import ARTISTS, SONGPLAY, SONGS, STAGE_EVENTS, STAGE_SONGS, USERS
@@ -67,6 +68,13 @@ def test_the_top_title_reads_five_columns_of_the_log_and_counts_them_before_any_
     assert "TakeOrderedAndProject" in plan
 
 
+def test_known_keys_are_removed_only_after_a_hot_key_is_aggregated(spark, small_dir):
+    events, catalogue = read_staging(spark, small_dir)
+    known = catalogue.selectExpr("ss_title AS se_song").distinct()
+    plan = physical_plan(without_keys(events.groupBy("se_song").count(), known, ["se_song"]))
+    assert plan.index("Join") < plan.index("partial_count")
+
+
 def test_a_line_is_parsed_once_however_many_columns_are_checked(spark, small_dir):
     assert physical_plan(steps.json_coerce(spark, small_dir)).count("from_json") == 1
 
