@@ -65,7 +65,7 @@ def with_running_sums(rows: DataFrame, order: Order, sums: dict[str, str]) -> Da
         name: earlier + F.sum(F.expr(value)).over(so_far)
         for (name, value), earlier in zip(sums.items(), _sums_before_range(ranges, list(sums.values())))
     }
-    return ranges.withColumns(running).drop("_range", "_position")
+    return _task_per_range(ranges).withColumns(running).drop("_range", "_position")
 
 
 @dataclass(frozen=True)
@@ -116,7 +116,8 @@ class Groups:
                 .withColumn("_earlier", over("_earlier").over(_up_to(self._window("_range"), -1)))
             )
             return (
-                ranges.withColumn("_own", over(value).over(_up_to(self._range_window(), 0)))
+                _task_per_range(ranges)
+                .withColumn("_own", over(value).over(_up_to(self._range_window(), 0)))
                 .join(F.broadcast(earlier), [*self.keys, "_range"])
                 .withColumn(name, F.expr(merge))
             )
@@ -136,7 +137,8 @@ class Groups:
                 .withColumn("_across", F.lead("_entry", direction).over(self._window("_range")))
             )
             return (
-                ranges.withColumn(name, F.lead(value, direction).over(self._range_window()))
+                _task_per_range(ranges)
+                .withColumn(name, F.lead(value, direction).over(self._range_window()))
                 .join(F.broadcast(borders), [*self.keys, "_range"])
                 .withColumn(name, F.expr(f"if(_position = _exit, _across, {name})"))
             )
@@ -162,6 +164,11 @@ class Groups:
         return Window.partitionBy(*self.keys, "_range").orderBy("_position")
 
 
+def _task_per_range(ranges: DataFrame) -> DataFrame:
+    """A window's own shuffle would hash some of the ranges into one task, and leave other tasks idle."""
+    return ranges.repartitionById(max(ranges.rdd.getNumPartitions(), 1), "_range")
+
+
 def _up_to(window: WindowSpec, offset: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, offset)
 
