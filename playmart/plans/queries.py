@@ -109,8 +109,12 @@ def etl_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the daily alternative to a full run, since the old log is not matched again.
     """
     warehouse = Warehouse.scratch(spark)
-    staging.import_staging(warehouse, *read_staging(spark, data_dir))
-    build.write_star(warehouse, warehouse.read(STAGE_EVENTS), warehouse.read(STAGE_SONGS))
+    staged = read_staging(spark, data_dir)
+    side_by_side(
+        spark,
+        lambda: staging.import_staging(warehouse, *staged),
+        lambda: build.write_star(warehouse, *staged),
+    )
     return incremental.take_new_lines(warehouse, read_event_lines(spark, data_dir), read_song_lines(spark, data_dir))
 
 
@@ -153,8 +157,12 @@ def songplay_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.scratch(spark)
     events, catalogue = read_staging(spark, data_dir)
-    build.append_plays(warehouse, star.plays(events, catalogue))
-    return build.append_plays(warehouse, star.plays(delivered_events(spark, data_dir), catalogue))
+    _, listens = side_by_side(
+        spark,
+        lambda: build.append_plays(warehouse, star.plays(events, catalogue)),
+        lambda: _new_listens(spark, data_dir),
+    )
+    return build.append_plays(warehouse, star.plays(listens, catalogue))
 
 
 def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,9 +183,13 @@ def catalogue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     The last record to arrive for a song replaces its row whole.
     """
     warehouse = Warehouse.scratch(spark)
-    warehouse.replace(SONGS, star.songs(read_catalogue(spark, data_dir)))
+    _, revisions = side_by_side(
+        spark,
+        lambda: warehouse.replace(SONGS, star.songs(read_catalogue(spark, data_dir))),
+        lambda: _revisions(spark, data_dir),
+    )
     before = warehouse.snapshot(SONGS)
-    incremental.merge_songs(warehouse, _revisions(spark, data_dir))
+    incremental.merge_songs(warehouse, revisions)
     return with_change_type(before, warehouse.read(SONGS), SONGS)
 
 
@@ -204,8 +216,12 @@ def daily_plays_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.scratch(spark)
     events, catalogue = read_staging(spark, data_dir)
-    for load, source in {"staged": events, "delivered": delivered_events(spark, data_dir)}.items():
-        daily.refresh_daily_plays(warehouse, star.counted_plays(source, catalogue), load)
+    _, listens = side_by_side(
+        spark,
+        lambda: daily.refresh_daily_plays(warehouse, star.counted_plays(events, catalogue), "staged"),
+        lambda: _new_listens(spark, data_dir),
+    )
+    daily.refresh_daily_plays(warehouse, star.counted_plays(listens, catalogue), "delivered")
     return daily.refresh_report(warehouse, "delivered")
 
 
@@ -219,5 +235,10 @@ def _restore_delivery(spark: SparkSession, data_dir: str) -> list[str]:
     )
 
 
+def _new_listens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matching and numbering read their events several times, so the delivery is parsed into a table first."""
+    return materialize(star.playable_events(delivered_events(spark, data_dir)).select(*star.PLAY_SOURCES))
+
+
 def _revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(star.last_revisions(delivered_songs(spark, data_dir)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.times import event_date
-from playmart.functions.values import constant, present
+from playmart.functions.values import present
 from playmart.operators.sequences import Groups
 from playmart.plans.star import ARRIVAL_ORDER, identified_songs
 from playmart.schemas import STAGE_EVENTS, Table
@@ -38,11 +38,7 @@ def key_drift(lines: DataFrame, feed: Feed) -> DataFrame:
             F.expr("count(DISTINCT file_path) AS file_count"),
             F.expr("min(arrived_at) AS first_seen"),
         )
-        .select(
-            F.lit(feed.name).alias("feed"),
-            "*",
-            F.array_contains(constant(feed.read_keys, "array<string>"), F.col("json_key")).alias("is_mapped"),
-        )
+        .withColumn("is_mapped", F.col("json_key").isin(feed.read_keys))
     )
 
 

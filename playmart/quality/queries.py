@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.concurrency import side_by_side
 from playmart.operators.merging import union_all
 from playmart.plans import staging, star
 from playmart.quality import deliveries, keys, matching, profile
@@ -42,22 +45,24 @@ def load_files_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     A refused file leaves no row behind, so it can be mended and sent again without doubling any.
     """
     warehouse = Warehouse.scratch(spark)
-    outcomes = []
-    for feed, lines in _delivery(spark, data_dir).items():
+
+    def load(lines: DataFrame, feed: Feed) -> DataFrame:
         staging.load_feed(warehouse, feed, lines, on_bad_line=staging.OnBadLine.REFUSE_FILE)
-        outcomes.append(warehouse.read(staging.file_table(feed)).selectExpr(f"'{feed.name}' AS feed", "*"))
-    return union_all(outcomes).drop("blank_lines")
+        return warehouse.read(staging.file_table(feed)).drop("blank_lines")
+
+    return _for_both_feeds(spark, data_dir, load)
 
 
 def load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the bad lines of both feeds, and return them with the place and cause needed to mend them."""
     warehouse = Warehouse.scratch(spark)
-    rejected = []
-    for feed, lines in _delivery(spark, data_dir).items():
+
+    def quarantine(lines: DataFrame, feed: Feed) -> DataFrame:
         table = staging.quarantine_table(feed)
         warehouse.append(table, staging.bad_lines(parse_lines(lines, feed), feed))
-        rejected.append(warehouse.read(table).selectExpr(f"'{feed.name}' AS feed", "*"))
-    return union_all(rejected)
+        return warehouse.read(table)
+
+    return _for_both_feeds(spark, data_dir, quarantine)
 
 
 def feed_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +70,7 @@ def feed_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The loaders ignore unknown keys, so this is where a new or renamed one shows before its data is missed.
     """
-    return union_all(deliveries.key_drift(lines, feed) for feed, lines in _delivery(spark, data_dir).items())
+    return _for_both_feeds(spark, data_dir, deliveries.key_drift)
 
 
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,5 +132,12 @@ def match_by_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.nearest_recordings(*read_staging(spark, data_dir))
 
 
-def _delivery(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
-    return {EVENT_FEED: read_event_lines(spark, data_dir), SONG_FEED: read_song_lines(spark, data_dir)}
+def _for_both_feeds(spark: SparkSession, data_dir: str, job: Callable[[DataFrame, Feed], DataFrame]) -> DataFrame:
+    """The results of a job on the delivered lines of either feed, marked by its name in column ``feed``."""
+    events, songs = side_by_side(
+        spark,
+        lambda: job(read_event_lines(spark, data_dir), EVENT_FEED),
+        lambda: job(read_song_lines(spark, data_dir), SONG_FEED),
+    )
+    results = {EVENT_FEED.name: events, SONG_FEED.name: songs}
+    return union_all(rows.selectExpr(f"'{name}' AS feed", "*") for name, rows in results.items())
