@@ -11,14 +11,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from playmart.analyses import ANALYSES, analyse, purpose_of
-from playmart.operators.constraints import ConstraintError
+from playmart.errors import PlaymartError
 from playmart.plans import etl, incremental, setup
-from playmart.plans.staging import BadLineError, OnBadLine, line_account
+from playmart.plans.staging import OnBadLine, line_account
 from playmart.quality.keys import verify_star
 from playmart.session import build_session
 from playmart.sources.feeds import read_event_mapping
 from playmart.sources.lines import stream_lines
-from playmart.sources.warehouse import TableExistsError, Warehouse
+from playmart.sources.warehouse import Warehouse
 from playmart.streaming.batches import Schedule
 from playmart.streaming.tables import stream_star
 
@@ -35,7 +35,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     warehouse = Warehouse(build_session(settings=dict(options.conf)), options.namespace, options.location)
     try:
         result = options.command(warehouse, options)
-    except (AnalysisException, BadLineError, ConstraintError, TableExistsError) as refusal:
+    except (AnalysisException, PlaymartError) as refusal:
         log.error("%s", refusal)
         return 1
     if options.output:

@@ -44,7 +44,10 @@ def song_embeddings(plays: DataFrame, dimensions: int = 32, window: int = 2, ste
 
 
 def _centred_directions(vectors: DataFrame, axes: list[str]) -> DataFrame:
-    """All walks drift towards the hits. Taking away the mean leaves what sets a song apart."""
+    """All walks drift towards the hits. Taking away the mean leaves what sets a song apart.
+
+    The mean counts one extra vector of zeros, so that songs keep a direction even if all are alike.
+    """
     centre = vectors.selectExpr(f"array({', '.join(f'sum({axis}) / (count(*) + 1)' for axis in axes)})").first()[0]
     return (
         vectors.withColumn("centre", constant(centre, "array<double>"))

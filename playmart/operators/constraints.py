@@ -10,16 +10,13 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.errors import ConstraintError
 from playmart.functions.values import present
 from playmart.schemas import Table
 
 _REFUSAL = "null in required column"
 
 
-class ConstraintError(ValueError):
-    """Rows break a constraint of their table."""
-
-
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Match ``rows`` to a table by column name. A null in a required column fails the job that reads it.
 

@@ -34,14 +34,14 @@ SONGPLAY_WIDE = Table(
 )
 
 
-def build_star(warehouse: Warehouse, events: DataFrame, catalogue: DataFrame) -> DataFrame:
+def build_star(warehouse: Warehouse, events: DataFrame, catalogue: DataFrame, load: str | None = None) -> DataFrame:
     """Replace the five tables of the star, verify their keys, and return that audit.
 
     Its ``dropped_rows`` are those that staging offered a table but that lacked a required value.
     """
     _, missing = side_by_side(
         warehouse.spark,
-        lambda: write_star(warehouse, events, catalogue),
+        lambda: write_star(warehouse, events, catalogue, load),
         lambda: missing_values(events, catalogue).collect(),
     )
     dropped = {row.table_name: row.violating_rows for row in missing} | {TIME_TABLE.name: 0}

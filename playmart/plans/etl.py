@@ -7,20 +7,24 @@ from itertools import dropwhile
 
 from pyspark.sql import DataFrame
 
+from playmart.errors import UnfinishedDeliveryError
 from playmart.operators.merging import no_rows, union_all
 from playmart.plans.backfill import WAITING_EVENTS, hold_unmatched
 from playmart.plans.build import build_star, write_star
-from playmart.plans.staging import OnBadLine, load_feed
+from playmart.plans.incremental import unfinished_deliveries
+from playmart.plans.staging import OnBadLine, file_table, load_feed
 from playmart.reports.titles import top_titles
 from playmart.schemas import SONGPLAY, SONGS, STAGE_EVENTS, STAGE_SONGS, STAR_TABLES, WAREHOUSE_TABLES, Table
 from playmart.sources.commits import new_load_name
-from playmart.sources.feeds import SONG_FEED, read_event_mapping
+from playmart.sources.feeds import EVENT_FEED, SONG_FEED, read_event_mapping
 from playmart.sources.lines import read_lines
 from playmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 _ATTEMPT = ".attempt-"
+# Deliveries replace some of a run's tables, so its end is noted in one that they only append to.
+_RUN_MARKS, _FINISHED = file_table(EVENT_FEED), ".finished"
 
 
 def run_etl(
@@ -60,6 +64,9 @@ def fill_warehouse(
     the default, starts over.
     """
     run = run or new_load_name("run")
+    if warehouse.has_load(_RUN_MARKS, run + _FINISHED):
+        log.info("%s is finished already", run)
+        return
     feeds = {read_event_mapping(warehouse.spark, mapping_file): event_folder, SONG_FEED: song_folder}
     committed = _committing_attempts(warehouse, run)
     wanted = WAREHOUSE_TABLES[: WAREHOUSE_TABLES.index(stop_after) + 1]
@@ -75,22 +82,34 @@ def fill_warehouse(
         warehouse.drop(WAITING_EVENTS)
     if star_tables := [table for table in STAR_TABLES if table in remaining]:
         write_star(warehouse, warehouse.read(STAGE_EVENTS), warehouse.read(STAGE_SONGS), load, star_tables)
+    if stop_after is WAREHOUSE_TABLES[-1]:
+        warehouse.mark(_RUN_MARKS, run + _FINISHED)
 
 
 def rebuild_star(warehouse: Warehouse) -> DataFrame:
-    """Replace the star from the stored staging tables, without reading a feed, and return its audit."""
+    """Replace the star from the stored staging tables, without reading a feed, and return its audit.
+
+    The commits bear the name of the newest staged load. If a stream is offered that batch again after a
+    crash, it finds its plays there already.
+    """
+    if unfinished := unfinished_deliveries(warehouse):
+        raise UnfinishedDeliveryError(f"take in the new files first, which finishes {', '.join(unfinished)}")
     events, catalogue = warehouse.read(STAGE_EVENTS), warehouse.read(STAGE_SONGS)
+    load = next(reversed(warehouse.loads(STAGE_EVENTS)), None)
     if not warehouse.exists(WAITING_EVENTS):
-        return build_star(warehouse, events, catalogue)
+        return build_star(warehouse, events, catalogue, load)
     # Emptied first, so that a stop halfway cannot leave an event both waiting and played.
     warehouse.replace(WAITING_EVENTS, no_rows(warehouse.spark, WAITING_EVENTS))
-    audit = build_star(warehouse, events, catalogue)
-    hold_unmatched(warehouse, events, catalogue)
+    audit = build_star(warehouse, events, catalogue, load)
+    hold_unmatched(warehouse, events, catalogue, load)
     return audit
 
 
 def run_status(warehouse: Warehouse, run: str) -> DataFrame:
-    """The seven steps of a run: which attempt committed each table and its size, or null for both."""
+    """The seven steps of a run: which attempt committed each table, and its size.
+
+    Both are null for a table that the run has yet to commit, or that a later job has replaced.
+    """
     committed = _committing_attempts(warehouse, run)
 
     def status(step_no: int, table: Table) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import dataclasses
 import logging
+import re
 from collections.abc import Callable
 from functools import partial
 
@@ -80,6 +81,12 @@ def take_new_lines(warehouse: Warehouse, event_lines: DataFrame, song_lines: Dat
     return _take(warehouse, feeds)
 
 
+def unfinished_deliveries(warehouse: Warehouse) -> set[str]:
+    """The load names of deliveries that have claimed files but were cut short."""
+    started = {load for feed in (EVENT_FEED, SONG_FEED) for load in warehouse.loads(file_table(feed))}
+    return {load for load in started if re.fullmatch(f"{_DELIVERY}-[0-9a-f]+", load) and load + _DONE not in started}
+
+
 def extend_star(warehouse: Warehouse, load: str) -> None:
     """Bring the plays, times and users up to date with one load of staged events."""
     events, catalogue = warehouse.snapshot(STAGE_EVENTS, load), warehouse.read(STAGE_SONGS)
@@ -122,7 +129,7 @@ def _take(warehouse: Warehouse, feeds: dict[Feed, _NewLines]) -> DataFrame:
     def lines_of(load: str) -> dict[Feed, DataFrame]:
         return {feed: _lines_to_load(warehouse, feed, new_lines, load) for feed, new_lines in feeds.items()}
 
-    for load in _unfinished_deliveries(warehouse):
+    for load in unfinished_deliveries(warehouse):
         log.info("finishing %s", load)
         _apply(warehouse, lines_of(load), load)
 
@@ -135,12 +142,6 @@ def _take(warehouse: Warehouse, feeds: dict[Feed, _NewLines]) -> DataFrame:
     return union_all(_difference(rows, warehouse.snapshot(table), table) for table, rows in before.items())
 
 
-def _unfinished_deliveries(warehouse: Warehouse) -> set[str]:
-    started = {load for feed in (EVENT_FEED, SONG_FEED) for load in warehouse.loads(file_table(feed))}
-    deliveries = {load.removesuffix(_DONE) for load in started if load.startswith(f"{_DELIVERY}-")}
-    return {load for load in deliveries if load + _DONE not in started}
-
-
 def _lines_to_load(warehouse: Warehouse, feed: Feed, new_lines: _NewLines, load: str) -> DataFrame:
     """The lines of the files that no other load has. Once ``load`` has claimed its files, it keeps to them."""
     lines = new_lines(loaded_files(warehouse, feed, except_load=load))

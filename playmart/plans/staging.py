@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.concurrency import side_by_side
+from playmart.errors import BadLineError
 from playmart.operators.skew import skew_join
 from playmart.schemas import STAGE_EVENTS, STAGE_SONGS, Table
 from playmart.sources.commits import new_load_name
@@ -25,10 +26,6 @@ class OnBadLine(Enum):
     FAIL_LOAD = "fail-load"
 
 
-class BadLineError(ValueError):
-    """A strict load met a bad line and stored nothing."""
-
-
 def quarantine_table(feed: Feed) -> Table:
     """The feed's bad lines, unchanged, with their place and cause."""
     columns = {

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.constraints import ConstraintError, repeated_keys
+from playmart.errors import ConstraintError
+from playmart.operators.constraints import repeated_keys
 from playmart.operators.merging import union_all
 from playmart.plans import star
 from playmart.schemas import ARTISTS, FOREIGN_KEYS, SONGPLAY, SONGS, STAR_TABLES, USERS, Table

@@ -9,6 +9,7 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.errors import TableExistsError
 from playmart.operators.merging import no_rows
 from playmart.schemas import Table
 from playmart.sources.catalog import Namespace
@@ -20,10 +21,6 @@ from playmart.sources.scratch import scratch_folder
 log = logging.getLogger(__name__)
 
 
-class TableExistsError(ValueError):
-    """A table was to be created but is there already."""
-
-
 class Warehouse:
     """The tables of one namespace, which is created if it is missing.
 

@@ -7,9 +7,10 @@ from pathlib import Path
 
 import pytest
 
+from playmart.errors import BadLineError, UnfinishedDeliveryError
 from playmart.plans import daily, etl, incremental, star
 from playmart.plans.backfill import WAITING_EVENTS, backfill_plays, hold_unmatched
-from playmart.plans.staging import BadLineError, OnBadLine, quarantine_table
+from playmart.plans.staging import OnBadLine, quarantine_table
 from playmart.quality.keys import verify_star
 from playmart.schemas import ARTISTS, SONGPLAY, SONGS, STAGE_EVENTS, STAGE_SONGS, TIME_TABLE, USERS, WAREHOUSE_TABLES
 from playmart.sources.feeds import EVENT_FEED
@@ -70,7 +71,7 @@ def undisturbed(spark, inputs) -> dict[str, Counter]:
 @pytest.fixture(scope="module")
 def updated(spark, inputs, grown_folders) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    etl.run_etl(warehouse, *inputs, keep_unmatched=True)
+    etl.run_etl(warehouse, *inputs, "nightly", keep_unmatched=True)
     incremental.take_new_files(warehouse, *grown_folders)
     return warehouse
 
@@ -130,6 +131,19 @@ def test_offering_the_same_files_again_changes_nothing(updated, grown_folders):
     assert files(updated) == before
 
 
+def test_a_finished_run_stays_finished_after_a_delivery(updated, inputs):
+    before = files(updated)
+    etl.run_etl(updated, *inputs, "nightly")
+    assert files(updated) == before
+
+
+def test_the_star_is_not_rebuilt_while_a_delivery_is_unfinished(warehouse, grown_folders):
+    with stopping_before(warehouse, STAGE_SONGS) as stopping:
+        incremental.take_new_files(stopping, *grown_folders)
+    with pytest.raises(UnfinishedDeliveryError):
+        etl.rebuild_star(warehouse)
+
+
 @pytest.mark.parametrize("table", [STAGE_EVENTS, WAITING_EVENTS, USERS], ids=lambda table: table.name)
 def test_a_delivery_that_was_cut_short_is_finished_by_the_next_call(warehouse, inputs, grown_folders, updated, table):
     etl.run_etl(warehouse, *inputs, keep_unmatched=True)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from playmart.plans.staging import BadLineError, OnBadLine, file_table, line_account, load_feed, quarantine_table
+from playmart.errors import BadLineError
+from playmart.plans.staging import OnBadLine, file_table, line_account, load_feed, quarantine_table
 from playmart.schemas import STAGE_EVENTS
 from playmart.sources.feeds import EVENT_FEED
 from playmart.sources.lines import read_lines

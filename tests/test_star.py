@@ -6,7 +6,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from playmart.operators.constraints import ConstraintError
+from playmart.errors import ConstraintError
 from playmart.plans import build, star
 from playmart.quality.keys import verify_star
 from playmart.reports.titles import plays_by_title, top_titles

@@ -7,8 +7,10 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from playmart.plans.backfill import WAITING_EVENTS
+from playmart.plans.etl import rebuild_star
 from playmart.plans.staging import quarantine_table
-from playmart.schemas import EVENT_LINES, SONGPLAY, STAGE_EVENTS
+from playmart.schemas import EVENT_LINES, SONGPLAY, STAGE_EVENTS, STAGE_SONGS
 from playmart.sources.feeds import EVENT_FEED
 from playmart.sources.lines import stream_lines
 from playmart.streaming import matches, queries, tables, visits
@@ -65,6 +67,21 @@ def test_lines_are_staged_and_quarantined_once_across_a_crash(spark, warehouse,
     assert_same_rows(warehouse.read(quarantine_table(EVENT_FEED)).select("file_path"), [("a.json",)])
 
 
+def test_a_rebuild_between_crash_and_restart_doubles_no_play(spark, warehouse, tmp_path):
+    def run(handle):
+        lines = stream_lines(spark, tmp_path / "inbox")
+        tables.stream_star(handle, EVENT_FEED, lines, Schedule(tmp_path / "checkpoint")).awaitTermination()
+
+    warehouse.append(STAGE_SONGS, made_up.catalogue(spark))
+    warehouse.create(WAITING_EVENTS)
+    made_up.write_feed_file(tmp_path / "inbox" / "a.json", [event(), event(song="Unlisted")])
+    with stopping_before(warehouse, SONGPLAY) as stopping:
+        run(stopping)
+    rebuild_star(warehouse)
+    run(warehouse)
+    assert [warehouse.read(table).count() for table in (SONGPLAY, WAITING_EVENTS)] == [1, 1]
+
+
 def test_a_play_keeps_its_id_when_an_earlier_one_arrives(spark, warehouse, feed):
     feed(tables.stream_plays, [at(HOUR, userid=1), at(HOUR, userid=None)], made_up.catalogue(spark))
     feed(tables.stream_plays, [at(0, userid=2)], made_up.catalogue(spark))

@@ -11,11 +11,11 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from playmart.operators.constraints import ConstraintError
+from playmart.errors import ConstraintError, TableExistsError
 from playmart.plans import setup
 from playmart.schemas import SONGPLAY, SONGS, WAREHOUSE_TABLES, Table
 from playmart.sources.scratch import CHECKPOINT_DIR, materialize, materialized, shared_folder
-from playmart.sources.warehouse import TableExistsError, Warehouse
+from playmart.sources.warehouse import Warehouse
 from tests import made_up
 from tests.compare import assert_same_rows, physical_plan
 
