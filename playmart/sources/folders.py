@@ -57,12 +57,12 @@ class Folder:
             raise OSError(f"cannot create {self}")
         return self
 
-    def write_file(self, name: str, text: str) -> str:
-        """Create a small text file in this folder, and return its path."""
+    def write_file(self, name: str, content: str | bytes) -> str:
+        """Create a small file in this folder, and return its path."""
         file = self / name
         stream = self._system.create(file._path(), False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         return str(file)
