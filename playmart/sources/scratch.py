@@ -38,23 +38,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table.
 
     Unlike a checkpoint, it can be read column by column and has a measured size, from which later joins
     are planned. That makes it the choice for wide rows and for loops.
     """
-    return _written(rows, scratch_folder(rows.sparkSession))
+    return _written(rows, scratch_folder(rows.sparkSession), compression)
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, compression: str | None = None) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but only for the block. A stream would else keep files of every batch."""
     spark = rows.sparkSession
     with Folder.at(spark, shared_folder(spark)).temporary_child() as folder:
-        yield _written(rows, folder)
+        yield _written(rows, folder, compression)
 
 
-def _written(rows: DataFrame, folder: Folder) -> DataFrame:
-    rows.write.mode("append").parquet(str(folder))
+def _written(rows: DataFrame, folder: Folder, compression: str | None) -> DataFrame:
+    rows.write.mode("append").parquet(str(folder), compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
