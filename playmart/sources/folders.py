@@ -5,6 +5,7 @@ PySpark has no API for files, so this goes through Hadoop's, which shares Spark'
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -14,6 +15,11 @@ from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+def without_globs(path: str) -> str:
+    """A path as a pattern that matches only itself. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
 @dataclass(frozen=True)
 class Folder:
     """A qualified Hadoop path with the few operations that the jobs need."""
@@ -52,6 +58,17 @@ class Folder:
         """The number of entries that match a glob. It is far quicker than fetching their names."""
         return len(self._glob(pattern))
 
+    def files(self, pattern: str) -> Iterator[str]:
+        """The paths, relative to this folder, of the files that match a glob or lie below a folder that does."""
+        for entry in self._glob(pattern):
+            found = self._system.listFiles(entry.getPath(), True)
+            while found.hasNext():
+                yield found.next().getPath().toString().removeprefix(f"{self.location}/")
+
+    def size(self) -> int:
+        """The bytes of all files below this folder."""
+        return self._system.getContentSummary(self._path()).getLength()
+
     def make(self) -> Folder:
         if not self._system.mkdirs(self._path()):
             raise OSError(f"cannot create {self}")
@@ -76,6 +93,10 @@ class Folder:
         if not self._system.rename(self._path(), path):
             raise OSError(f"cannot move {self} to {target}")
 
+    def remove(self) -> None:
+        """Remove the folder with all in it. Only for folders that the caller has made and filled itself."""
+        self._system.delete(self._path(), True)
+
     @contextmanager
     def temporary_child(self) -> Iterator[Folder]:
         """Make a subfolder with a new, unique name, and remove that subfolder after the block."""
@@ -83,7 +104,7 @@ class Folder:
         try:
             yield child
         finally:
-            self._system.delete(child._path(), True)
+            child.remove()
 
     def session_child(self) -> Folder:
         """Make a subfolder with a new, unique name that is removed when the application ends."""
@@ -92,7 +113,7 @@ class Folder:
         return child
 
     def _glob(self, pattern: str) -> Sequence[JavaObject]:
-        return self._system.globStatus((self / pattern)._path()) or []
+        return self._system.globStatus(self._path_class(f"{without_globs(self.location)}/{pattern}")) or []
 
     def _path(self) -> JavaObject:
         return self._path_class(f"{self.location}/")
