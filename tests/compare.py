@@ -5,24 +5,23 @@ from __future__ import annotations
 import io
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from contextlib import redirect_stdout
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from playmart.crosscheck import with_definitions
 
-TABLES = ("stage_events", "stage_songs", "event_lines", "song_lines")
-
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the tables of a data set as views."""
     database = duckdb.connect()
-    for table in TABLES:
-        database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+    for table in Path(data_dir).glob("*.parquet"):
+        database.read_parquet(str(table)).create_view(table.stem)
     return database
 
 
@@ -38,6 +37,22 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_by_step(rows: DataFrame) -> list[tuple[str, int]]:
+    """Run a query, and tell how many rows each step of its plan gave."""
+
+    def steps(node) -> Iterator[tuple[str, int]]:
+        if node.metrics().contains("numOutputRows"):
+            yield node.nodeName(), node.metrics().apply("numOutputRows").value()
+        children = [node.children().apply(at) for at in range(node.children().size())]
+        if node.nodeName() == "AdaptiveSparkPlan":
+            children = [node.executedPlan()]
+        for child in [node.plan()] if node.nodeName().endswith("QueryStage") else children:
+            yield from steps(child)
+
+    rows.collect()
+    return list(steps(rows._jdf.queryExecution().executedPlan()))
+
+
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """Rows as a multiset, in which NaN equals NaN."""
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
