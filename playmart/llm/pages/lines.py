@@ -93,9 +93,8 @@ class _LineParser(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS or tag == "br":
             self._end_line()
-        if tag in _BLOCKS:
-            while self._top.block.tag in _CLOSES.get(tag, ()) or (self._top.block.tag == "p" and not self._top.is_unread):
-                self._close(self._top.block.tag)
+        while tag in _BLOCKS and self._is_closed_by(tag):
+            self._close(self._top.block.tag)
         self._tags += 1
         if tag not in _VOID:
             self._push(tag, dict(attrs))
@@ -123,6 +122,11 @@ class _LineParser(HTMLParser):
         self._end_line()
         self._top.end = len(self.lines)
 
+    def _is_closed_by(self, tag: str) -> bool:
+        """Whether a new block ends the open one. Any block ends a paragraph, unless it is inside a picture or such."""
+        block = self._top.block
+        return block.tag in _CLOSES.get(tag, ()) or (block.tag == "p" and self._top.is_unread == block.is_unread)
+
     def _push(self, tag: str, attrs: dict[str, str | None]) -> None:
         parent, is_block = self._top, tag in _BLOCKS
         element = Element(tag, parent, len(self.lines), is_furniture=_is_furniture(tag, attrs))
@@ -130,7 +134,7 @@ class _LineParser(HTMLParser):
         element.is_unread = parent.is_unread or tag in _UNREAD or is_aside or _is_hidden(attrs)
         element.in_link = parent.in_link or (tag == "a" and "href" in attrs)
         element.block = element if is_block else parent.block
-        element.box = element if tag in _LAYOUT else parent.box
+        element.box = element if tag in _LAYOUT or tag == "td" else parent.box
         element.article = element if _is_article(tag, attrs) else parent.article
         self._top = element
         self._open[tag] += 1
