@@ -15,6 +15,8 @@ ASSUMED_ACCURACY = 0.85
 _ASSUMED_VOTES, _ASSUMED_SHARE = 10, 0.25
 # How firmly the classifier is held to the reliabilities, as a share of the candidates.
 _RIDGE = 0.02
+# The weight of each copy of a candidate in which one labeler is silenced.
+_DROPOUT = 0.05
 _TOLERANCE = 1e-9
 
 
@@ -44,9 +46,15 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, prior: float = PR
 
 
 def fit_classifier(votes: np.ndarray, traits: np.ndarray, counts: np.ndarray, accuracies: np.ndarray) -> np.ndarray:
-    """Logistic regression on the soft labels. Its weights are for a constant, each vote and each 0/1 trait."""
-    features = np.column_stack([np.ones(len(votes)), votes, traits])
-    labels, shares = posterior(votes, accuracies), counts / (counts.sum() + _ASSUMED_VOTES)
+    """Logistic regression on the soft labels. Its weights are for a constant, each vote and each 0/1 trait.
+
+    Every candidate is also shown with each labeler silenced in turn. The classifier would else only repeat the
+    vote, and never learn from the traits what to do where a labeler misses a case.
+    """
+    heard = np.vstack([np.ones(len(accuracies)), 1 - np.eye(len(accuracies))])
+    features = np.vstack([np.column_stack([np.ones(len(votes)), votes * mask, traits]) for mask in heard])
+    labels = np.tile(posterior(votes, accuracies), len(heard))
+    shares = np.outer([1, *[_DROPOUT] * len(accuracies)], counts / (counts.sum() + _ASSUMED_VOTES)).ravel()
     centre = np.concatenate([[PRIOR_LOG_ODDS], _logit(accuracies), np.zeros(traits.shape[1])])
     # Stepping by a bound on the curvature lowers the loss every time (Böhning and Lindsay, 1988).
     curvature = features.T @ (features * shares[:, None]) / 4 + _RIDGE * np.eye(len(centre))
