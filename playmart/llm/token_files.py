@@ -31,7 +31,7 @@ from playmart.llm.arrays import as_packed, from_packed
 from playmart.llm.byte_pairs import WordwiseTokenizer, worker_tokenizer
 from playmart.llm.tasks import as_text, even_slices, ship_code, text_chunks, utf8
 from playmart.session import shuffle_partitions
-from playmart.sources.folders import Folder
+from playmart.sources.folders import Folder, without_globs
 from playmart.sources.scratch import materialized
 
 RANKS_FILE = "ranks.u32"
@@ -79,6 +79,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     The ids are little-endian unsigned 32-bit integers, as ``numpy.frombuffer`` takes them.
     """
     ship_code(spark)
+    folder = without_globs(folder)
     ranks = spark.read.load(f"{folder}/{RANKS_FILE}", "binaryFile").select("content").collect()
     by_rank = spark.sparkContext.broadcast(np.frombuffer(b"".join(row.content for row in ranks), "<u4"))
 
