@@ -14,12 +14,15 @@ from playmart.operators.skew import repeated_join, skew_join
 from playmart.sources.scratch import materialize
 
 
-def item_communities(ties: DataFrame, min_gain: float = 0.02, max_passes: int = 12) -> DataFrame:
+def item_communities(ties: DataFrame, min_gain: float = 0.02) -> DataFrame:
     """Take one row per (``user``, ``item``) with a whole ``weight``, and give each ``item`` a ``label``.
 
     ``affinity`` is the share of the item's weight that comes from users of its own community. Passes end
-    once one adds less than ``min_gain`` to the modularity. The result is the same in every run.
+    once one adds less than ``min_gain`` to the modularity. As that cannot exceed 1, they do end. The result is the
+    same in every run.
     """
+    if min_gain <= 0:
+        raise ValueError("the least gain must be positive")
     degrees = {
         side: materialize(ties.groupBy(side).agg(F.expr("sum(weight) AS degree"))) for side in ("user", "item")
     }
@@ -44,9 +47,8 @@ def item_communities(ties: DataFrame, min_gain: float = 0.02, max_passes: int =
         )
 
     items, modularity = degrees["item"].withColumn("label", F.xxhash64("item")), 0.0
-    for _ in range(max_passes):
+    while True:
         items = adopt("item", "user", adopt("user", "item", items))
         before, modularity = modularity, (items.selectExpr("sum(gain)").first()[0] or 0) / total
         if modularity - before < min_gain:
-            break
-    return items.selectExpr("item", "label", "votes / degree AS affinity")
+            return items.selectExpr("item", "label", "votes / degree AS affinity")

@@ -15,7 +15,7 @@ SHARES = ("night_share", "morning_share", "afternoon_share", "evening_share")
 Centres = list[list[float]]
 
 
-def listener_segments(events: DataFrame, tolerance: float = 0.002, max_passes: int = 100) -> DataFrame:
+def listener_segments(events: DataFrame, tolerance: float = 0.002) -> DataFrame:
     """Each user's share of listens in the four quarters of the UTC day, and their k-means segment.
 
     Lloyd's algorithm starts from one centre per quarter, which the DataFrame k-means of MLlib cannot be
@@ -30,12 +30,11 @@ def listener_segments(events: DataFrame, tolerance: float = 0.002, max_passes: i
     )
     corners = [[float(name == own) for name in SHARES] for own in SHARES]
     centres, (means, _) = corners, _reassign(users, corners, corners)
-    for _ in range(max_passes):
+    while True:
         next_means, moving = _reassign(users, centres, means)
         if moving <= tolerance:
-            break
+            return _with_nearest(users, centres, "segment_no")
         centres, means = means, next_means
-    return _with_nearest(users, centres, "segment_no")
 
 
 def _reassign(users: DataFrame, old: Centres, new: Centres) -> tuple[Centres, float]:
