@@ -13,6 +13,10 @@ class ConstraintError(PlaymartError):
     """Rows break a constraint of their table."""
 
 
+class LayoutError(PlaymartError):
+    """Files were to be added to a table that is distributed differently."""
+
+
 class TableExistsError(PlaymartError):
     """A table was to be created but is there already."""
 

@@ -8,7 +8,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+from playmart.errors import PlaymartError
 from playmart.schemas import Table
+from playmart.session import is_one_machine
 from playmart.sources.folders import Folder
 
 
@@ -22,6 +24,8 @@ class Namespace:
         given = Folder.at(spark, location) if location else None
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`" + (f" LOCATION {_quoted(given)}" if given else ""))
         self.folder = given or Folder.at(spark, unquote(spark.catalog.getDatabase(name).locationUri))
+        if not given and self.folder.uri.startswith("file:") and not is_one_machine(spark):
+            raise PlaymartError(f"{self.folder} may be local to one machine; name a location that all executors share")
 
     def name_of(self, table: Table) -> str:
         return f"`{self._name}`.`{table.name}`"
@@ -34,12 +38,13 @@ class Namespace:
 
     def point_table(self, table: Table, folder: Folder) -> None:
         """Make the table read ``folder``. A partitioned one is left without partitions."""
-        if table.partition_by:
+        name, exists = self.name_of(table), self.has(table)
+        if exists and not table.partition_by and self._property(table, "buckets") == str(table.buckets):
+            self._spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(folder)}")
+            return
+        if exists:
             self.drop(table)
-        if self.has(table):
-            self._spark.sql(f"ALTER TABLE {self.name_of(table)} SET LOCATION {_quoted(folder)}")
-        else:
-            self._spark.sql(f"CREATE TABLE {self.name_of(table)} {_definition(table)} LOCATION {_quoted(folder)}")
+        self._spark.sql(f"CREATE TABLE {name} {_definition(table)} LOCATION {_quoted(folder)}")
 
     def point_partitions(self, table: Table, folders: Mapping[str, Folder]) -> None:
         """Make each of the partitions, given by its value, read its folder."""
@@ -49,6 +54,9 @@ class Namespace:
             self._spark.sql(f"ALTER TABLE {self.name_of(table)} DROP IF EXISTS {', '.join(specs)}")
             self._spark.sql(f"ALTER TABLE {self.name_of(table)} ADD {added}")
 
+    def _property(self, table: Table, name: str) -> str | None:
+        return dict(self._spark.sql(f"SHOW TBLPROPERTIES {self.name_of(table)}").collect()).get(name)
+
 
 def _definition(table: Table) -> str:
     key, order, required = (", ".join(names) for names in (table.key, table.order, table.required))
@@ -59,9 +67,8 @@ def _definition(table: Table) -> str:
         clauses.append("OPTIONS (recursiveFileLookup 'true')")
     if table.buckets:
         clauses.append(f"CLUSTERED BY ({key}) SORTED BY ({order}) INTO {table.buckets} BUCKETS")
-    clauses.append(
-        f"TBLPROPERTIES ('primary_key' = '{key}', 'sorted_by' = '{order}', 'required_columns' = '{required}')"
-    )
+    properties = {"primary_key": key, "sorted_by": order, "required_columns": required, "buckets": table.buckets}
+    clauses.append(f"TBLPROPERTIES ({', '.join(f'{name} = {_quoted(value)}' for name, value in properties.items())})")
     return " ".join(clauses)
 
 
