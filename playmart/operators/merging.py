@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from playmart.schemas import Table
 
@@ -21,6 +24,12 @@ def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     return spark.range(1).limit(0).selectExpr(*[f"CAST(NULL AS {t}) AS {name}" for name, t in table.columns.items()])
 
 
+def small_table(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
+    """A few rows, such as a job's report, as a frame that needs no Python worker."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+
+
 def touched_partitions(changes: DataFrame, column: str) -> list:
     """The values of a partition column in ``changes``: dates or slice numbers, and so few enough to fetch."""
     return sorted(row[0] for row in changes.select(column).distinct().collect())

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from playmart.operators.merging import union_all
 from playmart.plans.backfill import WAITING_EVENTS
 from playmart.plans.incremental import DELIVERED_SONGS
 from playmart.plans.staging import file_table, quarantine_table
-from playmart.schemas import WAREHOUSE_TABLES, Table
+from playmart.schemas import SONGPLAY, WAREHOUSE_TABLES, Table
 from playmart.sources.feeds import EVENT_FEED, SONG_FEED
 from playmart.sources.warehouse import Warehouse
 
@@ -26,16 +28,19 @@ def drop_tables(warehouse: Warehouse) -> None:
         warehouse.drop(table)
 
 
-def create_tables(warehouse: Warehouse) -> None:
-    """Create the seven tables empty. One that exists already is an error."""
+def create_tables(warehouse: Warehouse, fact_buckets: int = 0) -> None:
+    """Create the seven tables empty. One that exists already is an error.
+
+    With ``fact_buckets``, every later job spreads the plays by id over so many buckets, instead of over id ranges.
+    """
     for table in WAREHOUSE_TABLES:
-        warehouse.create(table)
+        warehouse.create(replace(table, buckets=fact_buckets) if table is SONGPLAY else table)
 
 
-def reset(warehouse: Warehouse) -> None:
+def reset(warehouse: Warehouse, fact_buckets: int = 0) -> None:
     """Leave the seven tables empty, whatever was there before. Unrelated tables stay as they are."""
     drop_tables(warehouse)
-    create_tables(warehouse)
+    create_tables(warehouse, fact_buckets)
 
 
 def describe_tables(warehouse: Warehouse) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 
 @dataclass(frozen=True, eq=False)
@@ -18,6 +18,7 @@ class Table:
         partition_by: A date or integer column whose values can be replaced one by one.
         buckets: If positive, rows are hashed by key into this many buckets instead of key ranges.
         unlisted: Columns that the files hold for the jobs' own use, but that SQL does not see.
+        derived: Further such columns, each with the type and the SQL expression that every write fills it from.
     """
 
     name: str
@@ -28,6 +29,7 @@ class Table:
     partition_by: str | None = None
     buckets: int = 0
     unlisted: tuple[str, ...] = ()
+    derived: dict[str, tuple[str, str]] = field(default_factory=dict)
 
     @property
     def ddl(self) -> str:
@@ -51,6 +53,12 @@ class Table:
         columns = {name: kind for name, kind in self.columns.items() if name not in self.unlisted}
         return replace(self, columns=columns, unlisted=())
 
+    @property
+    def with_derived(self) -> Table:
+        """The table with its derived columns as ordinary ones, to read them."""
+        kinds = {name: kind for name, (kind, _) in self.derived.items()}
+        return replace(self, columns=self.columns | kinds, derived={})
+
     def narrowed(self, name: str, columns: Iterable[str], **added: str) -> Table:
         """A table without constraints, of some of these columns and of ``added`` ones with their types."""
         return Table(name, {column: self.columns[column] for column in columns} | added)
@@ -111,6 +119,8 @@ SONGPLAY = Table(
     },
     key=("p_songplay_id",),
     required=("p_songplay_id", "p_start_time", "p_user_id", "p_song_id", "p_artist_id", "p_session_id"),
+    # Spark skips no Parquet data by a zoneless timestamp, but it does by a date.
+    derived={"p_start_date": ("date", "CAST(p_start_time AS date)")},
 )
 
 USERS = Table(

@@ -7,8 +7,9 @@ written to a draft folder, and one rename then makes them a named *load* of the
     <location>/songplay/v00000002/00000002_delivery-7/part-*.parquet
 
 An append adds a load to the current version, and a replacement starts the next version. A load's folder is
-thus also the durable record of its commit. Committed files are never changed or removed, so running queries
-keep their input. This expects one writer per table and a file system with atomic renames.
+thus also the durable record of its commit. A version also records over how many buckets its rows are spread.
+Committed files are never changed, so running queries keep their input. This expects one writer per table and a
+file system with atomic renames.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from playmart.sources.folders import Folder
 _DIGITS = 8
 _ANY_NUMBER = "[0-9]" * _DIGITS
 _DROPPED = ".dropped"
+_BUCKETS = "_buckets-"
+# How the names of micro-batches begin.
+STREAM_LOAD = "stream-"
 
 
 def new_load_name(kind: str = "load") -> str:
@@ -29,6 +33,10 @@ def new_load_name(kind: str = "load") -> str:
     return f"{kind}-{uuid.uuid4().hex}"
 
 
+def load_count(version: Folder) -> int:
+    return version.count(f"{_ANY_NUMBER}_*")
+
+
 def partition_folders(*loads: Folder) -> dict[str, Folder]:
     """The folder of each partition value, in the last of the loads that has it."""
     return {name.partition("=")[2]: load / name for load in loads for name in load.names("*=*")}
@@ -53,7 +61,12 @@ class TableFiles:
     def state(self) -> tuple[Folder | None, int]:
         """The current version and the number of its loads. Every commit changes one of them."""
         version = self.current()
-        return version, version.count(f"{_ANY_NUMBER}_*") if version else 0
+        return version, load_count(version) if version else 0
+
+    def buckets(self) -> int:
+        """The number of buckets that the current version was declared with, or 0."""
+        version = self.current()
+        return sum(int(name.removeprefix(_BUCKETS)) for name in version.names(f"{_BUCKETS}*")) if version else 0
 
     def add_load(self, files: Folder, load: str) -> Folder:
         """Commit files as the next load of the current version, and return where they now lie."""
@@ -62,13 +75,16 @@ class TableFiles:
         files.move_to(committed)
         return committed
 
-    def start_version(self, files: Folder, load: str, draft: Folder) -> None:
-        """Commit files as the only load of a new version, which is put together in the empty ``draft``."""
-        files.move_to(draft / _load_folder(1, load))
-        draft.move_to(self._next_version())
-
-    def start_empty_version(self) -> None:
-        self._next_version().make()
+    def start_version(self, draft: Folder, buckets: int, first_load: tuple[str, Folder] | None = None) -> Folder:
+        """Commit a new version, empty or with one named load. It is put together in the empty ``draft``."""
+        if buckets:
+            (draft / f"{_BUCKETS}{buckets}").make()
+        if first_load:
+            name, files = first_load
+            files.move_to(draft / _load_folder(1, name))
+        version = self._next_version()
+        draft.move_to(version)
+        return version
 
     def mark_dropped(self) -> None:
         """Keep later sessions from finding the table's files."""

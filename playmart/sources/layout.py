@@ -8,46 +8,33 @@ from pyspark.sql import DataFrame
 
 from playmart.operators.constraints import conform, refusing_nulls
 from playmart.operators.sequences import sorted_ranges
-from playmart.operators.skew import fits_broadcast
 from playmart.schemas import Table
 from playmart.sources.folders import Folder
 
 
-def write_files(rows: DataFrame, table: Table, folder: Folder, *, in_key_order: bool = False) -> None:
+def write_files(
+    rows: DataFrame, table: Table, folder: Folder, *, in_key_order: bool = False, rows_per_file: int = 0
+) -> None:
     """Validate ``rows`` against ``table`` and write them to a folder that does not exist yet.
 
     Keyed tables are written as sorted files with disjoint key ranges, which lets readers skip files by
     their statistics. Pass ``in_key_order`` for rows that are laid out so already, to save the shuffle.
+    A positive ``rows_per_file`` cuts larger ranges or buckets into several files.
     """
     rows = conform(rows, table)
     partition = [table.partition_by] if table.partition_by else []
+    if table.buckets:
+        rows = rows.repartition(table.buckets, *table.key)
+    elif (partition or table.order) and not in_key_order:
+        rows = sorted_ranges(rows, [*partition, *table.order])
+    rows = rows.selectExpr("*", *[f"{value} AS {name}" for name, (_, value) in table.derived.items()])
+    writer = rows.write.partitionBy(*partition).option("maxRecordsPerFile", rows_per_file)
     with refusing_nulls():
         if table.buckets:
-            _write_bucketed(rows, table, partition, folder)
-            return
-        ordered = rows if in_key_order else _in_key_order(rows, partition, table.order)
-        ordered.write.partitionBy(*partition).parquet(str(folder))
-
-
-def _in_key_order(rows: DataFrame, partition: list[str], order: tuple[str, ...]) -> DataFrame:
-    """A small table of many partitions spends its time opening files, so all cores share in that."""
-    if partition and fits_broadcast(rows):
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        return rows.repartition(cores, *partition).sortWithinPartitions(*partition, *order)
-    return sorted_ranges(rows, [*partition, *order]) if partition or order else rows
-
-
-def _write_bucketed(rows: DataFrame, table: Table, partition: list[str], folder: Folder) -> None:
-    """One sorted file per bucket, so that joins and aggregations on the key need no shuffle.
-
-    Spark buckets only through the catalog, hence the short-lived external table over the folder.
-    """
-    name = f"playmart_draft_{uuid.uuid4().hex}"
-    (
-        rows.repartition(table.buckets, *table.key)
-        .write.partitionBy(*partition)
-        .bucketBy(table.buckets, *table.key)
-        .sortBy(*table.order)
-        .saveAsTable(name, format="parquet", path=str(folder))
-    )
-    rows.sparkSession.sql(f"DROP TABLE {name}")
+            # Spark buckets only through the catalog, hence the short-lived external table over the folder.
+            name = f"playmart_draft_{uuid.uuid4().hex}"
+            bucketed = writer.bucketBy(table.buckets, *table.key).sortBy(*table.order)
+            bucketed.saveAsTable(name, format="parquet", path=str(folder))
+            rows.sparkSession.sql(f"DROP TABLE {name}")
+        else:
+            writer.parquet(str(folder))

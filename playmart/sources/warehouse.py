@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
+import dataclasses
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.errors import TableExistsError
+from playmart.errors import LayoutError, TableExistsError
 from playmart.operators.merging import no_rows
 from playmart.schemas import Table
 from playmart.sources.catalog import Namespace
-from playmart.sources.commits import TableFiles, new_load_name, partition_folders
+from playmart.sources.commits import TableFiles, load_count, new_load_name, partition_folders
 from playmart.sources.folders import Folder
 from playmart.sources.layout import write_files
 from playmart.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
+_DRAFTS = "_drafts"
+
 
 class Warehouse:
     """The tables of one namespace, which is created if it is missing.
@@ -28,12 +31,14 @@ class Warehouse:
     The files decide what a table holds, and the catalog is brought in line with them on every use. So a
     session needs no lasting catalog, and a crash between the two does no harm.
 
-    Every commit has a name, its *load*, and a table takes each name once.
+    Every commit has a name, its *load*, and a table takes each name once. A table that was declared with
+    buckets keeps them through every write, until it is dropped or replaced under another declaration.
     """
 
     def __init__(self, spark: SparkSession, namespace: str, location: str | None = None) -> None:
         self._catalog = Namespace(spark, namespace, location)
         self._last_seen: dict[str, tuple[Folder, int]] = {}
+        self._own_loads: dict[Folder, int] = {}  # for each version that this object began
         self.spark, self.namespace, self.root = spark, namespace, self._catalog.folder
 
     @classmethod
@@ -53,8 +58,7 @@ class Warehouse:
         """Create an empty table."""
         if self.exists(table):
             raise TableExistsError(f"{self.namespace}.{table.name} exists already")
-        self._files(table).start_empty_version()
-        self._sync(table)
+        self._start_version(table)
 
     def create_missing(self, *tables: Table) -> None:
         for table in tables:
@@ -66,23 +70,32 @@ class Warehouse:
         self._catalog.drop(table)
         self._files(table).mark_dropped()
 
+    def layout(self, table: Table) -> Table:
+        """The description in which to write the table: with its stored buckets, unless it declares some itself."""
+        buckets = table.buckets or self._files(table).buckets()
+        return table if buckets == table.buckets else dataclasses.replace(table, buckets=buckets)
+
     def read(self, table: Table) -> DataFrame:
         """The table's current rows, as SQL sees them."""
         return self.spark.table(self.name_of(table))
 
     def snapshot(self, table: Table, load: str | None = None, *, without: str | None = None) -> DataFrame:
         """The rows of one ``load``, or of all so far ``without`` one. Later commits do not change them."""
-        if table.partition_by:
-            raise ValueError(f"the loads of {table.name} replace each other's partitions")
         folders = self._files(table).loads(only=load)
         if load and not folders:
             raise LookupError(f"{table.name} has no load {load}")
-        paths = [str(folder) for name, folder in folders.items() if name != without]
-        return self.spark.read.schema(table.ddl).parquet(*paths) if paths else no_rows(self.spark, table)
+        return self._read_loads(table, [folder for name, folder in folders.items() if name != without])
+
+    def snapshot_of(self, table: Table, loads: Collection[str]) -> DataFrame:
+        """The rows of some loads. The files of the others are not even listed."""
+        return self._read_loads(table, [folder for name, folder in self.load_folders(table).items() if name in loads])
+
+    def load_folders(self, table: Table) -> dict[str, Folder]:
+        return self._files(table).loads()
 
     def loads(self, table: Table) -> list[str]:
         """The names of the loads that make up the table, oldest first."""
-        return list(self._files(table).loads())
+        return list(self.load_folders(table))
 
     def has_load(self, table: Table, load: str) -> bool:
         return load in self._files(table).loads(only=load)
@@ -95,6 +108,17 @@ class Warehouse:
         """Replace all rows in one step, unless the table has ``load``. ``rows`` may read the table."""
         self._write(table, rows, load, replace=True, in_key_order=False)
 
+    def rewrite(self, table: Table, rows: DataFrame, *, in_key_order: bool = False, rows_per_file: int = 0) -> Folder:
+        """Replace a table's loads by one, and return its folder.
+
+        It bears the name of the newest of them, which is the one that a restarted stream may offer again.
+        """
+        table, load = self.layout(table), self.loads(table)[-1]
+        with self.draft() as draft:
+            write_files(rows, table, draft / table.name, in_key_order=in_key_order, rows_per_file=rows_per_file)
+            self.publish(table, draft / table.name, load, replace=True)
+        return self.load_folders(table)[load]
+
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Sequence, load: str) -> None:
         """Make ``rows`` the whole content of ``partitions``, unless the table has ``load``.
 
@@ -103,7 +127,7 @@ class Warehouse:
         if self.has_load(table, load):
             return
         with self.draft() as draft:
-            files = draft / table.name
+            table, files = self.layout(table), draft / table.name
             write_files(rows, table, files)
             for emptied in set(map(str, partitions)) - partition_folders(files).keys():
                 (files / f"{table.partition_by}={emptied}").make()
@@ -116,39 +140,70 @@ class Warehouse:
 
     def draft(self) -> AbstractContextManager[Folder]:
         """A folder to write in. Whatever is not published from it within the block is discarded."""
-        return (self.root / "_drafts").temporary_child()
+        return (self.root / _DRAFTS).temporary_child()
 
     def publish(self, table: Table, files: Folder, load: str, *, replace: bool = False) -> None:
-        """Commit drafted files as a load of the table, creating the table if need be."""
+        """Commit files that were drafted as ``table`` describes as one of its loads, creating it if need be."""
         stored_files = self._files(table)
         is_new = stored_files.current() is None
         if is_new and self._catalog.has(table):
             raise TableExistsError(f"{self.namespace}.{table.name} is not stored under {self.root}")
         if is_new or replace:
-            with self.draft() as draft:
-                stored_files.start_version(files, load, draft)
-            self._sync(table)
+            self._start_version(table, (load, files))
         elif not self.has_load(table, load):
+            self._check_buckets(table)
             name = self.name_of(table)
             added = stored_files.add_load(files, load)
             if table.partition_by:
                 self._catalog.point_partitions(table, partition_folders(added))
             self.spark.catalog.refreshTable(name)
-            self._last_seen[table.name] = stored_files.state()
+            version, _ = self._last_seen[table.name] = stored_files.state()
+            if version in self._own_loads:
+                self._own_loads[version] += 1
         log.info("%s.%s has %s", self.namespace, table.name, load)
 
     def superseded_folders(self) -> list[str]:
-        """The folders of all replaced versions and partitions, for a retention job to clear."""
+        """Replaced versions and partitions, and drafts that killed jobs left. Clear them while no job runs."""
         tables = [TableFiles(self.root / name) for name in self.root.names("[^_]*")]
-        return [str(folder) for files in tables for folder in files.superseded()]
+        drafts = [self.root / _DRAFTS / name for name in (self.root / _DRAFTS).names()]
+        return [str(folder) for folders in (*map(TableFiles.superseded, tables), drafts) for folder in folders]
+
+    def remove_own_superseded(self, table: Table) -> list[str]:
+        """Remove the table's replaced versions that this very object wrote in full, and return the folders left.
+
+        What an earlier run or another writer has stored is never removed by this library.
+        """
+        left = []
+        for folder in self._files(table).superseded():
+            if self._own_loads.pop(folder, None) == load_count(folder):
+                folder.remove()
+            else:
+                left.append(str(folder))
+        return left
 
     def _write(self, table: Table, rows: DataFrame, load: str | None, replace: bool, in_key_order: bool) -> None:
         if load and self.has_load(table, load):
             return
+        table = self.layout(table)
         with self.draft() as draft:
             write_files(rows, table, draft / table.name, in_key_order=in_key_order)
             self.publish(table, draft / table.name, load or new_load_name(), replace=replace)
 
+    def _start_version(self, table: Table, first_load: tuple[str, Folder] | None = None) -> None:
+        with self.draft() as draft:
+            version = self._files(table).start_version(draft, table.buckets, first_load)
+        self._own_loads[version] = 1 if first_load else 0
+        self._sync(table)
+
+    def _check_buckets(self, table: Table) -> None:
+        if table.buckets != (declared := self._files(table).buckets()):
+            raise LayoutError(f"{table.name} has {declared} buckets, and cannot take files in {table.buckets}")
+
+    def _read_loads(self, table: Table, folders: list[Folder]) -> DataFrame:
+        if table.partition_by:
+            raise ValueError(f"the loads of {table.name} replace each other's partitions")
+        return self.spark.read.schema(table.ddl).parquet(*map(str, folders)) if folders else no_rows(self.spark, table)
+
     def _files(self, table: Table) -> TableFiles:
         return TableFiles(self.root / table.name)
 
@@ -158,7 +213,7 @@ class Warehouse:
         version, _ = state = files.state()
         if version is None or state == self._last_seen.get(table.name):
             return
-        self._catalog.point_table(table, version)
+        self._catalog.point_table(dataclasses.replace(table, buckets=files.buckets()), version)
         if table.partition_by:
             self._catalog.point_partitions(table, partition_folders(*files.loads().values()))
         self._last_seen[table.name] = state

@@ -11,7 +11,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from playmart.errors import ConstraintError, TableExistsError
+from playmart.errors import ConstraintError, LayoutError, TableExistsError
 from playmart.plans import setup
 from playmart.schemas import SONGPLAY, SONGS, WAREHOUSE_TABLES, Table
 from playmart.sources.scratch import CHECKPOINT_DIR, materialize, materialized, shared_folder
@@ -124,6 +124,29 @@ def test_bucketed_table_is_grouped_by_key_without_a_shuffle(warehouse, names):
     assert_same_rows(counts, [(number, 2) for number in range(20)])
 
 
+def test_an_append_in_other_buckets_is_refused_but_a_replacement_may_declare_them(warehouse, names):
+    warehouse.append(NAMES, names((1, "a")))
+    bucketed = dataclasses.replace(NAMES, buckets=4)
+    with pytest.raises(LayoutError):
+        warehouse.append(bucketed, names((2, "b")))
+    warehouse.replace(bucketed, warehouse.read(NAMES))
+    warehouse.append(NAMES, names((1, "c")))
+    counts = warehouse.read(NAMES).groupBy("id").count()
+    assert "Exchange" not in physical_plan(counts)
+    assert_same_rows(counts, [(1, 2)])
+
+
+def test_only_versions_that_a_warehouse_wrote_alone_are_ever_removed(spark, warehouse, names):
+    warehouse.append(NAMES, names((1, "own")))
+    Warehouse(spark, warehouse.namespace, str(warehouse.root)).append(NAMES, names((2, "foreign")))
+    for name in ("second", "third"):
+        warehouse.replace(NAMES, names((3, name)))
+    left_by_a_crash = (warehouse.root / "_drafts" / "abandoned").make()
+    shared = f"{warehouse.root}/names/v00000001"
+    assert warehouse.remove_own_superseded(NAMES) == [shared]
+    assert warehouse.superseded_folders() == [shared, str(left_by_a_crash)]
+
+
 def test_reset_leaves_seven_empty_typed_tables_and_spares_the_others(spark, warehouse, names):
     warehouse.append(NAMES, names((1, "a")))
     warehouse.append(SONGS, made_up.frame(spark, SONGS, [{"s_song_id": "SO1", "s_artist_id": "AR1"}]))
