@@ -7,16 +7,18 @@ row per range carries what the others need to know.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playmart.functions.values import constant
-from playmart.operators.skew import hot_keys
-from playmart.session import shuffle_partitions
+from playmart.operators.skew import hot_keys, sample_fraction
+from playmart.session import hot_key_rows, shuffle_partitions
 from playmart.sources.scratch import checkpoint
 
 Order = Sequence[Column | str]
@@ -42,13 +44,51 @@ def sorted_ranges(rows: DataFrame, order: Order, count: int | None = None) -> Da
     return marked.repartitionByRange(*borders, "_source").drop("_source").sortWithinPartitions(*order)
 
 
-def with_row_number(rows: DataFrame, order: Order, name: str, seed: int = 1, step: int = 1) -> DataFrame:
+@dataclass(frozen=True)
+class Borders:
+    """Where to cut an order into ranges: at ``cuts`` of a non-null number, ``value``, that rises with the order.
+
+    To draw borders itself, Spark computes the rows a second time, with any join that makes them.
+    """
+
+    value: Column
+    cuts: Sequence[float]
+
+    def sorted_ranges(self, rows: DataFrame, order: Order) -> DataFrame:
+        ranged = self.numbered(rows, "_range").repartitionById(len(self.cuts) + 1, "_range")
+        return ranged.drop("_range").sortWithinPartitions(*order)
+
+    def numbered(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of each row's range."""
+        if not self.cuts:
+            return rows.withColumn(name, F.lit(0))
+        search = Bucketizer(splits=[-math.inf, *self.cuts, math.inf], inputCol="_value", outputCol=name)
+        numbered = search.transform(rows.withColumn("_value", self.value.cast("double")))
+        return numbered.withColumn(name, F.col(name).cast("int")).drop("_value")
+
+
+def even_cuts(rows: DataFrame, value: str) -> list[float] | None:
+    """Values that cut ``rows`` into similar ranges, one per task, or None if a single value would overfill a range."""
+    spark = rows.sparkSession
+    most, fraction = shuffle_partitions(spark), sample_fraction(spark)
+    shares = F.expr(f"array({', '.join(f'{step / (4 * most)}D' for step in range(4 * most + 1))})")
+    sample = rows.selectExpr(f"CAST({value} AS double) AS value").sample(fraction, seed=0)
+    sampled, quantiles = sample.agg(F.count("*"), F.percentile_approx("value", shares, 100 * most)).first()
+    count = min(most, math.ceil(sampled / fraction / hot_key_rows(spark)))
+    if count > 1 and any(low == high for low, high in zip(quantiles, quantiles[4:])):
+        return None
+    return [quantiles[4 * most * step // count] for step in range(1, count)]
+
+
+def with_row_number(
+    rows: DataFrame, order: Order, name: str, seed: int = 1, step: int = 1, borders: Borders | None = None
+) -> DataFrame:
     """Number all rows in ``order`` as seed, seed + step, ..., without gaps.
 
     The result is range-partitioned and sorted by the number, so it can be written without another
     shuffle. Rows that tie in ``order`` are numbered in any order.
     """
-    ranges = _fixed_ranges(rows, order)
+    ranges = _fixed(borders.sorted_ranges(rows, order) if borders else sorted_ranges(rows, order))
     (earlier,) = _sums_before_range(ranges, ["1"])
     return (
         ranges.withColumn(name, earlier)
@@ -59,7 +99,7 @@ def with_row_number(rows: DataFrame, order: Order, name: str, seed: int = 1, ste
 
 def with_running_sums(rows: DataFrame, order: Order, sums: dict[str, str]) -> DataFrame:
     """Add running sums over all rows in ``order``. ``sums`` gives a non-null integer expression by name."""
-    ranges = _fixed_ranges(rows, order)
+    ranges = _fixed(sorted_ranges(rows, order))
     so_far = _up_to(Window.partitionBy("_range").orderBy("_position"), 0)
     running = {
         name: earlier + F.sum(F.expr(value)).over(so_far)
@@ -154,7 +194,7 @@ class Groups:
         ordinary = self.ordinary.withColumn(name, windowed)
         if self.hot is None:
             return Groups(self.keys, ordinary, None)
-        hot = split(_fixed_ranges(self.hot, [*self.keys, *order], shuffle_partitions(self.hot.sparkSession)))
+        hot = split(_fixed(sorted_ranges(self.hot, [*self.keys, *order], shuffle_partitions(self.hot.sparkSession))))
         return Groups(self.keys, ordinary, hot.select(*ordinary.columns))
 
     def _window(self, *order: Column | str) -> WindowSpec:
@@ -185,13 +225,12 @@ def _sums_before_range(ranges: DataFrame, values: list[str]) -> list[Column]:
     return [before(position) for position in range(len(values))]
 
 
-def _fixed_ranges(rows: DataFrame, order: Order, count: int | None = None) -> DataFrame:
+def _fixed(ranges: DataFrame) -> DataFrame:
     """Sorted ranges, marked by ``_range`` and an ascending ``_position``.
 
     Spark draws range borders from a sample; the checkpoint fixes them for every later reader and every
     retried task.
     """
-    ranges = sorted_ranges(rows, order, count)
     return checkpoint(
         ranges.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _position")
     )

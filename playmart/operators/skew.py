@@ -28,6 +28,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
+def sample_fraction(spark: SparkSession) -> float:
+    """The share of rows that shows every key worth splitting."""
+    return min(1.0, _SAMPLED_ROWS / hot_key_rows(spark))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The non-null keys that hold more than one task's fair share of ``rows``, or None if none does.
 
@@ -37,8 +42,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """
     spark = rows.sparkSession
     shares = max(shuffle_partitions(spark), _FEWEST_SHARES)
-    threshold = hot_key_rows(spark)
-    fraction = min(1.0, _SAMPLED_ROWS / threshold)
+    threshold, fraction = hot_key_rows(spark), sample_fraction(spark)
     sizes = (
         rows.select(*keys)
         .where(present(*keys))

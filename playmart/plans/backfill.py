@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from playmart.operators.skew import skew_join
 from playmart.plans import star
-from playmart.plans.build import append_plays
+from playmart.plans.build import append_matches
 from playmart.schemas import STAGE_EVENTS
 from playmart.sources.warehouse import Warehouse
 
@@ -28,7 +28,7 @@ def backfill_plays(warehouse: Warehouse, late_songs: DataFrame, load: str) -> Da
     A backfill that was cut short must be repeated under the same ``load`` before any other.
     """
     waiting = warehouse.snapshot(WAITING_EVENTS)
-    recovered = append_plays(warehouse, star.plays(waiting, late_songs), load)
+    recovered = append_matches(warehouse, waiting, late_songs, load)
     warehouse.replace(WAITING_EVENTS, _without_song(waiting, late_songs), load)
     return recovered
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from dataclasses import replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,14 +35,16 @@ SONGPLAY_WIDE = Table(
 )
 
 
-def build_star(warehouse: Warehouse, events: DataFrame, catalogue: DataFrame, load: str | None = None) -> DataFrame:
+def build_star(
+    warehouse: Warehouse, events: DataFrame, catalogue: DataFrame, load: str | None = None, fact_buckets: int = 0
+) -> DataFrame:
     """Replace the five tables of the star, verify their keys, and return that audit.
 
     Its ``dropped_rows`` are those that staging offered a table but that lacked a required value.
     """
     _, missing = side_by_side(
         warehouse.spark,
-        lambda: write_star(warehouse, events, catalogue, load),
+        lambda: write_star(warehouse, events, catalogue, load, fact_buckets=fact_buckets),
         lambda: missing_values(events, catalogue).collect(),
     )
     dropped = {row.table_name: row.violating_rows for row in missing} | {TIME_TABLE.name: 0}
@@ -56,45 +59,61 @@ def write_star(
     catalogue: DataFrame,
     load: str | None = None,
     tables: Sequence[Table] = STAR_TABLES,
+    fact_buckets: int = 0,
 ) -> None:
     """Replace tables of the star, leaving out the rows that lack a required value.
 
     The tables are written side by side but committed one by one, in the order given. The time dimension
-    is made from the committed fact.
+    is made from the committed fact. The fact keeps its declared buckets, unless ``fact_buckets`` declares others.
     """
     load = load or new_load_name("star")
     sources = {
-        SONGPLAY: lambda: star.number_plays(star.plays(events, catalogue)),
+        SONGPLAY: lambda: star.number_plays(star.plays(events, catalogue), events=events),
         USERS: lambda: star.latest_records(star.user_records(events)).select(*USER_RECORDS.columns),
         SONGS: lambda: star.songs(catalogue),
         ARTISTS: lambda: star.artists(catalogue),
         TIME_TABLE: lambda: star.times(warehouse.read(SONGPLAY)),
     }
+    layouts = {SONGPLAY: warehouse.layout(replace(SONGPLAY, buckets=fact_buckets)), USERS: USER_RECORDS}
 
     def write(table: Table, draft: Folder) -> Folder:
-        layout = USER_RECORDS if table is USERS else table
-        write_files(sources[table](), layout, draft / table.name, in_key_order=table is SONGPLAY)
+        write_files(sources[table](), layouts.get(table, table), draft / table.name, in_key_order=table is SONGPLAY)
         return draft / table.name
 
     with warehouse.draft() as draft, job_pool(warehouse.spark) as submit:
         started = {table: submit(write, table, draft) for table in tables if table is not TIME_TABLE}
         for table in tables:
             files = started[table].result() if table in started else write(table, draft)
-            warehouse.publish(table, files, load, replace=True)
+            warehouse.publish(layouts.get(table, table), files, load, replace=True)
+
+
+def append_matches(warehouse: Warehouse, events: DataFrame, catalogue: DataFrame, load: str | None = None) -> DataFrame:
+    """Match events to the catalogue, and append their plays as :func:`append_plays` does."""
+    return append_plays(warehouse, star.plays(events, catalogue), load, events)
 
 
-def append_plays(warehouse: Warehouse, plays: DataFrame, load: str | None = None) -> DataFrame:
-    """Append plays to the fact, numbered on from its greatest id, and return them as stored.
+def append_plays(
+    warehouse: Warehouse, plays: DataFrame, load: str | None = None, events: DataFrame | None = None
+) -> DataFrame:
+    """Append plays to the fact in its layout, numbered on from its greatest id, and return them as stored.
 
     Under a ``load`` name that the fact has already, nothing is added.
     """
     load = load or new_load_name("plays")
     if not warehouse.has_load(SONGPLAY, load):
-        numbered = star.number_plays(plays, first_id=_greatest_play_id(warehouse) + 1)
+        numbered = star.number_plays(plays, _greatest_play_id(warehouse) + 1, events)
         warehouse.append(SONGPLAY, numbered, load, in_key_order=True)
     return warehouse.snapshot(SONGPLAY, load)
 
 
+def plays_between(warehouse: Warehouse, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
+    """The stored plays of some UTC days. Ids follow time, so Parquet's statistics rule out most other files."""
+    days = f"BETWEEN DATE '{first_day}' AND DATE '{last_day}'"
+    # Files from before the date was stored lack it.
+    wanted = f"(p_start_date {days} OR p_start_date IS NULL) AND CAST(p_start_time AS date) {days}"
+    return warehouse.snapshot(SONGPLAY.with_derived).where(wanted).select(*SONGPLAY.columns)
+
+
 def append_unrepaired(
     warehouse: Warehouse, events: DataFrame, catalogue: DataFrame, load_time: datetime | None = None
 ) -> DataFrame:

@@ -12,11 +12,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.times import FIRST_MONDAY_MS, calendar_fields, event_time
+from playmart.functions.times import FIRST_MONDAY_MS, calendar_fields, epoch_micros, event_time
 from playmart.functions.values import nulls_last, present
 from playmart.operators.constraints import drop_incomplete
 from playmart.operators.ranking import first_per_key
-from playmart.operators.sequences import with_row_number
+from playmart.operators.sequences import Borders, even_cuts, with_row_number
 from playmart.operators.skew import many_to_many_join, skew_join
 from playmart.schemas import ARTISTS, FOREIGN_KEYS, SONGPLAY, SONGS, STAGE_SONGS, USERS, Table
 from playmart.sources.scratch import materialize
@@ -149,9 +149,16 @@ def with_copies(rows: DataFrame) -> DataFrame:
     return rows if "p_copies" in rows.columns else rows.selectExpr("*", "1L AS p_copies")
 
 
-def number_plays(rows: DataFrame, first_id: int = 1) -> DataFrame:
-    """The rows of the fact, in id order. Ids follow time, have no gaps and are the same in every run."""
-    return with_row_number(rows, nulls_last(*PLAY_ORDER), "p_songplay_id", first_id).select(*SONGPLAY.columns)
+def number_plays(rows: DataFrame, first_id: int = 1, events: DataFrame | None = None) -> DataFrame:
+    """The rows of the fact, in id order. Ids follow time, have no gaps and are the same in every run.
+
+    Given the ``events`` that the plays are matched from, their times decide how the work is divided, and the match
+    runs only once. A flood of events at one instant cannot be divided by time, and is sampled after the match.
+    """
+    cuts = None if events is None else even_cuts(playable_events(events), "se_ts * 1000D")
+    borders = None if cuts is None else Borders(epoch_micros("p_start_time"), cuts)
+    numbered = with_row_number(rows, nulls_last(*PLAY_ORDER), "p_songplay_id", first_id, borders=borders)
+    return numbered.select(*SONGPLAY.columns)
 
 
 def user_records(events: DataFrame) -> DataFrame:

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from playmart.errors import ConstraintError
-from playmart.plans import build, star
+from playmart.plans import build, setup, star
 from playmart.quality.keys import verify_star
 from playmart.reports.titles import plays_by_title, top_titles
 from playmart.schemas import ARTISTS, SONGPLAY, SONGS, TIME_TABLE, USERS
 from playmart.sources.warehouse import Warehouse
-from tests.compare import assert_same_rows
-from tests.made_up import LOG, catalogue, events
+from tests.compare import assert_same_rows, physical_plan, rows_by_step
+from tests.made_up import DAY, LOG, catalogue, event, events, millis
 
 
 @pytest.fixture(scope="module")
@@ -85,6 +86,35 @@ def test_appended_plays_continue_the_ids_and_leave_stored_files_alone(spark, war
     assert warehouse.read(SONGPLAY).count() == 5
 
 
+def test_a_fact_that_is_declared_with_buckets_keeps_them_through_builds_and_appends(spark, warehouse):
+    setup.reset(warehouse, fact_buckets=4)
+    build.write_star(warehouse, events(spark), catalogue(spark))
+    reopened = Warehouse(spark, f"{warehouse.namespace}_again", str(warehouse.root))
+    build.append_matches(reopened, events(spark), catalogue(spark))
+    for handle in (warehouse, reopened):
+        counts = handle.read(SONGPLAY).groupBy("p_songplay_id").count()
+        assert "Exchange" not in physical_plan(counts)
+        assert_same_rows(counts, [(number, 1) for number in range(1, 13)])
+
+
+def test_reading_one_day_skips_the_plays_of_most_others(strained):
+    warehouse, start = Warehouse.scratch(strained), millis("2021-03-01")
+    log = [event(ts=start + step * DAY // 20) for step in range(400)]
+    build.append_matches(warehouse, events(strained, log), catalogue(strained))
+    day = build.plays_between(warehouse, date(2021, 3, 14), date(2021, 3, 14))
+    assert day.columns == list(SONGPLAY.columns)
+    assert_same_rows(day.select("p_songplay_id"), zip(range(261, 281)))
+    assert sum(rows for step, rows in rows_by_step(day) if step.startswith("Scan")) <= 100
+
+
+def test_plays_are_matched_once_on_their_way_to_their_ids(strained):
+    log, matched = events(strained, [event(ts=step) for step in range(400)]), strained.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: matched.add(1) or True, "boolean").asNondeterministic()
+    numbered = star.number_plays(star.plays(log, catalogue(strained)).where(counted("p_song_id")), events=log)
+    assert numbered.rdd.getNumPartitions() > 1
+    assert numbered.count() == matched.value == 400
+
+
 def test_unrepaired_appends_keep_repeats_and_bear_the_load_time(spark, warehouse):
     at = datetime(2021, 3, 1, 1, 2, 3, 900_000, tzinfo=timezone(timedelta(hours=2)))
     stamp = datetime(2021, 2, 28, 23, 2, 3)
