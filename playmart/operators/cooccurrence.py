@@ -1,17 +1,23 @@
 """Exact nearest neighbours of items by the groups that they share.
 
-Only items that meet in a group can be neighbours, so ordinary groups are joined with themselves. A giant
-group is never paired up. Each item instead carries a bit mask of the giants that hold it, and
+Only items that meet in a group can be neighbours, so ordinary groups are joined with themselves. Giant groups,
+however many there are, are never paired up. Their items are dealt into parts, and one task per two parts gets the
+giants' packed member lists. In it, items with the same giants are handled together:
 
-* a pair that meets in an ordinary group adds the giants it shares, by intersecting the masks;
-* a pair that meets in giants alone has an overlap that depends only on the masks. Of all items with one
-  mask, the rarest are then the most similar, so only the first few of them can be anyone's neighbour.
+* a pair that also meets in an ordinary group adds the giants that it shares;
+* of the pairs that meet in giants alone, only the best few can be anyone's neighbours, and only they leave the task.
 """
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
+from collections.abc import Callable
+
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.ranking import top_per_group
@@ -20,9 +26,10 @@ from playmart.session import shuffle_partitions
 from playmart.sources.scratch import materialize
 
 MIN_SHARED = 2
-_MASK_BITS = 63
+_MEMBERS_PER_PART = 500_000
+_TILE = ["part", "other_part"]
 # The columns of one end of a pair, and their names at the other end.
-_ENDS = {"item": "neighbour", "groups": "neighbour_groups", "mask": "neighbour_mask"}
+_ENDS = {"item": "neighbour", "groups": "neighbour_groups", "giants": "neighbour_giants"}
 
 
 def cosine_neighbours(memberships: DataFrame, limit: int, giant_size: int = 200) -> DataFrame:
@@ -33,64 +40,103 @@ def cosine_neighbours(memberships: DataFrame, limit: int, giant_size: int = 200)
     the least neighbour. ``giant_size`` steers only the method, never the result.
     """
     members = materialize(memberships.select("group", "item").distinct())
-    giants, giant_count = _giant_groups(members, giant_size)
-    members = members.join(F.broadcast(giants), "group", "left")
+    giants = materialize(members.groupBy("group").agg(F.expr("count(*) AS size")).where(f"size > {giant_size}"))
+    members = skew_join(members, giants, ["group"], "left")
     items = materialize(
         members.groupBy("item")
-        .agg(F.expr("count(*) AS groups"), F.expr("coalesce(bit_or(bit), 0) AS mask"))
+        .agg(F.expr("count(*) AS groups"), F.expr("count(size) AS giants"))
         .where(f"groups >= {MIN_SHARED}")
     )
-
-    ordinary = materialize(skew_join(members.where("bit IS NULL").drop("bit"), items, ["item"]))
-    pairs = many_to_many_join(_spread(ordinary), _as_neighbour(ordinary), ["group"]).where("item < neighbour")
-    pairs = pairs.drop("group").withColumn("met", F.lit(1))
-    if giant_count >= MIN_SHARED:
-        candidates = _both_ways(_candidates_from_giants(items, limit)).where("item < neighbour")
-        pairs = pairs.unionByName(candidates.withColumn("met", F.lit(0)))
-    scored = (
-        pairs.groupBy(*_ENDS, *_ENDS.values())
-        .agg(F.expr("sum(met) + bit_count(mask & neighbour_mask) AS shared"))
-        .where(f"shared >= {MIN_SHARED}")
+    members = materialize(skew_join(members, items, ["item"]))
+    ordinary = members.where("size IS NULL").drop("size")
+    pairs = _both_ways(
+        many_to_many_join(_spread(ordinary), ordinary.withColumnsRenamed(_ENDS), ["group"])
+        .where("item < neighbour")
+        .groupBy(*_ENDS, *_ENDS.values())
+        .agg(F.expr("count(*) AS shared"))
+        .where(f"shared + least(giants, neighbour_giants) >= {MIN_SHARED}")
     )
-    return _most_similar(_both_ways(scored), "item", limit).selectExpr(
+    columns = ["item", "groups", "neighbour", "neighbour_groups", "shared"]
+    scored = pairs.where("least(giants, neighbour_giants) = 0").select(*columns)
+    if giant_members := giants.selectExpr("sum(size)").first()[0]:
+        parts = max(math.ceil(giant_members / _MEMBERS_PER_PART), math.isqrt(shuffle_partitions(members.sparkSession)))
+        unfinished = pairs.where("least(giants, neighbour_giants) > 0").select(*columns)
+        scored = scored.union(_with_giants(unfinished, members.where("size IS NOT NULL"), parts, limit))
+    # Ranked by one division of whole numbers, so that equal similarities tie exactly.
+    order = [F.expr("double(shared) * shared / neighbour_groups").desc(), "neighbour"]
+    return top_per_group(scored, ["item"], order, limit, "rank").selectExpr(
         "item", "rank", "neighbour", "shared", "shared / sqrt(double(groups) * neighbour_groups) AS similarity"
     )
 
 
-def _giant_groups(members: DataFrame, giant_size: int) -> tuple[DataFrame, int]:
-    """The largest groups above ``giant_size``, at most one for each ``bit`` of a mask, and their number."""
-    sizes = members.groupBy("group").count().where(f"count > {giant_size}")
-    largest = sizes.orderBy(F.desc("count")).limit(_MASK_BITS).select("group").toArrow()
-    bits = pa.array([1 << index for index in range(len(largest))], pa.int64())
-    return members.sparkSession.createDataFrame(largest.append_column("bit", bits)), len(largest)
-
-
-def _candidates_from_giants(items: DataFrame, limit: int) -> DataFrame:
-    """For each item, the best partners by shared giants alone. One more is kept, as one may be itself."""
-    items = items.where(f"bit_count(mask) >= {MIN_SHARED}")
-    rarest = top_per_group(items, ["mask"], ["groups", "item"], limit + 1, "rank").drop("rank")
-
-    def by_giant(rows: DataFrame) -> DataFrame:
-        """Two masks meet at the last giant that they share, which is never the first of either."""
-        positions = rows.selectExpr("*", f"explode(sequence(0, {_MASK_BITS - 1})) AS giant")
-        return positions.where("getbit(mask & (mask - 1), giant) = 1")
-
-    rarest = materialize(by_giant(rarest))
-    masks = rarest.select("mask", "giant").distinct()
-    offers = (
-        many_to_many_join(_as_neighbour(_spread(rarest)), masks, ["giant"])
-        .where("shiftright(mask & neighbour_mask, giant) = 1")
-        .withColumn("shared", F.expr("bit_count(mask & neighbour_mask)"))
-        .where(f"shared >= {MIN_SHARED}")
-    )
-    best = _most_similar(offers, "mask", limit + 1).drop("giant", "shared", "rank")
-    return skew_join(items, materialize(best), ["mask"])
-
-
-def _most_similar(pairs: DataFrame, key: str, limit: int) -> DataFrame:
-    """Rank by one division of whole numbers, so that equal similarities tie exactly."""
-    closeness = F.expr("double(shared) * shared / neighbour_groups")
-    return top_per_group(pairs, [key], [closeness.desc(), "neighbour"], limit, "rank")
+def _with_giants(pairs: DataFrame, members: DataFrame, parts: int, limit: int) -> DataFrame:
+    """For each of the giants' ``members``, its best partners in each part, counting the ordinary ``pairs`` as well."""
+
+    def part_of(item: str) -> Column:
+        return F.pmod(F.hash(item), F.lit(parts))
+
+    lists = members.groupBy("group", part_of("item").alias("part")).agg(F.expr("collect_list((item, groups)) AS items"))
+    crossed = lists.join(lists.toDF("group", "other_part", "neighbours").hint("merge"), "group").drop("group")
+    placed = pairs.withColumns({"part": part_of("item"), "other_part": part_of("neighbour")})
+    tasks = max(parts, shuffle_partitions(pairs.sparkSession))
+    giants, met = (rows.repartition(tasks, *_TILE).groupBy(*_TILE) for rows in (crossed, placed))
+    return giants.cogroup(met).applyInArrow(_best_partners(limit), pairs.schema.toNullable())
+
+
+def _best_partners(limit: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The work of one task. It refers to nothing else in this library, which executors therefore need not have."""
+
+    def numbered(lists: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, list[np.ndarray]]:
+        """The distinct items in order, their numbers of groups, and each giant's items by their place."""
+        names, groups = pc.list_flatten(lists).flatten()
+        items = pc.unique(names).sort()
+        places, counts = pc.index_in(names, items).to_numpy(), np.zeros(len(items), np.int64)
+        counts[places] = groups.to_numpy()
+        return items, counts, np.split(places, np.cumsum(pc.list_value_length(lists).to_numpy())[:-1])
+
+    def best_partners(giants: pa.Table, met: pa.Table) -> pa.Table:
+        met = met.drop_columns(_TILE).sort_by("item")
+        if not len(giants):
+            return met.filter(pc.field("shared") >= MIN_SHARED)
+        items, item_groups, item_lists = numbered(giants["items"])
+        others, other_groups, other_lists = numbered(giants["neighbours"])
+        is_here = pc.field("item").isin(items) & pc.field("neighbour").isin(others)
+        met, complete = met.filter(is_here), met.filter(~is_here & (pc.field("shared") >= MIN_SHARED))
+        bounds = pc.index_in(met["item"], items).to_numpy().searchsorted(np.arange(len(items) + 1))
+        partners, times = pc.index_in(met["neighbour"], others).to_numpy(), met["shared"].to_numpy()
+
+        def best(among: np.ndarray, shared: np.ndarray) -> np.ndarray:
+            """One more than the limit, as one may be the item itself."""
+            among = among[shared[among] >= MIN_SHARED]
+            distance = -(shared[among].astype(float) ** 2) / other_groups[among]
+            near = distance <= np.partition(distance, limit)[limit] if len(among) > limit else slice(None)
+            return among[near][distance[near].argsort(kind="stable")[: limit + 1]]
+
+        giants_of, alike, found = defaultdict(list), defaultdict(list), []
+        for giant, own in enumerate(item_lists):
+            for item in own.tolist():
+                giants_of[item].append(giant)
+        for item, own in giants_of.items():
+            alike[tuple(own)].append(item)
+        shared = np.zeros(len(others), np.int64)
+        for own, twins in alike.items():
+            reached = np.concatenate([other_lists[giant] for giant in own])
+            np.add.at(shared, reached, 1)
+            reached = np.unique(reached) if 8 * len(reached) < len(others) else np.flatnonzero(shared)
+            leaders = best(reached, shared)
+            for item in twins:
+                ordinary = slice(bounds[item], bounds[item + 1])
+                shared[partners[ordinary]] += times[ordinary]
+                chosen = best(np.union1d(leaders, partners[ordinary]), shared)
+                found.append(np.stack([np.full(len(chosen), item), chosen, shared[chosen]]))
+                shared[partners[ordinary]] -= times[ordinary]
+            shared[reached] = 0
+        item, other, count = np.concatenate(found, axis=1)
+        ends = [items.take(item), item_groups[item], others.take(other), other_groups[other]]
+        pairs = pa.table([*ends, count], schema=met.schema)
+        return pa.concat_tables([complete, pairs.filter(pc.field("item") != pc.field("neighbour"))])
+
+    return best_partners
 
 
 def _spread(items: DataFrame) -> DataFrame:
@@ -98,10 +144,6 @@ def _spread(items: DataFrame) -> DataFrame:
     return items.repartition(shuffle_partitions(items.sparkSession), "item") if fits_broadcast(items) else items
 
 
-def _as_neighbour(items: DataFrame) -> DataFrame:
-    return items.withColumnsRenamed(_ENDS)
-
-
 def _both_ways(pairs: DataFrame) -> DataFrame:
     near, far = ", ".join(_ENDS), ", ".join(_ENDS.values())
     return pairs.selectExpr(f"* EXCEPT ({near}, {far})", f"stack(2, {near}, {far}, {far}, {near}) AS ({near}, {far})")

@@ -7,6 +7,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.concurrency import side_by_side
+from playmart.operators.sequences import Groups
 from playmart.operators.skew import many_to_many_join, skew_join
 from playmart.session import shuffle_partitions
 from playmart.sources.scratch import materialize
@@ -15,6 +17,8 @@ _HASHES_PER_BAND = 4
 # Bands are aggregated in blocks, which saves most lookups in the hash table.
 _BANDS_PER_BLOCK = 6
 _MEMBERS_PER_TASK = 5000
+# Buckets up to this size are paired up as they are.
+_CROWD = 16
 
 
 def similar_sets(
@@ -29,19 +33,10 @@ def similar_sets(
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
     members = materialize(memberships.select("set", "member").distinct())
-    sizes = members.groupBy("set").agg(F.expr("count(*) AS size")).where(f"size >= {min_size}")
-    buckets = materialize(_buckets(skew_join(members, sizes, ["set"]), threshold, min_size, miss_rate))
-
-    first, second = (buckets.toDF(f"set_{side}", f"size_{side}", "bucket") for side in "ab")
-    candidates = materialize(
-        many_to_many_join(first, second, ["bucket"])
-        .where(f"struct(size_a, set_a) < struct(size_b, set_b) AND size_a / size_b >= {threshold}D")
-        .drop("bucket")
-        .distinct()
-    )
+    candidates = materialize(candidate_pairs(members, threshold, min_size, miss_rate))
     of_smaller = many_to_many_join(candidates, members.toDF("set_a", "member"), ["set_a"])
     return (
-        of_smaller.join(members.toDF("set_b", "member"), ["set_b", "member"])
+        skew_join(of_smaller, members.toDF("set_b", "member"), ["set_b", "member"])
         .groupBy("set_a", "size_a", "set_b", "size_b")
         .agg(F.expr("count(*) AS shared"))
         .selectExpr(
@@ -54,6 +49,52 @@ def similar_sets(
     )
 
 
+def candidate_pairs(members: DataFrame, threshold: float, min_size: int, miss_rate: float) -> DataFrame:
+    """The pairs worth checking among sets of distinct ``members``, the smaller set first, with their sizes.
+
+    Members that nearly all sets hold put a fixed share of all sets in one bucket. So in a crowded bucket, two sets
+    must also share one of their rarest members, as any two similar sets do.
+    """
+    sizes = members.groupBy("set").agg(F.expr("count(*) AS size")).where(f"size >= {min_size}")
+    sized = materialize(skew_join(members, sizes, ["set"]))
+    buckets, prefixes = side_by_side(
+        members.sparkSession,
+        lambda: materialize(_buckets(sized, threshold, min_size, miss_rate)),
+        lambda: materialize(_shared_prefixes(sized, threshold)),
+    )
+    roles = prefixes.groupBy("set").agg(F.expr("any(as_smaller) AS as_smaller"))
+    counts = buckets.groupBy("bucket").count().where("count > 1")
+    shared = materialize(skew_join(buckets, counts, ["bucket"]).join(roles, "set"))
+    crowded = many_to_many_join(prefixes, shared.where(f"count > {_CROWD}").drop("as_smaller"), ["set"])
+    crowded = crowded.withColumn("bucket", F.xxhash64("bucket", "member")).drop("member")
+    keyed = materialize(shared.where(f"count <= {_CROWD}").unionByName(crowded))
+    first = keyed.where("as_smaller").selectExpr("set AS set_a", "size AS size_a", "bucket")
+    return (
+        many_to_many_join(first, keyed.selectExpr("set AS set_b", "size AS size_b", "bucket"), ["bucket"])
+        .where(f"struct(size_a, set_a) < struct(size_b, set_b) AND size_a / size_b >= {threshold}D")
+        .drop("bucket")
+        .distinct()
+    )
+
+
+def _shared_prefixes(members: DataFrame, threshold: float) -> DataFrame:
+    """So many of each set's rarest members that every similar set has one of them among its own.
+
+    Fewer are enough ``as_smaller`` of the two, since that one has more of itself to share (Xiao et al., "Efficient
+    Similarity Joins for Near Duplicate Detection", WWW 2008). Members that no other set holds are left out.
+    """
+    holders = members.groupBy("member").agg(F.expr("count(*) AS holders"))
+    counted = materialize(skew_join(members, holders, ["member"]))
+    ranked = Groups.of(counted, ["set"]).with_row_number(["holders", "member"], "rank").rows()
+
+    def within(shared_part: float) -> str:
+        return f"size - rank + 1 >= size * {shared_part}D - 1e-9"
+
+    return ranked.where(f"holders > 1 AND {within(threshold)}").selectExpr(
+        "set", "member", f"{within(2 * threshold / (1 + threshold))} AS as_smaller"
+    )
+
+
 def _buckets(members: DataFrame, threshold: float, min_size: int, miss_rate: float) -> DataFrame:
     """One bucket per set and band, named by the members that have the band's least hashes.
 

@@ -12,13 +12,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from playmart.operators.cooccurrence import cosine_neighbours
-from playmart.operators.minhash import similar_sets
+from playmart.operators.minhash import candidate_pairs, similar_sets
 from playmart.operators.nearest import edit_distance_join
-from playmart.operators.sequences import Groups, with_row_number, with_running_sums
+from playmart.operators.sequences import Groups, even_cuts, with_row_number, with_running_sums
 from playmart.operators.skew import hot_keys, many_to_many_join, repeated_join, skew_join
 from playmart.session import HOT_KEY_ROWS
 from tests import brute_force, made_up
-from tests.compare import assert_same_rows, physical_plan
+from tests.compare import assert_same_rows, physical_plan, rows_by_step
 
 ROWS = 6000
 
@@ -95,6 +95,12 @@ def test_a_flood_of_equal_rows_is_numbered_in_several_tasks(skewed):
     assert largest_share(numbered) < 0.2
 
 
+def test_cuts_divide_rows_evenly_unless_one_value_floods_them(skewed):
+    assert even_cuts(skewed, "id") == pytest.approx(list(range(500, ROWS, 500)), abs=300)
+    assert even_cuts(skewed, "key") is None
+    assert even_cuts(skewed.limit(0), "id") == []
+
+
 def test_running_sums_equal_those_of_one_window(skewed):
     summed = with_running_sums(skewed, ["id"], {"place": "1", "total": "id"}).select("id", "place", "total")
     assert_same_rows(summed, [(number, number + 1, number * (number + 1) // 2) for number in range(ROWS)])
@@ -137,7 +143,7 @@ def test_edit_distance_join_finds_every_near_pair(spark, max_edits, crowd):
     assert_same_rows(found, [pair for pair in distances if pair[-1] <= max_edits])
 
 
-@pytest.mark.parametrize("giant_size", [2, 12, 1000], ids=["too many giants", "some giants", "no giants"])
+@pytest.mark.parametrize("giant_size", [2, 12, 1000], ids=["many giants", "some giants", "no giants"])
 def test_neighbours_do_not_depend_on_which_groups_count_as_giants(spark, giant_size):
     rng = random.Random(1)
     sizes = [55, 50, 40, 30, 20] + [rng.randrange(1, 8) for _ in range(120)]
@@ -158,6 +164,43 @@ def test_neighbours_do_not_depend_on_which_groups_count_as_giants(spark, giant_s
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize("giants", [64, 200])
+def test_giant_groups_give_exact_neighbours_through_rows_that_grow_linearly(spark, giants):
+    def rows_made(size: int) -> int:
+        everything = spark.range(giants * size).selectExpr(f"id div {size} AS group", f"id % {size} AS item")
+        couples = spark.range(size).selectExpr("-1 - id div 2 AS group", "id AS item")
+        found = cosine_neighbours(everything.union(couples), 2)
+        made = sum(rows for _, rows in rows_by_step(found))
+        expected = [(item, 1, item ^ 1, giants + 1) for item in range(size)]
+        expected += [(item, 2, 2 if item < 2 else 0, giants) for item in range(size)]
+        assert_same_rows([row[:4] for row in found.collect()], expected)
+        return made
+
+    assert rows_made(2000) < 2.1 * rows_made(1000)
+
+
+@pytest.mark.parametrize("common", [2, 4])
+def test_members_that_all_sets_hold_do_not_make_the_candidates_quadratic(spark, common):
+    def candidates(count: int) -> int:
+        """Besides the common members, each set has eight that only its twin shares."""
+        sets = spark.range(count).selectExpr("id AS set", f"explode(sequence(-{common}, 7)) AS member")
+        members = sets.withColumn("member", F.expr("if(member < 0, member, set div 2 * 8 + member)"))
+        pairs = candidate_pairs(members, 0.4, 10, miss_rate=0.005).collect()
+        assert sum(pair.set_a // 2 == pair.set_b // 2 for pair in pairs) == count // 2
+        return len(pairs)
+
+    assert candidates(2000) <= 2 * candidates(1000)
+
+
+def test_crowded_buckets_lose_no_similar_pair(strained):
+    rng = random.Random(3)
+    sets = {number: {*range(6), *rng.sample(range(6, 300), rng.randrange(4, 8))} for number in range(500)}
+    memberships = [(number, member) for number, members in sets.items() for member in members]
+    found = similar_sets(made_up.tuples(strained, "set int, member int", memberships), 0.4, 10)
+    found, similar = set(map(tuple, found.collect())), brute_force.similar_pairs(sets, 0.4, 10)
+    assert found <= similar and len(found) >= 0.95 * len(similar) > 1000
+
+
 def test_similar_sets_are_exact_and_nearly_complete(strained):
     rng = random.Random(2)
     sets = {number: {0, *rng.sample(range(number % 5 * 30, number % 5 * 30 + 22), 12)} for number in range(120)}
