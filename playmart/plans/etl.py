@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from itertools import dropwhile
 
 from pyspark.sql import DataFrame
@@ -12,12 +13,11 @@ from playmart.operators.merging import no_rows, union_all
 from playmart.plans.backfill import WAITING_EVENTS, hold_unmatched
 from playmart.plans.build import build_star, write_star
 from playmart.plans.incremental import unfinished_deliveries
-from playmart.plans.staging import OnBadLine, file_table, load_feed
+from playmart.plans.staging import OnBadLine, file_table, load_folder
 from playmart.reports.titles import top_titles
 from playmart.schemas import SONGPLAY, SONGS, STAGE_EVENTS, STAGE_SONGS, STAR_TABLES, WAREHOUSE_TABLES, Table
 from playmart.sources.commits import new_load_name
-from playmart.sources.feeds import EVENT_FEED, SONG_FEED, read_event_mapping
-from playmart.sources.lines import read_lines
+from playmart.sources.feeds import EVENT_FEED, SONG_KEYS, read_event_mapping, song_feed
 from playmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,13 +35,15 @@ def run_etl(
     run: str | None = None,
     *,
     on_bad_line: OnBadLine = OnBadLine.SKIP_LINE,
+    key_map: Mapping[str, str] = SONG_KEYS,
     keep_unmatched: bool = False,
 ) -> DataFrame:
     """Replace all seven tables from the two feeds, and return the most played title of the stored star.
 
-    With ``keep_unmatched``, events that find no song wait for later deliveries to bring it.
+    ``key_map`` gives the catalogue's JSON key for each column that is not keyed by its own name. With
+    ``keep_unmatched``, events that find no song wait for later deliveries to bring it.
     """
-    fill_warehouse(warehouse, event_folder, song_folder, mapping_file, run, on_bad_line=on_bad_line)
+    fill_warehouse(warehouse, event_folder, song_folder, mapping_file, run, on_bad_line=on_bad_line, key_map=key_map)
     if keep_unmatched and not warehouse.exists(WAITING_EVENTS):
         hold_unmatched(warehouse, warehouse.read(STAGE_EVENTS), warehouse.read(STAGE_SONGS))
     return top_titles(warehouse.read(SONGPLAY), warehouse.read(SONGS))
@@ -55,6 +57,7 @@ def fill_warehouse(
     run: str | None = None,
     *,
     on_bad_line: OnBadLine = OnBadLine.SKIP_LINE,
+    key_map: Mapping[str, str] = SONG_KEYS,
     stop_after: Table = WAREHOUSE_TABLES[-1],
 ) -> None:
     """Replace the seven tables in order, up to ``stop_after``, with one commit each.
@@ -67,7 +70,7 @@ def fill_warehouse(
     if warehouse.has_load(_RUN_MARKS, run + _FINISHED):
         log.info("%s is finished already", run)
         return
-    feeds = {read_event_mapping(warehouse.spark, mapping_file): event_folder, SONG_FEED: song_folder}
+    feeds = {read_event_mapping(warehouse.spark, mapping_file): event_folder, song_feed(key_map): song_folder}
     committed = _committing_attempts(warehouse, run)
     wanted = WAREHOUSE_TABLES[: WAREHOUSE_TABLES.index(stop_after) + 1]
     remaining = list(dropwhile(lambda table: table in committed, wanted))
@@ -76,8 +79,7 @@ def fill_warehouse(
 
     for feed, folder in feeds.items():
         if feed.table in remaining:
-            lines = read_lines(warehouse.spark, folder)
-            load_feed(warehouse, feed, lines, load, on_bad_line=on_bad_line, replace=True)
+            load_folder(warehouse, feed, folder, load, on_bad_line=on_bad_line, replace=True)
     if SONGPLAY in remaining:
         warehouse.drop(WAITING_EVENTS)
     if star_tables := [table for table in STAR_TABLES if table in remaining]:
@@ -86,7 +88,7 @@ def fill_warehouse(
         warehouse.mark(_RUN_MARKS, run + _FINISHED)
 
 
-def rebuild_star(warehouse: Warehouse) -> DataFrame:
+def rebuild_star(warehouse: Warehouse, fact_buckets: int = 0) -> DataFrame:
     """Replace the star from the stored staging tables, without reading a feed, and return its audit.
 
     The commits bear the name of the newest staged load. If a stream is offered that batch again after a
@@ -97,10 +99,10 @@ def rebuild_star(warehouse: Warehouse) -> DataFrame:
     events, catalogue = warehouse.read(STAGE_EVENTS), warehouse.read(STAGE_SONGS)
     load = next(reversed(warehouse.loads(STAGE_EVENTS)), None)
     if not warehouse.exists(WAITING_EVENTS):
-        return build_star(warehouse, events, catalogue, load)
+        return build_star(warehouse, events, catalogue, load, fact_buckets)
     # Emptied first, so that a stop halfway cannot leave an event both waiting and played.
     warehouse.replace(WAITING_EVENTS, no_rows(warehouse.spark, WAITING_EVENTS))
-    audit = build_star(warehouse, events, catalogue, load)
+    audit = build_star(warehouse, events, catalogue, load, fact_buckets)
     hold_unmatched(warehouse, events, catalogue, load)
     return audit
 

@@ -9,19 +9,20 @@ from __future__ import annotations
 import dataclasses
 import logging
 import re
-from collections.abc import Callable
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from playmart.concurrency import side_by_side
-from playmart.functions.values import one_of
+from playmart.errors import UnfinishedDeliveryError
+from playmart.functions.values import one_of, present
 from playmart.operators.merging import union_all, upsert, with_change_type, without_keys
 from playmart.operators.skew import skew_join
 from playmart.plans import star
 from playmart.plans.backfill import WAITING_EVENTS, backfill_plays, hold_unmatched
-from playmart.plans.build import append_plays
-from playmart.plans.staging import file_table, load_feed, loaded_files
+from playmart.plans.build import append_matches
+from playmart.plans.staging import NewLines, OnBadLine, file_table, lines_to_load, load_feed, unread_files
 from playmart.schemas import (
     ARTISTS,
     LINE_ORIGIN,
@@ -34,8 +35,8 @@ from playmart.schemas import (
     WAREHOUSE_TABLES,
     Table,
 )
-from playmart.sources.commits import new_load_name
-from playmart.sources.feeds import EVENT_FEED, SONG_FEED, Feed
+from playmart.sources.commits import STREAM_LOAD, new_load_name
+from playmart.sources.feeds import EVENT_FEED, SONG_FEED, SONG_KEYS, Feed, song_feed
 from playmart.sources.lines import read_new_lines
 from playmart.sources.scratch import materialize
 from playmart.sources.warehouse import Warehouse
@@ -45,40 +46,49 @@ log = logging.getLogger(__name__)
 # Every song record of every incremental delivery, with its place in the order of arrival.
 DELIVERED_SONGS = Table("delivered_songs", STAGE_SONGS.columns | LINE_ORIGIN)
 
-_REVISION_FEED = dataclasses.replace(SONG_FEED, table=DELIVERED_SONGS)
 _DELIVERY = "delivery"
 _BACKFILL = ".backfill"
 _DONE = ".done"
 
-# Takes the ``file_path`` of known files, and gives the lines of all others.
-_NewLines = Callable[[DataFrame], DataFrame]
+# The keys of each dimension that a delivery may have changed.
+_Touched = dict[Table, DataFrame]
 
 
 def take_new_files(
-    warehouse: Warehouse, event_folder: str, song_folder: str, event_feed: Feed = EVENT_FEED
+    warehouse: Warehouse,
+    event_folder: str,
+    song_folder: str,
+    event_feed: Feed = EVENT_FEED,
+    *,
+    on_bad_line: OnBadLine = OnBadLine.SKIP_LINE,
+    key_map: Mapping[str, str] = SONG_KEYS,
 ) -> DataFrame:
     """Update all seven tables with the files under the two feed folders that were not loaded before.
 
     A song's last delivered record replaces its staged rows. Events are appended to staging, and their
     plays to the fact. Neither the old log nor the old plays are matched or rewritten, and no dimension
     loses a key. Where unmatched events are kept waiting, those whose song has come get their plays.
+    A refused file is looked at again by every update, and taken in once it has been repaired.
 
     Returns each table's size before and after, and how many of its rows changed.
     """
+    spark, revision_feed = warehouse.spark, _as_revisions(song_feed(key_map))
     feeds = {
-        event_feed: partial(read_new_lines, warehouse.spark, event_folder),
-        _REVISION_FEED: partial(read_new_lines, warehouse.spark, song_folder, numbered=True),
+        event_feed: partial(read_new_lines, spark, event_folder),
+        revision_feed: partial(read_new_lines, spark, song_folder, numbered=True),
     }
-    return _take(warehouse, feeds)
+    return _take(warehouse, feeds, on_bad_line, {event_feed: event_folder, revision_feed: song_folder})
 
 
-def take_new_lines(warehouse: Warehouse, event_lines: DataFrame, song_lines: DataFrame) -> DataFrame:
+def take_new_lines(
+    warehouse: Warehouse, event_lines: DataFrame, song_lines: DataFrame, *, on_bad_line: OnBadLine = OnBadLine.SKIP_LINE
+) -> DataFrame:
     """Do as :func:`take_new_files`, for files that are archived as tables of their lines."""
     feeds = {
         feed: partial(skew_join, lines, on=["file_path"], how="left_anti")
-        for feed, lines in {EVENT_FEED: event_lines, _REVISION_FEED: song_lines}.items()
+        for feed, lines in {EVENT_FEED: event_lines, _as_revisions(SONG_FEED): song_lines}.items()
     }
-    return _take(warehouse, feeds)
+    return _take(warehouse, feeds, on_bad_line, {})
 
 
 def unfinished_deliveries(warehouse: Warehouse) -> set[str]:
@@ -87,11 +97,21 @@ def unfinished_deliveries(warehouse: Warehouse) -> set[str]:
     return {load for load in started if re.fullmatch(f"{_DELIVERY}-[0-9a-f]+", load) and load + _DONE not in started}
 
 
+def require_settled(warehouse: Warehouse) -> None:
+    """Refuse to go on while a delivery or micro-batch is in only some tables: finishing it needs their loads."""
+    unfinished = unfinished_deliveries(warehouse)
+    for load in warehouse.loads(STAGE_EVENTS)[-1:]:
+        if load.startswith(STREAM_LOAD) and not all(warehouse.has_load(table, load) for table in (TIME_TABLE, USERS)):
+            unfinished.add(load)
+    if unfinished:
+        raise UnfinishedDeliveryError(f"first run the update or stream that finishes {', '.join(sorted(unfinished))}")
+
+
 def extend_star(warehouse: Warehouse, load: str) -> None:
     """Bring the plays, times and users up to date with one load of staged events."""
     events, catalogue = warehouse.snapshot(STAGE_EVENTS, load), warehouse.read(STAGE_SONGS)
     steps = [
-        lambda: add_times(warehouse, append_plays(warehouse, star.plays(events, catalogue), load), load),
+        lambda: add_times(warehouse, append_matches(warehouse, events, catalogue, load), load),
         lambda: merge_users(warehouse, events, load),
     ]
     if warehouse.exists(WAITING_EVENTS):
@@ -99,12 +119,10 @@ def extend_star(warehouse: Warehouse, load: str) -> None:
     side_by_side(warehouse.spark, *steps)
 
 
-def merge_users(
-    warehouse: Warehouse, events: DataFrame, load: str | None = None, table: Table = USER_RECORDS
-) -> None:
+def merge_users(warehouse: Warehouse, events: DataFrame, load: str | None = None) -> None:
     """Merge events into the user dimension. An event older than the stored row overwrites nothing."""
-    latest = star.latest_records(union_all([star.user_records(events), warehouse.snapshot(table)]))
-    warehouse.replace(table, latest.select(*table.columns), load)
+    latest = star.latest_records(union_all([star.user_records(events), warehouse.snapshot(USER_RECORDS)]))
+    warehouse.replace(USER_RECORDS, latest.select(*USER_RECORDS.columns), load)
 
 
 def merge_songs(warehouse: Warehouse, revisions: DataFrame, load: str | None = None) -> None:
@@ -122,56 +140,78 @@ def add_times(warehouse: Warehouse, plays: DataFrame, load: str | None = None) -
     warehouse.append(TIME_TABLE, without_keys(star.times(plays), stored, TIME_TABLE.key), load)
 
 
-def _take(warehouse: Warehouse, feeds: dict[Feed, _NewLines]) -> DataFrame:
+def _as_revisions(feed: Feed) -> Feed:
+    return dataclasses.replace(feed, table=DELIVERED_SONGS)
+
+
+def _take(
+    warehouse: Warehouse, feeds: dict[Feed, NewLines], on_bad_line: OnBadLine, folders: dict[Feed, str]
+) -> DataFrame:
+    spark = warehouse.spark
     warehouse.create_missing(*WAREHOUSE_TABLES)
     before = {table: warehouse.snapshot(table) for table in WAREHOUSE_TABLES}
 
-    def lines_of(load: str) -> dict[Feed, DataFrame]:
-        return {feed: _lines_to_load(warehouse, feed, new_lines, load) for feed, new_lines in feeds.items()}
-
-    for load in unfinished_deliveries(warehouse):
-        log.info("finishing %s", load)
-        _apply(warehouse, lines_of(load), load)
+    def deliver(load: str, is_started: bool) -> _Touched:
+        def offer(feed: Feed) -> tuple[Feed, DataFrame, dict[str, str]]:
+            unread = unread_files(warehouse, feed, folders[feed]) if folders else {}
+            return feed, lines_to_load(warehouse, feed, feeds[feed], load), unread
+
+        def stage(feed: Feed, lines: DataFrame, unread: dict[str, str]) -> None:
+            load_feed(warehouse, feed, lines, load, on_bad_line=on_bad_line, unread=unread)
+
+        offers = side_by_side(spark, *[partial(offer, feed) for feed in feeds])
+        if not is_started and all(not unread and lines.isEmpty() for _, lines, unread in offers):
+            log.info("no new files")
+            return {}
+        side_by_side(spark, *[partial(stage, *offered) for offered in offers])
+        return _apply(warehouse, load)
+
+    touched = [deliver(load, is_started=True) for load in unfinished_deliveries(warehouse)]
+    touched.append(deliver(new_load_name(_DELIVERY), is_started=False))
+    return union_all(
+        _difference(rows, warehouse.snapshot(table), table, [keys[table] for keys in touched if table in keys])
+        for table, rows in before.items()
+    )
 
-    load = new_load_name(_DELIVERY)
-    fresh = lines_of(load)
-    if all(lines.isEmpty() for lines in fresh.values()):
-        log.info("no new files")
-    else:
-        _apply(warehouse, fresh, load)
-    return union_all(_difference(rows, warehouse.snapshot(table), table) for table, rows in before.items())
 
+def _apply(warehouse: Warehouse, load: str) -> _Touched:
+    """Carry a staged delivery on. The tables that depend on a feed which brought nothing are left as they are."""
+    events, touched, steps = warehouse.snapshot(STAGE_EVENTS, load), {}, []
+    revisions = materialize(star.last_revisions(warehouse.snapshot(DELIVERED_SONGS, load)))
+    if not revisions.isEmpty():
+        touched |= {SONGS: revisions.select("ss_song_id"), ARTISTS: _revise_catalogue(warehouse, revisions, load)}
+        steps.append(lambda: merge_songs(warehouse, revisions, load))
+        if warehouse.exists(WAITING_EVENTS):
+            add_times(warehouse, backfill_plays(warehouse, revisions, load + _BACKFILL), load + _BACKFILL)
+    if not events.isEmpty():
+        touched[USERS] = events.select("se_userid")
+        steps.append(lambda: extend_star(warehouse, load))
+    side_by_side(warehouse.spark, *steps)
+    warehouse.mark(file_table(EVENT_FEED), load + _DONE)
+    return touched
 
-def _lines_to_load(warehouse: Warehouse, feed: Feed, new_lines: _NewLines, load: str) -> DataFrame:
-    """The lines of the files that no other load has. Once ``load`` has claimed its files, it keeps to them."""
-    lines = new_lines(loaded_files(warehouse, feed, except_load=load))
-    if not warehouse.has_load(file_table(feed), load):
-        return lines
-    claimed = warehouse.snapshot(file_table(feed), load).select("file_path")
-    return skew_join(lines, claimed, ["file_path"], "left_semi")
 
+def _revise_catalogue(warehouse: Warehouse, revisions: DataFrame, load: str) -> DataFrame:
+    """Revise the staged songs, derive anew the artists who gain or lose one, and return those artists' ids.
 
-def _apply(warehouse: Warehouse, lines: dict[Feed, DataFrame], load: str) -> None:
-    side_by_side(warehouse.spark, *[partial(load_feed, warehouse, feed, lines[feed], load) for feed in lines])
-    revisions = materialize(star.last_revisions(warehouse.snapshot(DELIVERED_SONGS, load)))
-    warehouse.replace(STAGE_SONGS, star.revised_catalogue(warehouse.read(STAGE_SONGS), revisions), load)
-    if warehouse.exists(WAITING_EVENTS):
-        add_times(warehouse, backfill_plays(warehouse, revisions, load + _BACKFILL), load + _BACKFILL)
-
-    artists = upsert(warehouse.read(ARTISTS), star.artists(warehouse.read(STAGE_SONGS)), ARTISTS)
-    side_by_side(
-        warehouse.spark,
-        lambda: extend_star(warehouse, load),
-        lambda: merge_songs(warehouse, revisions, load),
-        lambda: warehouse.replace(ARTISTS, artists, load),
-    )
-    warehouse.mark(file_table(EVENT_FEED), load + _DONE)
+    The artists are committed first, since only the old staged rows tell who loses a song.
+    """
+    staged = warehouse.snapshot(STAGE_SONGS)
+    replaced = skew_join(staged.where(present("ss_song_id")), revisions, ["ss_song_id"], "left_semi")
+    ids = materialize(replaced.select("ss_artist_id").union(revisions.select("ss_artist_id")).distinct())
+    revised = star.revised_catalogue(staged, revisions)
+    theirs = skew_join(revised.where(present("ss_artist_id")), ids, ["ss_artist_id"], "left_semi")
+    warehouse.replace(ARTISTS, upsert(warehouse.read(ARTISTS), star.artists(theirs), ARTISTS), load)
+    warehouse.replace(STAGE_SONGS, revised, load)
+    return ids
 
 
-def _difference(before: DataFrame, after: DataFrame, table: Table) -> DataFrame:
+def _difference(before: DataFrame, after: DataFrame, table: Table, touched: list[DataFrame]) -> DataFrame:
     counts = [before.selectExpr("1 AS rows_before"), after.selectExpr("1 AS rows_after", "0 AS rows_changed")]
-    if table in (USERS, SONGS, ARTISTS):
-        changed = with_change_type(before, after, table).where("change_type = 'updated'")
+    if touched:
+        keys = union_all(touched).toDF(*table.key).distinct()
+        earlier, later = (rows.join(keys, list(table.key), "left_semi") for rows in (before, after))
+        changed = with_change_type(earlier, later, table).where("change_type = 'updated'")
         counts.append(changed.selectExpr("1 AS rows_changed"))
     totals = [f"coalesce(sum({name}), 0) AS {name}" for name in ("rows_before", "rows_after", "rows_changed")]
     return union_all(counts).selectExpr(f"'{table.name}' AS table_name", *totals)

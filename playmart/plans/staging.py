@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from enum import Enum
 from functools import partial
 
@@ -10,13 +11,19 @@ from pyspark.sql import functions as F
 
 from playmart.concurrency import side_by_side
 from playmart.errors import BadLineError
+from playmart.operators.merging import small_table, union_all
 from playmart.operators.skew import skew_join
 from playmart.schemas import STAGE_EVENTS, STAGE_SONGS, Table
 from playmart.sources.commits import new_load_name
 from playmart.sources.feeds import Feed, parse_lines
+from playmart.sources.folders import Folder
 from playmart.sources.layout import write_files
+from playmart.sources.lines import hidden_files, list_files, read_lines, with_line_numbers
 from playmart.sources.warehouse import Warehouse
 
+# Takes the ``file_path`` of known files, and gives the lines of all others.
+NewLines = Callable[[DataFrame], DataFrame]
+
 
 class OnBadLine(Enum):
     """How much a bad line takes down with it."""
@@ -39,7 +46,7 @@ def quarantine_table(feed: Feed) -> Table:
 
 
 def file_table(feed: Feed) -> Table:
-    """One row for each time that a file of the feed was loaded or refused."""
+    """One row for each time that a file of the feed was loaded or refused, and one for each that is ignored."""
     columns = {
         "file_path": "string",
         "line_count": "bigint",
@@ -52,6 +59,21 @@ def file_table(feed: Feed) -> Table:
     return Table(f"{feed.name}_files", columns)
 
 
+def load_folder(
+    warehouse: Warehouse,
+    feed: Feed,
+    folder: str,
+    load: str | None = None,
+    *,
+    on_bad_line: OnBadLine = OnBadLine.SKIP_LINE,
+    replace: bool = False,
+) -> None:
+    """Load all files under a folder as :func:`load_feed` does, and record those with hidden names as ignored."""
+    lines = read_lines(warehouse.spark, folder)
+    ignored = dict.fromkeys(hidden_files(warehouse.spark, folder), "ignored")
+    load_feed(warehouse, feed, lines, load, on_bad_line=on_bad_line, replace=replace, unread=ignored)
+
+
 def load_feed(
     warehouse: Warehouse,
     feed: Feed,
@@ -60,12 +82,16 @@ def load_feed(
     *,
     on_bad_line: OnBadLine = OnBadLine.SKIP_LINE,
     replace: bool = False,
+    unread: Mapping[str, str] | None = None,
 ) -> None:
     """Store the good lines in the feed's table, the bad ones in quarantine, and the outcome of each file.
 
     Every line is parsed and written once, without a shuffle, and the folder of the good ones is published as
     it is. The staging table is committed last, so a load that was cut short is finished by repeating it
     under the same name, and a finished one is not repeated.
+
+    A file that was refused before stays refused until it is clean, whatever ``on_bad_line`` says now. ``unread``
+    gives the outcome of any files that have no lines to tell of them.
     """
     load = load or new_load_name()
     if warehouse.has_load(feed.table, load):
@@ -76,20 +102,25 @@ def load_feed(
     with warehouse.draft() as draft:
         parsed.write.partitionBy("is_good").parquet(str(draft / "lines"))
         written = warehouse.spark.read.schema(parsed.schema).parquet(str(draft / "lines"))
-        bad, good_files = bad_lines(written.where("NOT is_good"), feed), draft / "lines/is_good=true"
-
-        if on_bad_line is OnBadLine.FAIL_LOAD and (example := bad.drop("raw_line").first()):
-            raise BadLineError(f"the {feed.name} feed has a bad line: {example.asDict()}")
-        if on_bad_line is OnBadLine.REFUSE_FILE and not bad.isEmpty():
-            refused = bad.select("file_path").distinct()
+        bad, good_files = written.where("NOT is_good AND verdict = 'bad'"), draft / "lines/is_good=true"
+        quarantined = bad_lines(with_line_numbers(bad, among=written), feed)
+        if on_bad_line is OnBadLine.FAIL_LOAD and not bad.isEmpty():
+            raise BadLineError(f"the {feed.name} feed has a bad line: {quarantined.drop('raw_line').first().asDict()}")
+
+        earlier = refused_files(warehouse, feed, except_load=load)
+        has_refused = not replace and not earlier.isEmpty()
+        refused = bad.select("file_path").distinct()
+        if on_bad_line is not OnBadLine.REFUSE_FILE:
+            refused = refused.intersect(earlier) if has_refused else None
+        outcomes = _file_outcomes(written, quarantined, refused, unread)
+        if refused is not None and not refused.isEmpty():
             accepted = skew_join(written.where("is_good"), refused, ["file_path"], "left_anti")
             good_files = draft / "accepted"
             write_files(accepted.select(*feed.table.columns), feed.table, good_files)
+        if has_refused:
+            quarantined = quarantined.subtract(warehouse.snapshot(quarantine_table(feed), without=load))
 
-        records = {
-            file_table(feed): _file_outcomes(written, on_bad_line),
-            quarantine_table(feed): bad.hint("rebalance"),
-        }
+        records = {file_table(feed): outcomes, quarantine_table(feed): quarantined.hint("rebalance")}
         writes = [partial(write_files, rows, table, draft / table.name) for table, rows in records.items()]
         side_by_side(warehouse.spark, *writes)
         for table in records:
@@ -104,7 +135,33 @@ def bad_lines(parsed: DataFrame, feed: Feed) -> DataFrame:
 
 def loaded_files(warehouse: Warehouse, feed: Feed, except_load: str | None = None) -> DataFrame:
     """The ``file_path`` of every file of the feed that a load has accepted."""
-    return warehouse.snapshot(file_table(feed), without=except_load).where("outcome = 'loaded'").select("file_path")
+    return _recorded(warehouse, feed, "loaded", except_load)
+
+
+def refused_files(warehouse: Warehouse, feed: Feed, except_load: str | None = None) -> DataFrame:
+    """The ``file_path`` of every file of the feed that was refused and has not been accepted since."""
+    return _recorded(warehouse, feed, "refused", except_load).subtract(loaded_files(warehouse, feed, except_load))
+
+
+def lines_to_load(warehouse: Warehouse, feed: Feed, new_lines: NewLines, load: str) -> DataFrame:
+    """The lines of the files that no other load has. Once ``load`` has recorded what it accepts, it keeps to that."""
+    lines = new_lines(loaded_files(warehouse, feed, except_load=load))
+    if not warehouse.has_load(file_table(feed), load):
+        return lines
+    claimed = warehouse.snapshot(file_table(feed), load).where("outcome = 'loaded'").select("file_path")
+    return skew_join(lines, claimed, ["file_path"], "left_semi")
+
+
+def unread_files(warehouse: Warehouse, feed: Feed, folder: str) -> dict[str, str]:
+    """The outcomes that no line will tell of: hidden files not yet recorded, and refused files resent empty."""
+    spark, outcomes = warehouse.spark, {}
+    if hidden := hidden_files(spark, folder):
+        unrecorded = small_table(spark, zip(hidden), "file_path string").subtract(_recorded(warehouse, feed, "ignored"))
+        outcomes |= {row.file_path: "ignored" for row in unrecorded.collect()}
+    if not (refused := refused_files(warehouse, feed)).isEmpty():
+        root, lineless = Folder.at(spark, folder), refused.subtract(list_files(spark, folder)).toLocalIterator()
+        outcomes |= {row.file_path: "loaded" for row in lineless if (root / row.file_path).exists()}
+    return outcomes
 
 
 def line_account(warehouse: Warehouse, feed: Feed) -> DataFrame:
@@ -126,19 +183,32 @@ def import_staging(warehouse: Warehouse, events: DataFrame, catalogue: DataFrame
     )
 
 
-def _file_outcomes(parsed: DataFrame, on_bad_line: OnBadLine) -> DataFrame:
-    refused = "bad_lines > 0" if on_bad_line is OnBadLine.REFUSE_FILE else "false"
+def _recorded(warehouse: Warehouse, feed: Feed, outcome: str, except_load: str | None = None) -> DataFrame:
+    return warehouse.snapshot(file_table(feed), without=except_load).where(f"outcome = '{outcome}'").select("file_path")
+
+
+def _file_outcomes(
+    parsed: DataFrame, bad: DataFrame, refused: DataFrame | None, unread: Mapping[str, str] | None
+) -> DataFrame:
+    facts = [parsed.selectExpr("file_path", "verdict", "string(NULL) AS outcome"), bad.select("file_path", "line_no")]
+    if refused is not None:
+        facts.append(refused.selectExpr("file_path", "'refused' AS outcome"))
+    if unread:
+        facts.append(small_table(parsed.sparkSession, unread.items(), "file_path string, outcome string"))
     return (
-        parsed.groupBy("file_path")
+        union_all(facts)
+        .groupBy("file_path")
         .agg(
-            F.expr("count(*) AS line_count"),
+            F.expr("count(verdict) AS line_count"),
             F.expr("count_if(verdict = 'blank') AS blank_lines"),
             F.expr("count_if(verdict = 'bad') AS bad_lines"),
-            F.expr("min(line_no) FILTER (WHERE verdict = 'bad') AS first_bad_line"),
+            F.expr("min(line_no) AS first_bad_line"),
+            F.expr("any(outcome = 'refused') AS is_refused"),
+            F.expr("any(outcome = 'ignored') AS is_ignored"),
         )
         .selectExpr(
-            "*",
-            f"if({refused}, 'refused', 'loaded') AS outcome",
-            f"if({refused}, 0, line_count - blank_lines - bad_lines) AS loaded_rows",
+            "* EXCEPT (is_refused, is_ignored)",
+            "CASE WHEN is_refused THEN 'refused' WHEN is_ignored THEN 'ignored' ELSE 'loaded' END AS outcome",
+            "if(is_refused, 0, line_count - blank_lines - bad_lines) AS loaded_rows",
         )
     )

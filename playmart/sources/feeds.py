@@ -89,8 +89,7 @@ def event_feed(paths: Sequence[str] = EVENT_PATHS) -> Feed:
 
 def read_event_mapping(spark: SparkSession, mapping_file: str) -> Feed:
     """The listening log as described by a file of the form ``{"jsonpaths": ["$['artist']", ...]}``."""
-    document = spark.read.text(str(mapping_file), wholetext=True).first()
-    mapping = json.loads(document.value) if document else None
+    mapping = _read_json(spark, mapping_file)
     if not isinstance(mapping, dict) or not isinstance(mapping.get("jsonpaths"), list):
         raise ValueError(f"{mapping_file} must be a JSON object with a list named jsonpaths")
     return event_feed(mapping["jsonpaths"])
@@ -104,6 +103,14 @@ def song_feed(key_map: Mapping[str, str] = SONG_KEYS) -> Feed:
     return Feed("songs", STAGE_SONGS, keys, {}, verbatim_numbers=True)
 
 
+def read_key_map(spark: SparkSession, key_file: str) -> dict[str, str]:
+    """The catalogue's key map from a file such as ``{"ss_title": "name"}``. With ``{}``, keys are column names."""
+    key_map = _read_json(spark, key_file)
+    if not isinstance(key_map, dict) or not all(isinstance(key, str) for key in key_map.values()):
+        raise ValueError(f"{key_file} must be a JSON object that gives columns their keys")
+    return key_map
+
+
 EVENT_FEED = event_feed()
 SONG_FEED = song_feed()
 
@@ -141,6 +148,11 @@ def good_records(lines: DataFrame, feed: Feed) -> DataFrame:
     return parse_lines(lines, feed).where("verdict = 'good'").selectExpr(*feed.columns, *LINE_ORIGIN)
 
 
+def _read_json(spark: SparkSession, file: str) -> object:
+    document = spark.read.text(str(file), wholetext=True).first()
+    return json.loads(document.value) if document else None
+
+
 def _with_texts(lines: DataFrame, feed: Feed) -> DataFrame:
     """Add each column's JSON value as text, named ``<column>_text``, and the mark of a malformed line.
 

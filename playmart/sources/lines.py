@@ -1,57 +1,116 @@
-"""Delivered text files as a table of lines: file_path, line_no, arrived_at and raw_line."""
+"""Delivered text files as a table of lines: file_path, line_no, arrived_at and raw_line.
+
+Large files are read in splits, so a line's number is only known once the earlier splits are counted. Until then
+``line_no`` is null, and a line carries the ``split_start`` and the ``place`` from which it can be worked out.
+"""
 
 from __future__ import annotations
 
+import itertools
 import re
 from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from playmart.functions.times import event_time
 from playmart.operators.merging import no_rows
 from playmart.operators.skew import skew_join
 from playmart.schemas import EVENT_LINES
-from playmart.sources.folders import Folder
+from playmart.sources.folders import Folder, without_globs
 from playmart.sources.scratch import materialize
 
 _OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
+# By default a stream silently passes over files that are a week older than the newest that it has seen.
+_ANY_AGE = "3650000d"
+# Spark's rule for the names that it does not read, and what writers leave beside their data under such names.
+_HIDDEN = re.compile(r"(^|/)(\.|_[^=/]*(/|$))")
+_BY_PRODUCTS = re.compile(r"(^|/)(_SUCCESS$|_temporary/|_spark_metadata/|\.[^/]*\.crc$)")
 
 
 def read_lines(spark: SparkSession, folder: str, *, numbered: bool = False) -> DataFrame:
     """Every line of every file under ``folder``, nested folders and compressed files included.
 
-    A file's path is relative to the folder, and it arrived at its modification time. Large files are read
-    in splits, so line numbers cost a copy of the lines; without ``numbered`` they are null.
+    A file's path is relative to the folder, and it arrived at its modification time. Having all lines
+    ``numbered`` at once costs a copy of them. See :func:`hidden_files` for what is not read.
     """
     return _read_files(spark, [str(folder)], Folder.at(spark, folder), numbered)
 
 
 def read_new_lines(spark: SparkSession, folder: str, known: DataFrame, *, numbered: bool = False) -> DataFrame:
-    """The lines of the files whose ``file_path`` is not in ``known``. No other file is opened.
-
-    The names of the new files are fetched, as Spark itself does to plan any scan of them.
-    """
+    """The lines of the files whose ``file_path`` is not in ``known``. No other file is opened."""
     root = Folder.at(spark, folder)
-    listing = spark.read.option("recursiveFileLookup", "true").load(_without_globs(str(folder)), "binaryFile")
-    new = listing.select("path", _relative_path(root)).join(known, "file_path", "left_anti")
-    paths = [row.path for row in new.select("path").collect()]
+    paths = [str(root / path) for path in new_paths(list_files(spark, folder), known)]
     return _read_files(spark, paths, root, numbered) if paths else no_rows(spark, EVENT_LINES)
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """The lines of the files that appear under ``folder``, as a stream without line numbers."""
-    files = spark.readStream.options(**_OPTIONS, maxFilesPerTrigger=files_per_batch).text(str(folder))
-    return _describe(files, Folder.at(spark, folder)).select(*EVENT_LINES.columns)
+    """The lines of the files that appear under ``folder``, however old they are. Batches need :func:`with_places`."""
+    files = file_stream(spark, files_per_batch).options(**_OPTIONS).text(str(folder))
+    return _describe(files, Folder.at(spark, folder))
 
 
-def _read_files(spark: SparkSession, paths: list[str], root: Folder, numbered: bool) -> DataFrame:
-    lines = _describe(spark.read.options(**_OPTIONS).text([_without_globs(path) for path in paths]), root)
-    return (_number(lines) if numbered else lines).select(*EVENT_LINES.columns)
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every file below a folder exactly once. It remembers all their names to do so."""
+    return spark.readStream.options(recursiveFileLookup="true", maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_path`` of each file under ``folder`` that has lines to read."""
+    listing = spark.read.option("recursiveFileLookup", "true").load(without_globs(folder), "binaryFile")
+    return listing.select(_relative_path(Folder.at(spark, folder)))
+
+
+def new_paths(files: DataFrame, known: DataFrame) -> list[str]:
+    """The fewest paths that cover the ``files`` that are not ``known``: a wholly new folder stands for all in it."""
+
+    def with_ancestors(rows: DataFrame) -> DataFrame:
+        depths = rows.selectExpr("file_path", "explode(sequence(0, size(split(file_path, '/')))) AS depth")
+        return depths.selectExpr("file_path", "substring_index(file_path, '/', depth) AS path")
 
+    untouched = skew_join(with_ancestors(files), with_ancestors(known).select("path").distinct(), ["path"], "left_anti")
+    highest = untouched.groupBy("file_path").agg(F.min("path").alias("path"))
+    return sorted(row.path for row in highest.select("path").distinct().collect())
 
-def _without_globs(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+def hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files that are not read because their name, or a folder's, starts with '_' or '.'. Markers are left out."""
+    root, found = Folder.at(spark, folder), set()
+    for depth in itertools.count():
+        if not root.count("*/" * depth + "*"):
+            return sorted(path for path in found if _HIDDEN.search(path) and not _BY_PRODUCTS.search(path))
+        found.update(root.files("*/" * depth + "[_.]*"))
+
+
+def with_places(lines: DataFrame) -> DataFrame:
+    """Note the order in which the lines of each split are read. That must come before any filter or join."""
+    return lines.withColumn("place", F.monotonically_increasing_id()) if "split_start" in lines.columns else lines
+
+
+def with_line_numbers(lines: DataFrame, among: DataFrame) -> DataFrame:
+    """Fill in ``line_no`` for some of the stored lines ``among``, unless they came with their numbers.
+
+    They must be stored, since a second scan may be split differently once executors have come or gone.
+    """
+    if "place" not in lines.columns:
+        return lines
+    so_far = Window.partitionBy("file_path").orderBy("split_start")
+    offsets = (
+        among.groupBy("file_path", "split_start")
+        .agg(F.expr("count(*) AS lines"), F.expr("max(place) AS last_place"))
+        .withColumn("lines", F.sum("lines").over(so_far))
+        .selectExpr("file_path", "split_start", "lines - last_place AS offset")
+    )
+    return lines.join(offsets, ["file_path", "split_start"]).withColumn("line_no", F.expr("place + offset"))
+
+
+def _read_files(spark: SparkSession, paths: list[str], root: Folder, numbered: bool) -> DataFrame:
+    lines = with_places(_describe(spark.read.options(**_OPTIONS).text([without_globs(path) for path in paths]), root))
+    if not numbered:
+        return lines
+    stored = materialize(lines)
+    return with_line_numbers(stored, stored).select(*EVENT_LINES.columns)
 
 
 def _relative_path(folder: Folder) -> Column:
@@ -72,20 +131,3 @@ def _describe(files: DataFrame, folder: Folder) -> DataFrame:
         F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS raw_line"),
         F.expr("_metadata.file_block_start AS split_start"),
     )
-
-
-def _number(lines: DataFrame) -> DataFrame:
-    """A split's lines are read in order, so a line's number is its place there plus the earlier splits.
-
-    The places are stored, since a second scan may be split differently once executors have come or gone.
-    """
-    placed = materialize(lines.withColumn("place", F.monotonically_increasing_id()))
-    so_far = Window.partitionBy("file_path").orderBy("split_start")
-    offsets = (
-        placed.groupBy("file_path", "split_start")
-        .agg(F.expr("count(*) AS lines"), F.expr("max(place) AS last_place"))
-        .withColumn("lines", F.sum("lines").over(so_far))
-        .selectExpr("file_path", "split_start", "lines - last_place AS offset")
-    )
-    joined = skew_join(placed, materialize(offsets), ["file_path", "split_start"])
-    return joined.withColumn("line_no", F.expr("place + offset"))

@@ -10,10 +10,10 @@ import pytest
 from playmart.errors import BadLineError, UnfinishedDeliveryError
 from playmart.plans import daily, etl, incremental, star
 from playmart.plans.backfill import WAITING_EVENTS, backfill_plays, hold_unmatched
-from playmart.plans.staging import OnBadLine, quarantine_table
+from playmart.plans.staging import OnBadLine, file_table, quarantine_table
 from playmart.quality.keys import verify_star
 from playmart.schemas import ARTISTS, SONGPLAY, SONGS, STAGE_EVENTS, STAGE_SONGS, TIME_TABLE, USERS, WAREHOUSE_TABLES
-from playmart.sources.feeds import EVENT_FEED
+from playmart.sources.feeds import EVENT_FEED, SONG_FEED
 from playmart.sources.replay import write_mapping_file
 from playmart.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, bag
@@ -144,7 +144,7 @@ def test_the_star_is_not_rebuilt_while_a_delivery_is_unfinished(warehouse, grown
         etl.rebuild_star(warehouse)
 
 
-@pytest.mark.parametrize("table", [STAGE_EVENTS, WAITING_EVENTS, USERS], ids=lambda table: table.name)
+@pytest.mark.parametrize("table", [STAGE_EVENTS, STAGE_SONGS, WAITING_EVENTS, USERS], ids=lambda table: table.name)
 def test_a_delivery_that_was_cut_short_is_finished_by_the_next_call(warehouse, inputs, grown_folders, updated, table):
     etl.run_etl(warehouse, *inputs, keep_unmatched=True)
     with stopping_before(warehouse, table) as stopping:
@@ -160,6 +160,62 @@ def test_deliveries_fill_an_empty_warehouse_like_a_full_run(warehouse, tmp_path,
     assert_same_rows(warehouse.read(USERS), updated.read(USERS))
 
 
+def staged_users(warehouse: Warehouse) -> list[int]:
+    return sorted(row.se_userid for row in warehouse.read(STAGE_EVENTS).collect())
+
+
+def test_a_refused_file_stays_out_until_it_is_repaired_and_then_comes_in_once(warehouse, inputs, tmp_path):
+    folders = deliver(tmp_path, "clean.json", [event(userid=1)], CATALOGUE)
+    deliver(tmp_path, "damaged.json", [event(userid=2), '{"userId": 3'], ["cut off"])
+    etl.run_etl(warehouse, *folders, inputs[-1], on_bad_line=OnBadLine.REFUSE_FILE)
+    write_feed_file(tmp_path / "events" / "tolerated.json", [event(userid=4), "cut off"])
+    incremental.take_new_files(warehouse, *folders)
+    assert staged_users(warehouse) == [1, 4]
+
+    deliver(tmp_path, "damaged.json", [event(userid=2), event(userid=3)], [])
+    for _ in range(2):
+        incremental.take_new_files(warehouse, *folders, on_bad_line=OnBadLine.REFUSE_FILE)
+    assert staged_users(warehouse) == [1, 2, 3, 4]
+    assert warehouse.read(SONGPLAY).count() == 4
+    assert warehouse.read(quarantine_table(EVENT_FEED)).count() == 2
+    for feed in (EVENT_FEED, SONG_FEED):
+        outcomes = warehouse.read(file_table(feed)).where("file_path = 'damaged.json'").select("outcome")
+        assert_same_rows(outcomes, zip(["refused", "refused", "loaded"]))
+
+
+def test_a_repair_between_a_crash_and_the_next_update_doubles_no_row(warehouse, tmp_path):
+    folders = deliver(tmp_path, "damaged.json", [event(userid=1), "cut off"], CATALOGUE)
+    with stopping_before(warehouse, STAGE_EVENTS) as stopping:
+        incremental.take_new_files(stopping, *folders, on_bad_line=OnBadLine.REFUSE_FILE)
+    write_feed_file(tmp_path / "events" / "damaged.json", [event(userid=1), event(userid=2)])
+    incremental.take_new_files(warehouse, *folders, on_bad_line=OnBadLine.REFUSE_FILE)
+    assert staged_users(warehouse) == [1, 2]
+
+
+def test_a_full_run_numbers_bad_lines_across_splits_and_records_ignored_files(strained, inputs, tmp_path):
+    warehouse = Warehouse.scratch(strained)
+    folders = deliver(tmp_path, "large.json", [*[event()] * 700, "cut off", "", *[event()] * 300, "[]"], CATALOGUE)
+    for name in ("_late.json", "day/_resent/x.json", "_SUCCESS", "day/_temporary/0/y.json"):
+        write_feed_file(tmp_path / "events" / name, [event()])
+    etl.run_etl(warehouse, *folders, inputs[-1])
+    incremental.take_new_files(warehouse, *folders)
+    assert_same_rows(warehouse.read(quarantine_table(EVENT_FEED)).select("line_no"), zip([701, 1003]))
+    assert_same_rows(
+        warehouse.read(file_table(EVENT_FEED)).select("file_path", "first_bad_line", "outcome"),
+        [("large.json", 701, "loaded"), ("_late.json", None, "ignored"), ("day/_resent/x.json", None, "ignored")],
+    )
+
+
+def test_a_delivery_without_songs_leaves_the_files_of_the_catalogue(warehouse, tmp_path):
+    def catalogue_files() -> list[list[str]]:
+        return [warehouse.read(table).inputFiles() for table in (STAGE_SONGS, SONGS, ARTISTS)]
+
+    incremental.take_new_files(warehouse, *deliver(tmp_path, "first.json", LOG, CATALOGUE))
+    before = catalogue_files()
+    incremental.take_new_files(warehouse, *deliver(tmp_path, "second.json", NEXT_LOG, []))
+    assert catalogue_files() == before
+
+
 def test_merging_the_same_records_again_changes_no_dimension(spark, warehouse):
     incremental.merge_users(warehouse, events(spark))
     incremental.merge_songs(warehouse, catalogue(spark))

@@ -6,7 +6,7 @@ import gzip
 import os
 from datetime import datetime
 
-from playmart.sources.lines import read_lines, read_new_lines
+from playmart.sources.lines import new_paths, read_lines, read_new_lines
 from tests import made_up
 from tests.compare import assert_same_rows
 
@@ -50,3 +50,12 @@ def test_only_unknown_files_are_opened(spark, tmp_path):
     assert len(new_lines(names[:1]).inputFiles()) == 1
     assert_same_rows(new_lines(names[:1]).select("file_path", "raw_line"), [(names[1], names[1])])
     assert new_lines(names).isEmpty()
+
+
+def test_a_wholly_new_folder_is_read_by_one_path(spark):
+    def paths(*known):
+        files = ["a/1/x", "a/1/y", "a/2/x", "a/2/y", "b/1/x", "c"]
+        return new_paths(*[made_up.tuples(spark, "file_path string", zip(names)) for names in (files, known)])
+
+    assert paths() == [""]
+    assert paths("a/1/x", "gone/x") == ["a/1/y", "a/2", "b", "c"]

@@ -19,7 +19,7 @@ from tests.made_up import event
 def lines(spark, tmp_path):
     made_up.write_feed_file(tmp_path / "clean.json", [event(userid=1), "", event(userid=1)])
     made_up.write_feed_file(tmp_path / "day" / "dirty.json", [event(userid=2), '{"a":', '{"userId": "guest"}'])
-    return read_lines(spark, tmp_path, numbered=True)
+    return read_lines(spark, tmp_path)
 
 
 def staged_users(warehouse) -> list[int]:
