@@ -5,10 +5,11 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmart.concurrency import side_by_side
-from playmart.operators.merging import union_all, with_change_type
-from playmart.plans import backfill, build, daily, etl, incremental, setup, staging, star
+from playmart.operators.merging import touched_partitions, union_all, with_change_type
+from playmart.plans import backfill, build, compaction, daily, etl, incremental, setup, staging, star
 from playmart.schemas import ARTISTS, SONGPLAY, SONGS, STAGE_EVENTS, STAGE_SONGS, TIME_TABLE, USERS
 from playmart.sources.dataset import (
     delivered_events,
@@ -20,7 +21,6 @@ from playmart.sources.dataset import (
     read_staging,
 )
 from playmart.sources.feeds import SONG_FEED, read_event_mapping
-from playmart.sources.lines import read_lines
 from playmart.sources.replay import restore_feed, write_mapping_file
 from playmart.sources.scratch import materialize
 from playmart.sources.warehouse import Warehouse, stored
@@ -67,7 +67,7 @@ def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     event_folder, song_folder, mapping_file = _restore_delivery(spark, data_dir)
     feeds = {read_event_mapping(spark, mapping_file): event_folder, SONG_FEED: song_folder}
     for feed, folder in feeds.items():
-        staging.load_feed(warehouse, feed, read_lines(spark, folder))
+        staging.load_folder(warehouse, feed, folder)
     return union_all(staging.line_account(warehouse, feed) for feed in feeds)
 
 
@@ -75,14 +75,14 @@ def load_stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table that the log's JSON files give through a path-mapping file."""
     warehouse = Warehouse.scratch(spark)
     feed = read_event_mapping(spark, write_mapping_file(spark))
-    staging.load_feed(warehouse, feed, read_lines(spark, restore_feed(read_event_lines(spark, data_dir))))
+    staging.load_folder(warehouse, feed, restore_feed(read_event_lines(spark, data_dir)))
     return warehouse.read(STAGE_EVENTS)
 
 
 def load_stage_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table that the catalogue's JSON files give by their key names."""
     warehouse = Warehouse.scratch(spark)
-    staging.load_feed(warehouse, SONG_FEED, read_lines(spark, restore_feed(read_song_lines(spark, data_dir))))
+    staging.load_folder(warehouse, SONG_FEED, restore_feed(read_song_lines(spark, data_dir)))
     return warehouse.read(STAGE_SONGS)
 
 
@@ -108,19 +108,13 @@ def etl_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This is the daily alternative to a full run, since the old log is not matched again.
     """
-    warehouse = Warehouse.scratch(spark)
-    staged = read_staging(spark, data_dir)
-    side_by_side(
-        spark,
-        lambda: staging.import_staging(warehouse, *staged),
-        lambda: build.write_star(warehouse, *staged),
-    )
+    warehouse = filled_warehouse(spark, data_dir)
     return incremental.take_new_lines(warehouse, read_event_lines(spark, data_dir), read_song_lines(spark, data_dir))
 
 
 def fact_songplay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact: one row per play, numbered in time order."""
-    return build.append_plays(Warehouse.scratch(spark), star.plays(*read_staging(spark, data_dir)))
+    return build.append_matches(Warehouse.scratch(spark), *read_staging(spark, data_dir))
 
 
 def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,10 +153,40 @@ def songplay_append(spark: SparkSession, data_dir: str) -> DataFrame:
     events, catalogue = read_staging(spark, data_dir)
     _, listens = side_by_side(
         spark,
-        lambda: build.append_plays(warehouse, star.plays(events, catalogue)),
+        lambda: build.append_matches(warehouse, events, catalogue),
         lambda: _new_listens(spark, data_dir),
     )
-    return build.append_plays(warehouse, star.plays(listens, catalogue))
+    return build.append_matches(warehouse, listens, catalogue)
+
+
+def warehouse_compact(spark: SparkSession, data_dir: str, buckets: int = 8) -> DataFrame:
+    """Append the next delivery's plays week by week to a bucketed fact, compact it and the times, and sum up each day.
+
+    The counts and ids show that neither the appends nor the compaction changed a row.
+    """
+    warehouse = Warehouse.scratch(spark)
+    events, catalogue = read_staging(spark, data_dir)
+    _, listens = side_by_side(
+        spark,
+        lambda: build.write_star(warehouse, events, catalogue, tables=(SONGPLAY, TIME_TABLE), fact_buckets=buckets),
+        lambda: _new_listens(spark, data_dir).selectExpr("*", "trunc(CAST(arrived_at AS date), 'week') AS week"),
+    )
+    for week in touched_partitions(listens, "week"):
+        added = build.append_matches(warehouse, listens.where(F.col("week") == week), catalogue)
+        incremental.add_times(warehouse, added)
+    compaction.compact_star(warehouse)
+    plays = warehouse.read(SONGPLAY).selectExpr("p_start_time AS instant", "p_songplay_id AS id")
+    return (
+        union_all([plays, warehouse.read(TIME_TABLE).selectExpr("t_start_time AS instant")])
+        .groupBy(F.expr("CAST(instant AS date) AS play_date"))
+        .agg(
+            F.expr("count(id) AS play_count"),
+            F.expr("min(id) AS least_id"),
+            F.expr("max(id) AS greatest_id"),
+            F.expr("sum(id) AS id_sum"),
+            F.expr("count_if(id IS NULL) AS time_rows"),
+        )
+    )
 
 
 def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +226,7 @@ def late_song_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     events, catalogue = read_staging(spark, data_dir)
     *_, late_songs = side_by_side(
         spark,
-        lambda: build.append_plays(warehouse, star.plays(events, catalogue)),
+        lambda: build.append_matches(warehouse, events, catalogue),
         lambda: backfill.hold_unmatched(warehouse, events, catalogue),
         lambda: _revisions(spark, data_dir),
     )
@@ -225,6 +249,17 @@ def daily_plays_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.refresh_report(warehouse, "delivered")
 
 
+def filled_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A scratch warehouse with the data set's staging tables and their star."""
+    warehouse, staged = Warehouse.scratch(spark), read_staging(spark, data_dir)
+    side_by_side(
+        spark,
+        lambda: staging.import_staging(warehouse, *staged),
+        lambda: build.write_star(warehouse, *staged),
+    )
+    return warehouse
+
+
 def _restore_delivery(spark: SparkSession, data_dir: str) -> list[str]:
     """The next delivery as a full run takes it: event folder, song folder and mapping file."""
     return side_by_side(
@@ -237,7 +272,7 @@ def _restore_delivery(spark: SparkSession, data_dir: str) -> list[str]:
 
 def _new_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matching and numbering read their events several times, so the delivery is parsed into a table first."""
-    return materialize(star.playable_events(delivered_events(spark, data_dir)).select(*star.PLAY_SOURCES))
+    return materialize(star.playable_events(delivered_events(spark, data_dir)).select(*star.PLAY_SOURCES, "arrived_at"))
 
 
 def _revisions(spark: SparkSession, data_dir: str) -> DataFrame:
