@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.schemas import Table
+from playmart.sources.commits import STREAM_LOAD
+from playmart.sources.lines import file_stream
 
 
 @dataclass(frozen=True)
@@ -32,7 +34,7 @@ class Schedule:
 
         def on_batch(rows: DataFrame, number: int) -> None:
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            commit(rows, f"stream-{stream_id}-{number}")
+            commit(rows, f"{STREAM_LOAD}{stream_id}-{number}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
@@ -40,6 +42,5 @@ class Schedule:
 
 
 def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int = 1000) -> DataFrame:
-    """The rows of the Parquet files that appear under ``folder``, in the columns of ``table``."""
-    reader = spark.readStream.options(recursiveFileLookup="true", maxFilesPerTrigger=files_per_batch)
-    return reader.schema(table.ddl).parquet(str(folder))
+    """The rows of the Parquet files that appear under ``folder``, however old, in the columns of ``table``."""
+    return file_stream(spark, files_per_batch).schema(table.ddl).parquet(str(folder))

@@ -13,7 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmart.concurrency import side_by_side
 from playmart.functions.times import epoch_micros
+from playmart.functions.values import present
 from playmart.operators.merging import union_all
+from playmart.operators.skew import skew_join
 from playmart.plans import star
 from playmart.schemas import STAGE_EVENTS, STAGE_SONGS, Table
 from playmart.sources.feeds import EVENT_FEED, SONG_FEED, good_records
@@ -27,6 +29,8 @@ ARRIVED_EVENTS = STAGE_EVENTS.narrowed(
     "arrived_events", (*star.SONG_NAME, "se_ts", "se_userid", "se_sessionid"), arrival="bigint"
 )
 ARRIVED_SONGS = STAGE_SONGS.narrowed("arrived_songs", star.RECORDING, arrival="bigint")
+# It has no rows. The name of each of its loads is that of a batch, followed by the last arrival among its events.
+_LAST_ARRIVALS, _UNTIL = Table("last_arrivals", {"arrival": "bigint"}), ".until."
 MATCHES = Table(
     "matches",
     {
@@ -56,6 +60,8 @@ def stream_matches(
             lambda: _store_arrivals(warehouse, ARRIVED_EVENTS, events, load),
             lambda: _store_arrivals(warehouse, ARRIVED_SONGS, songs, load),
         )
+        if (last := warehouse.snapshot(ARRIVED_EVENTS, load).selectExpr("max(arrival)").first()[0]) is not None:
+            warehouse.mark(_LAST_ARRIVALS, f"{load}{_UNTIL}{last}")
         warehouse.append(MATCHES, _new_matches(warehouse, load, patience), load)
 
     return schedule.start(lines, commit)
@@ -79,17 +85,19 @@ def _store_arrivals(warehouse: Warehouse, table: Table, records: DataFrame, load
 
 
 def _new_matches(warehouse: Warehouse, load: str, patience: int) -> DataFrame:
-    """The batch's events with all songs so far, and its songs with the earlier events that still wait."""
+    """The batch's events with the songs of their names, and its songs with the earlier events that still wait."""
 
     def match(events: DataFrame, songs: DataFrame) -> DataFrame:
         pairs = star.match_events(events, songs.withColumnRenamed("arrival", "song_arrival"))
         waited = pairs.withColumn("wait_micros", F.expr("greatest(song_arrival - arrival, 0)"))
         return waited.where(f"wait_micros <= {patience}").select(*MATCHES.columns)
 
-    matches = [match(warehouse.snapshot(ARRIVED_EVENTS, load), warehouse.read(ARRIVED_SONGS))]
-    new_songs = warehouse.snapshot(ARRIVED_SONGS, load)
-    first_arrival = new_songs.selectExpr("min(arrival)").first()[0]
-    if first_arrival is not None:
-        earlier = warehouse.snapshot(ARRIVED_EVENTS, without=load)
-        matches.append(match(earlier.where(f"arrival >= {first_arrival - patience}"), new_songs))
+    new_events, new_songs = (warehouse.snapshot(table, load) for table in (ARRIVED_EVENTS, ARRIVED_SONGS))
+    names = new_events.select(*star.SONG_NAME).distinct().toDF("ss_artist_name", "ss_title")
+    songs = warehouse.read(ARRIVED_SONGS).where(present(*names.columns))
+    matches = [match(new_events, skew_join(songs, names, names.columns, "left_semi"))]
+    if (first_arrival := new_songs.selectExpr("min(arrival)").first()[0]) is not None:
+        since, marks = first_arrival - patience, (mark.split(_UNTIL) for mark in warehouse.loads(_LAST_ARRIVALS))
+        waiting = {batch for batch, last_arrival in marks if int(last_arrival) >= since} - {load}
+        matches.append(match(warehouse.snapshot_of(ARRIVED_EVENTS, waiting).where(f"arrival >= {since}"), new_songs))
     return union_all(matches)

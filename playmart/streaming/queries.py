@@ -14,13 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.times import epoch_micros, event_date, event_time
 from playmart.functions.values import present
+from playmart.operators.merging import union_all, without_keys
 from playmart.plans import star
-from playmart.schemas import EVENT_LINES, SONGPLAY, STAGE_EVENTS, USERS
-from playmart.sources.dataset import read_event_lines, read_events, read_song_lines, read_staging
+from playmart.schemas import EVENT_LINES, SONGPLAY, STAGE_EVENTS, STAGE_SONGS, TIME_TABLE, USERS
+from playmart.sources.dataset import read_catalogue, read_event_lines, read_events, read_song_lines, read_staging
 from playmart.sources.feeds import EVENT_FEED
 from playmart.sources.lines import stream_lines
-from playmart.sources.replay import Replay
-from playmart.sources.scratch import scratch_folder
+from playmart.sources.replay import Replay, write_mapping_file
+from playmart.sources.scratch import materialize, scratch_folder
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming import matches, tables, visits
 from playmart.streaming.batches import Schedule, stream_table
@@ -41,6 +42,27 @@ def stream_load_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the log's JSON files, as a stream, through staging into the plays, times and users.
+
+    One row per play with its user and time, and one per user without plays. ``staged_events`` counts the user's rows
+    in staging, so the result shows that all four tables have every line exactly once.
+    """
+    warehouse, schedule = Warehouse.scratch(spark), Schedule(str(scratch_folder(spark)))
+    warehouse.append(STAGE_SONGS, read_catalogue(spark, data_dir))
+    replay, mapping_file = Replay.of_lines(read_event_lines(spark, data_dir)), write_mapping_file(spark)
+    for _ in replay:
+        tables.stream_star(warehouse, replay.inbox, mapping_file, schedule).awaitTermination()
+
+    staged = warehouse.read(STAGE_EVENTS).groupBy("se_userid").count().toDF("u_user_id", "staged_events")
+    plays, users = warehouse.read(SONGPLAY), materialize(warehouse.read(USERS).join(staged, "u_user_id"))
+    described = star.join_dimensions(plays, {USERS: users, TIME_TABLE: warehouse.read(TIME_TABLE)})
+    silent = without_keys(users, plays.selectExpr("p_user_id AS u_user_id").distinct(), USERS.key)
+    play_columns = [name for name in SONGPLAY.columns if name != "p_user_id"]
+    rows = union_all([described.withColumnRenamed("p_user_id", "u_user_id"), silent])
+    return rows.select(*users.columns, *play_columns, *TIME_TABLE.values)
+
+
 def stream_songplay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact, built from a stream of events. It equals that of a batch run but for the order of its ids."""
     events, catalogue = read_staging(spark, data_dir)
@@ -57,7 +79,7 @@ def stream_hourly_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_users_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user dimension, kept by a stream of events, with when and how often each user was seen."""
     events = read_events(spark, data_dir).select(*star.USER_SOURCES)
-    users = _run_on_events(events, tables.stream_users).read(tables.LIVE_USERS)
+    users = tables.LIVE_USERS.read(_run_on_events(events, tables.stream_users))
     return users.select(*USERS.columns, event_time("se_ts").alias("last_seen"), "event_count")
 
 
@@ -67,7 +89,7 @@ def stream_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     Logged session ids span far longer pauses, so they overstate how long people stay.
     """
     events = read_events(spark, data_dir).select(*star.SONG_NAME, "se_ts", "se_userid")
-    return _run_on_events(events, visits.stream_visits).read(visits.VISITS).drop("last_day")
+    return _run_on_events(events, visits.stream_visits).read(visits.VISITS).drop("first_day", "last_day")
 
 
 def stream_match_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:

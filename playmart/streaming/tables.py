@@ -2,57 +2,74 @@
 
 from __future__ import annotations
 
-import dataclasses
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.times import MS_PER_HOUR
-from playmart.functions.values import one_of
-from playmart.operators.merging import touched_partitions
 from playmart.operators.ranking import top_per_group
 from playmart.operators.skew import skew_join
 from playmart.plans import star
-from playmart.plans.build import append_plays
-from playmart.plans.incremental import extend_star, merge_users
-from playmart.plans.staging import load_feed, loaded_files
+from playmart.plans.build import append_matches
+from playmart.plans.incremental import extend_star
+from playmart.plans.staging import OnBadLine, lines_to_load, load_feed, unread_files
 from playmart.schemas import SONGPLAY, USER_RECORDS, WAREHOUSE_TABLES, Table
-from playmart.sources.feeds import Feed
-from playmart.sources.scratch import materialize, materialized
+from playmart.sources.feeds import Feed, read_event_mapping
+from playmart.sources.lines import stream_lines, with_places
+from playmart.sources.scratch import materialize
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.batches import Schedule
+from playmart.streaming.totals import RunningTotals
 
-LIVE_USERS = dataclasses.replace(
-    USER_RECORDS, name="live_users", columns=USER_RECORDS.columns | {"event_count": "bigint"}, unlisted=()
+LIVE_USERS = RunningTotals(
+    Table("live_users", USER_RECORDS.columns | {"event_count": "bigint"}, required=USER_RECORDS.required),
+    star.latest_records,
 )
-HOURLY_PLAYS = Table(
-    "hourly_plays",
-    {"hour_start": "timestamp_ntz", "s_title": "string", "play_count": "bigint", "play_date": "date"},
-    key=("hour_start", "s_title"),
-    partition_by="play_date",
+HOURLY_PLAYS = RunningTotals(
+    Table(
+        "hourly_plays",
+        {"hour_start": "timestamp_ntz", "s_title": "string", "play_count": "bigint", "play_date": "date"},
+    ),
+    lambda counts: counts.groupBy("play_date", "hour_start", "s_title").agg(F.expr("sum(play_count) AS play_count")),
 )
 
 
-def stream_staging(warehouse: Warehouse, feed: Feed, lines: DataFrame, schedule: Schedule) -> StreamingQuery:
+def stream_staging(
+    warehouse: Warehouse, feed: Feed, lines: DataFrame, schedule: Schedule, on_bad_line: OnBadLine = OnBadLine.SKIP_LINE
+) -> StreamingQuery:
     """Append each good line of a stream to staging and each bad one to quarantine, exactly once."""
     warehouse.create_missing(feed.table)
-    return schedule.start(lines, lambda batch, load: load_feed(warehouse, feed, batch, load))
 
+    def commit(batch: DataFrame, load: str) -> None:
+        load_feed(warehouse, feed, with_places(batch), load, on_bad_line=on_bad_line)
+
+    return schedule.start(lines, commit)
 
-def stream_star(warehouse: Warehouse, feed: Feed, lines: DataFrame, schedule: Schedule) -> StreamingQuery:
-    """Stage a stream of log lines, and carry each batch on into the plays, times and users of the star.
 
-    Files that a batch job has loaded are passed over, so the stream can take over from a full run.
+def stream_star(
+    warehouse: Warehouse,
+    event_folder: str,
+    mapping_file: str,
+    schedule: Schedule,
+    on_bad_line: OnBadLine = OnBadLine.SKIP_LINE,
+) -> StreamingQuery:
+    """Stage the log files that appear in a folder, and carry each batch on into the plays, times and users.
+
+    Files that a batch job has loaded are passed over, so the stream can take over from a full run. A stream reads
+    each path once: send a refused file again under a new name, or let an update take it in.
     """
+    feed = read_event_mapping(warehouse.spark, mapping_file)
     warehouse.create_missing(*WAREHOUSE_TABLES)
 
     def commit(batch: DataFrame, load: str) -> None:
-        unseen = skew_join(batch, loaded_files(warehouse, feed, except_load=load), ["file_path"], "left_anti")
-        load_feed(warehouse, feed, unseen, load)
+        unseen = partial(skew_join, with_places(batch), on=["file_path"], how="left_anti")
+        lines, unread = lines_to_load(warehouse, feed, unseen, load), unread_files(warehouse, feed, event_folder)
+        load_feed(warehouse, feed, lines, load, on_bad_line=on_bad_line, unread=unread)
         extend_star(warehouse, load)
 
-    return schedule.start(lines, commit)
+    return schedule.start(stream_lines(warehouse.spark, event_folder), commit)
 
 
 def stream_plays(
@@ -60,37 +77,30 @@ def stream_plays(
 ) -> StreamingQuery:
     """Append the plays of a stream of events to the fact, each once and with an id that never changes."""
     warehouse.create_missing(SONGPLAY)
-    return schedule.start(events, lambda batch, load: append_plays(warehouse, star.plays(batch, catalogue), load))
+    return schedule.start(events, lambda batch, load: append_matches(warehouse, batch, catalogue, load))
 
 
 def stream_users(warehouse: Warehouse, events: DataFrame, schedule: Schedule) -> StreamingQuery:
-    """Keep each user's latest record and number of events, in whatever order the events arrive."""
-    warehouse.create_missing(LIVE_USERS)
-    return schedule.start(events, lambda batch, load: merge_users(warehouse, batch, load, LIVE_USERS))
+    """Keep each user's latest record and number of events in ``LIVE_USERS``, in whatever order the events arrive."""
+    warehouse.create_missing(LIVE_USERS.table)
+    return schedule.start(events, lambda batch, load: LIVE_USERS.add(warehouse, star.user_records(batch), load))
 
 
 def stream_hourly_plays(
     warehouse: Warehouse, events: DataFrame, catalogue: DataFrame, schedule: Schedule
 ) -> StreamingQuery:
-    """Keep the plays per hour and title. A batch rewrites only the days that it has plays for."""
-    warehouse.create_missing(HOURLY_PLAYS)
+    """Keep the plays per hour and title in ``HOURLY_PLAYS``. A late play adds a row, and rewrites nothing."""
+    warehouse.create_missing(HOURLY_PLAYS.table)
     titles = materialize(star.songs(catalogue).selectExpr("s_song_id AS p_song_id", "s_title"))
 
     def commit(batch: DataFrame, load: str) -> None:
-        batch_counts = (
+        counts = (
             star.play_totals(batch, catalogue, MS_PER_HOUR)
             .join(titles, "p_song_id")
             .selectExpr("p_start_time AS hour_start", "s_title", "p_copies AS play_count")
             .withColumn("play_date", F.expr("CAST(hour_start AS date)"))
         )
-        with materialized(batch_counts) as added:
-            days = touched_partitions(added, "play_date")
-            counts = (
-                added.unionByName(warehouse.read(HOURLY_PLAYS).where(one_of("play_date", days)))
-                .groupBy("play_date", *HOURLY_PLAYS.key)
-                .agg(F.expr("sum(play_count) AS play_count"))
-            )
-            warehouse.replace_partitions(HOURLY_PLAYS, counts, days, load)
+        HOURLY_PLAYS.add(warehouse, counts, load)
 
     return schedule.start(events, commit)
 
@@ -98,5 +108,5 @@ def stream_hourly_plays(
 def hourly_top_titles(warehouse: Warehouse, limit: int = 3) -> DataFrame:
     """The most played titles of each hour so far."""
     order = [F.desc("play_count"), "s_title"]
-    top = top_per_group(warehouse.read(HOURLY_PLAYS), ["hour_start"], order, limit, "title_rank")
+    top = top_per_group(HOURLY_PLAYS.read(warehouse), ["hour_start"], order, limit, "title_rank")
     return top.select("hour_start", "title_rank", "s_title", "play_count")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,6 +25,7 @@ VISITS = Table(
         "last_event": "timestamp_ntz",
         "event_count": "bigint",
         "listen_count": "bigint",
+        "first_day": "date",
         "last_day": "date",
     },
     key=("user_id", "first_event"),
@@ -41,22 +44,35 @@ def stream_visits(
 def merge_visits(warehouse: Warehouse, events: DataFrame, load: str, gap_minutes: int = 30) -> None:
     """Merge events into the stored visits. A late one may start a visit, extend one or join two.
 
-    Visits that ended more than a gap before the earliest of the events are not read, and only the days
-    on which a changed visit ends, or used to end, are rewritten.
+    Only the visits of the events' users and days are merged, and only the days on which a changed visit ends, or
+    used to end, are rewritten.
     """
     if warehouse.has_load(VISITS, load):
         return
-    gap = f"INTERVAL {gap_minutes} MINUTES"
+    gap, stored = f"INTERVAL {gap_minutes} MINUTES", warehouse.read(VISITS)
     with materialized(_bursts(events, gap_minutes * MS_PER_MINUTE)) as bursts:
-        since = bursts.selectExpr(f"CAST(min(first_event) - {gap} AS date)").first()[0]
-        if since is None:
+        if (nearby := visits_near(stored, bursts, gap)) is None:
             return
-        stored = warehouse.read(VISITS).where(f"last_day >= DATE '{since}'")
-        with materialized(_join_spans(union_all([bursts, stored]), gap)) as visits:
-            changes = visits.where("is_changed").selectExpr("explode(array_append(former_days, last_day)) AS day")
+        with materialized(_join_spans(union_all([bursts, nearby]), gap)) as merged:
+            changes = merged.where("is_changed").selectExpr("explode(array_append(former_days, last_day)) AS day")
             days = touched_partitions(changes, "day")
-            rewritten = visits.where(one_of("last_day", days)).select(*VISITS.columns)
-            warehouse.replace_partitions(VISITS, rewritten, days, load)
+            visits = stored.join(nearby, list(VISITS.key), "left_anti").unionByName(merged.select(*VISITS.columns))
+            warehouse.replace_partitions(VISITS, visits.where(one_of("last_day", days)), days, load)
+
+
+def visits_near(stored: DataFrame, spans: DataFrame, gap: str) -> DataFrame | None:
+    """The stored visits of the spans' users that touch a day within the gap of a span, or None without spans."""
+    reach = f"explode(sequence(CAST(first_event - {gap} AS date), CAST(last_event + {gap} AS date))) AS day"
+    if not (days := touched_partitions(spans.selectExpr(reach), "day")):
+        return None
+    return stored.where(_touches(days)).join(spans.select("user_id").distinct(), "user_id", "left_semi")
+
+
+def _touches(days: list[date]) -> Column:
+    """One condition per run of days. Partitions rule out the earlier visits, and Parquet's statistics the later."""
+    if days[-1] - days[0] < timedelta(len(days)):
+        return (F.col("last_day") >= days[0]) & (F.col("first_day") <= days[-1])
+    return _touches(days[: len(days) // 2]) | _touches(days[len(days) // 2 :])
 
 
 def _bursts(events: DataFrame, gap_millis: int) -> DataFrame:
@@ -92,5 +108,5 @@ def _join_spans(spans: DataFrame, gap: str) -> DataFrame:
             F.expr("any(last_day IS NULL) AS is_changed"),
             F.expr("collect_set(last_day) AS former_days"),
         )
-        .selectExpr("*", "CAST(last_event AS date) AS last_day")
+        .selectExpr("*", "CAST(first_event AS date) AS first_day", "CAST(last_event AS date) AS last_day")
     )

@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+import dataclasses
 import itertools
+import os
+import time
 from datetime import datetime, timedelta
 
 import pytest
 
+from playmart.errors import UnfinishedDeliveryError
+from playmart.plans import star
 from playmart.plans.backfill import WAITING_EVENTS
+from playmart.plans.compaction import compact_star
 from playmart.plans.etl import rebuild_star
-from playmart.plans.staging import quarantine_table
-from playmart.schemas import EVENT_LINES, SONGPLAY, STAGE_EVENTS, STAGE_SONGS
+from playmart.plans.staging import OnBadLine, quarantine_table
+from playmart.schemas import EVENT_LINES, SONGPLAY, STAGE_EVENTS, STAGE_SONGS, TIME_TABLE, USERS
 from playmart.sources.feeds import EVENT_FEED
 from playmart.sources.lines import stream_lines
+from playmart.sources.replay import write_mapping_file
 from playmart.streaming import matches, queries, tables, visits
 from playmart.streaming.batches import Schedule, stream_table
 from tests import made_up
-from tests.compare import ask, assert_same_rows
+from tests.compare import ask, assert_same_rows, rows_by_step
 from tests.failures import stopping_before
-from tests.made_up import ARRIVAL, HOUR, MINUTE, event, millis, song
+from tests.made_up import ARRIVAL, DAY, HOUR, MINUTE, event, millis, song
 
 MIDNIGHT = datetime(2021, 1, 4)
 
@@ -38,6 +45,11 @@ def at(offset: int, **values) -> dict:
     return event(ts=millis(MIDNIGHT.isoformat()) + offset, **values)
 
 
+def run_star_stream(warehouse, folder, on_bad_line=OnBadLine.SKIP_LINE) -> None:
+    inputs = str(folder / "inbox"), write_mapping_file(warehouse.spark), Schedule(folder / "checkpoint")
+    tables.stream_star(warehouse, *inputs, on_bad_line).awaitTermination()
+
+
 @pytest.fixture
 def feed(spark, warehouse, tmp_path):
     """Deliver events to a job, which crashes once on them and is started again."""
@@ -64,24 +76,66 @@ def test_lines_are_staged_and_quarantined_once_across_a_crash(spark, warehouse,
     made_up.write_feed_file(tmp_path / "inbox" / "later" / "b.json", [event(userid=2), ""])
     run(warehouse)
     assert_same_rows(warehouse.read(STAGE_EVENTS).select("se_userid"), zip([1, 1, 2]))
-    assert_same_rows(warehouse.read(quarantine_table(EVENT_FEED)).select("file_path"), [("a.json",)])
+    assert_same_rows(warehouse.read(quarantine_table(EVENT_FEED)).select("file_path", "line_no"), [("a.json", 3)])
 
 
 def test_a_rebuild_between_crash_and_restart_doubles_no_play(spark, warehouse, tmp_path):
-    def run(handle):
-        lines = stream_lines(spark, tmp_path / "inbox")
-        tables.stream_star(handle, EVENT_FEED, lines, Schedule(tmp_path / "checkpoint")).awaitTermination()
-
     warehouse.append(STAGE_SONGS, made_up.catalogue(spark))
     warehouse.create(WAITING_EVENTS)
     made_up.write_feed_file(tmp_path / "inbox" / "a.json", [event(), event(song="Unlisted")])
     with stopping_before(warehouse, SONGPLAY) as stopping:
-        run(stopping)
+        run_star_stream(stopping, tmp_path)
     rebuild_star(warehouse)
-    run(warehouse)
+    run_star_stream(warehouse, tmp_path)
     assert [warehouse.read(table).count() for table in (SONGPLAY, WAITING_EVENTS)] == [1, 1]
 
 
+@pytest.mark.parametrize("reader", ["lines", "table"])
+def test_a_file_that_is_months_old_is_stored_once_after_a_restart(spark, warehouse, tmp_path, reader):
+    inbox, schedule = tmp_path / "inbox", Schedule(tmp_path / "checkpoint")
+    for user, days_old in [(1, 0), (2, 90), (3, 0)]:
+        if reader == "lines":
+            made_up.write_feed_file(inbox / str(user), [event(userid=user)])
+            lines = stream_lines(spark, inbox)
+        else:
+            made_up.write_parquet(inbox / str(user), EVENT_LINES, made_up.line_rows(str(user), [event(userid=user)]))
+            lines = stream_table(spark, inbox, EVENT_LINES)
+        os.utime(inbox / str(user), (0, time.time() - days_old * 86_400))
+        tables.stream_staging(warehouse, EVENT_FEED, lines, schedule).awaitTermination()
+    assert_same_rows(warehouse.read(STAGE_EVENTS).select("se_userid"), zip([1, 2, 3]))
+
+
+@pytest.mark.parametrize("table", [TIME_TABLE, USERS], ids=lambda table: table.name)
+def test_a_strict_stream_stopped_between_two_commits_has_each_clean_row_once(spark, warehouse, tmp_path, table):
+    warehouse.append(STAGE_SONGS, made_up.catalogue(spark))
+    made_up.write_feed_file(tmp_path / "inbox" / "clean.json", [at(0, userid=1), at(1, userid=2)])
+    made_up.write_feed_file(tmp_path / "inbox" / "damaged.json", [at(2, userid=3), "cut off"])
+    with stopping_before(warehouse, table) as stopping:
+        run_star_stream(stopping, tmp_path, OnBadLine.REFUSE_FILE)
+    with pytest.raises(UnfinishedDeliveryError):
+        compact_star(warehouse)
+    run_star_stream(warehouse, tmp_path, OnBadLine.REFUSE_FILE)
+    assert [warehouse.read(each).count() for each in (STAGE_EVENTS, SONGPLAY, TIME_TABLE, USERS)] == [2] * 4
+
+
+def test_the_streamed_star_equals_that_of_a_batch_but_for_its_ids(any_data):
+    spark, data_dir = any_data
+    expected = """
+        SELECT u.se_userid, u.se_firstname, u.se_lastname, u.se_gender, u.se_level, staged_events, start_time,
+               p.se_level, ss_song_id, ss_artist_id, p.se_sessionid, p.se_location, p.se_useragent, hour(start_time),
+               day(start_time), week(start_time), month(start_time), year(start_time), dayofweek(start_time)
+        FROM (SELECT *, count(*) OVER (PARTITION BY se_userid) AS staged_events
+              FROM delivered_events WHERE se_userid IS NOT NULL
+              QUALIFY row_number() OVER (
+                  PARTITION BY se_userid ORDER BY se_ts DESC, se_sessionid DESC, se_iteminsession DESC,
+                  se_firstname DESC, se_lastname DESC, se_gender DESC, se_level DESC) = 1) u
+        LEFT JOIN new_plays p USING (se_userid)"""
+    rows = queries.stream_star(spark, data_dir).collect()
+    assert_same_rows([row[:6] + row[7:] for row in rows], ask(data_dir, expected))
+    ids = sorted(row.p_songplay_id for row in rows if row.p_start_time)
+    assert ids == list(range(1, len(ids) + 1))
+
+
 def test_a_play_keeps_its_id_when_an_earlier_one_arrives(spark, warehouse, feed):
     feed(tables.stream_plays, [at(HOUR, userid=1), at(HOUR, userid=None)], made_up.catalogue(spark))
     feed(tables.stream_plays, [at(0, userid=2)], made_up.catalogue(spark))
@@ -98,7 +152,16 @@ def test_streamed_plays_equal_those_of_the_batch_but_for_their_ids(any_data):
 def test_an_older_record_is_counted_but_overwrites_nothing(warehouse, feed):
     feed(tables.stream_users, [at(HOUR, level="paid")])
     feed(tables.stream_users, [at(0, level="free"), event(ts=None, level="free")])
-    assert_same_rows(warehouse.read(tables.LIVE_USERS).select("u_level", "event_count"), [("paid", 3)])
+    assert_same_rows(tables.LIVE_USERS.read(warehouse).select("u_level", "event_count"), [("paid", 3)])
+
+
+def test_a_small_batch_writes_only_its_own_users_until_a_fold_is_worth_it(spark, warehouse):
+    users = dataclasses.replace(tables.LIVE_USERS, fold_every=2)
+    for load, count in [("large", 500), ("small", 1), ("other", 1), ("larger", 900), ("fold", 1), ("fold", 1)]:
+        users.add(warehouse, star.user_records(made_up.events(spark, [at(n, userid=n) for n in range(count)])), load)
+        assert warehouse.snapshot(users.table, load).count() == (900 if load == "fold" else count)
+    assert warehouse.loads(users.table) == ["fold"]
+    assert users.read(warehouse).where("u_user_id = 0").first().event_count == 5
 
 
 def test_late_plays_correct_an_earlier_hour(spark, warehouse, feed):
@@ -115,11 +178,21 @@ def test_a_late_event_joins_two_visits_across_midnight(warehouse, feed):
     feed(visits.stream_visits, [at(0, song=None)])
     gap, alone = timedelta(minutes=30), MIDNIGHT + timedelta(hours=1, milliseconds=1)
     assert_same_rows(
-        warehouse.read(visits.VISITS).drop("last_day"),
+        warehouse.read(visits.VISITS).drop("first_day", "last_day"),
         [(1, MIDNIGHT - gap, MIDNIGHT + gap, 3, 2), (1, alone, alone, 1, 1)],
     )
 
 
+def test_a_late_event_meets_only_its_users_visits_of_that_day(spark, warehouse):
+    history = [at(day * DAY + 12 * HOUR, userid=user) for day in range(10) for user in range(20)]
+    visits.merge_visits(warehouse, made_up.events(spark, history), "history")
+    noon = MIDNIGHT + timedelta(days=1, hours=12)
+    late = made_up.frame(spark, visits.VISITS, [{"user_id": 7, "first_event": noon, "last_event": noon}])
+    nearby = visits.visits_near(warehouse.read(visits.VISITS), late, "INTERVAL 30 MINUTES")
+    assert_same_rows(nearby.select("user_id", "first_event"), [(7, noon)])
+    assert [rows for step, rows in rows_by_step(nearby) if step.startswith("Scan parquet")] == [20]
+
+
 @pytest.mark.parametrize("order", [("events", "songs"), ("songs", "events")], ids="-then-".join)
 def test_arrival_times_alone_decide_which_events_still_wait(spark, warehouse, tmp_path, order):
     week = timedelta(days=7)
