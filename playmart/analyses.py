@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 
+from playmart.errors import PlaymartError
 from playmart.graphs import artists as graphs
 from playmart.models import churn, embeddings, forecast, recommend, segments
+from playmart.plans.build import plays_between
 from playmart.quality import keys, matching, profile
 from playmart.reports import artists, audience, periods, sessions, titles
 from playmart.schemas import ARTISTS, SONGPLAY, SONGS, STAGE_EVENTS, STAGE_SONGS, USERS, Table
@@ -57,14 +60,20 @@ ANALYSES: dict[str, tuple[Callable[..., DataFrame], list[Table]]] = {
     "churn_scores": (churn.churn_scores, [STAGE_EVENTS]),
     "listener_segments": (segments.listener_segments, [STAGE_EVENTS]),
     "hourly_listens_forecast": (forecast.hourly_forecast, [STAGE_EVENTS]),
-    "song_embeddings": (embeddings.song_embeddings, [SONGPLAY]),
+    "song_embeddings": (embeddings.song_embeddings, [STAGE_EVENTS, STAGE_SONGS]),
 }
 
 
-def analyse(warehouse: Warehouse, name: str) -> DataFrame:
-    """Run one of the ``ANALYSES`` on the warehouse's current tables."""
+def analyse(warehouse: Warehouse, name: str, days: tuple[date, date] | None = None) -> DataFrame:
+    """Run one of the ``ANALYSES`` on the warehouse's current tables, or on the plays from one day to another."""
     analysis, tables = ANALYSES[name]
-    return analysis(*map(warehouse.read, tables))
+    if days and SONGPLAY not in tables:
+        raise PlaymartError(f"{name} does not read the plays, and so takes no period")
+
+    def read(table: Table) -> DataFrame:
+        return plays_between(warehouse, *days) if days and table is SONGPLAY else warehouse.read(table)
+
+    return analysis(*map(read, tables))
 
 
 def purpose_of(name: str) -> str:

@@ -2,45 +2,79 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.values import constant
+from playmart.functions.values import constant, nulls_last
 from playmart.operators.sequences import Groups
-from playmart.operators.skew import repeated_join
+from playmart.operators.skew import repeated_join, skew_join
+from playmart.plans import star
 from playmart.sources.scratch import materialize
 
-_SESSION = ["p_user_id", "p_session_id"]
-_ORDER = ["p_start_time", "p_song_id"]
+_SESSION = ["se_userid", "se_sessionid"]
+_ORDER = ["se_ts", "se_iteminsession", "name"]
 _HASH_BITS = 64
 
 
-def song_embeddings(plays: DataFrame, dimensions: int = 32, window: int = 2, steps: int = 4) -> DataFrame:
-    """One ``embedding`` of length 1 per song that was ever played near another, so dot products are cosines.
+def song_embeddings(
+    events: DataFrame, catalogue: DataFrame, dimensions: int = 32, window: int = 2, steps: int = 4
+) -> DataFrame:
+    """One ``embedding`` of length 1 per played song, so that dot products are cosines.
 
-    Each song starts from random signs and is then replaced, ``steps`` times, by the weighted mean of the
-    songs played around it. That is a random projection of where a walk from the song ends up (Chen et al.,
+    An event tells only an artist name and a title, so it is these names that are ordered and learned. A song id then
+    takes the mean of its names' vectors, and the ids that one event matches never count as following each other.
+
+    Each name starts from random signs and is then replaced, ``steps`` times, by the weighted mean of the
+    names played around it. That is a random projection of where a walk from the name ends up (Chen et al.,
     "Fast and Accurate Network Embeddings via Very Sparse Random Projection", CIKM 2019). Each step is a join
     and a sum, whereas Word2Vec needs all vectors on every machine, and ALS a hit's partners in one task.
     """
-    pairs = materialize(_contexts(plays, window))
+    named = star.with_song_name(star.identified_songs(catalogue))
+    songs = materialize(named.select(_name(), F.expr("ss_song_id AS song_id")).distinct())
+    listens = star.playable_events(events).withColumn("name", _name())
+    pairs = materialize(contexts(skew_join(listens, songs.select("name").distinct(), ["name"], "left_semi"), window))
     axes = [f"axis_{index}" for index in range(dimensions)]
 
-    def sign(song: str, index: int) -> str:
-        return f"(getbit(xxhash64({song}, {index // _HASH_BITS}), {index % _HASH_BITS}) - 0.5D)"
+    def sign(name: str, index: int) -> str:
+        return f"(getbit(xxhash64({name}, {index // _HASH_BITS}), {index % _HASH_BITS}) - 0.5D)"
 
-    def means(contexts: DataFrame) -> DataFrame:
+    def means(rows: DataFrame, key: str = "name") -> DataFrame:
         sums = [F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes]
-        summed = materialize(contexts.groupBy("song_id").agg(F.expr("sum(weight) AS total"), *sums))
-        return summed.selectExpr("song_id", *[f"float({axis} / total) AS {axis}" for axis in axes])
+        summed = materialize(rows.groupBy(key).agg(F.expr("sum(weight) AS total"), *sums))
+        return summed.selectExpr(key, *[f"float({axis} / total) AS {axis}" for axis in axes])
 
-    # The first step keeps the song's own signs. Two songs that know only each other would else just swap.
-    starts = [f"{sign('song_id', index)} + {sign('context_id', index)} AS {axis}" for index, axis in enumerate(axes)]
-    vectors = means(pairs.selectExpr("song_id", "weight", *starts))
-    with_vectors = repeated_join(pairs, vectors, ["context_id"])
+    # The first step keeps the name's own signs. Two names that know only each other would else just swap.
+    starts = [f"{sign('name', index)} + {sign('context', index)} AS {axis}" for index, axis in enumerate(axes)]
+    vectors = means(pairs.selectExpr("name", "weight", *starts))
+    with_vectors = repeated_join(pairs, vectors, ["context"])
     for _ in range(steps - 1):
-        vectors = means(with_vectors(vectors.withColumnRenamed("song_id", "context_id")))
-    return _centred_directions(vectors, axes)
+        vectors = means(with_vectors(vectors.withColumnRenamed("name", "context")))
+    by_song = skew_join(songs, vectors, ["name"]).withColumn("weight", F.lit(1))
+    return _centred_directions(means(by_song, "song_id"), axes)
+
+
+def contexts(listens: DataFrame, window: int) -> DataFrame:
+    """How often two different names were within ``window`` listens of each other, nearer ones weighing more.
+
+    Every name is also its own context once, so that one which was only ever played alone has a vector too.
+    """
+    listens = materialize(listens.select(*_SESSION, *_ORDER).distinct())
+    sessions, ahead, pairs = Groups.of(listens, _SESSION), "name", ["name, name, 1"]
+    for step in range(window):
+        sessions = sessions.with_next(nulls_last(*_ORDER), ahead, f"ahead_{step}")
+        ahead = f"ahead_{step}"
+        pairs += [f"name, {ahead}, {window - step}", f"{ahead}, name, {window - step}"]
+    return (
+        sessions.rows()
+        .selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (name, context, weight)")
+        .dropna()
+        .groupBy("name", "context")
+        .agg(F.expr("if(name = context, 1, sum(weight)) AS weight"))
+    )
+
+
+def _name() -> Column:
+    return F.xxhash64(*star.SONG_NAME).alias("name")
 
 
 def _centred_directions(vectors: DataFrame, axes: list[str]) -> DataFrame:
@@ -55,20 +89,3 @@ def _centred_directions(vectors: DataFrame, axes: list[str]) -> DataFrame:
         .selectExpr("*", "sqrt(aggregate(offset, 0D, (sum, x) -> sum + x * x)) AS norm")
         .selectExpr("song_id", "transform(offset, x -> float(if(norm > 0, x / norm, 0))) AS embedding")
     )
-
-
-def _contexts(plays: DataFrame, window: int) -> DataFrame:
-    """How often two different songs were within ``window`` plays of each other, nearer ones weighing more."""
-    sessions = Groups.of(materialize(plays.select(*_SESSION, *_ORDER).distinct()), _SESSION)
-    ahead, pairs = "p_song_id", []
-    for step in range(window):
-        sessions = sessions.with_next(_ORDER, ahead, f"ahead_{step}")
-        ahead = f"ahead_{step}"
-        pairs += [f"p_song_id, {ahead}, {window - step}", f"{ahead}, p_song_id, {window - step}"]
-    return (
-        sessions.rows()
-        .selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (song_id, context_id, weight)")
-        .where("song_id != context_id")
-        .groupBy("song_id", "context_id")
-        .agg(F.expr("sum(weight) AS weight"))
-    )

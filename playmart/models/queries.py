@@ -30,5 +30,5 @@ def hourly_listens_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def song_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A vector for each song, for radio and similarity search."""
-    return embeddings.song_embeddings(star.counted_plays(*read_staging(spark, data_dir)))
+    """A vector for each played song, for radio and similarity search."""
+    return embeddings.song_embeddings(*read_staging(spark, data_dir))

@@ -9,7 +9,6 @@ import numpy as np
 import pytest
 
 from playmart.models import churn, embeddings, forecast, queries, segments
-from playmart.plans import star
 from playmart.sources.dataset import read_events, read_staging
 from tests import made_up
 from tests.brute_force import area_under_curve
@@ -126,22 +125,38 @@ def test_a_steady_rhythm_is_learned_whatever_the_held_out_week_brings(spark):
     assert dict(learned.collect()) == pytest.approx(expected)
 
 
-def test_songs_with_a_neighbour_get_a_unit_vector(any_data):
+def test_every_played_song_gets_a_unit_vector(any_data):
     spark, data_dir = any_data
     rows = queries.song_embeddings(spark, data_dir).collect()
-    accompanied = """SELECT DISTINCT ss_song_id FROM plays
-                     QUALIFY count(DISTINCT ss_song_id) OVER (PARTITION BY se_userid, se_sessionid) > 1"""
-    assert_same_rows([(row.song_id,) for row in rows], ask(data_dir, accompanied))
+    assert_same_rows([(row.song_id,) for row in rows], ask(data_dir, "SELECT DISTINCT ss_song_id FROM plays"))
     assert [np.linalg.norm(row.embedding) for row in rows] == pytest.approx([1] * len(rows), abs=1e-5)
 
 
+def test_listens_at_one_instant_follow_each_other_by_their_item_numbers(spark):
+    listens = made_up.events(spark, [made_up.event(song=name, iteminsession=no) for no, name in enumerate("bca")])
+    found = embeddings.contexts(listens.withColumnRenamed("se_song", "name"), window=1).where("name < context")
+    assert_same_rows(found, [("b", "c", 1), ("a", "c", 1)])
+
+
+def test_further_ids_of_a_played_name_change_no_other_songs_neighbours(spark):
+    log = made_up.events(spark, [made_up.event(song=title, ts=at) for at, title in enumerate("abcabdcd")])
+    once = [made_up.song(title, title) for title in "abcd"]
+    twice = once + [made_up.song(title.upper(), title) for title in "abcd"]
+    catalogues = [made_up.catalogue(spark, songs) for songs in (once, twice)]
+    single, double = (dict(embeddings.song_embeddings(log, songs, steps=1).collect()) for songs in catalogues)
+    assert all(double[title] == double[title.upper()] for title in "abcd")
+    assert all(np.dot(single[title], double[title]) > 0.95 for title in "abcd")
+
+
 def test_embeddings_tell_which_song_follows_in_unseen_sessions(spark, sample_dir):
-    plays = star.plays(*read_staging(spark, sample_dir))
-    vectors = dict(embeddings.song_embeddings(plays.where("p_session_id % 5 != 0")).collect())
+    events, catalogue = read_staging(spark, sample_dir)
+    vectors = dict(embeddings.song_embeddings(events.where("se_sessionid % 5 != 0"), catalogue).collect())
     unseen = ask(
         sample_dir,
-        """SELECT ss_song_id, lead(ss_song_id) OVER (PARTITION BY se_userid, se_sessionid ORDER BY se_ts, ss_song_id)
-           FROM plays WHERE se_sessionid % 5 = 0 ORDER BY ALL""",
+        """SELECT song_id, lead(song_id) OVER (PARTITION BY se_userid, se_sessionid ORDER BY se_ts, se_iteminsession)
+           FROM (SELECT se_userid, se_sessionid, se_ts, se_iteminsession, min(ss_song_id) AS song_id
+                 FROM plays WHERE se_sessionid % 5 = 0 GROUP BY ALL)
+           ORDER BY ALL""",
     )
     pairs = np.array([[vectors[a], vectors[b]] for a, b in unseen if a != b and a in vectors and b in vectors])
     played, followed = pairs[:, 0], pairs[:, 1]
