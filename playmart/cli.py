@@ -5,19 +5,20 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
-import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from playmart.analyses import ANALYSES, analyse, purpose_of
 from playmart.errors import PlaymartError
-from playmart.plans import etl, incremental, setup
+from playmart.operators.merging import small_table
+from playmart.plans import build, compaction, erasure, etl, incremental, setup
 from playmart.plans.staging import OnBadLine, line_account
 from playmart.quality.keys import verify_star
+from playmart.schemas import STAGE_EVENTS, STAGE_SONGS
 from playmart.session import build_session
-from playmart.sources.feeds import read_event_mapping
-from playmart.sources.lines import stream_lines
+from playmart.sources.feeds import SONG_KEYS, read_event_mapping, read_key_map
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.batches import Schedule
 from playmart.streaming.tables import stream_star
@@ -46,7 +47,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _reset(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    setup.reset(warehouse)
+    setup.reset(warehouse, options.buckets)
     return setup.describe_tables(warehouse)
 
 
@@ -58,12 +59,17 @@ def _etl(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
         options.mapping,
         options.run,
         on_bad_line=OnBadLine(options.on_bad_line),
+        key_map=_key_map(warehouse, options),
         keep_unmatched=options.keep_unmatched,
     )
 
 
 def _build(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    return etl.rebuild_star(warehouse)
+    return etl.rebuild_star(warehouse, options.buckets)
+
+
+def _append_plain(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    return build.append_unrepaired(warehouse, warehouse.read(STAGE_EVENTS), warehouse.read(STAGE_SONGS))
 
 
 def _status(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
@@ -72,14 +78,22 @@ def _status(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 def _update(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     feed = read_event_mapping(warehouse.spark, options.mapping)
-    return incremental.take_new_files(warehouse, options.events, options.songs, feed)
+    rules = {"on_bad_line": OnBadLine(options.on_bad_line), "key_map": _key_map(warehouse, options)}
+    return incremental.take_new_files(warehouse, options.events, options.songs, feed, **rules)
 
 
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    feed = read_event_mapping(warehouse.spark, options.mapping)
-    lines = stream_lines(warehouse.spark, options.events)
-    stream_star(warehouse, feed, lines, Schedule(options.checkpoint, options.interval)).awaitTermination()
-    return line_account(warehouse, feed)
+    schedule = Schedule(options.checkpoint, options.interval)
+    stream_star(warehouse, options.events, options.mapping, schedule, OnBadLine(options.on_bad_line)).awaitTermination()
+    return line_account(warehouse, read_event_mapping(warehouse.spark, options.mapping))
+
+
+def _compact(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    return compaction.compact_star(warehouse, options.file_mb << 20)
+
+
+def _erase(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    return erasure.erase_users(warehouse, warehouse.spark.read.parquet(options.requests))
 
 
 def _verify(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
@@ -87,11 +101,15 @@ def _verify(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 
 def _superseded(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    return warehouse.spark.createDataFrame(pa.table({"folder": pa.array(warehouse.superseded_folders(), pa.string())}))
+    return small_table(warehouse.spark, zip(warehouse.superseded_folders()), "folder string")
 
 
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    return analyse(warehouse, options.name)
+    return analyse(warehouse, options.name, options.days)
+
+
+def _key_map(warehouse: Warehouse, options: argparse.Namespace) -> dict[str, str]:
+    return read_key_map(warehouse.spark, options.song_keys) if options.song_keys else SONG_KEYS
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -108,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
         "mapping": "JSON file with the path of each column of the log",
         "checkpoint": "shared folder in which the stream keeps its progress",
         "run": "name of the run",
+        "requests": "Parquet table whose column user_id names the users to erase",
     }
 
     def add(name: str, command: Command, purpose: str, *required: str) -> argparse.ArgumentParser:
@@ -121,25 +140,35 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{option}", required=True, help=inputs[option])
         return options
 
-    add("reset", _reset, "leave the seven tables empty")
+    reset = add("reset", _reset, "leave the seven tables empty")
     full = add("etl", _etl, "rebuild all tables and name the most played title", "events", "songs", "mapping")
     full.add_argument("--run", help="name under which the run can be resumed (default: a new one)")
-    full.add_argument(
-        "--on-bad-line",
-        choices=[choice.value for choice in OnBadLine],
-        default=OnBadLine.SKIP_LINE.value,
-        help="what a bad line takes down with it (default: %(default)s)",
-    )
     full.add_argument("--keep-unmatched", action="store_true", help="let events wait for songs that come later")
-    add("build", _build, "rebuild the star from staging, and audit it")
+    rebuild = add("build", _build, "rebuild the star from staging, and audit it")
+    add("append-plain", _append_plain, "append staging to the star unrepaired, stamped with the load time")
     add("status", _status, "list the tables that a run has committed", "run")
-    add("update", _update, "take in the files that were not loaded before", "events", "songs", "mapping")
+    update = add("update", _update, "take in the files that were not loaded before", "events", "songs", "mapping")
     stream = add("stream", _stream, "take in log files as they arrive", "events", "mapping", "checkpoint")
     stream.add_argument("--interval", help="such as '5 minutes' (default: take what is there and stop)")
+    for options in (reset, rebuild):
+        options.add_argument("--buckets", type=int, default=0, help="spread the plays by id over so many buckets")
+    for options in (full, update):
+        options.add_argument("--song-keys", help="JSON file with each catalogue column's key; {} for the column names")
+    for options in (full, update, stream):
+        options.add_argument(
+            "--on-bad-line",
+            choices=[choice.value for choice in OnBadLine],
+            default=OnBadLine.SKIP_LINE.value,
+            help="what a bad line takes down with it (default: %(default)s)",
+        )
+    compact = add("compact", _compact, "merge the small files that appends have left in the star")
+    compact.add_argument("--file-mb", type=int, default=256, help="size to merge files up to (default: %(default)s)")
+    add("erase", _erase, "remove all rows of some users", "requests")
     add("verify", _verify, "check that keys are unique and that every play finds its dimensions")
     add("superseded", _superseded, "list the folders that no table uses any more")
     report = add("report", _report, "run a report, check or model on the stored tables")
     report.add_argument("name", choices=ANALYSES, metavar="NAME", help="one of those below")
+    report.add_argument("--days", nargs=2, type=date.fromisoformat, metavar="DAY", help="first and last day of plays")
     report.formatter_class = argparse.RawDescriptionHelpFormatter
     report.epilog = "\n".join(f"{name}\n    {purpose_of(name)}" for name in ANALYSES)
     return parser

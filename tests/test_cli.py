@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import json
 
 import pytest
 
@@ -19,7 +20,7 @@ from tests.made_up import CATALOGUE, LOG, event, millis, write_feed_file
 def run(spark, warehouse, tmp_path):
     write_feed_file(tmp_path / "events" / "first.json", LOG)
     write_feed_file(tmp_path / "songs" / "first.json", CATALOGUE)
-    paths = {name: tmp_path / name for name in ("events", "songs", "checkpoint", "output")}
+    paths = {name: tmp_path / name for name in ("events", "songs", "checkpoint", "output", "song-keys", "requests")}
     paths["mapping"] = write_mapping_file(spark)
 
     def run_command(command: str, *path_options: str) -> int:
@@ -55,6 +56,26 @@ def test_a_stream_takes_over_from_a_full_run_and_leaves_what_a_rebuild_gives(run
     assert run("superseded") == 0
 
 
+def test_a_catalogue_keyed_by_column_names_is_loaded_and_appended_unrepaired(run, warehouse, tmp_path):
+    write_feed_file(tmp_path / "songs" / "first.json", map(json.dumps, CATALOGUE))
+    write_feed_file(tmp_path / "events" / "first.json", LOG[:6])
+    (tmp_path / "song-keys").write_text("{}")
+    assert run("etl", "events", "songs", "mapping", "song-keys") == 0
+    assert run("append-plain") == 0
+    assert [warehouse.read(table).count() for table in (SONGPLAY, SONGS)] == [12, 10]
+
+
+def test_a_bucketed_star_is_compacted_erased_from_and_asked_about_some_days(spark, run, tmp_path):
+    assert run("reset --buckets=2") == run("etl", "events", "songs", "mapping") == 0
+    write_feed_file(tmp_path / "events" / "second.json", [event(song="South", userid=5)])
+    write_feed_file(tmp_path / "events" / "third.json", [*[event(userid=6)] * 3, "cut off"])
+    assert run("update --on-bad-line=refuse-file", "events", "songs", "mapping") == 0
+    spark.range(1, 3).toDF("user_id").write.parquet(str(tmp_path / "requests"))
+    assert run("compact") == run("erase", "requests") == 0
+    assert run("report most_played_song --days 2021-01-01 2021-01-31", "output") == 0
+    assert_same_rows(spark.read.parquet(str(tmp_path / "output")), [("South", 1)])
+
+
 def test_refused_or_missing_data_ends_the_command_with_a_message(run, tmp_path, caplog):
     write_feed_file(tmp_path / "events" / "second.json", ["not a record"])
     assert run("etl --on-bad-line=fail-load", "events", "songs", "mapping") == 1
