@@ -20,11 +20,12 @@ class BacktrackingEncoder:
     def __init__(self, scores: dict[str, float], remembered_pairs: int = 1 << 18) -> None:
         self._scores = scores
         reachable = {piece: piece for piece in scores if self.merge(piece) == [piece]}
-        self._shorter = {
-            piece: next((reachable[piece[:end]] for end in range(len(piece) - 1, 1, -1) if piece[:end] in reachable), piece[0])
-            for piece in reachable
-            if len(piece) > 1
-        }
+
+        def longest_prefix(piece: str) -> str:
+            prefixes = (reachable.get(piece[:end]) for end in range(len(piece) - 1, 1, -1))
+            return next(filter(None, prefixes), piece[0])
+
+        self._shorter = {piece: longest_prefix(piece) for piece in reachable if len(piece) > 1}
         self._automaton = ahocorasick.Automaton()
         for piece in self._shorter:
             self._automaton.add_word(piece, (len(piece) - 1, piece))

@@ -70,7 +70,8 @@ def nearest_by_inner_product(queries: DataFrame, vectors: DataFrame, search: Sea
                 found.append((np.full(len(ids), query_id), ids, scores))
         return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
-    asking, offering = tiled(queries, _one_of(blocks), _each_of(shards)), tiled(vectors, _each_of(blocks), _one_of(shards))
+    asking = tiled(queries, _one_of(blocks), _each_of(shards))
+    offering = tiled(vectors, _each_of(blocks), _one_of(shards))
     found = asking.cogroup(offering).applyInArrow(search_tile, "query_id long, vec_id long, score double")
     ranked = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], search.k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
@@ -91,9 +92,9 @@ class ProjectedIndex:
     def nearest(self, query: np.ndarray, own_id: int) -> tuple[np.ndarray, np.ndarray, int]:
         """The best ids, their scores, and how many vectors had to be verified."""
         norm = np.hypot.reduce(query, initial=0)
-        direction = query / norm
+        point = (query / norm @ self._gaussian[:-1]).astype(np.float32)
         best, scores, worst, verified = np.empty(0, np.intp), np.empty(0), -np.inf, 0
-        for rows, projected in self._tree.nearest_first((direction @ self._gaussian[:-1]).astype(np.float32), 4 * self._k):
+        for rows, projected in self._tree.nearest_first(point, 4 * self._k):
             # Unlike a matrix product, this rounds the same for every copy of a vector.
             products = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
             verified += len(rows)

@@ -23,7 +23,9 @@ _TABLE_PARTS = _names("table tbody td tfoot th thead tr")
 _LAYOUT = _names("article aside body center details dialog div fieldset footer form header html main menu nav section")
 _BLOCKS = _TEXT_BLOCKS | _TABLE_PARTS | _LAYOUT | {"hr"}
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
-_UNREAD = _names("audio button canvas iframe noscript object option script select style svg template textarea title video")
+_UNREAD = _names(
+    "audio button canvas iframe noscript object option script select style svg template textarea title video"
+)
 # For elements whose end tag may be left out: the open elements that a new one closes.
 _CLOSES = {
     "li": _names("li"),

@@ -28,7 +28,10 @@ _USUAL_FORMS = {
     "name": r"\w+( \w\.)? \w+(-\w+)?",
 }
 # Groupings of digits that hardly anything else shares.
-_TELLTALE_FORMS = {"national_id": r"[0-9]{3}-[0-9]{2}-[0-9]{4}", "local_phone": r"(\([0-9]{3}\) ?|[0-9]{3}-)[0-9]{3}-.*"}
+_TELLTALE_FORMS = {
+    "national_id": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
+    "local_phone": r"(\([0-9]{3}\) ?|[0-9]{3}-)[0-9]{3}-[0-9]{4}",
+}
 # Words that announce each kind.
 _PHONE_CUES = r"call|phone|tel|telephone|mobile|cell|fax|telefon|téléphone|teléfono"
 _MAIL_CUES = r"e-?mail|mail|contact|write|courriel|correo"

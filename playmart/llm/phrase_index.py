@@ -35,7 +35,7 @@ class PhraseIndex:
 
     @classmethod
     def build(cls, docs: DataFrame, segment_bytes: int = 8 << 20) -> PhraseIndex:
-        """Index every word of every row. A word is a run of digits, letters and non-ASCII characters; A-Z are lowered."""
+        """Index every word of every row: each run of digits, letters and non-ASCII characters, with A-Z lowered."""
         ship_code(docs.sparkSession)
         texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"), text_hash().alias("text_hash"))
         rows = texts.mapInArrow(partial(_segments, size=segment_bytes), from_arrow_schema(_LAYOUT))

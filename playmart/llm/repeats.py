@@ -108,11 +108,12 @@ class _Steps:
         is_probe = np.zeros(len(keys), bool)
         is_probe[ranges(words.starts, room)] = True
         is_probe[aligned[first]] = False
-        parcels = [
-            _parcels("bucket", own >> 32, {"shard": docs["shard"][0], "are_blocks": are_blocks}, keys=own.astype(np.uint32))
-            for are_blocks, own in ((True, blocks), (False, distinct(keys[is_probe])))
-        ]
-        return pa.concat_tables(parcels)
+
+        def sent(own: np.ndarray, are_blocks: bool) -> pa.Table:
+            labels = {"shard": docs["shard"][0], "are_blocks": are_blocks}
+            return _parcels("bucket", own >> 32, labels, keys=own.astype(np.uint32))
+
+        return pa.concat_tables([sent(blocks, are_blocks=True), sent(distinct(keys[is_probe]), are_blocks=False)])
 
     def probe(self, parcels: pa.Table) -> pa.Table:
         """Tell each shard which of its keys are an indexed block that occurs more than once."""

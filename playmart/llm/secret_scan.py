@@ -79,7 +79,8 @@ def with_secrets(docs: DataFrame, allow: AllowList = AllowList()) -> DataFrame:
     Every row is scanned on its own and kept, whatever its other columns hold or repeat. A null or empty text
     has no spans. A column of the same name is replaced.
     """
-    scan = per_value(docs.sparkSession, lambda data: find_secrets(as_text(data), allow), f"array<struct<{SPAN_FIELDS}>>")
+    spans = f"array<struct<{SPAN_FIELDS}>>"
+    scan = per_value(docs.sparkSession, lambda data: find_secrets(as_text(data), allow), spans)
     return docs.withColumn("secrets", scan(utf8("text")))
 
 

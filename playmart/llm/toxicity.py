@@ -7,7 +7,6 @@ Entropy Models", NeurIPS 2009). Scoring broadcasts the few weights that are not
 
 from __future__ import annotations
 
-import math
 import string
 from dataclasses import dataclass
 from functools import cached_property

@@ -55,7 +55,8 @@ def test_recall_holds_over_shards_and_blocks_of_unequal_lengths(spark):
     rng = np.random.default_rng(1)
     vectors = (rng.normal(size=(3000, 32)) * rng.lognormal(0, 0.3, (3000, 1))).astype(np.float32).astype(float)
     rows = embeddings(spark, enumerate(vectors.tolist()))
-    found = nearest_by_inner_product(rows.where("vec_id % 30 = 0"), rows, Search(10, shard_vectors=800, block_queries=40))
+    search = Search(10, shard_vectors=800, block_queries=40)
+    found = nearest_by_inner_product(rows.where("vec_id % 30 = 0"), rows, search)
     assert recall(found.collect(), vectors, range(0, 3000, 30), 10) >= 0.95
 
 

@@ -17,8 +17,10 @@ from tests.llm.made_up import column_of, prose
 from tests.made_up import tuples
 
 FIRST, SECOND, OTHER = (" ".join(prose(seed, 40)) for seed in range(3))
-ARTICLE, TEXT = f"<h1>Title</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p><p>End.</p>", f"Title\n{FIRST}\nYes.\n{SECOND}\nEnd."
+ARTICLE = f"<h1>Title</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p><p>End.</p>"
+TEXT = f"Title\n{FIRST}\nYes.\n{SECOND}\nEnd."
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
+SCRAPS = "<p> </p> <li> <td> <div> </div> </html> <svg> </svg> <b> </b> <![ <!-- &# x <".split()
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1>{LINKS}</header><main><article>{ARTICLE}</article><aside>{OTHER}</aside></main>"
     f"<footer>{OTHER}</footer>",
@@ -58,7 +60,7 @@ def test_markup_references_and_white_space(page, text):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <div> </div> </html> <svg> </svg> <b> </b> <![ <!-- &# x <".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_lines(parts):
     text = main_text("".join(parts))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))

@@ -30,7 +30,8 @@ def test_repeats_are_found_at_every_alignment(spark, window, vocabulary):
         source = rng.choice(texts)
         start = rng.randrange(len(source) // 2 + 1)
         borrowed = source[start : start + window + rng.choice([-1, 0, 0, 1, 30])]
-        texts.append(prose(seed, rng.randrange(40), vocabulary) + borrowed + prose(-seed - 999, rng.randrange(9), vocabulary))
+        own = prose(seed, 50, vocabulary)
+        texts.append(own[: rng.randrange(40)] + borrowed + own[40 : 40 + rng.randrange(9)])
     rng.shuffle(texts)
     rows = sorted(remove_repeats(documents(spark, enumerate(map(" ".join, texts))), window).collect())
     expected = kept_words(texts, window)

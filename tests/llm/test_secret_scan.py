@@ -52,7 +52,7 @@ def test_incremental_entropy_equals_that_of_each_window_alone(text, window):
     assert list(window_entropies(text, window)) == pytest.approx(expected, abs=1e-9)
 
 
-@pytest.mark.parametrize("alphabet", ["0123456789ABCDEF", string.ascii_lowercase + string.digits, string.printable[:62]])
+@pytest.mark.parametrize("alphabet", ["0123456789ABCDEF", string.printable[:36], string.printable[:62]])
 def test_random_keys_of_every_class_are_found(alphabet):
     rng = random.Random(0)
     keys = ["".join(rng.choices(alphabet, k=32)) for _ in range(500)]

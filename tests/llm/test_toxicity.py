@@ -85,7 +85,8 @@ def test_the_report_is_accurate_on_held_out_documents(compiled):
     truth = column_of(data_set("sf0.1"), "labels", "doc_id", "toxic")
     rows = queries.toxicity_scores(compiled, data_set("sf0.1")).collect()
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
-    predicted, toxic = np.array([(row.predicted, truth[row.doc_id]) for row in rows if row.held_out and row[0] in truth]).T
+    tested = [row for row in rows if row.held_out and row.doc_id in truth]
+    predicted, toxic = np.array([(row.predicted, truth[row.doc_id]) for row in tested]).T
     assert toxic[predicted == 1].mean() > 0.95 and predicted[toxic == 1].mean() > 0.85
 
 
