@@ -8,7 +8,9 @@ furniture counts as none, and the regions grow to the borders of the element tha
 
 from __future__ import annotations
 
+import re
 from collections import Counter
+from itertools import takewhile
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,8 +18,12 @@ from pyspark.sql import DataFrame
 from playmart.llm.pages.lines import HEADINGS, Element, Line, parse_page
 from playmart.llm.tasks import as_text, per_value, utf8
 
-# An element with this share of the best one's dense text is taken as another part of the same article.
+# An element like the best one, with this share of its dense text, is another part of the same article.
 _PART_SHARE = 0.25
+# Text counts so many times in the element that the page's title opens.
+_TITLE_BONUS = 4
+# Headings under which a page goes on with something else.
+_AFTERWORD = re.compile(r"(?i)(\d+ |reader )?(comments?|replies)[\W\d]*|leave a \w+|related (articles|posts)")
 # A line with more of its text in links is a menu entry, unless it lies between dense lines or in a paragraph.
 _MENU_SHARE = 0.6
 
@@ -34,28 +40,31 @@ def with_main_text(pages: DataFrame, smoothing: float = 1.0) -> DataFrame:
 
 def main_text(html: str, smoothing: float = 1.0) -> str:
     lines, blocks = parse_page(html)
-    eligible = ~_furniture_lines(lines, blocks)
-    ratios = np.log1p([(len(line.text) - line.linked_chars) / max(line.tags, 1) for line in lines]) * eligible
+    own_chars = np.array([len(line.text) - line.linked_chars for line in lines])
+    eligible = _within_declared_article(lines, own_chars, ~_furniture_lines(lines, blocks))
+    ratios = np.log1p(own_chars / [max(line.tags, 1) for line in lines]) * eligible
     if not ratios.any():
         return ""
     smoothed = smooth(ratios, smoothing)
-    has_text = ratios > 0
-    dense = np.flatnonzero(has_text & (smoothed >= min(split_point(smoothed), smoothed[has_text].max()))).tolist()
+    # The zeros stand for bare markup. A page that is all text would else have its own lines split in two.
+    threshold = split_point(np.append(smoothed, np.zeros(len(lines))))
+    dense = np.flatnonzero((ratios > 0) & (smoothed >= min(threshold, smoothed[ratios > 0].max()))).tolist()
     holder = _holder(lines, dense)
     dense = [number for number in dense if holder.first <= number < holder.end]
 
-    def belongs(number: int) -> bool:
+    def is_prose(number: int) -> bool:
         line = lines[number]
-        is_prose = line.linked_chars <= _MENU_SHARE * len(line.text) or dense[0] <= number <= dense[-1]
-        return eligible[number] and (is_prose or (holder.article is not None and line.element.tag in ("p", "h1")))
+        is_surrounded = dense[0] <= number <= dense[-1] or (holder.article and line.element.tag in ("p", "h1"))
+        return line.linked_chars <= _MENU_SHARE * len(line.text) or bool(is_surrounded)
 
     first, end = holder.first, holder.end
     if holder.tag in ("html", "body"):
-        first = next((number + 1 for number in range(dense[0], first - 1, -1) if not belongs(number)), first)
-        end = next((number for number in range(dense[-1], end) if not belongs(number)), end)
-    elif first and lines[first - 1].element.tag == "h1" and lines[first].element.tag != "h1":
-        first -= 1
-    return "\n".join(lines[number].text for number in range(first, end) if belongs(number))
+        first = min(takewhile(is_prose, range(dense[0], first - 1, -1)))
+        end = max(takewhile(is_prose, range(dense[-1], end))) + 1
+    elif not any(line.element.tag == "h1" for line in lines[first:end]):
+        above = takewhile(is_prose, reversed(range(first)))
+        first = next((number for number in above if lines[number].element.tag == "h1" and eligible[number]), first)
+    return "\n".join(lines[number].text for number in range(first, end) if eligible[number] and is_prose(number))
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -94,24 +103,47 @@ def _furniture_lines(lines: list[Line], blocks: list[Element]) -> np.ndarray:
         heads_article = block.article is not None and (block.tag == "header" or titles[end] > titles[first])
         marked[first:end] = [line.element.tag not in HEADINGS for line in lines[first:end]] if heads_article else True
         marked_to = end
+    for number, line in enumerate(lines):
+        if line.element.tag in HEADINGS and line.element.tag != "h1" and _AFTERWORD.fullmatch(line.text):
+            marked[number : line.element.box.end] = True
     return marked
 
 
+def _within_declared_article(lines: list[Line], own_chars: np.ndarray, eligible: np.ndarray) -> np.ndarray:
+    """Trust a page about where its article is, if that has the title or a fair part of the text."""
+    is_title = np.array([line.element.tag == "h1" for line in lines], bool)
+    declared = eligible & np.array([line.element.article is not None for line in lines], bool)
+    if (declared & is_title).any():
+        return declared
+    is_substantial = own_chars[declared].sum() > _PART_SHARE * own_chars[eligible].sum()
+    return declared | (eligible & is_title) if is_substantial else eligible
+
+
 def _holder(lines: list[Line], dense: list[int]) -> Element:
-    """The innermost element around the parts of the page with the most dense text. A declared article goes first."""
+    """The innermost element around the part of the page with the most dense text, and around any parts like it."""
     weights: Counter[Element] = Counter()
     for number in dense:
-        element = lines[number].element
-        weights[element.article or element.box] += len(lines[number].text)
-    least = _PART_SHARE * max(weights.values())
-    parts = [element for element, weight in weights.most_common() if weight >= least]
-    parts = [element for element in parts if element.article] or parts
-    holder, first, end = parts[0], min(part.first for part in parts), max(part.end for part in parts)
-    while holder.parent and (holder.first > first or holder.end < end or _is_paragraph(holder)):
+        article, box = lines[number].element.article, lines[number].element.box
+        weights[article if article and article.tag == "article" else box] += len(lines[number].text)
+
+    def worth(element: Element) -> int:
+        opening = lines[max(element.first - 1, 0) : min(element.first + 3, element.end)]
+        return weights[element] * (_TITLE_BONUS if any(line.element.tag == "h1" for line in opening) else 1)
+
+    holder = best = max(weights, key=worth)
+    parts = [part for part, weight in weights.items() if weight >= _PART_SHARE * weights[best] and _akin(part, best)]
+    first, end = min(part.first for part in parts), max(part.end for part in parts)
+    while holder.parent and (holder.first > first or holder.end < end or _is_fragment(holder, lines)):
         holder = holder.parent.box
     return holder
 
 
-def _is_paragraph(element: Element) -> bool:
-    """Whether a layout element only stands in for a paragraph."""
-    return element.article is None and element.end - element.first == 1
+def _akin(one: Element, other: Element) -> bool:
+    are_nested = one.first < other.end and other.first < one.end
+    return are_nested or (one.parent, one.tag, one.classes) == (other.parent, other.tag, other.classes)
+
+
+def _is_fragment(element: Element, lines: list[Line]) -> bool:
+    """Whether a layout element is only a paragraph or an untitled section of something larger."""
+    is_section = element.tag == "section" and lines[element.first].element.tag != "h1"
+    return element.article is not element and (is_section or element.end - element.first == 1)

@@ -57,6 +57,7 @@ class Element:
     parent: Element | None
     first: int
     end: int = 0
+    classes: str | None = None
     is_furniture: bool = False
     is_unread: bool = False
     in_link: bool = False
@@ -131,7 +132,9 @@ class _LineParser(HTMLParser):
 
     def _push(self, tag: str, attrs: dict[str, str | None]) -> None:
         parent, is_block = self._top, tag in _BLOCKS
-        element = Element(tag, parent, len(self.lines), is_furniture=_is_furniture(tag, attrs))
+        element = Element(tag, parent, len(self.lines), classes=attrs.get("class"))
+        # By the HTML standard, an article within an article is a comment on it or the like.
+        element.is_furniture = _is_furniture(tag, attrs) or (tag == "article" and self._open[tag] > 0)
         is_aside = element.is_furniture and not is_block and parent.block.tag not in _TEXT_BLOCKS
         element.is_unread = parent.is_unread or tag in _UNREAD or is_aside or _is_hidden(attrs)
         element.in_link = parent.in_link or (tag == "a" and "href" in attrs)

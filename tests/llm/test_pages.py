@@ -20,6 +20,7 @@ FIRST, SECOND, OTHER = (" ".join(prose(seed, 40)) for seed in range(3))
 ARTICLE = f"<h1>Title</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p><p>End.</p>"
 TEXT = f"Title\n{FIRST}\nYes.\n{SECOND}\nEnd."
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
+REMARK = f"<div><p>Someone wrote:</p><p>{OTHER}</p></div>"
 SCRAPS = "<p> </p> <li> <td> <div> </div> </html> <svg> </svg> <b> </b> <![ <!-- &# x <".split()
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1>{LINKS}</header><main><article>{ARTICLE}</article><aside>{OTHER}</aside></main>"
@@ -35,6 +36,10 @@ LAYOUTS = {
     f'<section class="comments"><article>{OTHER}</article></section></article>',
     "in parts": f"<div>{LINKS}</div><div><h1>Title</h1><div><p>{FIRST}<p>Yes.</div><div><p>{SECOND}<p>End.</div></div>",
     "without paragraphs": f"<div>{LINKS}</div><div>{ARTICLE.replace('p>', 'div>')}</div><div>{LINKS}© 2021</div>",
+    "unnamed comments": f'<main><div class="x1">{ARTICLE}</div><div class="x2">{REMARK * 5}</div></main>',
+    "headed comments": f"<div>{ARTICLE}<h3>Comments (2)</h3>{REMARK * 2}</div>",
+    "unnamed sidebar": f'<div class="x1"><p>{OTHER * 2}<p>{OTHER}</div><div class="x2">{ARTICLE}</div>',
+    "in sections": f"<main><h1>Title</h1><section><p>{FIRST}<p>Yes.<p>{SECOND}</section><section>End.</section></main>",
     "title outside": f"<div>{LINKS}</div><h1>Title</h1><div>{ARTICLE.partition('</h1>')[2]}</div><div>{LINKS}</div>",
 }
 
@@ -53,6 +58,7 @@ def test_the_article_is_found_with_its_short_lines_and_nothing_else(layout):
         ("<p><b>one<br>two<p>three</i></b></div><!-- no -->", "one\ntwo\nthree"),
         (f"<nav>{LINKS}</nav><footer>{OTHER}</footer>", ""),
         (LINKS, ""),
+        (f"<div><p>{OTHER}<p>{OTHER}</div><article><h1>Brief</h1><p>Short.</article>", "Brief\nShort."),
     ],
 )
 def test_markup_references_and_white_space(page, text):
