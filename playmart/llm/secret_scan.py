@@ -85,9 +85,13 @@ def with_secrets(docs: DataFrame, allow: AllowList = AllowList()) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, allow: AllowList = AllowList()) -> DataFrame:
-    """The same rows and columns, with each credential in ``text`` replaced by a mark. Other texts stay as they are."""
-    changed = per_value(docs.sparkSession, partial(_redacted_if_needed, allow=allow), "string")
-    return docs.withColumn("text", F.coalesce(changed(utf8("text")), "text"))
+    """The same rows and columns, with each credential in ``text`` replaced by a mark. Other rows stay as they are.
+
+    If there is a column ``n_chars``, it is counted anew for the texts that change.
+    """
+    changed = per_value(docs.sparkSession, partial(_redacted_if_needed, allow=allow), "string")(utf8("text"))
+    updates = {"text": changed, "n_chars": F.length(changed)}
+    return docs.withColumns({name: F.coalesce(value, name) for name, value in updates.items() if name in docs.columns})
 
 
 def find_secrets(text: str, allow: AllowList = AllowList()) -> list[Span]:

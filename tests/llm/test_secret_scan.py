@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 
 from playmart.llm import queries
 from playmart.llm.secret_scan import AllowList, find_secrets, redact_secrets, window_entropies, with_secrets
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan
 from tests.llm.made_up import ODD_TEXTS, documents, texts_of, with_clashing_columns
 
 KEY = "q8Zr2LmX0vTb7YcN4kWd1HsJ9fGp3AuE"
@@ -98,6 +98,12 @@ def test_redaction_changes_only_the_secrets_of_every_row(spark):
     assert with_secrets(documents(spark, [])).isEmpty()
 
 
+def test_only_a_changed_text_is_measured_again_and_it_is_scanned_once(spark):
+    redacted = redact_secrets(documents(spark, [(1, f"é {KEY}"), (2, "clean")]).selectExpr("*", "99L AS n_chars"))
+    assert physical_plan(redacted).count("apply(") == 1
+    assert_same_rows(redacted, [(1, "é [BASE64]", 10), (2, "clean", 99)])
+
+
 def test_bytes_that_are_no_text_do_not_fail_a_task(spark):
     docs = spark.range(1).selectExpr(f"concat(CAST(X'FF20' AS string), '{KEY}') AS text")
     assert [tuple(span) for span in with_secrets(docs).select("secrets").first()[0]] == [("base64", 2, 34, False)]
