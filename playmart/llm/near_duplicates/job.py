@@ -22,6 +22,7 @@ from playmart.concurrency import side_by_side
 from playmart.graphs.components import connected_components
 from playmart.llm.near_duplicates.comparison import linked_groups
 from playmart.llm.near_duplicates.signatures import Similarity
+from playmart.llm.sieve import sift
 from playmart.llm.tasks import per_value, utf8
 from playmart.operators.ranking import first_per_key
 from playmart.operators.skew import skew_join
@@ -56,7 +57,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
             F.first("buckets").alias("buckets"),
         )
     )
-    crowds, copies = side_by_side(spark, lambda: _Crowds.of(sets, texts, similarity, block_size), lambda: _copies(linkable, sets))
+    crowds, copies = side_by_side(
+        spark, lambda: _Crowds.of(sets, texts, similarity, block_size), lambda: _copies(linkable, sets)
+    )
     groups = materialize(_components(copies.union(crowds.links_within_blocks())))
     further = crowds.links_across_blocks(groups)
     if further is not None and not further.isEmpty():
@@ -72,17 +75,18 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The rows, unchanged, of each group's least id. Of rows with the same id and text, one stays."""
     groups = near_duplicate_groups(docs, similarity).where("doc_id IS NOT NULL")
     touched = materialize(groups.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"))
-    rest = docs.join(touched.select("doc_id"), "doc_id", "left_anti").to(docs.schema)
+    doubtful, untouched = sift(docs, touched, "doc_id")
+    rest = untouched.unionByName(doubtful.join(touched, "doc_id", "left_anti"))
     repeated = touched.where("kept").select("doc_id")
     if repeated.isEmpty():
         return rest
-    rows = docs.select("doc_id", "text", F.struct("*").alias("row")).join(repeated, "doc_id", "left_semi")
+    rows = doubtful.select("doc_id", "text", F.struct("*").alias("row")).join(repeated, "doc_id", "left_semi")
     return rest.union(first_per_key(rows, ["doc_id", "text"], [F.to_json("row")]).select("row.*"))
 
 
 @dataclass(frozen=True)
 class _Crowds:
-    """``members`` has (leader, doc_id, places), ``large`` the number of ``blocks`` of each leader that needs several."""
+    """``members`` has (leader, doc_id, places), ``large`` the ``blocks`` of each leader that needs several."""
 
     members: DataFrame
     large: DataFrame
@@ -96,16 +100,18 @@ class _Crowds:
         banded = sets.select("doc_id", places, F.explode("buckets").alias("bucket"))
         leaders = banded.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
         leaders = materialize(leaders.where("size > 1").drop("size"))
-        members = materialize(skew_join(banded, leaders, ["bucket"]).select("leader", "doc_id", "places").distinct())
+        shared, _ = sift(banded, leaders, "bucket")
+        members = materialize(skew_join(shared, leaders, ["bucket"], probe=banded).drop("bucket").distinct())
         large = members.groupBy("leader").agg(_blocks(block_size).alias("blocks")).where("blocks > 1")
-        needed = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").distinct()
-        return cls(members, materialize(large), materialize(needed), similarity, block_size)
+        needed = sift(texts, members, "doc_id")[0].join(members, "doc_id", "left_semi").distinct()
+        large, needed = side_by_side(sets.sparkSession, lambda: materialize(large), lambda: materialize(needed))
+        return cls(members, large, needed, similarity, block_size)
 
     def links_within_blocks(self) -> DataFrame:
         blocks = F.coalesce("blocks", F.lit(1))
         own = F.when(F.col("doc_id") == F.col("leader"), _all_of(blocks)).otherwise(F.array(_one_of(blocks)))
-        placed = skew_join(self.members, self.large, ["leader"], "left")
-        return self._compare(placed.select("leader", F.explode(own).alias("block"), "doc_id", F.expr("doc_id AS label")))
+        placed = skew_join(self.members, self.large, ["leader"], "left").withColumn("block", F.explode(own))
+        return self._compare(placed.selectExpr("leader", "block", "doc_id", "doc_id AS label"))
 
     def links_across_blocks(self, groups: DataFrame) -> DataFrame | None:
         """Links between the ``groups`` found so far, or None if no crowd can hold any."""
@@ -137,7 +143,9 @@ class _Crowds:
         shingles = per_value(members.sparkSession, lambda text: similarity.shingles(text).view(np.int64), "array<long>")
         sets = self.texts.join(members, "doc_id", "left_semi").select("doc_id", shingles("text").alias("shingles"))
         entries = sets.selectExpr("doc_id", "size(shingles) AS size", "explode_outer(shingles) AS shingle")
-        holders = entries.groupBy("shingle").agg(F.expr("min(doc_id) AS doc_id"), F.expr("min(size) AS size"), F.count("*").alias("n"))
+        holders = entries.groupBy("shingle").agg(
+            F.expr("min(doc_id) AS doc_id"), F.expr("min(size) AS size"), F.expr("count(*) AS n")
+        )
         own = holders.where("n = 1").groupBy("doc_id", "size").count()
         distinct = own.where(f"(size - count) * {least.denominator} < size * {least.numerator}L")
         with_several_texts = self.texts.groupBy("doc_id").count().where("count > 1")
@@ -149,7 +157,8 @@ class _Crowds:
 
         def compare_block(block: pa.Table) -> pa.Table:
             labels, links = block["label"].to_numpy(), [np.empty((2, 0), np.int64)]
-            for group in linked_groups([similarity.shingles(text.as_py()) for text in block["text"]], similarity.fraction):
+            sets = [similarity.shingles(text.as_py()) for text in block["text"]]
+            for group in linked_groups(sets, similarity.fraction):
                 linked = np.unique(labels[group])
                 links.append(np.stack(np.broadcast_arrays(linked[1:], linked[0])))
             return pa.table(list(np.concatenate(links, axis=1)), ["doc_id", "component_id"])

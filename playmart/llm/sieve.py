@@ -1,0 +1,27 @@
+"""Keeping the rows that a join cannot match out of its shuffle."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The bitmap has at most so many 64-bit words, which is what lets it be broadcast for any number of keys.
+_WORDS = 1 << 21
+
+
+def sift(rows: DataFrame, keys: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` into those whose integer ``column`` may be among that of ``keys``, and those where it is not.
+
+    Nothing but the keys is shuffled. The more of them there are, the more rows pass that a join must then decide.
+    """
+
+    def place(table: DataFrame) -> tuple[Column, Column]:
+        """Consecutive numbers share a word, so dense ids take few."""
+        key = F.coalesce(table[column].cast("long"), F.lit(0))
+        mixed = F.xxhash64(F.shiftright(key, 6))
+        return F.pmod(F.shiftright(mixed, 6), F.lit(_WORDS)), key.bitwiseXOR(mixed).bitwiseAND(63).cast("int")
+
+    bitmap = keys.select(*place(keys)).toDF("word", "bit").groupBy("word").agg(F.expr("bit_or(1L << bit) AS bits"))
+    word, bit = place(rows)
+    is_marked = (word == bitmap["word"]) & (F.getbit(bitmap["bits"], bit) == 1)
+    return tuple(rows.join(F.broadcast(bitmap), is_marked, how) for how in ("left_semi", "left_anti"))
