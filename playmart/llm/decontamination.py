@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.phrase_index import PhraseIndex, text_hash
+from playmart.llm.sieve import sift
 from playmart.sources.scratch import materialize
 
 
-def contamination(index: PhraseIndex, benchmark: DataFrame, width: int = 13, slop: int = 0, one_in: int = 20) -> DataFrame:
+def contamination(
+    index: PhraseIndex, benchmark: DataFrame, width: int = 13, slop: int = 0, one_in: int = 20
+) -> DataFrame:
     """For each indexed row: ``doc_id``, ``text_hash``, ``n_words``, ``n_hit``, ``passages`` and ``contaminated``.
 
     A word is hit if it lies in a passage that matches ``width`` consecutive words of an item, and a document is
@@ -27,12 +30,15 @@ def contamination(index: PhraseIndex, benchmark: DataFrame, width: int = 13, slo
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 13, slop: int = 0, one_in: int = 20) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, width: int = 13, slop: int = 0, one_in: int = 20
+) -> DataFrame:
     """The rows, unchanged, that are not contaminated. A clean row stays even if it shares its id with one that is."""
     judged = contamination(PhraseIndex.build(docs), benchmark, width, slop, one_in)
     rejected = materialize(judged.where("contaminated").select(F.struct("doc_id", "text_hash").alias("key")).distinct())
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash().alias("text_hash"))
-    return docs.join(rejected, key == rejected["key"], "left_anti")
+    doubtful, clean = sift(docs, rejected.select("key.doc_id"), "doc_id")
+    return clean.union(doubtful.join(rejected, key == rejected["key"], "left_anti"))
 
 
 def _covered_words(passages: Column) -> Column:
