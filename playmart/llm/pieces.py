@@ -10,8 +10,8 @@ import re
 from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +20,11 @@ from pyspark.sql import functions as F
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from playmart.llm.backtracking import BacktrackingEncoder
-from playmart.llm.tasks import as_text, per_value, utf8
+from playmart.llm.memo import WordMemo
+from playmart.llm.tasks import as_text, per_chunk, utf8
 
 _SPACE = "▁"
-_WORD = re.compile(f"{_SPACE}+[^{_SPACE}]*|[^{_SPACE}]+")
 _Kind = ModelProto.SentencePiece
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 1 << 19, 48
 # Python decodes each byte that is not UTF-8 to one of these surrogates, if asked to.
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -36,22 +35,25 @@ class PieceCodec:
     def __init__(self, model: bytes) -> None:
         spec = parse_model(model)
         self.end_id = spec.trainer_spec.eos_id
-        self._prefix = _SPACE if spec.normalizer_spec.add_dummy_prefix else ""
-        self._kinds = np.array([entry.type for entry in spec.pieces])
+        self._prefix = " " if spec.normalizer_spec.add_dummy_prefix else ""
+        self._kinds = np.array([entry.type for entry in spec.pieces], np.int8)
         surfaces = [_surface(entry, spec.trainer_spec) for entry in spec.pieces]
         self._surfaces = pa.array(surfaces, pa.large_binary())
-        packed = [array("i", [number]).tobytes() for number in range(len(spec.pieces))]
-        of_kind = {kind: np.flatnonzero(self._kinds == kind).tolist() for kind in (_Kind.NORMAL, _Kind.BYTE)}
-        self._piece_ids = {spec.pieces[number].piece: packed[number] for number in of_kind[_Kind.NORMAL]}
-        self._byte_ids = {surfaces[number][0]: packed[number] for number in of_kind[_Kind.BYTE]}
-        self._encoder = BacktrackingEncoder({entry.piece: entry.score for entry in spec.pieces if entry.type == _Kind.NORMAL})
-        self._word_ids = _Memo(self._encode_word)
-
-    def encode(self, text: str, add_end: bool = True) -> np.ndarray:
-        """No piece reaches from one word into the next, so each distinct word is encoded only once."""
-        words = _WORD.findall(self._prefix + text.replace(" ", _SPACE)) if text else []
-        ids = np.frombuffer(b"".join(map(self._word_ids.__getitem__, words)), np.int32)
-        return np.append(ids, np.int32(self.end_id)) if add_end else ids
+        normal, spelling = (np.flatnonzero(self._kinds == kind).tolist() for kind in (_Kind.NORMAL, _Kind.BYTE))
+        self._piece_ids = {surfaces[number].decode(): array("i", [number]).tobytes() for number in normal}
+        self._byte_ids = {surfaces[number][0]: array("i", [number]).tobytes() for number in spelling}
+        self._encoder = BacktrackingEncoder({surfaces[number].decode(): spec.pieces[number].score for number in normal})
+        # By the byte before and the byte after a place: whether it lies between characters and inside no piece.
+        self._is_seam = np.tile(np.arange(256) & 0xC0 != 0x80, (256, 1))
+        for pair in {pair for number in normal for pair in pairwise(surfaces[number])}:
+            self._is_seam[pair] = False
+        self._memo = WordMemo(self._encode_word)
+
+    def encode(self, texts: Iterable[str], add_end: bool = True) -> list[np.ndarray]:
+        """The ids of each text. Texts are cut wherever no piece can reach across, and equal parts encoded once."""
+        spaced = [self._prefix + text.replace(_SPACE, " ") if text else "" for text in texts]
+        encoded = self._memo.encode(spaced, lambda data: np.append(True, self._is_seam[data[:-1], data[1:]]))
+        return [np.append(ids, np.int32(self.end_id)) for ids in encoded] if add_end else encoded
 
     def decode(self, ids: Iterable[int]) -> str:
         """Control ids give no text, and each byte piece that is no part of a character gives U+FFFD."""
@@ -70,23 +72,8 @@ class PieceCodec:
             return _ESCAPED_BYTE.sub("�", data.decode(errors="surrogateescape"))
 
     def _encode_word(self, word: str) -> bytes:
-        known, spelled = self._piece_ids.get, self._byte_ids.get
-        return b"".join([known(piece) or b"".join(map(spelled, piece.encode())) for piece in self._encoder.encode(word)])
-
-
-class _Memo(dict):
-    """Remembers the results for short words, and starts afresh when it is full."""
-
-    def __init__(self, compute: Callable[[str], bytes]) -> None:
-        self._compute = compute
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        result = self._compute(word)
-        if len(word) <= _LONGEST_REMEMBERED:
-            self[word] = result
-        return result
+        known, spelled, pieces = self._piece_ids.get, self._byte_ids.get, self._encoder.encode(word)
+        return b"".join([known(piece) or b"".join(map(spelled, piece.encode())) for piece in pieces])
 
 
 def encode_pieces(docs: DataFrame, model_file: str, add_end: bool = True) -> DataFrame:
@@ -94,22 +81,24 @@ def encode_pieces(docs: DataFrame, model_file: str, add_end: bool = True) -> Dat
 
     Here and below, each row is kept and handled on its own, and a column of the new one's name is replaced.
     """
-    encode = _with_codec(docs, model_file, lambda codec, text: codec.encode(as_text(text), add_end), "array<int>")
-    return docs.withColumn("ids", encode(utf8("text")))
+
+    def encode(codec: PieceCodec, texts: list[bytes]) -> list[np.ndarray]:
+        return codec.encode(map(as_text, texts), add_end)
+
+    return docs.withColumn("ids", _with_codec(docs, model_file, encode, "array<int>")(utf8("text")))
 
 
 def decode_pieces(rows: DataFrame, model_file: str) -> DataFrame:
     """Add ``decoded``: the text of each row's ``ids``. Nulls give no text; an id that the model lacks is an error."""
-    decode = _with_codec(rows, model_file, lambda codec, ids: codec.decode(ids or []), "string")
-    return rows.withColumn("decoded", decode(F.array_compact("ids")))
+    decode = _with_codec(rows, model_file, lambda codec, lists: list(map(codec.decode, lists)), "string")
+    return rows.withColumn("decoded", decode(F.array_compact(F.coalesce("ids", F.array()))))
 
 
 def encode_and_decode(docs: DataFrame, model_file: str, add_end: bool = True) -> DataFrame:
     """Add ``ids`` and ``decoded`` in a single pass, to see what of each text survives tokenization."""
 
-    def there_and_back(codec: PieceCodec, text: bytes) -> tuple[np.ndarray, str]:
-        ids = codec.encode(as_text(text), add_end)
-        return ids, codec.decode(ids)
+    def there_and_back(codec: PieceCodec, texts: list[bytes]) -> list[tuple[np.ndarray, str]]:
+        return [(ids, codec.decode(ids)) for ids in codec.encode(map(as_text, texts), add_end)]
 
     both = _with_codec(docs, model_file, there_and_back, "struct<ids: array<int>, decoded: string>")(utf8("text"))
     return docs.withColumn("ids", both).withColumns({"ids": F.col("ids.ids"), "decoded": F.col("ids.decoded")})
@@ -125,7 +114,7 @@ def parse_model(model: bytes) -> ModelProto:
         "normalization": normalizer.precompiled_charsmap or spec.denormalizer_spec.precompiled_charsmap,
         "other handling of spaces": normalizer.remove_extra_whitespaces or not normalizer.escape_whitespaces,
         "user-defined or unused pieces": any(entry.type in (_Kind.USER_DEFINED, _Kind.UNUSED) for entry in spec.pieces),
-        "pieces that span words": any(_SPACE in entry.piece.lstrip(_SPACE) for entry in spec.pieces),
+        "spaces that end words": trainer.treat_whitespace_as_suffix,
     }
     if found := [feature for feature, present in unsupported.items() if present]:
         raise ValueError(f"cannot use a SentencePiece model with {', '.join(found)}")
@@ -146,16 +135,9 @@ def _codec(model: bytes) -> PieceCodec:
 
 
 def _with_codec(
-    rows: DataFrame, model_file: str, function: Callable[[PieceCodec, Any], Any], returns: str
+    rows: DataFrame, model_file: str, function: Callable[[PieceCodec, list], list], returns: str
 ) -> Callable[[Column], Column]:
     model = Path(model_file).read_bytes()
     parse_model(model)
     shared = rows.sparkSession.sparkContext.broadcast(model)
-    in_task: list[PieceCodec] = []
-
-    def apply(value: Any) -> Any:
-        if not in_task:
-            in_task.append(_codec(shared.value))
-        return function(in_task[0], value)
-
-    return per_value(rows.sparkSession, apply, returns)
+    return per_chunk(rows.sparkSession, lambda values: function(_codec(shared.value), values), returns)

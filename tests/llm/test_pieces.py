@@ -44,21 +44,21 @@ def test_backtracking_equals_merging_for_any_scores_ties_included(scores, text):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(text=st.text() | st.text("ab ▁\n=-.", max_size=80))
-def test_any_text_is_encoded_as_the_library_does(codec, library, text):
-    assert codec.encode(text).tolist() == library.encode(text, add_eos=True)
+@given(texts=st.lists(st.text() | st.text("ab ▁\n=-.", max_size=80)))
+def test_any_texts_are_encoded_as_the_library_does(codec, library, texts):
+    assert [ids.tolist() for ids in codec.encode(texts)] == [library.encode(text, add_eos=True) for text in texts]
 
 
 def test_runs_of_the_models_own_pieces_are_encoded_as_the_library_does(codec, library):
     rng = random.Random(0)
     for _ in range(2000):
         text = library.decode([rng.randrange(259, len(library)) for _ in range(12)])
-        assert codec.encode(text, add_end=False).tolist() == library.encode(text)
+        assert codec.encode([text], add_end=False)[0].tolist() == library.encode(text)
 
 
 def test_any_ids_are_decoded_as_the_library_does(codec, library):
     rng = random.Random(1)
-    awkward = [0, 1, 2, *library.piece_to_id(["▁", "▁▁", "▁a", "<0x20>", "<0xE2>", "<0x96>", "<0x81>", "<0xC3>", "<0xED>"])]
+    awkward = [0, 1, 2, *library.piece_to_id("▁ ▁▁ ▁a <0x20> <0xE2> <0x96> <0x81> <0xC3> <0xED>".split())]
     for _ in range(5000):
         ids = [rng.choice([*awkward, rng.randrange(len(library))]) for _ in range(rng.randrange(7))]
         assert codec.decode(ids) == library.decode(ids), ids
