@@ -17,7 +17,7 @@ import ahocorasick
 class BacktrackingEncoder:
     """Encodes as a merger would that always joins the pair with the highest score, and the leftmost of equals."""
 
-    def __init__(self, scores: dict[str, float], remembered_pairs: int = 1 << 18) -> None:
+    def __init__(self, scores: dict[str, float], remembered_pairs: int = 1 << 17) -> None:
         self._scores = scores
         reachable = {piece: piece for piece in scores if self.merge(piece) == [piece]}
 

@@ -39,8 +39,8 @@ class Ftrl:
     l2: float = 0.001
     epochs: int = 6
 
-    def fit(self, examples: Sequence[tuple[Features, int]], size: int) -> np.ndarray:
-        """The ``size`` weights after passing over examples labelled 0 or 1, in a repeatable random order."""
+    def fit(self, examples: Sequence[tuple[Features, int]], size: int) -> Features:
+        """Those of ``size`` weights that are not zero, from examples labelled 0 or 1 in a repeatable random order."""
         pull, squares = np.zeros(size, np.float32), np.zeros(size, np.float32)
         shuffler = np.random.default_rng(0)
         for _ in range(self.epochs):
@@ -51,7 +51,8 @@ class Ftrl:
                 gradient = (probability(weights @ values) - label) * values
                 squares[indices] = grown = own_squares + gradient * gradient
                 pull[indices] = own_pull + gradient - (np.sqrt(grown) - np.sqrt(own_squares)) / self.alpha * weights
-        return self._weights(pull, squares)
+        used = np.flatnonzero((pull > self.l1) | (pull < -self.l1))
+        return Features(used, self._weights(pull[used], squares[used]))
 
     def _weights(self, pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
         return (pull.clip(-self.l1, self.l1) - pull) / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)

@@ -16,7 +16,7 @@ _BYTES_PER_ENTRY = 150
 class WordMemo(dict):
     """The ids of each word, as the packed 32-bit integers that ``ids_of`` gives. It starts afresh when it is full."""
 
-    def __init__(self, ids_of: Callable[[str], bytes], max_bytes: int = 128 << 20) -> None:
+    def __init__(self, ids_of: Callable[[str], bytes], max_bytes: int = 64 << 20) -> None:
         self._ids_of, self._max_bytes, self._bytes = ids_of, max_bytes, 0
 
     def __missing__(self, word: str) -> bytes:
@@ -24,13 +24,16 @@ class WordMemo(dict):
         self._bytes += _BYTES_PER_ENTRY + len(word) + len(ids)
         return ids
 
+    def clear(self) -> None:
+        super().clear()
+        self._bytes = 0
+
     def encode(self, texts: Sequence[str], word_starts: Callable[[np.ndarray], np.ndarray]) -> list[np.ndarray]:
         """The ids of each text. ``word_starts`` tells for each byte of UTF-8 whether a text may be cut before it."""
         if not any(texts):
             return [np.empty(0, np.int32)] * len(texts)
         if self._bytes > self._max_bytes:
             self.clear()
-            self._bytes = 0
         data, sizes = from_packed(pa.array(texts, pa.binary()), np.uint8)
         is_start, text_ends = word_starts(data), np.cumsum(sizes)
         is_start[(text_ends - sizes)[sizes > 0]] = True

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -47,12 +47,12 @@ class PieceCodec:
         self._is_seam = np.tile(np.arange(256) & 0xC0 != 0x80, (256, 1))
         for pair in {pair for number in normal for pair in pairwise(surfaces[number])}:
             self._is_seam[pair] = False
-        self._memo = WordMemo(self._encode_word)
+        self.memo = WordMemo(self._encode_word)
 
     def encode(self, texts: Iterable[str], add_end: bool = True) -> list[np.ndarray]:
         """The ids of each text. Texts are cut wherever no piece can reach across, and equal parts encoded once."""
         spaced = [self._prefix + text.replace(_SPACE, " ") if text else "" for text in texts]
-        encoded = self._memo.encode(spaced, lambda data: np.append(True, self._is_seam[data[:-1], data[1:]]))
+        encoded = self.memo.encode(spaced, lambda data: np.append(True, self._is_seam[data[:-1], data[1:]]))
         return [np.append(ids, np.int32(self.end_id)) for ids in encoded] if add_end else encoded
 
     def decode(self, ids: Iterable[int]) -> str:
@@ -130,7 +130,7 @@ def _surface(entry: _Kind, trainer: TrainerSpec) -> bytes:
 
 @lru_cache(maxsize=2)
 def _codec(model: bytes) -> PieceCodec:
-    """One codec per Python worker, so that what it remembers serves the worker's later tasks too."""
+    """One codec per Python worker. Each task clears the words that it remembered, to leave the memory to others."""
     return PieceCodec(model)
 
 
@@ -140,4 +140,10 @@ def _with_codec(
     model = Path(model_file).read_bytes()
     parse_model(model)
     shared = rows.sparkSession.sparkContext.broadcast(model)
-    return per_chunk(rows.sparkSession, lambda values: function(_codec(shared.value), values), returns)
+
+    def apply(chunks: Iterator[list]) -> Iterator[list]:
+        codec = _codec(shared.value)
+        yield from (function(codec, values) for values in chunks)
+        codec.memo.clear()
+
+    return per_chunk(rows.sparkSession, apply, returns)

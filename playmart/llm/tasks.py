@@ -21,7 +21,7 @@ from playmart.sources.scratch import scratch_folder
 
 _LIBRARY = Path(__file__).parents[1]
 _ARCHIVE = "playmart-code.zip"
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 2 << 20
 _shipping = threading.Lock()
 
 
@@ -55,21 +55,28 @@ def text_bytes(rows: DataFrame) -> int:
 
 def per_value(spark: SparkSession, function: Callable[[Any], Any], returns: str) -> Callable[[Column], Column]:
     """A column function that applies ``function`` to every value of a column of bytes or lists."""
-    return per_chunk(spark, lambda values: [function(value) for value in values], returns)
+    return per_chunk(spark, lambda chunks: ([function(value) for value in chunk] for chunk in chunks), returns)
 
 
-def per_chunk(spark: SparkSession, function: Callable[[list], list], returns: str) -> Callable[[Column], Column]:
-    """Like :func:`per_value`, for a function that takes a few megabytes of values at once. None may be null."""
+def per_chunk(
+    spark: SparkSession, function: Callable[[Iterator[list]], Iterator[list]], returns: str
+) -> Callable[[Column], Column]:
+    """Like :func:`per_value`, for a function that is given a task's values, none null, a few megabytes at a time."""
     ship_code(spark)
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
+    def chunks(batches: Iterator[pa.Array]) -> Iterator[list]:
+        for values in batches:
+            sizes = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
+            yield from (values[rows].to_pylist() for rows in even_slices(sizes.to_numpy(), _CHUNK_BYTES))
+
     @F.arrow_udf(spark_type)
-    def apply(values: pa.Array) -> pa.Array:
-        sizes = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
-        chunks = (values[rows].to_pylist() for rows in even_slices(sizes.to_numpy(), _CHUNK_BYTES))
-        results = [pa.array(function(chunk), arrow_type) for chunk in chunks]
-        return pa.chunked_array(results, arrow_type).combine_chunks()
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Workers are reused, and Arrow holds on to what their earlier tasks have freed.
+        pa.default_memory_pool().release_unused()
+        for results in function(chunks(batches)):
+            yield pa.array(results, arrow_type)
 
     return apply
 

@@ -13,6 +13,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,11 +80,9 @@ def train_toxicity(
     shards = text_bytes(examples) // shard_bytes + 1
 
     def fit_shard(shard: pa.Table) -> pa.Table:
-        rows = shard.sort_by([("text", "ascending"), ("toxic", "ascending")])
-        featured = [(features_of(text.as_py()), toxic) for text, toxic in zip(rows["text"], rows["toxic"].to_pylist())]
-        weights = learner.fit(featured, DIMENSIONS)
-        used = np.flatnonzero(weights)
-        return pa.table({"feature": used, "weight": weights[used]})
+        order = pc.sort_indices(shard, [("text", "ascending"), ("toxic", "ascending")]).to_pylist()
+        featured = [(features_of(shard["text"][row].as_py()), shard["toxic"][row].as_py()) for row in order]
+        return pa.table(list(learner.fit(featured, DIMENSIONS)), ["feature", "weight"])
 
     averaged = (
         examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))

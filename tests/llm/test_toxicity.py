@@ -54,8 +54,8 @@ def test_the_learner_follows_the_update_rule_coordinate_by_coordinate():
             z[at] += gradient - (math.sqrt(n[at] + gradient**2) - math.sqrt(n[at])) / 0.5 * weight(at)
             n[at] += gradient**2
     fitted = learner.fit([(Features(np.array(at), np.array(values)), label) for at, values, label in examples], 12)
-    assert fitted == pytest.approx([weight(at) for at in range(12)], abs=1e-5)
-    assert 0 < np.count_nonzero(fitted) < 12
+    assert dict(zip(*fitted)) == pytest.approx({at: weight(at) for at in range(12) if weight(at)}, abs=1e-5)
+    assert 0 < len(fitted.indices) < 12
 
 
 def test_words_stems_and_skip_grams_are_learned_by_a_small_model(model):
