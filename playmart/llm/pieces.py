@@ -6,10 +6,10 @@ broadcast, so executors need no copy of the file. Nothing is shuffled.
 
 from __future__ import annotations
 
+import gc
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -47,12 +47,12 @@ class PieceCodec:
         self._is_seam = np.tile(np.arange(256) & 0xC0 != 0x80, (256, 1))
         for pair in {pair for number in normal for pair in pairwise(surfaces[number])}:
             self._is_seam[pair] = False
-        self.memo = WordMemo(self._encode_word)
+        self._memo = WordMemo(self._encode_word)
 
     def encode(self, texts: Iterable[str], add_end: bool = True) -> list[np.ndarray]:
         """The ids of each text. Texts are cut wherever no piece can reach across, and equal parts encoded once."""
         spaced = [self._prefix + text.replace(_SPACE, " ") if text else "" for text in texts]
-        encoded = self.memo.encode(spaced, lambda data: np.append(True, self._is_seam[data[:-1], data[1:]]))
+        encoded = self._memo.encode(spaced, lambda data: np.append(True, self._is_seam[data[:-1], data[1:]]))
         return [np.append(ids, np.int32(self.end_id)) for ids in encoded] if add_end else encoded
 
     def decode(self, ids: Iterable[int]) -> str:
@@ -128,12 +128,6 @@ def _surface(entry: _Kind, trainer: TrainerSpec) -> bytes:
     return special.get(entry.type, entry.piece.replace(_SPACE, " ")).encode()
 
 
-@lru_cache(maxsize=2)
-def _codec(model: bytes) -> PieceCodec:
-    """One codec per Python worker. Each task clears the words that it remembered, to leave the memory to others."""
-    return PieceCodec(model)
-
-
 def _with_codec(
     rows: DataFrame, model_file: str, function: Callable[[PieceCodec, list], list], returns: str
 ) -> Callable[[Column], Column]:
@@ -142,8 +136,11 @@ def _with_codec(
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def apply(chunks: Iterator[list]) -> Iterator[list]:
-        codec = _codec(shared.value)
-        yield from (function(codec, values) for values in chunks)
-        codec.memo.clear()
+        codec = PieceCodec(shared.value)
+        for values in chunks:
+            yield function(codec, values)
+        # Its caches refer back to it, so only the collector can free them for the worker's next task.
+        del codec
+        gc.collect()
 
     return per_chunk(rows.sparkSession, apply, returns)

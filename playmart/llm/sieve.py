@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The bitmap has at most so many 64-bit words, which is what lets it be broadcast for any number of keys.
-_WORDS = 1 << 21
+_WORDS = 1 << 20
 
 
 def sift(rows: DataFrame, keys: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:

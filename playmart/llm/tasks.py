@@ -21,7 +21,7 @@ from playmart.sources.scratch import scratch_folder
 
 _LIBRARY = Path(__file__).parents[1]
 _ARCHIVE = "playmart-code.zip"
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 1 << 20
 _shipping = threading.Lock()
 
 
@@ -61,7 +61,7 @@ def per_value(spark: SparkSession, function: Callable[[Any], Any], returns: str)
 def per_chunk(
     spark: SparkSession, function: Callable[[Iterator[list]], Iterator[list]], returns: str
 ) -> Callable[[Column], Column]:
-    """Like :func:`per_value`, for a function that is given a task's values, none null, a few megabytes at a time."""
+    """Like :func:`per_value`, for a function that is given a task's values, none null, a megabyte at a time."""
     ship_code(spark)
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
@@ -73,19 +73,25 @@ def per_chunk(
 
     @F.arrow_udf(spark_type)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        # Workers are reused, and Arrow holds on to what their earlier tasks have freed.
-        pa.default_memory_pool().release_unused()
-        for results in function(chunks(batches)):
-            yield pa.array(results, arrow_type)
+        release_memory()
+        yield from (pa.array(results, arrow_type) for results in function(chunks(batches)))
+        release_memory()
 
     return apply
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Workers are reused, and each allocator would keep the most that any task needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about ``size`` bytes of ``text``, to bound a task's memory."""
     for batch in batches:
         for rows in even_slices(pc.binary_length(batch["text"]).to_numpy(), size):
             yield batch[rows]
+            release_memory()
 
 
 def even_slices(weights: np.ndarray, limit: int) -> list[slice]:
