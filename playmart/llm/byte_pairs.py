@@ -5,18 +5,24 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Sequence
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-# Cuts a text wherever a space or line feed follows something that is no white space. The byte-level split
-# pattern never joins across such a place, so the parts encode alone as they do in the text.
-_WORD = re.compile(r".[^ \n]*+(?:(?<=\s)[ \n][^ \n]*+)*+", re.DOTALL)
-_REMEMBERED_WORDS, _REMEMBERED_BYTES = 1_000_000, 64 << 20
+from playmart.llm.memo import WordMemo
+
+# Latin and Cyrillic letters after at most one space, which the byte-level split pattern leaves in one piece.
+_PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+")
+# Byte-level vocabularies write a printable byte as itself, and the others, in order, as the characters from 256 on.
+_SYMBOLS = {byte: byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")}
+_SYMBOLS |= {byte: symbol for symbol, byte in enumerate(sorted(set(range(256)) - _SYMBOLS.keys()), 256)}
+_OTHER, _BLANK, _BREAK, _LETTER, _STOP = range(5)
+_CLASSES = {rb"[ \n]": _BREAK, rb"[\x00-\x1f]": _BLANK, rb"[A-Za-z]": _LETTER, rb"[,.:;!?]": _STOP, rb".": _OTHER}
+_CLASS_OF_BYTE = bytes(next(v for form, v in _CLASSES.items() if re.match(form, bytes([byte]))) for byte in range(256))
 
 
 class WordwiseTokenizer:
@@ -29,42 +35,25 @@ class WordwiseTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        spec = json.loads(definition)
-        self._splits_into_words = _is_plain_byte_level(spec)
-        vocabulary = self._tokenizer.get_vocab()
-        self.size = max(vocabulary.values()) + 1
-        self._token_bytes = np.zeros(self.size, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
-        """The ids of each text, as little-endian 32-bit integers."""
+        self._merge = self._tokenizer.model.tokenize
+        self._splits_into_words = _is_plain_byte_level(json.loads(definition))
+        self.memo = WordMemo(self._word_ids)
+        self.size = max(self._tokenizer.get_vocab().values()) + 1
+
+    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The ids of each text."""
         if not self._splits_into_words:
-            return [self._ids(text).tobytes() for text in texts]
-        if len(self._known) > _REMEMBERED_WORDS or self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        split = [_WORD.findall(text) for text in texts]
-        self._learn(set(chain.from_iterable(split)).difference(self._known))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-    def _learn(self, words: set[str]) -> None:
-        """Encode new words as one text, and cut its ids where each word's bytes are used up.
-
-        Only the first and last word of a text may lack the white space that keeps such words apart.
-        """
-        inner = [word for word in words if word[0] in " \n" and not word[-1].isspace()]
-        for run in [inner, *([word] for word in words.difference(inner))]:
-            ids = self._ids("".join(run))
-            word_ends = np.cumsum([len(word.encode()) for word in run])
-            cuts = [0, *(4 * (np.cumsum(self._token_bytes[ids]).searchsorted(word_ends) + 1)).tolist()]
-            packed = ids.tobytes()
-            self._known.update(zip(run, [packed[start:end] for start, end in zip(cuts, cuts[1:])]))
-            self._known_bytes += len(packed)
-
-    def _ids(self, text: str) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, "<u4")
+            return [np.array(self._ids(text), np.int32) for text in texts]
+        return self.memo.encode(texts, _word_starts)
+
+    def _word_ids(self, word: str) -> bytes:
+        if _PLAIN_WORD.fullmatch(word):
+            symbols = word.encode().decode("latin-1").translate(_SYMBOLS)
+            return array("i", [token.id for token in self._merge(symbols)]).tobytes()
+        return array("i", self._ids(word)).tobytes()
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 @lru_cache(maxsize=1)
@@ -74,7 +63,26 @@ def worker_tokenizer(definition: str) -> WordwiseTokenizer:
     return WordwiseTokenizer(definition)
 
 
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Where a space or line feed follows what is surely no white space, or a stop follows a letter.
+
+    The byte-level split pattern never joins across such a place, so the parts encode alone as they do together.
+    In UTF-8, all white space beyond ASCII begins with one of the bytes C2, E1, E2 and E3.
+    """
+    kinds = np.frombuffer(data.tobytes().translate(_CLASS_OF_BYTE), np.uint8)
+    is_start = kinds == _BREAK
+    is_start[1:] &= (kinds[:-1] != _BREAK) & (kinds[:-1] != _BLANK)
+    is_start[2:] &= data[:-2] != 0xC2
+    is_start[3:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    is_start[1:] |= (kinds[1:] == _STOP) & (kinds[:-1] == _LETTER)
+    return is_start
+
+
 def _is_plain_byte_level(spec: dict) -> bool:
+    def is_never_cut(token: dict) -> bool:
+        looks_around = any(map(token.get, ("lstrip", "rstrip", "single_word")))
+        return not looks_around and bool(re.fullmatch(r"[<\[][\w|/]+[>\]]", token["content"], re.ASCII))
+
     splitter, model = spec.get("pre_tokenizer") or {}, spec["model"]
     return (
         spec.get("normalizer") is None
@@ -84,8 +92,5 @@ def _is_plain_byte_level(spec: dict) -> bool:
         and model.get("type") == "BPE"
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and all(symbol in model["vocab"] for symbol in ByteLevel.alphabet())
-        and all(
-            re.fullmatch(r"[!-~]+", token["content"]) and not (token["lstrip"] or token["rstrip"] or token["single_word"])
-            for token in spec.get("added_tokens", ())
-        )
+        and all(map(is_never_cut, spec.get("added_tokens", ())))
     )

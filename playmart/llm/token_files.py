@@ -22,7 +22,6 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import Broadcast
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +29,7 @@ from playmart.llm import stream_vbyte
 from playmart.llm.arrays import as_packed, from_packed
 from playmart.llm.byte_pairs import WordwiseTokenizer, worker_tokenizer
 from playmart.llm.tasks import as_text, even_slices, ship_code, text_chunks, utf8
+from playmart.operators.sequences import Borders
 from playmart.session import shuffle_partitions
 from playmart.sources.folders import Folder, without_globs
 from playmart.sources.scratch import materialized
@@ -38,7 +38,7 @@ RANKS_FILE = "ranks.u32"
 _MAGIC = b"TOKRANK1"
 _HEADER = struct.Struct("<8sQQ")  # magic, start, number of documents
 _ENTRY = np.dtype([("doc_id", "<i8"), ("has_id", "u1"), ("n_tokens", "<u4"), ("n_bytes", "<u4")])
-_TEXT_AT_ONCE, _TOKENS_AT_ONCE = 1 << 18, 1 << 20
+_TEXT_AT_ONCE, _TOKENS_AT_ONCE = 4 << 20, 1 << 20
 
 
 def write_token_files(
@@ -58,7 +58,7 @@ def write_token_files(
     width = np.min_scalar_type(max(WordwiseTokenizer(definition).size - 1, end_id))
     tokenize = partial(_tokenize, definition=spark.sparkContext.broadcast(definition), end_id=end_id, width=width)
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
-    with materialized(texts.mapInArrow(tokenize, "doc_id long, n_tokens long, ids binary"), compression="zstd") as encoded:
+    with materialized(texts.mapInArrow(tokenize, "doc_id long, n_tokens long, ids binary"), "zstd") as encoded:
         by_rank, total = _ids_by_frequency(encoded, width)
         placed, starts = _in_ranges(encoded, max(total // file_tokens + 1, shuffle_partitions(spark)))
         rank = partial(_rank_and_pack, by_rank=spark.sparkContext.broadcast(by_rank), width=width)
@@ -118,13 +118,14 @@ def unpack_file(content: bytes | memoryview, by_rank: np.ndarray) -> Iterator[pa
 def _tokenize(
     batches: Iterable[pa.RecordBatch], definition: Broadcast, end_id: int, width: np.dtype
 ) -> Iterator[pa.RecordBatch]:
-    tokenizer, end = worker_tokenizer(definition.value), struct.pack("<I", end_id)
+    tokenizer, end = worker_tokenizer(definition.value), np.array([end_id], width)
     for chunk in text_chunks(batches, _TEXT_AT_ONCE):
         encoded = tokenizer.encode([as_text(text) for text in chunk["text"].to_pylist()])
-        lengths = np.array([len(ids) // len(end) + 1 for ids in encoded])
-        ids = np.frombuffer(end.join([*encoded, b""]), "<u4").astype(width)
+        lengths = np.array([len(ids) + 1 for ids in encoded])
+        ids = np.concatenate([part for own in encoded for part in (own, end)]).astype(width)
         packed = as_packed(ids, np.cumsum(lengths) - lengths)
         yield pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": lengths, "ids": packed})
+    tokenizer.memo.clear()
 
 
 def _ids_by_frequency(encoded: DataFrame, width: np.dtype) -> tuple[np.ndarray, int]:
@@ -147,12 +148,10 @@ def _in_ranges(encoded: DataFrame, count: int) -> tuple[DataFrame, list[int]]:
     The borders are fixed here rather than drawn by the shuffle, so a repeated task writes the very same files.
     """
     quantiles = encoded.approxQuantile("doc_id", [part / count for part in range(1, count)], 0.1 / count)
-    borders = [-np.inf, *sorted({0.0, *quantiles}), np.inf]
-    keyed = encoded.withColumn("key", F.coalesce(F.col("doc_id").cast("double"), F.lit(-np.inf)))
-    bucketed = Bucketizer(splits=borders, inputCol="key", outputCol="range").transform(keyed)
-    placed = bucketed.select(*encoded.columns, F.col("range").cast("int"))
+    borders = Borders(F.coalesce(F.col("doc_id").cast("double"), F.lit(-np.inf)), sorted(set(quantiles)))
+    placed = borders.numbered(encoded, "range")
     tokens = dict(placed.groupBy("range").sum("n_tokens").collect())
-    return placed, list(accumulate((tokens.get(number, 0) for number in range(len(borders) - 2)), initial=0))
+    return placed, list(accumulate((tokens.get(number, 0) for number in range(len(borders.cuts))), initial=0))
 
 
 def _rank_and_pack(batches: Iterable[pa.RecordBatch], by_rank: Broadcast, width: np.dtype) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ from playmart.llm.token_files import RANKS_FILE, read_token_files, unpack_file,
 from tests.compare import assert_same_rows
 from tests.llm.made_up import ODD_TEXTS, documents, prose, texts_of, with_clashing_columns
 
-AWKWARD = [*"a'!1é \n\t\xa0\x1c\x85᠎　", "'ll", "  ", "<|endoftext|>"]
+AWKWARD = [*"a'!.1éßЖ×\xad \n\t\xa0\x1c\x85᠎　", "'ll", "  ", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -52,14 +52,14 @@ def test_any_values_survive_packing(values):
 @settings(max_examples=500, deadline=None, database=None)
 @given(texts=st.lists(st.text() | st.lists(st.sampled_from(AWKWARD)).map("".join)))
 def test_encoding_word_by_word_changes_no_id(wordwise, ids_of, texts):
-    assert [np.frombuffer(ids, "<u4").tolist() for ids in wordwise.encode(texts)] == list(map(ids_of, texts))
+    assert [ids.tolist() for ids in wordwise.encode(texts)] == list(map(ids_of, texts))
 
 
 def test_a_tokenizer_that_looks_beyond_words_gets_whole_texts(tokenizer_file):
     spec = json.loads(Path(tokenizer_file).read_text())
     spec["pre_tokenizer"]["add_prefix_space"] = True
     (ids,) = WordwiseTokenizer(json.dumps(spec)).encode(["one\ntwo"])
-    assert np.frombuffer(ids, "<u4").tolist() == Tokenizer.from_str(json.dumps(spec)).encode("one\ntwo").ids
+    assert ids.tolist() == Tokenizer.from_str(json.dumps(spec)).encode("one\ntwo").ids
 
 
 def test_every_row_is_read_back_in_order_from_files_that_stand_alone(spark, tmp_path, tokenizer_file, ids_of):
@@ -79,8 +79,8 @@ def test_every_row_is_read_back_in_order_from_files_that_stand_alone(spark, tmp_
     assert by_rank.tolist() == sorted(counts, key=lambda token: (-counts[token], token))
     files = [file.read_bytes() for file in sorted(folder.glob("part-*"))]
     assert len(files) > 5 and sum(map(len, files)) < 1.3 * counts.total()
-    unpacked = [tuple(row.values()) for file in files for batch in unpack_file(file, by_rank) for row in batch.to_pylist()]
-    assert unpacked == expected
+    batches = [batch for file in files for batch in unpack_file(file, by_rank)]
+    assert [tuple(row.values()) for batch in batches for row in batch.to_pylist()] == expected
     with pytest.raises(ValueError, match="bytes instead of"):
         list(unpack_file(files[0][:-1], by_rank))
 
