@@ -6,40 +6,75 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
+from playmart.llm import fingerprints
 from playmart.llm.arrays import as_packed, from_packed
 
-# What Python spends on an entry beside its content.
-_BYTES_PER_ENTRY = 150
+# What an entry takes beside its content: a hash, a row number, a count of uses and two offsets.
+_BYTES_PER_ENTRY = 24
 
 
-class WordMemo(dict):
-    """The ids of each word, as the packed 32-bit integers that ``ids_of`` gives. It starts afresh when it is full."""
+class WordMemo:
+    """The ids of each word, as the packed 32-bit integers that ``ids_of`` gives.
 
-    def __init__(self, ids_of: Callable[[str], bytes], max_bytes: int = 64 << 20) -> None:
-        self._ids_of, self._max_bytes, self._bytes = ids_of, max_bytes, 0
+    Entries lie in flat arrays, at a quarter of a dictionary's size. A word is found by its hash and then compared,
+    so a collision costs only time. When the memo is full, it keeps the half that was used most.
+    """
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self._ids_of(word)
-        self._bytes += _BYTES_PER_ENTRY + len(word) + len(ids)
-        return ids
+    def __init__(self, ids_of: Callable[[str], bytes], max_bytes: int = 24 << 20) -> None:
+        self._ids_of, self._max_bytes = ids_of, max_bytes
+        self.clear()
+
+    @property
+    def nbytes(self) -> int:
+        return sum(part.nbytes for part in (self._words, self._ids, self._uses, self._hashes, self._rows))
 
     def clear(self) -> None:
-        super().clear()
-        self._bytes = 0
+        """Leave only row 0, the empty word. It has the greatest hash, so every search ends at some row."""
+        self._words = self._ids = pa.array([b""])
+        self._uses = np.zeros(1, np.int32)
+        self._hashes, self._rows = np.array([np.iinfo(np.uint64).max], np.uint64), np.zeros(1, np.int32)
 
     def encode(self, texts: Sequence[str], word_starts: Callable[[np.ndarray], np.ndarray]) -> list[np.ndarray]:
         """The ids of each text. ``word_starts`` tells for each byte of UTF-8 whether a text may be cut before it."""
         if not any(texts):
             return [np.empty(0, np.int32)] * len(texts)
-        if self._bytes > self._max_bytes:
-            self.clear()
         data, sizes = from_packed(pa.array(texts, pa.binary()), np.uint8)
         is_start, text_ends = word_starts(data), np.cumsum(sizes)
         is_start[(text_ends - sizes)[sizes > 0]] = True
         starts = np.flatnonzero(is_start)
         words = as_packed(data, starts).dictionary_encode()
-        distinct = words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
-        _, offsets, ids = pa.array([self[word] for word in distinct], pa.large_binary()).take(words.indices).buffers()
+        _, offsets, ids = self._look_up(words.dictionary).cast(pa.large_binary()).take(words.indices).buffers()
+        if self.nbytes > self._max_bytes:
+            self._forget_rare_words()
         ends = np.frombuffer(offsets, np.int64)[starts.searchsorted(text_ends)] // 4
         return np.split(np.frombuffer(ids, np.int32), ends)[:-1]
+
+    def _look_up(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of distinct words. Those that are new are encoded and entered."""
+        listed = words.to_numpy(zero_copy_only=False)
+        hashes = fingerprints.of_words(listed)
+        order, places = hashes.argsort(), np.empty(len(words), np.intp)
+        places[order] = self._hashes.searchsorted(hashes[order])
+        rows = self._rows[places]
+        new = order[pc.not_equal(self._words.take(rows), words).to_numpy(zero_copy_only=False)[order]]
+        encoded = pa.array([self._ids_of(word.decode()) for word in listed[new]], pa.binary())
+        rows[new] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, words.take(new)], pa.system_memory_pool())
+        self._ids = pa.concat_arrays([self._ids, encoded], pa.system_memory_pool())
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[rows] += 1
+        self._hashes = np.insert(self._hashes, places[new], hashes[new])
+        self._rows = np.insert(self._rows, places[new], rows[new])
+        return self._ids.take(rows)
+
+    def _forget_rare_words(self) -> None:
+        """Counts are halved too, so that the words of texts long past make way in the end."""
+        sizes = pc.binary_length(self._words).to_numpy() + pc.binary_length(self._ids).to_numpy() + _BYTES_PER_ENTRY
+        by_use, kept = (-self._uses).argsort(), np.empty(len(sizes), bool)
+        kept[by_use] = np.cumsum(sizes[by_use]) <= self._max_bytes // 2
+        kept[0] = True
+        self._words, self._ids, self._uses = self._words.filter(kept), self._ids.filter(kept), self._uses[kept] // 2
+        stays, renumbered = kept[self._rows], np.cumsum(kept, dtype=np.int32) - 1
+        self._hashes, self._rows = self._hashes[stays], renumbered[self._rows[stays]]
