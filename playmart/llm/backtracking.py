@@ -9,7 +9,7 @@ sequence, so a position from which nothing led on can be ruled out for good, and
 from __future__ import annotations
 
 import math
-from functools import lru_cache
+from collections import defaultdict
 
 import ahocorasick
 
@@ -30,7 +30,9 @@ class BacktrackingEncoder:
         for piece in self._shorter:
             self._automaton.add_word(piece, (len(piece) - 1, piece))
         self._automaton.make_automaton()
-        self._compatible = lru_cache(remembered_pairs)(lambda left, right: self.merge(left + right) == [left, right])
+        # Whether two pieces get on, by the left and then the right one. That needs no key object per pair.
+        self._verdicts: defaultdict[str, dict[str, bool]] = defaultdict(dict)
+        self._remembered_pairs, self._judged_pairs = remembered_pairs, 0
 
     def encode(self, text: str) -> list[str]:
         """The pieces of a text. A character that no piece covers stands for itself."""
@@ -56,6 +58,16 @@ class BacktrackingEncoder:
                 start, piece = end, longest[end] if end < size else None
         return pieces
 
+    def _compatible(self, left: str, right: str) -> bool:
+        """Whether merging the text of two pieces gives them back."""
+        verdict = self._verdicts[left].get(right)
+        if verdict is None:
+            self._judged_pairs += 1
+            if self._judged_pairs % self._remembered_pairs == 0:
+                self._verdicts.clear()
+            verdict = self._verdicts[left][right] = self.merge(left + right) == [left, right]
+        return verdict
+
     def merge(self, text: str) -> list[str]:
         """The definition itself. It takes quadratic time, and is only ever given one or two pieces."""
         score, parts = self._scores.get, list(text)

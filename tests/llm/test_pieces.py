@@ -41,6 +41,7 @@ def test_backtracking_equals_merging_for_any_scores_ties_included(scores, text):
         best = max(options, key=lambda at: scores[parts[at] + parts[at + 1]])
         parts[best : best + 2] = [parts[best] + parts[best + 1]]
     assert BacktrackingEncoder(scores).encode(text) == parts
+    assert BacktrackingEncoder(scores, remembered_pairs=3).encode(text) == parts
 
 
 @settings(max_examples=300, deadline=None, database=None)
