@@ -18,6 +18,7 @@ NO_TERM = -1
 _NORMALIZED = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 # Pairs of numbers are sorted as one, with a position in the lower half.
 _HIGH, _LOW = 32, (1 << 32) - 1
+_TEXT_AT_ONCE = 1 << 19
 
 
 class Phrases(NamedTuple):
@@ -46,16 +47,32 @@ def phrases_of(texts: Sequence[bytes], width: int) -> tuple[list[bytes], Phrases
 
 def invert(texts: Sequence[bytes]) -> tuple[pa.Array, pa.Array, np.ndarray]:
     """The terms of some texts, the gaps between each term's positions, and the positions of all borders and the end."""
-    joined = b"".join(b"%b %b " % (BORDER, text.translate(_NORMALIZED)) for text in texts)
-    edges = np.flatnonzero(np.diff(np.frombuffer(joined, np.uint8) != 32, prepend=False))
-    lengths = edges[1::2] - edges[::2]
-    words = as_packed(np.frombuffer(joined.translate(None, b" "), np.uint8), np.cumsum(lengths) - lengths)
-    numbered = words.dictionary_encode()
-    postings = np.sort(numbered.indices.to_numpy().astype(np.int64) << _HIGH | np.arange(len(words)))
-    starts, positions = run_starts(postings >> _HIGH), postings.astype("<u4")
+    numbered = _words_of(texts).dictionary_encode()
+    terms, numbers = numbered.dictionary, numbered.indices.to_numpy()
+    lengths = np.bincount(numbers)
+    starts, positions = np.cumsum(lengths) - lengths, _positions_by_term(numbers)
     gaps = np.diff(positions, prepend=positions[:1])
     gaps[starts] = positions[starts]
-    return numbered.dictionary, as_packed(gaps, starts), np.append(postings[: len(texts)], len(words))
+    return terms, as_packed(gaps, starts), np.append(positions[: len(texts)].astype(np.int64), len(positions))
+
+
+def _words_of(texts: Sequence[bytes]) -> pa.BinaryArray:
+    """All words in a row, with a border before each text. They are cut out part by part, to save memory."""
+    parts = []
+    for own in even_slices(np.array([len(text) + 1 for text in texts]), _TEXT_AT_ONCE):
+        joined = b"".join(b"%b %b " % (BORDER, text.translate(_NORMALIZED)) for text in texts[own])
+        edges = np.flatnonzero(np.diff(np.frombuffer(joined, np.uint8) != 32, prepend=False))
+        lengths = edges[1::2] - edges[::2]
+        parts.append(as_packed(np.frombuffer(joined.translate(None, b" "), np.uint8), np.cumsum(lengths) - lengths))
+    return pa.concat_arrays(parts)
+
+
+def _positions_by_term(numbers: np.ndarray) -> np.ndarray:
+    postings = numbers.astype(np.int64)
+    postings <<= _HIGH
+    postings |= np.arange(len(numbers), dtype=np.uint32)
+    postings.sort()
+    return postings.astype("<u4")
 
 
 class Segment:
