@@ -74,7 +74,9 @@ def per_chunk(
     @F.arrow_udf(spark_type)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         release_memory()
-        yield from (pa.array(results, arrow_type) for results in function(chunks(batches)))
+        for results in function(chunks(batches)):
+            yield pa.array(results, arrow_type)
+            release_memory()
         release_memory()
 
     return apply
