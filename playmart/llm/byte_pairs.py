@@ -37,14 +37,14 @@ class WordwiseTokenizer:
         self._tokenizer.no_padding()
         self._merge = self._tokenizer.model.tokenize
         self._splits_into_words = _is_plain_byte_level(json.loads(definition))
-        self.memo = WordMemo(self._word_ids)
+        self._memo = WordMemo(self._word_ids, max_bytes=64 << 20)
         self.size = max(self._tokenizer.get_vocab().values()) + 1
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The ids of each text."""
         if not self._splits_into_words:
             return [np.array(self._ids(text), np.int32) for text in texts]
-        return self.memo.encode(texts, _word_starts)
+        return self._memo.encode(texts, _word_starts)
 
     def _word_ids(self, word: str) -> bytes:
         if _PLAIN_WORD.fullmatch(word):
@@ -58,7 +58,10 @@ class WordwiseTokenizer:
 
 @lru_cache(maxsize=1)
 def worker_tokenizer(definition: str) -> WordwiseTokenizer:
-    """One tokenizer per Python worker, on one thread, since Spark already runs a task on every core."""
+    """One tokenizer per Python worker, so that a task finds the words of those before it in the bounded memo.
+
+    It runs on one thread, since Spark already runs a task on every core.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordwiseTokenizer(definition)
 

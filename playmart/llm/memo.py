@@ -24,18 +24,15 @@ class WordMemo:
 
     def __init__(self, ids_of: Callable[[str], bytes], max_bytes: int = 24 << 20) -> None:
         self._ids_of, self._max_bytes = ids_of, max_bytes
-        self.clear()
+        # Row 0 is the empty word. It has the greatest hash, so every search ends at some row.
+        self._words = self._ids = pa.array([b""])
+        self._uses = np.zeros(1, np.int32)
+        self._hashes, self._rows = np.array([np.iinfo(np.uint64).max], np.uint64), np.zeros(1, np.int32)
 
     @property
     def nbytes(self) -> int:
         return sum(part.nbytes for part in (self._words, self._ids, self._uses, self._hashes, self._rows))
 
-    def clear(self) -> None:
-        """Leave only row 0, the empty word. It has the greatest hash, so every search ends at some row."""
-        self._words = self._ids = pa.array([b""])
-        self._uses = np.zeros(1, np.int32)
-        self._hashes, self._rows = np.array([np.iinfo(np.uint64).max], np.uint64), np.zeros(1, np.int32)
-
     def encode(self, texts: Sequence[str], word_starts: Callable[[np.ndarray], np.ndarray]) -> list[np.ndarray]:
         """The ids of each text. ``word_starts`` tells for each byte of UTF-8 whether a text may be cut before it."""
         if not any(texts):

@@ -125,7 +125,6 @@ def _tokenize(
         ids = np.concatenate([part for own in encoded for part in (own, end)]).astype(width)
         packed = as_packed(ids, np.cumsum(lengths) - lengths)
         yield pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": lengths, "ids": packed})
-    tokenizer.memo.clear()
 
 
 def _ids_by_frequency(encoded: DataFrame, width: np.dtype) -> tuple[np.ndarray, int]:
