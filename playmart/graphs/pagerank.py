@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.skew import repeated_join, skew_join
+from playmart.operators.skew import repeated_join, shuffled_join, skew_join
 from playmart.sources.scratch import materialize
 
 # Steps between two cuts of the lineage. Within one plan they share the shuffle of the links.
@@ -25,9 +25,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be at least 0 and below 1, and the tolerance positive")
     edges = materialize(edges)
-    nodes = edges.selectExpr("explode(array(source, target)) AS node").where("node IS NOT NULL").distinct()
-    scores = materialize(nodes.selectExpr("node", "1D AS score"))
-    with_scores = repeated_join(materialize(_links(edges, scores, damping)), scores, ["node"])
+    names = edges.selectExpr("explode(array(source, target)) AS name").where("name IS NOT NULL").distinct()
+    # Every step shuffles the nodes, and numbers take less room than names.
+    nodes = materialize(names.selectExpr("name", "monotonically_increasing_id() AS node"))
+    scores = nodes.selectExpr("node", "1D AS score")
+    with_scores = repeated_join(materialize(_links(edges, nodes, damping)), scores, ["node"])
 
     jump = 1 - damping
     while True:
@@ -41,13 +43,16 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
         scores = materialize(scores)
         least, most, jump, total = scores.selectExpr("min(jump)", "max(jump)", "avg(jump)", "sum(tested)").first()
         if total is None or most - least <= tolerance * least:
-            return scores.select("node", (F.col("tested") / F.lit(total)).alias("score"))
+            named = scores.join(nodes.hint("merge"), "node")
+            return named.select(F.expr("name AS node"), (F.col("tested") / F.lit(total)).alias("score"))
 
 
 def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """The share of a node's score that flows to each target. An idle link to itself keeps every node in."""
+    """The share of a node's score that flows to each target, by number. An idle link to itself keeps every node in."""
     real = edges.where("target IS NOT NULL")
     totals = real.groupBy("source").agg(F.expr("sum(weight) AS total"))
-    shares = skew_join(real, totals, ["source"])
+    sources = totals.join(nodes.withColumnRenamed("name", "source").hint("merge"), "source")
+    targets = nodes.selectExpr("name AS target", "node AS target_node")
+    shares = skew_join(shuffled_join(real, sources, ["source"]), targets, ["target"], probe=real)
     idle = nodes.selectExpr("node", "node AS target", "0D AS share")
-    return idle.union(shares.selectExpr("source", "target", f"{damping}D * weight / total"))
+    return idle.union(shares.selectExpr("node", "target_node", f"{damping}D * weight / total"))

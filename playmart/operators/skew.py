@@ -79,12 +79,19 @@ def skew_join(
     return _salted_join(large, lookup, list(on), how, hot_keys(large if probe is None else probe, on))
 
 
+def shuffled_join(large: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner :func:`skew_join` that never broadcasts, for an aggregated ``lookup`` whose size Spark only guesses."""
+    return _salted_join(large, lookup, list(on), "inner", hot_keys(large, on), "merge")
+
+
 def repeated_join(large: DataFrame, like: DataFrame, on: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """An inner :func:`skew_join` for loops, measured once. Each lookup must have the unique keys of ``like``."""
-    if fits_broadcast(like):
-        return lambda lookup: large.join(F.broadcast(lookup), list(on))
-    hot = hot_keys(large, on)
-    return lambda lookup: _salted_join(large, lookup, list(on), "inner", hot)
+    """An inner :func:`skew_join` for loops, measured once. Each lookup must have the unique keys of ``like``.
+
+    No lookup is broadcast, since every pass would send it through the driver anew. Small ones are hashed instead,
+    each task taking its part, which spares sorting ``large``.
+    """
+    hot, method = hot_keys(large, on), "shuffle_hash" if fits_broadcast(like) else "merge"
+    return lambda lookup: _salted_join(large, lookup, list(on), "inner", hot, method)
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -105,11 +112,13 @@ def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> D
     return left.join(right, on + salts).drop(*salts)
 
 
-def _salted_join(large: DataFrame, lookup: DataFrame, on: list[str], how: str, hot: DataFrame | None) -> DataFrame:
-    if hot is None:
-        return large.join(lookup, on, how)
-    spread, copied = _salt(large, lookup, on, hot, "_salt")
-    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+def _salted_join(
+    large: DataFrame, lookup: DataFrame, on: list[str], how: str, hot: DataFrame | None, method: str | None = None
+) -> DataFrame:
+    if hot is not None:
+        large, lookup = _salt(large, lookup, on, hot, "_salt")
+        on = [*on, "_salt"]
+    return large.join(lookup.hint(method) if method else lookup, on, how).drop("_salt")
 
 
 def _salt(

@@ -84,6 +84,13 @@ def test_a_lookup_is_broadcast_only_within_the_threshold(spark):
     assert "BroadcastHashJoin" not in plan(2_000_000)
 
 
+def test_a_loop_sends_not_even_a_small_lookup_through_the_driver(spark):
+    lookup = spark.range(10)
+    joined = repeated_join(spark.range(1000).selectExpr("id % 10 AS id"), lookup, ["id"])(lookup)
+    assert len(joined.collect()) == 1000
+    assert "Broadcast" not in physical_plan(joined)
+
+
 def test_row_numbers_follow_the_order_with_seed_and_step(skewed):
     numbered = with_row_number(skewed, [F.desc("id")], "number", seed=100, step=5)
     assert_same_rows(numbered.select("id", "number"), [(ROWS - 1 - place, 100 + 5 * place) for place in range(ROWS)])
