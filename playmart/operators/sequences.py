@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playmart.functions.values import constant
-from playmart.operators.skew import hot_keys, sample_fraction
+from playmart.operators.skew import hot_keys, many_to_many_join, sample_fraction, shuffled_join
 from playmart.session import hot_key_rows, shuffle_partitions
 from playmart.sources.scratch import checkpoint
 
@@ -55,8 +55,25 @@ class Borders:
     cuts: Sequence[float]
 
     def sorted_ranges(self, rows: DataFrame, order: Order) -> DataFrame:
-        ranged = self.numbered(rows, "_range").repartitionById(len(self.cuts) + 1, "_range")
-        return ranged.drop("_range").sortWithinPartitions(*order)
+        return self._dealt(self.numbered(rows, "_range")).drop("_range").sortWithinPartitions(*order)
+
+    def joined_ranges(self, rows: DataFrame, lookup: DataFrame, on: Sequence[str], alike: str) -> DataFrame:
+        """An inner join with one partition per range of ``rows``, which are shuffled only that once.
+
+        Each range asks for the hashes of its keys and is sent the rows of ``lookup`` that have them. The keys
+        themselves are compared within the range, so a hot one is spread over all ranges in which it occurs.
+        Rows that agree in the column ``alike`` travel side by side, so that what they repeat is compressed away.
+        """
+        if not self.cuts:
+            return many_to_many_join(rows, lookup, on).repartition(1)
+        ranged, key_hash = self.numbered(rows, "_range"), F.xxhash64(*on).alias("_hash")
+        asked = ranged.select(key_hash, "_range").groupBy("_hash").agg(F.collect_set("_range").alias("_ranges"))
+        found = shuffled_join(lookup.select("*", key_hash), asked, ["_hash"])
+        sent = found.select(*lookup.columns, F.explode("_ranges").alias("_range"))
+        # Spark drops a sort below a join, unless a step that depends on the partition follows it.
+        packed = ranged.sortWithinPartitions(alike).where("spark_partition_id() >= 0")
+        joined = self._dealt(packed).join(self._dealt(sent).hint("merge"), ["_range", *on])
+        return joined.where("assert_true(_range = spark_partition_id(), 'a row left its range') IS NULL").drop("_range")
 
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the number of each row's range."""
@@ -66,6 +83,9 @@ class Borders:
         numbered = search.transform(rows.withColumn("_value", self.value.cast("double")))
         return numbered.withColumn(name, F.col(name).cast("int")).drop("_value")
 
+    def _dealt(self, ranged: DataFrame) -> DataFrame:
+        return ranged.repartitionById(len(self.cuts) + 1, "_range")
+
 
 def even_cuts(rows: DataFrame, value: str) -> list[float] | None:
     """Values that cut ``rows`` into similar ranges, one per task, or None if a single value would overfill a range."""
@@ -88,7 +108,13 @@ def with_row_number(
     The result is range-partitioned and sorted by the number, so it can be written without another
     shuffle. Rows that tie in ``order`` are numbered in any order.
     """
-    ranges = _fixed(borders.sorted_ranges(rows, order) if borders else sorted_ranges(rows, order))
+    ranges = borders.sorted_ranges(rows, order) if borders else sorted_ranges(rows, order)
+    return number_ranges(ranges, name, seed, step)
+
+
+def number_ranges(ranges: DataFrame, name: str, seed: int = 1, step: int = 1) -> DataFrame:
+    """Do as :func:`with_row_number` for rows whose partitions are sorted ranges already."""
+    ranges = _fixed(ranges)
     (earlier,) = _sums_before_range(ranges, ["1"])
     return (
         ranges.withColumn(name, earlier)

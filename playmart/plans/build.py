@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,7 +69,7 @@ def write_star(
     """
     load = load or new_load_name("star")
     sources = {
-        SONGPLAY: lambda: star.number_plays(star.plays(events, catalogue), events=events),
+        SONGPLAY: lambda: star.numbered_matches(events, catalogue),
         USERS: lambda: star.latest_records(star.user_records(events)).select(*USER_RECORDS.columns),
         SONGS: lambda: star.songs(catalogue),
         ARTISTS: lambda: star.artists(catalogue),
@@ -89,21 +90,15 @@ def write_star(
 
 def append_matches(warehouse: Warehouse, events: DataFrame, catalogue: DataFrame, load: str | None = None) -> DataFrame:
     """Match events to the catalogue, and append their plays as :func:`append_plays` does."""
-    return append_plays(warehouse, star.plays(events, catalogue), load, events)
+    return _append_numbered(warehouse, partial(star.numbered_matches, events, catalogue), load)
 
 
-def append_plays(
-    warehouse: Warehouse, plays: DataFrame, load: str | None = None, events: DataFrame | None = None
-) -> DataFrame:
+def append_plays(warehouse: Warehouse, plays: DataFrame, load: str | None = None) -> DataFrame:
     """Append plays to the fact in its layout, numbered on from its greatest id, and return them as stored.
 
     Under a ``load`` name that the fact has already, nothing is added.
     """
-    load = load or new_load_name("plays")
-    if not warehouse.has_load(SONGPLAY, load):
-        numbered = star.number_plays(plays, _greatest_play_id(warehouse) + 1, events)
-        warehouse.append(SONGPLAY, numbered, load, in_key_order=True)
-    return warehouse.snapshot(SONGPLAY, load)
+    return _append_numbered(warehouse, partial(star.number_plays, plays), load)
 
 
 def plays_between(warehouse: Warehouse, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
@@ -162,6 +157,13 @@ def write_wide_plays(warehouse: Warehouse, events: DataFrame, catalogue: DataFra
     warehouse.replace(SONGPLAY_WIDE, star.described_plays(events, catalogue).select(*SONGPLAY_WIDE.columns))
 
 
+def _append_numbered(warehouse: Warehouse, numbered_from: Callable[[int], DataFrame], load: str | None) -> DataFrame:
+    load = load or new_load_name("plays")
+    if not warehouse.has_load(SONGPLAY, load):
+        warehouse.append(SONGPLAY, numbered_from(_greatest_play_id(warehouse) + 1), load, in_key_order=True)
+    return warehouse.snapshot(SONGPLAY, load)
+
+
 def _greatest_play_id(warehouse: Warehouse) -> int:
     """Ids rise from load to load, so only the newest load with rows is read, however long the history."""
     for load in reversed(warehouse.loads(SONGPLAY)):

@@ -114,7 +114,10 @@ def load_feed(
             refused = refused.intersect(earlier) if has_refused else None
         outcomes = _file_outcomes(written, quarantined, refused, unread)
         if refused is not None and not refused.isEmpty():
-            accepted = skew_join(written.where("is_good"), refused, ["file_path"], "left_anti")
+            # Once stored, the paths have their own size. Spark would else take them for as large as the lines.
+            refused.write.parquet(str(draft / "refused"))
+            paths = warehouse.spark.read.schema(refused.schema).parquet(str(draft / "refused"))
+            accepted = skew_join(written.where("is_good"), paths, ["file_path"], "left_anti")
             good_files = draft / "accepted"
             write_files(accepted.select(*feed.table.columns), feed.table, good_files)
         if has_refused:

@@ -16,8 +16,8 @@ from playmart.functions.times import FIRST_MONDAY_MS, calendar_fields, epoch_mic
 from playmart.functions.values import nulls_last, present
 from playmart.operators.constraints import drop_incomplete
 from playmart.operators.ranking import first_per_key
-from playmart.operators.sequences import Borders, even_cuts, with_row_number
-from playmart.operators.skew import many_to_many_join, skew_join
+from playmart.operators.sequences import Borders, even_cuts, number_ranges, with_row_number
+from playmart.operators.skew import fits_broadcast, many_to_many_join, skew_join
 from playmart.schemas import ARTISTS, FOREIGN_KEYS, SONGPLAY, SONGS, STAGE_SONGS, USERS, Table
 from playmart.sources.scratch import materialize
 
@@ -73,22 +73,7 @@ def offered_plays(
 
     The catalogue's ``carried`` columns come along.
     """
-    return (
-        match_events(events, catalogue.select(*RECORDING, *carried))
-        .withColumn("p_start_time", event_time("se_ts") if start_time is None else start_time)
-        .selectExpr(
-            "p_start_time",
-            "se_userid AS p_user_id",
-            "se_level AS p_level",
-            "ss_song_id AS p_song_id",
-            "ss_artist_id AS p_artist_id",
-            "se_sessionid AS p_session_id",
-            "se_location AS p_location",
-            "se_useragent AS p_user_agent",
-            "se_iteminsession AS p_item_no",
-            *carried,
-        )
-    )
+    return _as_plays(match_events(events, catalogue.select(*RECORDING, *carried)), start_time, carried)
 
 
 def plays(events: DataFrame, catalogue: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
@@ -161,6 +146,21 @@ def number_plays(rows: DataFrame, first_id: int = 1, events: DataFrame | None =
     return numbered.select(*SONGPLAY.columns)
 
 
+def numbered_matches(events: DataFrame, catalogue: DataFrame, first_id: int = 1) -> DataFrame:
+    """The :func:`plays` of ``events`` with the ids of :func:`number_plays`, for one shuffle of the log.
+
+    A catalogue that is too large to broadcast is brought to the ranges of time in which the plays are numbered.
+    """
+    listens = playable_events(events).select(*PLAY_SOURCES)
+    recordings = with_song_name(identified_songs(catalogue)).select(*SONG_NAME, "ss_song_id", "ss_artist_id")
+    cuts = None if fits_broadcast(with_song_name(catalogue.select(*RECORDING))) else even_cuts(listens, "se_ts")
+    if cuts is None:
+        return number_plays(plays(events, catalogue), first_id, events)
+    pairs = Borders(F.col("se_ts"), cuts).joined_ranges(listens, recordings, SONG_NAME, alike="se_userid")
+    ranges = _as_plays(pairs).sortWithinPartitions(*nulls_last(*PLAY_ORDER))
+    return number_ranges(ranges, "p_songplay_id", first_id).select(*SONGPLAY.columns)
+
+
 def user_records(events: DataFrame) -> DataFrame:
     """What each event says about its user, with the columns that tell how recent that is."""
     return events.selectExpr(
@@ -245,6 +245,21 @@ def join_dimensions(rows: DataFrame, dimensions: dict[Table, DataFrame]) -> Data
     return joined
 
 
+def _as_plays(pairs: DataFrame, start_time: Column | None = None, carried: Sequence[str] = ()) -> DataFrame:
+    return pairs.withColumn("p_start_time", event_time("se_ts") if start_time is None else start_time).selectExpr(
+        "p_start_time",
+        "se_userid AS p_user_id",
+        "se_level AS p_level",
+        "ss_song_id AS p_song_id",
+        "ss_artist_id AS p_artist_id",
+        "se_sessionid AS p_session_id",
+        "se_location AS p_location",
+        "se_useragent AS p_user_agent",
+        "se_iteminsession AS p_item_no",
+        *carried,
+    )
+
+
 def _counted_recordings(catalogue: DataFrame) -> DataFrame:
     return catalogue.groupBy(*RECORDING).agg(F.expr("count(*) AS p_copies"))
 

@@ -101,8 +101,7 @@ def write_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plays with their generated ids, before they are stored."""
-    events, catalogue = read_staging(spark, data_dir)
-    return star.number_plays(star.plays(events, catalogue), events=events)
+    return star.numbered_matches(*read_staging(spark, data_dir))
 
 
 def join_events_songs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import io
 import math
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from playmart.crosscheck import with_definitions
 
@@ -77,3 +78,22 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types))
         assert_same_rows(result, expected.fetchall())
+
+
+@contextmanager
+def traffic(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, what its jobs have ``shuffled`` and ``written`` in bytes, and ``shuffled_rows``."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    # Spark forgets skipped stages first.
+    for stage in map(store.lastStageAttempt, filter(tracker.getStageInfo, stages)):
+        totals.update(
+            shuffled=stage.shuffleWriteBytes(), shuffled_rows=stage.shuffleWriteRecords(), written=stage.outputBytes()
+        )
