@@ -40,7 +40,8 @@ def _compact(warehouse: Warehouse, table: Table, file_bytes: int) -> tuple[str,
     is_needed = files > 1 and not is_marked and (len(loads) > 1 or files > max(wanted, table.buckets))
     if is_needed:
         if table.buckets:
-            compacted = warehouse.rewrite(table, rows, rows_per_file=_rows_per_file(rows, wanted))
+            buckets, size = warehouse.read_by_bucket(table), _rows_per_file(rows, wanted)
+            compacted = warehouse.rewrite(table, buckets, in_key_order=True, rows_per_file=size)
         else:
             compacted = warehouse.rewrite(table, sorted_ranges(rows, table.order, wanted), in_key_order=True)
         (compacted / mark).make()

@@ -11,6 +11,9 @@ from playmart.operators.sequences import sorted_ranges
 from playmart.schemas import Table
 from playmart.sources.folders import Folder
 
+# Up to so many buckets, a file per task and bucket costs less than another shuffle of all rows.
+_FEW_BUCKETS = 16
+
 
 def write_files(
     rows: DataFrame, table: Table, folder: Folder, *, in_key_order: bool = False, rows_per_file: int = 0
@@ -19,12 +22,14 @@ def write_files(
 
     Keyed tables are written as sorted files with disjoint key ranges, which lets readers skip files by
     their statistics. Pass ``in_key_order`` for rows that are laid out so already, to save the shuffle.
+    With few buckets, each task then writes one sorted file for every bucket that it has rows of.
     A positive ``rows_per_file`` cuts larger ranges or buckets into several files.
     """
     rows = conform(rows, table)
     partition = [table.partition_by] if table.partition_by else []
     if table.buckets:
-        rows = rows.repartition(table.buckets, *table.key)
+        if not in_key_order or table.buckets > _FEW_BUCKETS:
+            rows = rows.repartition(table.buckets, *table.key)
     elif (partition or table.order) and not in_key_order:
         rows = sorted_ranges(rows, [*partition, *table.order])
     rows = rows.selectExpr("*", *[f"{value} AS {name}" for name, (_, value) in table.derived.items()])

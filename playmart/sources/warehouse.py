@@ -79,6 +79,20 @@ class Warehouse:
         """The table's current rows, as SQL sees them."""
         return self.spark.table(self.name_of(table))
 
+    def read_by_bucket(self, table: Table) -> DataFrame:
+        """The current rows of a bucketed table, with one partition for each bucket.
+
+        Spark mixes the files of different buckets unless a join or grouping needs them apart. That is switched
+        off in a session of its own, so that jobs running beside this one keep their settings.
+        """
+        session = self.spark.newSession()
+        for name, value in self.spark.conf.getAll.items():
+            if session.conf.isModifiable(name):
+                session.conf.set(name, value)
+        session.conf.set("spark.sql.sources.bucketing.enabled", "true")
+        session.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+        return session.table(self.name_of(table))
+
     def snapshot(self, table: Table, load: str | None = None, *, without: str | None = None) -> DataFrame:
         """The rows of one ``load``, or of all so far ``without`` one. Later commits do not change them."""
         folders = self._files(table).loads(only=load)

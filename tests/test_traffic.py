@@ -7,6 +7,8 @@ import random
 import pytest
 
 from playmart.plans import build, staging, star
+from playmart.plans.compaction import compact_star
+from playmart.schemas import SONGPLAY
 from playmart.session import HOT_KEY_ROWS
 from playmart.sources.dataset import read_staging
 from playmart.sources.feeds import EVENT_FEED
@@ -51,3 +53,16 @@ def test_refusing_a_file_shuffles_no_accepted_line(large):
         staging.load_feed(warehouse, EVENT_FEED, lines, on_bad_line=staging.OnBadLine.REFUSE_FILE)
     assert warehouse.read(EVENT_FEED.table).count() == EVENTS
     assert used["shuffled_rows"] < EVENTS / 10
+
+
+def test_neither_filling_nor_compacting_a_few_buckets_adds_a_shuffle(large, data_dir):
+    warehouse, staged = Warehouse.scratch(large), read_staging(large, data_dir)
+    with traffic(large) as filling:
+        build.write_star(warehouse, *staged, tables=[SONGPLAY], fact_buckets=8)
+    rows = warehouse.read(SONGPLAY).collect()
+    with traffic(large) as compacting:
+        report = compact_star(warehouse).first()
+    assert filling["shuffled_rows"] < 1.5 * EVENTS
+    assert compacting["shuffled_rows"] < EVENTS / 10
+    assert (report.rewritten, report.files_after) == (True, 8)
+    assert_same_rows(warehouse.read(SONGPLAY), rows)
