@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,10 @@ from playmart.sources.scratch import materialize
 _SESSION = ["se_userid", "se_sessionid"]
 _ORDER = ["se_ts", "se_iteminsession", "name"]
 _HASH_BITS = 64
+# One task holds the sums of a block's names.
+_NAMES_PER_BLOCK = 1_000_000
+# Steps between two cuts of the lineage. Within one plan they share the shuffle of the partner lists.
+_STEPS_PER_CUT = 3
 
 
 def song_embeddings(
@@ -32,25 +38,29 @@ def song_embeddings(
     named = star.with_song_name(star.identified_songs(catalogue))
     songs = materialize(named.select(_name(), F.expr("ss_song_id AS song_id")).distinct())
     listens = star.playable_events(events).withColumn("name", _name())
-    pairs = materialize(contexts(skew_join(listens, songs.select("name").distinct(), ["name"], "left_semi"), window))
-    axes = [f"axis_{index}" for index in range(dimensions)]
+    names = songs.select("name").distinct()
+    blocks = max(events.sparkSession.sparkContext.defaultParallelism, math.ceil(songs.count() / _NAMES_PER_BLOCK))
+    partners = materialize(partner_lists(contexts(skew_join(listens, names, ["name"], "left_semi"), window), blocks))
+    axes = [f"vector[{index}]" for index in range(dimensions)]
 
     def sign(name: str, index: int) -> str:
         return f"(getbit(xxhash64({name}, {index // _HASH_BITS}), {index % _HASH_BITS}) - 0.5D)"
 
-    def means(rows: DataFrame, key: str = "name") -> DataFrame:
-        sums = [F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes]
-        summed = materialize(rows.groupBy(key).agg(F.expr("sum(weight) AS total"), *sums))
-        return summed.selectExpr(key, *[f"float({axis} / total) AS {axis}" for axis in axes])
+    def block_means(lists: DataFrame, values: list[str]) -> DataFrame:
+        dealt = lists.repartitionById(blocks, "block")
+        pairs = dealt.selectExpr("*", "inline(arrays_zip(names, weights)) AS (name, weight)")
+        return _means(pairs, ["block", "name"], values).drop("block")
 
     # The first step keeps the name's own signs. Two names that know only each other would else just swap.
-    starts = [f"{sign('name', index)} + {sign('context', index)} AS {axis}" for index, axis in enumerate(axes)]
-    vectors = means(pairs.selectExpr("name", "weight", *starts))
-    with_vectors = repeated_join(pairs, vectors, ["context"])
-    for _ in range(steps - 1):
-        vectors = means(with_vectors(vectors.withColumnRenamed("name", "context")))
+    starts = [f"{sign('name', index)} + {sign('context', index)}" for index in range(dimensions)]
+    vectors = materialize(block_means(partners, starts))
+    with_vectors = repeated_join(partners, vectors, ["context"])
+    for left in reversed(range(steps - 1)):
+        vectors = block_means(with_vectors(vectors.withColumnRenamed("name", "context")), axes)
+        if left % _STEPS_PER_CUT == 0:
+            vectors = materialize(vectors)
     by_song = skew_join(songs, vectors, ["name"]).withColumn("weight", F.lit(1))
-    return _centred_directions(means(by_song, "song_id"), axes)
+    return _centred_directions(materialize(_means(by_song, ["song_id"], axes)), axes)
 
 
 def contexts(listens: DataFrame, window: int) -> DataFrame:
@@ -73,6 +83,24 @@ def contexts(listens: DataFrame, window: int) -> DataFrame:
     )
 
 
+def partner_lists(pairs: DataFrame, blocks: int) -> DataFrame:
+    """For each context and ``block`` of names, the ``names`` there that it counts towards, and their ``weights``.
+
+    A context's vector then travels once to each block, in single precision, and is summed where it arrives. Summing
+    first would shuffle a vector of doubles for every name and task, and so the more, the more tasks there are.
+    """
+    return (
+        pairs.groupBy("context", F.expr(f"int(pmod(name, {blocks})) AS block"))
+        .agg(F.expr("collect_list(struct(name, weight)) AS partners"))
+        .selectExpr("context", "block", "partners.name AS names", "partners.weight AS weights")
+    )
+
+
+def _means(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    means = ", ".join(f"float(sum(weight * ({value})) / sum(weight))" for value in values)
+    return rows.groupBy(*keys).agg(F.expr(f"array({means}) AS vector"))
+
+
 def _name() -> Column:
     return F.xxhash64(*star.SONG_NAME).alias("name")
 

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from playmart.models.embeddings import song_embeddings
 from playmart.plans import build, staging, star
 from playmart.plans.compaction import compact_star
 from playmart.schemas import SONGPLAY
@@ -66,3 +67,14 @@ def test_neither_filling_nor_compacting_a_few_buckets_adds_a_shuffle(large, data
     assert compacting["shuffled_rows"] < EVENTS / 10
     assert (report.rewritten, report.files_after) == (True, 8)
     assert_same_rows(warehouse.read(SONGPLAY), rows)
+
+
+def test_further_embedding_steps_shuffle_vectors_but_not_the_pairs(large, data_dir):
+    def shuffled_rows(count: int) -> int:
+        with traffic(large) as used:
+            assert song_embeddings(*read_staging(large, data_dir), steps=count).count() == SONGS
+        return used["shuffled_rows"]
+
+    per_step = (shuffled_rows(4) - shuffled_rows(2)) / 2
+    # Each vector goes to its lists and on to every block. The few other rows are the tasks' subtotals.
+    assert round(per_step / SONGS) == 1 + large.sparkContext.defaultParallelism
