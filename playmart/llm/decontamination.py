@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.phrase_index import PhraseIndex, text_hash
-from playmart.llm.sieve import sift
+from playmart.operators.sieve import sift
 from playmart.sources.scratch import materialize
 
 

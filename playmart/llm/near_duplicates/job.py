@@ -22,9 +22,9 @@ from playmart.concurrency import side_by_side
 from playmart.graphs.components import connected_components
 from playmart.llm.near_duplicates.comparison import linked_groups
 from playmart.llm.near_duplicates.signatures import Similarity
-from playmart.llm.sieve import sift
 from playmart.llm.tasks import per_value, utf8
 from playmart.operators.ranking import first_per_key
+from playmart.operators.sieve import sift
 from playmart.operators.skew import skew_join
 from playmart.sources.scratch import materialize
 

@@ -7,11 +7,15 @@ log, and an event leaves it once it has its plays, so it cannot get them twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playmart.operators.skew import skew_join
+from playmart.operators.merging import without_keys
+from playmart.operators.sieve import sift
+from playmart.operators.skew import fits_broadcast, skew_join
 from playmart.plans import star
 from playmart.plans.build import append_matches
 from playmart.schemas import STAGE_EVENTS
+from playmart.sources.scratch import materialize
 from playmart.sources.warehouse import Warehouse
 
 WAITING_EVENTS = STAGE_EVENTS.narrowed("waiting_events", star.PLAY_SOURCES)
@@ -34,5 +38,12 @@ def backfill_plays(warehouse: Warehouse, late_songs: DataFrame, load: str) -> Da
 
 
 def _without_song(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Against a large catalogue, the missing names are found first, so that matched events stay out of the shuffle."""
+    events = events.select(*WAITING_EVENTS.columns)
     names = star.with_song_name(star.identified_songs(catalogue)).select(*star.SONG_NAME).distinct()
-    return skew_join(events.select(*WAITING_EVENTS.columns), names, star.SONG_NAME, "left_anti")
+    if fits_broadcast(names):
+        return skew_join(events, names, star.SONG_NAME, "left_anti")
+    missing = materialize(without_keys(events.select(*star.SONG_NAME).distinct(), names, star.SONG_NAME))
+    name_hash = F.xxhash64(*star.SONG_NAME).alias("_hash")
+    likely, _ = sift(events.select("*", name_hash), missing.select(name_hash), "_hash")
+    return skew_join(likely.drop("_hash"), missing, star.SONG_NAME, "left_semi")

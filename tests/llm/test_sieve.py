@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from playmart.llm.sieve import sift
+from playmart.operators.sieve import sift
 from tests.compare import assert_same_rows
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from playmart.models.embeddings import song_embeddings
 from playmart.plans import build, staging, star
+from playmart.plans.backfill import WAITING_EVENTS, hold_unmatched
 from playmart.plans.compaction import compact_star
 from playmart.schemas import SONGPLAY
 from playmart.session import HOT_KEY_ROWS
@@ -78,3 +79,12 @@ def test_further_embedding_steps_shuffle_vectors_but_not_the_pairs(large, data_d
     per_step = (shuffled_rows(4) - shuffled_rows(2)) / 2
     # Each vector goes to its lists and on to every block. The few other rows are the tasks' subtotals.
     assert round(per_step / SONGS) == 1 + large.sparkContext.defaultParallelism
+
+
+def test_events_that_have_their_song_are_not_shuffled_to_find_the_waiting_ones(large, data_dir):
+    warehouse = Warehouse.scratch(large)
+    with traffic(large) as used:
+        hold_unmatched(warehouse, *read_staging(large, data_dir))
+    expected = [(f"unknown {number}",) for number in range(UNKNOWN)]
+    assert_same_rows(warehouse.read(WAITING_EVENTS).select("se_song"), expected)
+    assert used["shuffled_rows"] < EVENTS / 4
