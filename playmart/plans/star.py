@@ -95,11 +95,17 @@ def described_plays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     Songs and artists are joined to the catalogue rather than to the plays, so the log goes through one
     join instead of three. The time dimension depends on its key alone, so it is computed.
     """
+    described = described_recordings(catalogue)
+    return plays(events, described, SONGS.values + ARTISTS.values).select("*", *calendar_fields("p_start_time"))
+
+
+def described_recordings(catalogue: DataFrame, carried: Sequence[str] = (*SONGS.values, *ARTISTS.values)) -> DataFrame:
+    """The catalogue rows that can give a play, with the ``carried`` attributes of their song and artist dimensions."""
     recordings = identified_songs(catalogue).selectExpr(
         *RECORDING, "ss_song_id AS p_song_id", "ss_artist_id AS p_artist_id"
     )
-    described = materialize(join_dimensions(recordings, {SONGS: songs(catalogue), ARTISTS: artists(catalogue)}))
-    return plays(events, described, SONGS.values + ARTISTS.values).select("*", *calendar_fields("p_start_time"))
+    described = join_dimensions(recordings, {SONGS: songs(catalogue), ARTISTS: artists(catalogue)})
+    return materialize(described.select(*RECORDING, *carried))
 
 
 def play_totals(events: DataFrame, catalogue: DataFrame, period_millis: int | None = None) -> DataFrame:

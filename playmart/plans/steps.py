@@ -35,7 +35,7 @@ from playmart.sources.dataset import (
 from playmart.sources.feeds import SONG_FEED, good_records, read_event_mapping
 from playmart.sources.lines import read_lines
 from playmart.sources.replay import restore_feed, write_mapping_file
-from playmart.sources.scratch import checkpoint
+from playmart.sources.scratch import checkpoint, materialize
 from playmart.sources.warehouse import Warehouse, stored
 
 
@@ -118,11 +118,16 @@ def join_plays_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_replicated_dims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every play joined to songs, artists and times, each of which is broadcast if it is small enough."""
+    """Every play joined to songs, artists and times, each of which is broadcast if it is small enough.
+
+    Songs and artists meet the catalogue before the log does, so that neither shuffles the plays. These are matched
+    once and stored, since the time dimension is both made from them and joined to them.
+    """
     events, catalogue = read_staging(spark, data_dir)
-    plays = star.plays(events, catalogue)
-    dimensions = {SONGS: star.songs(catalogue), ARTISTS: star.artists(catalogue)}
-    joined = star.join_dimensions(plays, dimensions | {TIME_TABLE: star.times(plays)})
+    carried = ("s_title", "a_name")
+    matched = star.plays(events, star.described_recordings(catalogue, carried), carried)
+    plays = materialize(matched.select("p_start_time", "p_user_id", *carried))
+    joined = star.join_dimensions(plays, {TIME_TABLE: star.times(plays)})
     return joined.select("p_start_time", "p_user_id", "s_title", "a_name", *TIME_TABLE.values)
 
 

@@ -10,6 +10,7 @@ from playmart.models.embeddings import song_embeddings
 from playmart.plans import build, staging, star
 from playmart.plans.backfill import WAITING_EVENTS, hold_unmatched
 from playmart.plans.compaction import compact_star
+from playmart.plans.steps import join_replicated_dims
 from playmart.schemas import SONGPLAY
 from playmart.session import HOT_KEY_ROWS
 from playmart.sources.dataset import read_staging
@@ -88,3 +89,9 @@ def test_events_that_have_their_song_are_not_shuffled_to_find_the_waiting_ones(l
     expected = [(f"unknown {number}",) for number in range(UNKNOWN)]
     assert_same_rows(warehouse.read(WAITING_EVENTS).select("se_song"), expected)
     assert used["shuffled_rows"] < EVENTS / 4
+
+
+def test_songs_and_artists_are_joined_without_shuffling_the_plays(large, data_dir):
+    with traffic(large) as used:
+        assert len(join_replicated_dims(large, data_dir).collect()) == EVENTS - UNKNOWN
+    assert used["shuffled_rows"] < 3 * EVENTS
