@@ -92,9 +92,9 @@ def even_cuts(rows: DataFrame, value: str) -> list[float] | None:
     spark = rows.sparkSession
     most, fraction = shuffle_partitions(spark), sample_fraction(spark)
     shares = F.expr(f"array({', '.join(f'{step / (4 * most)}D' for step in range(4 * most + 1))})")
-    sample = rows.selectExpr(f"CAST({value} AS double) AS value").sample(fraction, seed=0)
-    sampled, quantiles = sample.agg(F.count("*"), F.percentile_approx("value", shares, 100 * most)).first()
-    count = min(most, math.ceil(sampled / fraction / hot_key_rows(spark)))
+    sample = rows.selectExpr(f"if(rand(0) < {fraction}D, CAST({value} AS double), NULL) AS value")
+    total, quantiles = sample.agg(F.count("*"), F.percentile_approx("value", shares, 100 * most)).first()
+    count = min(most, math.ceil(total / hot_key_rows(spark)))
     if count > 1 and any(low == high for low, high in zip(quantiles, quantiles[4:])):
         return None
     return [quantiles[4 * most * step // count] for step in range(1, count)]
